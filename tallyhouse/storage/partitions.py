@@ -1,0 +1,21 @@
+"""Repeatable writes to plain Parquet tables that other tools read directly."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.storage.files import Files
+
+
+def overwrite_partitions(rows: DataFrame, path: str, partition: str) -> None:
+    """Write one folder per value of the ``partition`` column, leaving the folders of other values as they are."""
+    writer = rows.hint("rebalance", partition).write.partitionBy(partition)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def append_missing(rows: DataFrame, path: str, key: Sequence[str], partitions: Sequence[str] = ()) -> None:
+    """Append the rows whose key the table lacks, which also completes an append that was stopped midway."""
+    spark = rows.sparkSession
+    if Files(spark).exists(path):
+        rows = rows.join(spark.read.schema(rows.schema).parquet(path), list(key), "left_anti").select(*rows.columns)
+    rows.hint("rebalance", *partitions).write.partitionBy(*partitions).mode("append").parquet(path)
