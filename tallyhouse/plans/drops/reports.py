@@ -32,10 +32,11 @@ _EXACT = "decimal(18,7)"
 def drop_records(files: DataFrame) -> DataFrame:
     """The records of each drop's current files in one layout, parsed once.
 
-    A file that is empty or not ``well_formed`` leaves a single row with a null ``place``.
+    A file that is empty, not ``well_formed`` or of an unknown kind leaves a single row with a null ``place``.
     """
     allow_repeated_fields(files.sparkSession)
-    newest = keep_last(files.where(F.col("kind").isin(*FEED_TABLES)), ["drop_id", "kind"], "file_id")
+    needed_body = F.when(_is_kind(*FEED_TABLES), F.col("body")).otherwise("[]")
+    newest = keep_last(files.withColumn("body", needed_body), ["drop_id", "kind"], "file_id")
     records = (
         newest.withColumn("records", parse_records(F.col("body"), _FIELDS))
         .withColumn("well_formed", F.col("records").isNotNull())
@@ -61,7 +62,7 @@ def assess_drops(records: DataFrame) -> DataFrame:
     contents = summarise(
         records,
         ["drop_id"],
-        files=F.count_if(~is_record | (F.col("place") == 0)),
+        files=F.count_if(_is_kind(*FEED_TABLES) & (~is_record | (F.col("place") == 0))),
         well_formed=F.bool_and("well_formed"),
         records=F.count("place"),
         missing_id=F.bool_or(_is_kind("customers", "products") & is_record & F.col("key").isNull()),

@@ -4,18 +4,16 @@ The everyday run sets unusable records aside and reports on the rest. The strict
 every record is usable.
 """
 
-import time
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.ordered import first_seen_order
 from tallyhouse.plans.report.fulfilment import returns_by_reason, shipments_by_carrier
-from tallyhouse.plans.report.integrity import NO_REFUND, count_violations, screen_orders
+from tallyhouse.plans.report.integrity import NO_REFUND, UnusableFeeds, require_clean, screen_orders
 from tallyhouse.plans.report.layout import ENTRY_COLUMNS, SECTIONS, report_lists
 from tallyhouse.plans.report.sales import best_customers, best_products, name_customers
-from tallyhouse.plans.telemetry.monitor import SUCCESS, append_run_log, describe_runs, single_run
+from tallyhouse.plans.telemetry.monitor import SUCCESS, TimedCall, append_run_log, describe_runs
 from tallyhouse.registry import job
 from tallyhouse.session import concurrently
 from tallyhouse.sources.feeds import Feeds
@@ -78,21 +76,16 @@ def publish_if_clean(feeds: Feeds, output_dir: str) -> DataFrame:
     Returns the checks with a ``run_status`` of ``success`` or ``failed``. Any other error, such as a
     malformed file, is logged and raised.
     """
-    started = time.time()
-    error = "interrupted"
+    call = TimedCall(REPORT_FUNCTION)
     try:
-        checks = materialize(count_violations(feeds))
-        failed = checks.where(F.col("violations") > 0).collect()
-        if not failed:
+        with call:
+            checks = require_clean(feeds)
             write_report(build_report(feeds), f"{output_dir}/{REPORT_FILE}")
-        error = ", ".join(f"{check.check_name} ({check.violations})" for check in sorted(failed)) or None
-    except Exception as failure:
-        error = str(failure)
-        raise
+        return checks.withColumn("run_status", F.lit(SUCCESS))
+    except UnusableFeeds as refusal:
+        return refusal.checks.withColumn("run_status", F.lit("failed"))
     finally:
-        run = single_run(feeds.orders.sparkSession, REPORT_FUNCTION, started, time.time(), error)
-        append_run_log(describe_runs(run), f"{output_dir}/{RUN_LOG_FOLDER}")
-    return checks.withColumn("run_status", F.lit("failed" if failed else SUCCESS))
+        append_run_log(describe_runs(call.as_run(feeds.orders.sparkSession)), f"{output_dir}/{RUN_LOG_FOLDER}")
 
 
 @job(ENTRY_COLUMNS)

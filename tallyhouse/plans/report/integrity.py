@@ -15,10 +15,19 @@ from tallyhouse.plans.report.sales import price_orders
 from tallyhouse.registry import job
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.tables import CUSTOMERS, ORDERS, PRODUCTS, RETURNS, read_tables
+from tallyhouse.storage.scratch import materialize
 
 NO_REFUND = "return_without_refund"
 
 
+class UnusableFeeds(ValueError):
+    """A strict run found records that the report cannot use. ``checks`` has the count for every check."""
+
+    def __init__(self, message: str, checks: DataFrame):
+        super().__init__(message)
+        self.checks = checks
+
+
 def screen_orders(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Every order record, priced, with the ``cause`` that keeps it out of the report, or null."""
     known_customers = customers.select(F.col("id").alias("customer_id"), F.lit(True).alias("known_customer"))
@@ -38,6 +47,14 @@ def count_violations(feeds: Feeds) -> DataFrame:
     return union_all(*[_tally(records, faults) for records, faults in checks])
 
 
+def require_clean(feeds: Feeds) -> DataFrame:
+    """The checks, if all of them pass; otherwise raise ``UnusableFeeds``."""
+    checks = materialize(count_violations(feeds))
+    if failed := sorted(checks.where(F.col("violations") > 0).collect()):
+        raise UnusableFeeds(", ".join(f"{check.check_name} ({check.violations})" for check in failed), checks)
+    return checks
+
+
 def find_missing_fields(feeds: Feeds) -> DataFrame:
     """One row per record and needed field that is null. A price is needed only if the product is ordered."""
     ordered = feeds.orders.select(F.col("product_id").alias("id")).distinct()

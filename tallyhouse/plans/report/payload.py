@@ -19,6 +19,8 @@ BUSINESS_BLOCK = "business_metrics"
 PERFORMANCE_BLOCK = "performance_metrics"
 PERFORMANCE_FIELDS = ("duration_sec", "cpu_avg", "memory_avg", "sample_count", "status")
 
+OUTBOX_FOLDER = "outbox"
+
 LEAF_COLUMNS = "block string, section string, pos bigint, field_name string, text_value string, number_value double"
 
 
@@ -70,5 +72,5 @@ def _leaves(block: str, section: str, records: DataFrame) -> DataFrame:
 def report_payload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Put the report and the figures of its latest successful run in the outbox, as one document."""
     runs, readings = read_tables(spark, data_dir, RUNS, READINGS)
-    outbox = f"{output_folder(spark, output_dir, 'payload')}/outbox"
+    outbox = f"{output_folder(spark, output_dir, 'payload')}/{OUTBOX_FOLDER}"
     return publish_latest_payload(Feeds.from_folder(spark, data_dir), runs, readings, outbox)

@@ -2,7 +2,6 @@
 
 import os
 import posixpath
-import time
 import urllib.request
 from dataclasses import dataclass, field
 from typing import Self
@@ -12,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.thinning import thin
 from tallyhouse.plans.report.business import REPORT_FUNCTION, RUN_LOG_FOLDER, publish_report
-from tallyhouse.plans.report.payload import write_payload
-from tallyhouse.plans.telemetry.monitor import SUMMARY_COLUMNS, append_run_log, run_id_at, single_run, summarise_runs
+from tallyhouse.plans.report.integrity import require_clean
+from tallyhouse.plans.report.payload import OUTBOX_FOLDER, write_payload
+from tallyhouse.plans.telemetry.monitor import SUMMARY_COLUMNS, TimedCall, append_run_log, summarise_runs
 from tallyhouse.registry import job
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.probe import ProcessProbe
@@ -47,27 +47,25 @@ class Evaluator:
             return reply.read().decode()
 
 
-def measure_and_submit(feeds: Feeds, output_dir: str, evaluator: Evaluator | None = None) -> DataFrame:
-    """Publish the report while measuring it; return the run's summary, payload path and the evaluator's reply.
+def measure_and_submit(
+    feeds: Feeds, output_dir: str, evaluator: Evaluator | None = None, strict: bool = False
+) -> DataFrame:
+    """Publish the report while measuring it; return the run's summary, its payload file and the reply.
 
-    A run that fails is logged, submits nothing and raises. Without an evaluator the payload waits in the
-    outbox and the reply is null.
+    A run that fails is logged, submits nothing and raises. With ``strict``, one unusable record fails it.
+    Without an evaluator the payload waits in the outbox and the reply is null.
     """
     spark = feeds.orders.sparkSession
-    started, probe, error = time.time(), ProcessProbe(), "interrupted"
-    run_id = run_id_at(started)
+    call, probe = TimedCall(REPORT_FUNCTION), ProcessProbe()
     try:
-        with probe:
+        with call, probe:
+            if strict:
+                require_clean(feeds)
             entries = publish_report(feeds, output_dir)
-        error = None
-    except Exception as failure:
-        error = str(failure)
-        raise
     finally:
-        run = single_run(spark, REPORT_FUNCTION, started, time.time(), error)
-        summary = materialize(summarise_runs(run, thin(probe.readings(spark, run_id))))
+        summary = materialize(summarise_runs(call.as_run(spark), thin(probe.readings(spark, call.run_id))))
         append_run_log(summary, f"{output_dir}/{RUN_LOG_FOLDER}")
-    payload_path = write_payload(entries, summary, run_id, f"{output_dir}/outbox")
+    payload_path = write_payload(entries, summary, call.run_id, f"{output_dir}/{OUTBOX_FOLDER}")
     outcome = {
         "report_entries": entries.count(),
         "payload_file": posixpath.basename(payload_path),

@@ -1,5 +1,8 @@
 """The monitor: summarise each finished run from its thinned readings and append it to the run log."""
 
+import time
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,21 +27,31 @@ SUMMARY_COLUMNS = (
 )
 
 
-def run_id_at(started: float) -> int:
-    """The id of a run of this library's own: its start in microseconds since the epoch."""
-    return int(started * SECOND)
+class TimedCall:
+    """Times a ``with`` block and notes how it ended, as one run. An error in the block is not swallowed."""
 
+    def __init__(self, function: str):
+        self._function = function
+        self.error: str | None = None
 
-def single_run(spark: SparkSession, function: str, started: float, ended: float, error: str | None) -> DataFrame:
-    """A row of the runs table for a call that this process made. Times are seconds since the epoch."""
-    run = {
-        "run_id": F.lit(run_id_at(started)),
-        "function_name": F.lit(function),
-        "started_at": F.timestamp_seconds(F.lit(started)),
-        "ended_at": F.timestamp_seconds(F.lit(ended)),
-        "error_text": F.lit(error),
-    }
-    return conform(spark.range(1, numPartitions=1).select(*named(run)), SCHEMAS[RUNS])
+    def __enter__(self) -> Self:
+        self.run_id = self._started = time.time_ns() // 1000
+        return self
+
+    def __exit__(self, kind, error: BaseException | None, traceback) -> None:
+        self._ended = time.time_ns() // 1000
+        self.error = None if error is None else str(error)
+
+    def as_run(self, spark: SparkSession) -> DataFrame:
+        """The finished call as a row of the runs table."""
+        run = {
+            "run_id": F.lit(self.run_id),
+            "function_name": F.lit(self._function),
+            "started_at": F.timestamp_micros(F.lit(self._started)),
+            "ended_at": F.timestamp_micros(F.lit(self._ended)),
+            "error_text": F.lit(self.error),
+        }
+        return conform(spark.range(1, numPartitions=1).select(*named(run)), SCHEMAS[RUNS])
 
 
 def describe_runs(runs: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,11 @@ class StreamJob(ABC):
         self.output_dir = output_folder(spark, output_dir, "stream")
         self.store = Store(spark, self.output_dir, self.tables)
 
+    @classmethod
+    def for_folder(cls, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Self:
+        """The job, with any fixed tables that it needs taken from a data folder."""
+        return cls(spark, output_dir)
+
     def plan(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, from one stream per input."""
         (stream,) = streams
