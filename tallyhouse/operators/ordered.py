@@ -9,7 +9,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -79,7 +79,8 @@ class Slices:
     """Cuts through the large groups of a frame, found by one pass over its ``by`` and ``order`` columns.
 
     ``order`` is ascending (negate a number to reverse it) and should tell the rows of a group apart.
-    The cuts are valid for any frame with those columns.
+    The cuts are valid for any frame with those columns. No cut can part copies of one row; ``crowded`` says
+    whether some row has enough of them to overload a slice, in which case they should be removed first.
     """
 
     def __init__(self, frame: DataFrame, by: Sequence[str], order: Sequence[Column | str]):
@@ -90,22 +91,26 @@ class Slices:
         self._place = F.struct(*named(parts))
         places = frame.select(*named(parts))
         self._place_type = places.schema
-        self._cuts = _find_cuts(places)
+        most_slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession))
+        sample = _draw_sample(places, most_slices * SAMPLES_PER_SLICE)
+        rows = sum(drawn.rows for drawn in sample)
+        self._cuts = _choose_cuts(sample, min(most_slices, len(sample), rows // MIN_SLICE_ROWS))
+        self.crowded = any(drawn.rows > max(rows / most_slices, MIN_SLICE_ROWS) for drawn in sample)
 
-    def __bool__(self) -> bool:
-        """Whether any group is cut."""
-        return bool(self._cuts)
+    def __len__(self) -> int:
+        """The number of cuts, which is also the highest label."""
+        return len(self._cuts)
 
     @property
     def is_cut(self) -> Column:
         """Whether a row's group is one of those that are cut."""
-        return self._group.isin(sorted({group for group, _ in self._cuts}))
+        return self._group.isin(sorted({cut.group for cut in self._cuts}))
 
     def label(self, frame: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column: rising along a cut group, and 0 for every other."""
         if not self:
             return frame.withColumn(SLICE, F.lit(0))
-        cuts = F.from_json(F.lit(f"[{','.join(place for _, place in self._cuts)}]"), ArrayType(self._place_type))
+        cuts = F.from_json(F.lit(f"[{','.join(cut.place for cut in self._cuts)}]"), ArrayType(self._place_type))
         strides = F.lit([1 << power for power in reversed(range(len(self._cuts).bit_length()))])
 
         def advance(passed: Column, stride: Column) -> Column:
@@ -173,25 +178,26 @@ def first_seen_order(groups: DataFrame) -> DataFrame:
     return with_position(groups, ["first_seq"])
 
 
-def _find_cuts(places: DataFrame) -> list[tuple[int, str]]:
-    """Evenly spaced rows, in order, as (group hash, JSON text), of the groups that span a whole slice.
+def _draw_sample(places: DataFrame, size: int) -> list[Row]:
+    """At most ``size`` rows in order, each with its ``group``, its ``place`` as JSON and the ``rows`` it stands for.
 
-    Rows are hashed into a fixed number of buckets and the lowest hash of each is taken. That is a uniform
-    sample of known size, and it needs no count of the rows beforehand.
+    Rows are hashed into that many buckets and the lowest hash of each is taken. That is a uniform sample of
+    known size, and it needs no count of the rows beforehand.
     """
-    most_slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(places.sparkSession))
-    buckets = most_slices * SAMPLES_PER_SLICE
     parts = places.columns
-    sample = (
+    return (
         places.withColumn("draw", F.xxhash64(*parts))
-        .groupBy(F.pmod("draw", F.lit(buckets)))
+        .groupBy(F.pmod("draw", F.lit(size)))
         .agg(F.count("*").alias("rows"), *[F.min_by(part, "draw").alias(part) for part in parts])
         .orderBy(*parts)
-        .limit(buckets)
-        .select("rows", parts[0], F.to_json(F.struct(*parts)))
+        .limit(size)
+        .select("rows", F.col(parts[0]).alias("group"), F.to_json(F.struct(*parts)).alias("place"))
         .collect()
     )
-    slices = min(most_slices, len(sample), sum(row["rows"] for row in sample) // MIN_SLICE_ROWS)
-    cuts = [sample[len(sample) * number // slices][1:] for number in range(slices)]
-    per_group = Counter(group for group, _ in cuts)
-    return [(group, place) for group, place in cuts if per_group[group] > 1]
+
+
+def _choose_cuts(sample: list[Row], slices: int) -> list[Row]:
+    """Evenly spaced rows of the sample, in the groups that span a whole slice."""
+    cuts = [sample[len(sample) * number // slices] for number in range(slices)]
+    per_group = Counter(cut.group for cut in cuts)
+    return [cut for cut in cuts if per_group[cut.group] > 1]

@@ -1,74 +1,81 @@
 """Adaptive thinning of run readings.
 
 Whether a reading is kept depends on the last one kept, so a run must be walked in order. Ordinary runs are
-walked whole, many to a task. A run too large for that is cut into slices, which are walked in parallel once
-each knows the last reading kept before it. Finding that takes two light steps:
+walked whole, many to a task, after a single shuffle. A run too large for that is cut into slices, which are
+walked in parallel once each knows the first reading that it keeps:
 
-1. The first reading kept in a stretch lies within one interval of its beginning. For each of those few
-   candidates, tasks work out the last reading that would be kept in the stretch.
-2. Stepping through only the candidates, stretch by stretch, picks the true one each time.
+1. That reading lies within one interval of the slice's beginning. For each of these few candidates, the
+   slice's task works out the *exit*: the last reading that would be kept in the slice after it.
+2. A walk through the candidates alone, which jumps from each one it keeps to its exit, picks the true ones.
+
+Step 2 is the same problem on far fewer rows, so with very many slices it is solved the same way, in blocks.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sampling import DEFAULT_POLICY, SamplingPolicy, age_tier
+from tallyhouse.functions.sampling import DEFAULT_POLICY, SamplingPolicy
 from tallyhouse.operators import thinning_tasks as tasks
-from tallyhouse.operators.frames import summarise
 from tallyhouse.operators.ordered import SLICE, Slices
 
 # The task code travels with the job, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(tasks)
 
+SLICES_PER_BLOCK = 200
+_BLOCK = "_block"
+
 
 def thin(readings: DataFrame, policy: SamplingPolicy = DEFAULT_POLICY) -> DataFrame:
     """Keep each run's first reading, then every one that comes an interval or more after the last kept.
 
     Readings are taken in ``(ts, seq)`` order. Those without ``rss_bytes`` are ignored, and copies count
-    once. A run's age counts from its first reading, or from ``run_start`` (microseconds) if the frame has
-    that column, which lets a caller carry on with a run whose earlier readings it no longer has.
+    once. A run's age counts from its first reading, or from that reading's ``run_start`` (microseconds) if
+    the frame has such a column, which lets a caller carry on with a run whose earlier readings are gone.
     """
     rule = tasks.Rule(policy.age_limits, policy.intervals, policy.halved_intervals, policy.change_threshold)
-    at = F.unix_micros("ts")
-    start = F.coalesce("run_start", at) if "run_start" in readings.columns else at
-    derived = {"at": at, "size": F.col("rss_bytes").cast("double"), "start": start}
-    usable = readings.where(F.col("rss_bytes").isNotNull())
-    slices = Slices(usable, ["run_id"], [at, "seq"])
+    usable = readings.where(F.col("rss_bytes").isNotNull()).withColumn("at", F.unix_micros("ts")).drop("ts")
+    if "run_start" not in readings.columns:
+        usable = usable.withColumn("run_start", F.lit(None).cast("long"))
+    slices = Slices(usable, ["run_id"], ["at", "seq"])
+    points = slices.label(usable.distinct() if slices.crowded else usable)
+    if slices:
+        firsts = _first_kept_per_slice(points.where(slices.is_cut), rule, len(slices))
+        points = _onwards(points, firsts, SLICE, exempt=~slices.is_cut)
+    kept = _walk(points, [SLICE], tasks.keep_due, rule)
+    return kept.withColumn("ts", F.timestamp_micros("at")).select(*readings.columns)
 
-    def in_slices(rows: DataFrame) -> DataFrame:
-        return slices.label(rows.distinct()).withColumnRenamed(SLICE, "slice")
 
-    walked = in_slices(usable).repartition("run_id", "slice").withColumns(derived)
-    entry = F.struct("start", F.lit(tasks.NEVER).alias("last_at"), F.lit(0.0).alias("last_size"))
-    if slices:
-        entries = _slice_entries(in_slices(usable.where(slices.is_cut)).withColumns(derived), policy, rule)
-        # One row per slice, and the number of slices is bounded.
-        walked = walked.join(F.broadcast(entries), ["run_id", "slice"], "left")
-        entry = F.coalesce("entry", entry)
+def _first_kept_per_slice(long_runs: DataFrame, rule: tasks.Rule, slices: int) -> DataFrame:
+    starts = long_runs.groupBy("run_id").agg(F.min(F.coalesce("run_start", "at")).alias("run_start"))
+    own_exit = [F.col("at").alias("exit_at"), F.col("rss_bytes").alias("exit_bytes")]
+    # There are fewer cut runs than slices, whose number is bounded.
+    points = long_runs.select("run_id", SLICE, "at", "seq", "rss_bytes", *own_exit).join(F.broadcast(starts), "run_id")
+    candidates = _walk(points, [SLICE], tasks.first_candidates, rule)
+    candidates = candidates.withColumn(_BLOCK, F.floor(F.col(SLICE) / SLICES_PER_BLOCK))
+    if slices >= SLICES_PER_BLOCK:
+        block_candidates = _walk(candidates, [_BLOCK], tasks.first_candidates, rule)
+        candidates = _onwards(candidates, _walk(block_candidates, [], tasks.keep_due, rule), _BLOCK)
+    return _walk(candidates, [_BLOCK], tasks.keep_due, rule)
+
+
+def _onwards(points: DataFrame, firsts: DataFrame, part: str, exempt: Column | bool = False) -> DataFrame:
+    """The points of each part of a run from the first that it keeps, which tells them the run's start."""
+    marks = firsts.select("run_id", part, F.struct("at", "seq").alias("_first"), F.col("run_start").alias("_start"))
+    # At most one row per slice is broadcast.
     return (
-        walked.withColumn("entry", entry)
-        .drop("start")
-        .sortWithinPartitions("run_id", "at", "seq")
-        .mapInArrow(partial(tasks.thin_partition, rule, readings.columns), readings.schema.toNullable())
+        points.join(F.broadcast(marks), ["run_id", part], "left")
+        .where((F.struct("at", "seq") >= F.col("_first")) | exempt)
+        .withColumn("run_start", F.coalesce("_start", "run_start"))
+        .drop("_first", "_start")
     )
 
 
-def _slice_entries(cut_runs: DataFrame, policy: SamplingPolicy, rule: tasks.Rule) -> DataFrame:
-    """For each slice of a cut run: when the run started, and the last reading kept before the slice."""
-    # There are fewer cut runs than slices.
-    starts = F.broadcast(summarise(cut_runs, ["run_id"], start=F.min("start")))
-    stretches = cut_runs.drop("start").join(starts, "run_id")
-    tier = age_tier(F.col("at") - F.col("start"), policy).alias("tier")
-    stretches = stretches.select("run_id", "slice", tier, "start", "at", "seq", "size")
-    candidates = stretches.groupBy("run_id", "slice", "tier").applyInPandas(
-        lambda stretch: tasks.candidate_exits(rule, stretch),
-        stretches.schema.toNullable().add("exit_at", "long").add("exit_size", "double"),
-    )
-    entries = candidates.groupBy("run_id").applyInPandas(
-        lambda run: tasks.chain_slices(rule, run),
-        "run_id bigint, slice int, start bigint, last_at bigint, last_size double",
-    )
-    return entries.select("run_id", "slice", F.struct("start", "last_at", "last_size").alias("entry"))
+def _walk(points: DataFrame, parts: list[str], task: Callable, rule: tasks.Rule) -> DataFrame:
+    """Run a task over each run, or each of its ``parts``, in time order."""
+    keys = ["run_id", *parts]
+    in_order = points.repartition(*keys).sortWithinPartitions("run_id", "at", "seq")
+    return in_order.mapInArrow(partial(task, rule, keys), points.schema.toNullable())

@@ -1,18 +1,18 @@
 """The parts of adaptive thinning that run inside tasks. This module must not import the rest of the package.
 
-A reading is a time ``at`` in microseconds and a memory ``size`` in bytes.
+Both tasks stream through a partition that Spark has sorted, so neither ever holds a whole run or slice. A row has
+a time ``at`` in microseconds and a memory size ``rss_bytes``. If it also has ``exit_at`` and ``exit_bytes``, it
+stands for a chain of kept readings that ends there.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-# The time of the last kept reading while none has been kept.
-NEVER = -(1 << 62)
+Batches = Iterator[pa.RecordBatch]
 
 
 class Rule(NamedTuple):
@@ -21,82 +21,102 @@ class Rule(NamedTuple):
     halved_intervals: Sequence[int]
     change_threshold: float
 
+    def tiers(self, ages: np.ndarray) -> np.ndarray:
+        """The index of the interval that applies at each age."""
+        return np.searchsorted(self.age_limits, ages, side="right")
+
     def moved(self, size, last_size):
         """Whether memory changed enough to halve the interval. Takes numbers or arrays."""
         was_zero = last_size == 0
         return was_zero | (abs(size - last_size) / (abs(last_size) + was_zero) > self.change_threshold)
 
 
-def thin_partition(rule: Rule, columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Filter a partition sorted by run and time, holding one batch at once."""
-    walking, state = None, {}
+def keep_due(rule: Rule, keys: list[str], batches: Batches) -> Batches:
+    """Keep the first row of each group of ``keys``, and then every row that is due after the last one kept."""
+    walking = None
     for batch in batches:
-        runs, slices, at, size = (batch[name].to_numpy() for name in ("run_id", "slice", "at", "size"))
-        edges = np.flatnonzero((runs[1:] != runs[:-1]) | (slices[1:] != slices[:-1])) + 1
+        at, size, exit_at, exit_size = _points(batch)
         kept = []
-        for begin, end in pairwise([0, *edges.tolist(), len(batch)]):
-            if walking != (runs[begin], slices[begin]):
-                walking, state = (runs[begin], slices[begin]), batch["entry"][begin].as_py()
-            kept += [begin + index for index in _walk(rule, at[begin:end], size[begin:end], **state)]
-            if kept and kept[-1] >= begin:
-                state.update(last_at=at[kept[-1]].item(), last_size=size[kept[-1]].item())
-        yield batch.select(columns).take(pa.array(kept, pa.int64()))
-
-
-def candidate_exits(rule: Rule, stretch: pd.DataFrame) -> pd.DataFrame:
-    """The readings that could be the first kept in a stretch of one age tier, each with the last kept after it."""
-    stretch = stretch.sort_values(["at", "seq"], ignore_index=True)
-    tier, at, size = stretch["tier"].iat[0], stretch["at"].to_numpy(), stretch["size"].to_numpy()
-    following = _next_kept(rule, tier, at, size)
-    last = np.where(following < len(at), following, np.arange(len(at)))
-    for _ in range(len(at).bit_length()):
+        for group, rows in _groups(batch, keys):
+            if group != walking:
+                known_start = batch["run_start"][rows.start].as_py()
+                start = at[rows.start] if known_start is None else known_start
+                walking, last_at, last_size = group, -np.inf, 0.0
+            points = zip(at[rows].tolist(), size[rows].tolist(), rule.tiers(at[rows] - start).tolist())
+            for index, (time, memory, tier) in enumerate(points, rows.start):
+                gap = time - last_at
+                if gap >= rule.intervals[tier] or (gap >= rule.halved_intervals[tier] and rule.moved(memory, last_size)):
+                    last_at, last_size = exit_at.item(index), exit_size.item(index)
+                    kept.append(index)
+        yield batch.take(pa.array(kept, pa.int64()))
+
+
+def first_candidates(rule: Rule, keys: list[str], batches: Batches) -> Batches:
+    """The rows that could be the first kept in each group, each with the exit from the group that would follow."""
+    parts = ((group, batch[rows]) for batch in batches for group, rows in _groups(batch, keys))
+    for _, group_parts in groupby(parts, key=lambda part: part[0]):
+        held = []
+        for _, part in group_parts:
+            if held and sum(map(len, held)) >= 2 * len(held[0]):
+                held = [_candidates(rule, pa.concat_batches(held))]
+            held.append(part)
+        yield _candidates(rule, pa.concat_batches(held))
+
+
+def _candidates(rule: Rule, rows: pa.RecordBatch) -> pa.RecordBatch:
+    at, size, exit_at, exit_size = _points(rows)
+    tiers = rule.tiers(at - rows["run_start"][0].as_py())
+    last = np.arange(len(rows))
+    for tier in np.unique(tiers)[::-1]:
+        members = np.flatnonzero(tiers == tier)
+        due = _first_due(rule, tier, at[members], size[members], exit_at, exit_size)
+        last = np.where(due < len(members), members[0] + due, last)
+    # Each row now points at the one kept after it. Doubling the pointers leads to the end of every chain.
+    for _ in range(len(rows).bit_length()):
         last = last[last]
-    head = stretch.assign(exit_at=at[last], exit_size=size[last]).head(
-        np.searchsorted(at, at[0] + rule.intervals[tier]) + 1
-    )
-    # Of readings with the same time, only one with a new lowest or highest size can be the first that is due.
-    sizes = head.groupby("at")["size"]
-    extremes = head[(head["size"] == sizes.cummin()) | (head["size"] == sizes.cummax())]
-    return extremes.drop_duplicates(["at", "size"])
-
-
-def chain_slices(rule: Rule, candidates: pd.DataFrame) -> pd.DataFrame:
-    """Follow one run through its stretches' candidates, noting the state in which it enters each slice."""
-    state = {"start": candidates["start"].iat[0], "last_at": NEVER, "last_size": 0.0}
-    entries = {}
-    for (number, _), head in candidates.sort_values(["at", "seq"]).groupby(["slice", "tier"]):
-        entries.setdefault(number, {"run_id": head["run_id"].iat[0], "slice": number, **state})
-        first = next(_walk(rule, head["at"].to_numpy(), head["size"].to_numpy(), **state), None)
-        if first is not None:
-            state.update(last_at=head["exit_at"].iat[first], last_size=head["exit_size"].iat[first])
-    return pd.DataFrame(entries.values())
-
-
-def _walk(rule: Rule, at: np.ndarray, size: np.ndarray, start: int, last_at: int, last_size: float) -> Iterator[int]:
-    """The indexes of the readings to keep."""
-    tiers = np.searchsorted(rule.age_limits, at - start, side="right")
-    waits = zip(np.take(rule.halved_intervals, tiers).tolist(), np.take(rule.intervals, tiers).tolist())
-    for index, (time, memory, (short_wait, wait)) in enumerate(zip(at.tolist(), size.tolist(), waits)):
-        gap = time - last_at
-        if gap >= short_wait and (gap >= wait or rule.moved(memory, last_size)):
-            last_at, last_size = time, memory
-            yield index
-
-
-def _next_kept(rule: Rule, tier: int, at: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """For every reading, the index of the one that would be kept after it; past the end if there is none.
+    for name in ("exit_at", "exit_bytes"):
+        rows = rows.set_column(rows.schema.get_field_index(name), rows.field(name), rows[name].take(last))
+
+    # A row that comes a whole interval after the first is due whatever went before, so none after it can be first.
+    surely_due = np.flatnonzero(at - at[0] >= np.take(rule.intervals, tiers))
+    head = rows.select(["at", "rss_bytes"])[: surely_due[0] + 1 if len(surely_due) else None].to_pandas()
+    # Of rows with the same time, only one with a new lowest or highest size can be the first that is due.
+    sizes = head.groupby("at")["rss_bytes"]
+    extremes = head[(head["rss_bytes"] == sizes.cummin()) | (head["rss_bytes"] == sizes.cummax())]
+    return rows.take(extremes.drop_duplicates().index.to_numpy())
+
+
+def _first_due(
+    rule: Rule, tier: int, at: np.ndarray, size: np.ndarray, last_at: np.ndarray, last_size: np.ndarray
+) -> np.ndarray:
+    """For many last kept readings at once, the index of the first row due after each; past the end if none is.
 
     That is the first whose memory has moved once the halved interval is over, or else the first after the
-    full interval. Steady readings are skipped in powers of two, judged by their lowest and highest size.
+    full interval. Steady rows are skipped in powers of two, judged by their lowest and highest size.
     """
-    position = np.searchsorted(at, at + rule.halved_intervals[tier])
-    latest = np.searchsorted(at, at + rule.intervals[tier])
+    position = np.searchsorted(at, last_at + rule.halved_intervals[tier])
+    latest = np.searchsorted(at, last_at + rule.intervals[tier])
     ranges = [(size, size)]
     for level in range(int((latest - position).max()).bit_length() - 1):
         ahead = np.minimum(np.arange(len(at)) + (1 << level), len(at) - 1)
         lows, highs = ranges[-1]
         ranges.append((np.minimum(lows, lows[ahead]), np.maximum(highs, highs[ahead])))
     for level, (lows, highs) in reversed(list(enumerate(ranges))):
-        moved = rule.moved(lows.take(position, mode="clip"), size) | rule.moved(highs.take(position, mode="clip"), size)
-        position += np.where(moved, 0, 1 << level)
+        low, high = lows.take(position, mode="clip"), highs.take(position, mode="clip")
+        position += np.where(rule.moved(low, last_size) | rule.moved(high, last_size), 0, 1 << level)
     return np.minimum(position, latest)
+
+
+def _points(rows: pa.RecordBatch) -> list[np.ndarray]:
+    """The rows' times and sizes, and those of their exits. A plain reading is its own exit."""
+    exits = ["exit_at", "exit_bytes"] if "exit_at" in rows.schema.names else ["at", "rss_bytes"]
+    at, size, exit_at, exit_size = (rows[name].to_numpy() for name in ["at", "rss_bytes", *exits])
+    return [at, size.astype(float), exit_at, exit_size.astype(float)]
+
+
+def _groups(batch: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[list[int], slice]]:
+    """The values of ``keys`` in each stretch of rows that share them, with the stretch."""
+    values = np.column_stack([batch[key].to_numpy() for key in keys])
+    edges = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+    for begin, end in pairwise([0, *edges.tolist(), len(batch)]):
+        yield values[begin].tolist(), slice(begin, end)

@@ -24,15 +24,20 @@ def elapsed_time(readings: DataFrame) -> DataFrame:
     """
     at = F.unix_micros("ts")
     usable = readings.where(F.col("rss_bytes").isNotNull()).select("seq", "run_id", "ts", "rss_bytes")
-    placed = Slices(usable, ["run_id"], [at, "seq"]).scan(
-        usable.distinct(), start=min_before(at), previous=previous_row(at.alias("at"), "rss_bytes")
+    slices = Slices(usable, ["run_id"], [at, "seq"])
+    placed = slices.scan(
+        usable.distinct() if slices.crowded else usable,
+        start=min_before(at),
+        previous=previous_row("seq", at.alias("at"), "rss_bytes"),
     )
+    # The window brings copies together, which spares them a shuffle of their own.
+    is_copy = F.col("previous.seq").eqNullSafe(F.col("seq"))
     steps = {
         "age": at - F.least("start", at),
         "gap": at - F.col("previous.at"),
         "previous_bytes": F.col("previous.rss_bytes"),
     }
-    return placed.withColumns(steps).drop("start", "previous")
+    return placed.where(~is_copy).withColumns(steps).drop("start", "previous")
 
 
 def with_intervals(readings: DataFrame, policy: SamplingPolicy = DEFAULT_POLICY) -> DataFrame:

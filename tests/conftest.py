@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Larger test inputs are processed by tasks, not folded into the plan.
+        "spark.sql.execution.arrow.localRelationThreshold": "64k",
         # A zone with a half-hour offset and summer time shows up any result that depends on the session's.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -1,16 +1,20 @@
 """Adaptive thinning against a reading-by-reading version of the rule."""
 
 import random
+import subprocess
+import sys
 from fractions import Fraction
+from itertools import accumulate
 
-import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from tallyhouse.functions.numbers import MIB
 from tallyhouse.functions.sampling import DEFAULT_POLICY, SamplingPolicy
-from tallyhouse.operators import thinning_tasks
+from tallyhouse.operators import thinning, thinning_tasks
 from tallyhouse.operators.thinning import thin
 from tallyhouse.plans.telemetry.monitor import monitor_runs
 from tallyhouse.session import setting
@@ -67,7 +71,7 @@ def test_a_worked_example_and_its_summary(spark):
         pytest.param([0, 1, 2], [4, 4, 4, 5, 6], QUICK_POLICY, id="another policy"),
     ],
 )
-def test_a_long_run_is_thinned_in_slices_to_the_same_result(spark, steps, sizes, policy):
+def test_a_long_run_is_thinned_in_slices_to_the_same_result(spark, monkeypatch, steps, sizes, policy):
     rng, rows, expected = random.Random(5), [], []
     for run_id, length in enumerate([20_000, 1, 300, 3000]):
         points = [(0, 1000)]
@@ -80,18 +84,34 @@ def test_a_long_run_is_thinned_in_slices_to_the_same_result(spark, steps, sizes,
         kept = thin(readings, policy).checkpoint()
     assert rows_of(kept, "seq") == expected
     assert rows_of(thin(kept, policy), "seq") == expected
+    monkeypatch.setattr(thinning, "SLICES_PER_BLOCK", 6)
+    assert rows_of(thin(readings, policy), "seq") == expected
+
+
+STEPS = st.tuples(st.integers(0, 7), st.sampled_from([0, 4, 4, 4, 5, 6]), st.integers(0, 9))
 
 
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(st.integers(0, 7), st.sampled_from([0, 4, 4, 4, 5, 6]), st.integers(0, 9)), min_size=1, max_size=80))
-def test_slices_are_entered_in_the_right_state_wherever_they_are_cut(steps):
+@given(st.lists(STEPS, min_size=1, max_size=80), st.integers(1, 12))
+def test_each_slice_finds_its_first_kept_reading_wherever_the_cuts_and_batches_fall(steps, batch_rows):
     policy = QUICK_POLICY
     rule = thinning_tasks.Rule(policy.age_limits, policy.intervals, policy.halved_intervals, policy.change_threshold)
-    step, size, draw = (pd.Series(column) for column in zip(*steps))
-    run = pd.DataFrame({"run_id": 1, "start": step[0], "at": step.cumsum(), "seq": step.index, "size": size * 1.0})
-    run = run.assign(slice=(draw == 0).cumsum(), tier=(run["at"] - step[0] >= policy.age_limits[0]) * 1)
-    stretches = [thinning_tasks.candidate_exits(rule, rows) for _, rows in run.groupby(["slice", "tier"])]
-    kept = run.iloc[kept_one_by_one(list(zip(run["at"], size)), policy)]
-    for entry in thinning_tasks.chain_slices(rule, pd.concat(stretches)).itertuples():
-        before = [(thinning_tasks.NEVER, 0), *kept[kept["slice"] < entry.slice][["at", "size"]].itertuples(index=False)]
-        assert (entry.last_at, entry.last_size) == tuple(before[-1])
+    gaps, sizes, draws = zip(*steps)
+    times, slices = list(accumulate(gaps)), list(accumulate(int(draw == 0) for draw in draws))
+    columns = {"seq": range(len(steps)), "slice": slices, "run_start": [times[0]] * len(steps)}
+    run = pa.table({**columns, "at": times, "rss_bytes": sizes, "exit_at": times, "exit_bytes": sizes})
+
+    candidates = thinning_tasks.first_candidates(rule, ["slice"], run.to_batches(batch_rows))
+    firsts = pa.Table.from_batches(thinning_tasks.keep_due(rule, ["run_start"], candidates)).to_pylist()
+
+    kept = {}
+    for index in kept_one_by_one(list(zip(times, sizes)), policy):
+        kept.setdefault(slices[index], []).append(index)
+    expected = [(indexes[0], times[indexes[-1]], sizes[indexes[-1]]) for indexes in kept.values()]
+    assert [(first["seq"], first["exit_at"], first["exit_bytes"]) for first in firsts] == expected
+
+
+def test_the_tasks_load_where_the_package_is_not_installed(tmp_path):
+    shipped = cloudpickle.dumps([thinning_tasks.keep_due, thinning_tasks.first_candidates])
+    load = "import pickle, sys; sys.modules['tallyhouse'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True, timeout=120)
