@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import folded
-from tallyhouse.models.risk import save_model
+from tallyhouse.models.saving import save_model
 from tallyhouse.plans.report.sales import catalog
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import PRODUCTS, read_table
@@ -50,7 +50,7 @@ def fill_categories(products: DataFrame, output_dir: str) -> DataFrame:
     if training.isEmpty():
         return others.withColumn("predicted_category", F.lit(None))
     model = fit_category_model(training)
-    save_model(model, output_dir)
+    save_model(products.sparkSession, model, output_dir)
     return model.transform(others)
 
 

@@ -10,18 +10,24 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import summarise, union_all
+from tallyhouse.operators.frames import summarise
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import with_position
 from tallyhouse.operators.ranking import first_by, top_k
 from tallyhouse.plans.analytics.baskets import purchases
 from tallyhouse.registry import job
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.tables import ORDERS, read_table
 from tallyhouse.storage.scratch import materialize_table
 
 LEARN_BEFORE = datetime.date(2025, 4, 1)
 RECOMMENDATIONS = 10
 
+# How many places of a list one task looks up for one customer.
+_PAGE = 1024
+# Added to a best seller's place, so that it comes after every place in a community's list.
+_FALLBACK = 1 << 48
+
 
 def taste_communities(bought: DataFrame, iterations: int = 3) -> DataFrame:
     """Each customer's ``community``, from the number of ``times`` they bought each product."""
@@ -60,13 +66,18 @@ def recommend(orders: DataFrame, before: datetime.date = LEARN_BEFORE, k: int =
     lists = with_position(buyers, [-F.col("buyers"), -F.col("all_buyers"), "product_id"], ["community"])
 
     # The best k that a customer lacks are among the first k + (number of products they own) of a list.
-    owners = memberships.join(summarise(bought, ["customer_id"], owned=F.count("*")), "customer_id")
-    places = owners.withColumn("pos", F.explode(F.sequence(F.lit(1), F.col("owned") + k)))
-    offers = lookup(places, lists, ["community", "pos"], match_nulls=True)
-    new_offers = offers.join(bought, ["customer_id", "product_id"], "left_anti")
-    standing = F.min(F.struct(F.col("community").isNull(), "pos"))
-    ranked = summarise(new_offers, ["customer_id", "product_id"], standing=standing)
-    return top_k(ranked, k, ["standing"], ["customer_id"]).drop("standing")
+    depth, first = F.col("depth"), F.col("first")
+    pages = (
+        memberships.join(summarise(bought, ["customer_id"], depth=F.count("*") + k), "customer_id")
+        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE))))
+        .repartition(shuffle_partitions(orders.sparkSession), "customer_id", "first")
+    )
+    places = pages.withColumn("pos", F.explode(F.sequence(first, F.least(first + _PAGE - 1, depth))))
+    offers = lookup(places, lists, ["community", "pos"], "left", match_nulls=True)
+    standing = F.col("pos") + F.when(F.col("community").isNull(), _FALLBACK).otherwise(0)
+    ranked = summarise(offers, ["customer_id", "product_id"], standing=F.min(standing), listed=F.count("product_id"))
+    new_offers = ranked.where(F.col("listed") > 0).join(bought, ["customer_id", "product_id"], "left_anti")
+    return top_k(new_offers, k, ["standing"], ["customer_id"]).select("customer_id", "pos", "product_id")
 
 
 @job("customer_id string, pos bigint, product_id bigint")

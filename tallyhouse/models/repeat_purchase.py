@@ -19,6 +19,7 @@ QUARTER_START = datetime.date(2025, 4, 1)
 
 _RECENT_DAYS = (30, 90, 180)
 FEATURES = ("silence", "tenure", "visits", "missed_visits", *(f"visits_{days}d" for days in _RECENT_DAYS))
+_PENALTY = 2.0
 
 
 def loyalty_examples(orders: DataFrame, *quarter_starts: Column) -> DataFrame:
@@ -50,5 +51,5 @@ def repeat_purchase_model(
     coming = F.lit(quarter_start)
     examples = loyalty_examples(read_table(spark, data_dir, ORDERS), F.add_months(coming, -3), coming)
     folder = output_folder(spark, output_dir, "repeat-purchase")
-    scored = train_and_score(examples, F.col("quarter_start") < coming, FEATURES, "ordered_again", 2.0, folder)
+    scored = train_and_score(examples, F.col("quarter_start") < coming, FEATURES, "ordered_again", _PENALTY, folder)
     return scored.withColumnRenamed("risk", "probability")

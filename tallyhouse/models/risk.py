@@ -1,8 +1,8 @@
 """The classifier behind every yes-or-no prediction: ridge logistic regression on hashed features.
 
-Hashing keeps the model's size fixed however many customers and products there are, and makes missing and
-unseen values harmless: they add nothing to the score. The penalty pulls the weight of a rarely seen value
-towards zero, so it needs evidence before it counts.
+Hashing keeps the model small whatever labels turn up, and makes missing and unseen ones harmless: they add
+nothing to the score. The penalty pulls the weight of a rarely seen label towards zero, so it needs evidence
+before it counts.
 """
 
 from collections.abc import Sequence
@@ -14,25 +14,30 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import union_all
+from tallyhouse.models.saving import save_model
+from tallyhouse.operators.frames import summarise, union_all
 from tallyhouse.storage.scratch import materialize
 
-_MIN_HASH_BITS, _MAX_HASH_BITS = 12, 22
+_HASHED_FEATURES = 1 << 12
 
 
 def fit_risk_model(examples: DataFrame, features: Sequence[str], outcome: str, penalty: float) -> PipelineModel:
     """Learn the boolean ``outcome``. Text features are categories; numeric ones should be of about unit scale.
 
-    ``penalty`` is the inverse of the variance expected among the weights, so it need not change with the data's size.
+    Equal examples are merged into one with a weight, so with coarse features the optimiser's many passes run
+    over a small table. ``penalty`` is the inverse of the variance expected among the weights, and need not
+    change with the data's size.
     """
     # One featureless example of each outcome makes a model possible even when the data has only one, or none.
     prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
     labelled = union_all(examples.select(*features, F.col(outcome).cast("double").alias("label")), prior)
-    count = labelled.count()
-    bits = min(max(count.bit_length() - 1, _MIN_HASH_BITS), _MAX_HASH_BITS)
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=1 << bits)
-    regression = LogisticRegression(regParam=penalty / count, standardization=False, maxIter=60, tol=1e-5)
-    return Pipeline(stages=[hasher, regression]).fit(labelled)
+    weighted = materialize(summarise(labelled, [*features, "label"], weight=F.count("*")))
+    count = weighted.agg(F.sum("weight")).first()[0]
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
+    regression = LogisticRegression(
+        weightCol="weight", regParam=penalty / count, standardization=False, maxIter=60, tol=1e-5
+    )
+    return Pipeline(stages=[hasher, regression]).fit(weighted)
 
 
 def score_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -43,21 +48,13 @@ def score_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def train_and_score(
     examples: DataFrame, is_training: Column, features: Sequence[str], outcome: str, penalty: float, output_dir: str
 ) -> DataFrame:
-    """Fit on the training examples, save the model as ``<output_dir>/model``, and score the other examples."""
+    """Fit on the training examples, save the model, and score the other examples."""
     examples = materialize(examples)
     model = fit_risk_model(examples.where(is_training), features, outcome, penalty)
-    save_model(model, output_dir)
+    save_model(examples.sparkSession, model, output_dir)
     return score_risk(model, examples.where(~is_training))
 
 
-def save_model(model: PipelineModel, output_dir: str) -> None:
-    model.write().overwrite().save(f"{output_dir}/model")
-
-
-def load_model(output_dir: str) -> PipelineModel:
-    return PipelineModel.load(f"{output_dir}/model")
-
-
 def log_size(value: Column | str) -> Column:
     """``ln(1 + x)`` as a feature, with negative and missing values taken as zero."""
     return F.log1p(F.greatest(value, F.lit(0)))

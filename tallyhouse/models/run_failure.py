@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import SECOND, micros_between, utc_date
+from tallyhouse.functions.dates import MINUTE, SECOND, micros_between, utc_date, utc_floor
 from tallyhouse.functions.numbers import finite, mebibytes
 from tallyhouse.models.risk import log_size, train_and_score
 from tallyhouse.operators.frames import summarise
@@ -19,15 +19,21 @@ SCORE_FROM = datetime.date(2025, 6, 26)
 EARLY_SECONDS = 5
 
 FEATURES = ("function_name", "unobserved", "cpu", "memory", "growth")
+_PENALTY = 2.0
 
 
 def failure_examples(runs: DataFrame, readings: DataFrame) -> DataFrame:
     """Every ended run with features of its first seconds, and whether it failed."""
     age = micros_between("started_at", "ts") / SECOND
-    early = lookup(readings, runs.select("run_id", "started_at"), "run_id").where(age.between(0, EARLY_SECONDS))
+    # Those seconds touch at most two minutes. Matching on the minute too spreads a long run over many tasks.
+    ends = F.array("started_at", F.timestamp_add("SECOND", F.lit(EARLY_SECONDS), "started_at"))
+    minutes = F.array_distinct(F.transform(ends, lambda end: utc_floor(end, MINUTE)))
+    starts = runs.select("run_id", "started_at", F.explode(minutes).alias("minute"))
+    placed = readings.distinct().withColumn("minute", utc_floor(F.col("ts"), MINUTE))
+    early = lookup(placed, starts, ["run_id", "minute"]).where(age.between(0, EARLY_SECONDS))
     memory = F.when(F.col("rss_bytes") > 0, log_size(mebibytes("rss_bytes")))
     openings = summarise(
-        early.distinct(),
+        early,
         ["run_id"],
         cpu=log_size(F.avg(finite("cpu_pct"))),
         memory=F.avg(memory),
@@ -48,4 +54,5 @@ def run_failure_model(
     """Learn from older runs which fail, save the model, and score the recent ones."""
     examples = failure_examples(*read_tables(spark, data_dir, RUNS, READINGS))
     is_training = utc_date(F.col("started_at")) < score_from
-    return train_and_score(examples, is_training, FEATURES, "failed", 2.0, output_folder(spark, output_dir, "run-failure"))
+    folder = output_folder(spark, output_dir, "run-failure")
+    return train_and_score(examples, is_training, FEATURES, "failed", _PENALTY, folder)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import AS_OF
-from tallyhouse.models.risk import save_model
+from tallyhouse.models.saving import save_model
 from tallyhouse.plans.analytics.customers import buying_habits
 from tallyhouse.plans.report.sales import price_orders
 from tallyhouse.registry import job
@@ -40,7 +40,7 @@ def segment_buyers(orders: DataFrame, products: DataFrame, output_dir: str, as_o
     if buyers.isEmpty():
         return buyers.withColumn("segment", F.lit(0))
     model = fit_segments(buyers)
-    save_model(model, output_dir)
+    save_model(orders.sparkSession, model, output_dir)
     return model.transform(buyers)
 
 

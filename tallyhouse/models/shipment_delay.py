@@ -1,4 +1,7 @@
-"""Which orders will come back, and which shipments will be delayed. Only each id's last record counts."""
+"""Which shipments will be delayed, from their carrier, product, destination and season.
+
+Only each id's last record counts.
+"""
 
 import datetime
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.shipping import DELAYED
 from tallyhouse.functions.text import folded
-from tallyhouse.models.risk import log_size, train_and_score
+from tallyhouse.models.risk import train_and_score
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import current
 from tallyhouse.plans.analytics.carriers import with_region
@@ -17,54 +20,29 @@ from tallyhouse.registry import job
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.storage.scratch import output_folder
 
-# Orders before this day are learned from, and the others are scored.
+# Shipments ordered before this day are learned from, and the others are scored.
 SCORE_FROM = datetime.date(2025, 3, 1)
 
-RETURN_FEATURES = ("category", "product", "customer_id", "log_price")
-DELAY_FEATURES = ("carrier", "category", "region_code", "month", "log_price")
-
-
-def return_examples(feeds: Feeds) -> DataFrame:
-    """Every dated order with its features, and whether any return record names it."""
-    returned = feeds.returns.select("order_id", F.lit(True).alias("returned")).distinct()
-    orders = dated(current_orders(feeds.orders)).join(returned, "order_id", "left")
-    return price_orders(orders, feeds.products, "left").select(
-        "order_id",
-        "order_day",
-        F.col("returned").isNotNull().alias("returned"),
-        folded("category").alias("category"),
-        F.col("product_id").cast("string").alias("product"),
-        "customer_id",
-        log_size("price").alias("log_price"),
-    )
+FEATURES = ("carrier", "category", "region_code", "month")
+_PENALTY = 5.0
 
 
 def delay_examples(feeds: Feeds) -> DataFrame:
     """Every shipment of a dated order with what is known before it leaves, and whether it was delayed."""
-    orders = with_region(price_orders(dated(current_orders(feeds.orders)), feeds.products, "left"), feeds.customers)
+    products = feeds.products.withColumn("category", folded("category"))
+    orders = with_region(price_orders(dated(current_orders(feeds.orders)), products, "left"), feeds.customers)
     shipments = current(classify_shipments(feeds.shipments)).drop("seq")
     return lookup(shipments, orders, "order_id").select(
         F.col("id").alias("shipment_id"),
         "order_day",
         (F.col("shipment_class") == DELAYED).alias("delayed"),
         folded("carrier").alias("carrier"),
-        folded("category").alias("category"),
+        "category",
         "region_code",
         F.month("order_day").cast("string").alias("month"),
-        log_size("price").alias("log_price"),
     )
 
 
-@job("order_id string, returned boolean, risk double")
-def return_risk_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, score_from: datetime.date = SCORE_FROM
-) -> DataFrame:
-    """Learn from older orders which get returned, save the model, and score the recent ones."""
-    examples = return_examples(Feeds.from_folder(spark, data_dir))
-    folder = output_folder(spark, output_dir, "return-risk")
-    return train_and_score(examples, F.col("order_day") < score_from, RETURN_FEATURES, "returned", 3.0, folder)
-
-
 @job("shipment_id string, delayed boolean, risk double")
 def shipment_delay_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, score_from: datetime.date = SCORE_FROM
@@ -72,4 +50,4 @@ def shipment_delay_model(
     """Learn from older shipments which get delayed, save the model, and score the recent ones."""
     examples = delay_examples(Feeds.from_folder(spark, data_dir))
     folder = output_folder(spark, output_dir, "shipment-delay")
-    return train_and_score(examples, F.col("order_day") < score_from, DELAY_FEATURES, "delayed", 5.0, folder)
+    return train_and_score(examples, F.col("order_day") < score_from, FEATURES, "delayed", _PENALTY, folder)

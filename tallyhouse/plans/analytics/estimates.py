@@ -12,6 +12,7 @@ from tallyhouse.plans.report.sales import dated, price_orders, sales
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import ORDERS, PRODUCTS, read_table, read_tables
 from tallyhouse.storage.scratch import output_folder
+from tallyhouse.storage.versions import publish_table
 
 # A frequent-items summary that tracks n items miscounts by at most this many n-ths of all records.
 _FREQUENT_ITEMS_ERROR = 2.625
@@ -61,8 +62,7 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str, output_dir: str |
     """Store a summary of the buyers of each category and month, and estimate their numbers from it."""
     sketches = buyer_sketches(*read_tables(spark, data_dir, ORDERS, PRODUCTS))
     path = f"{output_folder(spark, output_dir, 'buyers')}/buyer_sketches"
-    sketches.write.mode("overwrite").parquet(path)
-    return estimate_buyers(spark.read.schema(sketches.schema).parquet(path))
+    return estimate_buyers(publish_table(sketches, path))
 
 
 @job("category string, order_records bigint, p50 double, p90 double, p99 double")

@@ -18,6 +18,7 @@ from tallyhouse.registry import job
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.tables import ORDERS, PRODUCTS, SHIPMENTS, read_tables
 from tallyhouse.storage.scratch import output_folder
+from tallyhouse.storage.versions import publish_table
 
 
 def shipments_by_order(shipments: DataFrame) -> DataFrame:
@@ -77,9 +78,7 @@ def backlog(orders: DataFrame, shipments: DataFrame, products: DataFrame, as_of:
 def order_fulfilment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the wide order table, with each order's customer, value, shipments and refunds."""
     facts = order_facts(Feeds.from_folder(spark, data_dir))
-    path = f"{output_folder(spark, output_dir, 'order-fulfilment')}/order_fulfilment"
-    facts.write.mode("overwrite").parquet(path)
-    return spark.read.schema(facts.schema).parquet(path)
+    return publish_table(facts, f"{output_folder(spark, output_dir, 'order-fulfilment')}/order_fulfilment")
 
 
 @job("category string, backlog_state string, age_band string, order_count bigint, amount double")

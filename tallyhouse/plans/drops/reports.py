@@ -19,6 +19,7 @@ from tallyhouse.registry import job
 from tallyhouse.session import concurrently
 from tallyhouse.sources.tables import FEED_FILES, FEED_TABLES, read_table
 from tallyhouse.storage.scratch import materialize, materialize_table, output_folder
+from tallyhouse.storage.versions import new_version
 
 # By kind of file: the field that a record is matched or grouped by, and the field that holds its number.
 _KEY_FIELDS = {"customers": "id", "products": "id", "orders": "customer_id", "shipments": "carrier", "returns": "reason"}
@@ -138,7 +139,8 @@ def publish_drop_reports(files: DataFrame, output_dir: str) -> DataFrame:
 
     lists = {section.title: as_list(name) for name, section in SECTIONS.items()}
     reports = summarise(successful.join(entries, "drop_id", "left"), ["drop_id"], **lists)
-    reports.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{output_dir}/reports")
+    with new_version(files.sparkSession, f"{output_dir}/reports") as folder:
+        reports.write.option("ignoreNullFields", "false").json(folder)
     return entries.join(successful, "drop_id", "left_semi")
 
 

@@ -4,21 +4,22 @@ The everyday run sets unusable records aside and reports on the rest. The strict
 every record is usable.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.ordered import first_seen_order
 from tallyhouse.plans.report.fulfilment import returns_by_reason, shipments_by_carrier
-from tallyhouse.plans.report.integrity import NO_REFUND, UnusableFeeds, require_clean, screen_orders
+from tallyhouse.plans.report.integrity import NO_REFUND, BadKeys, UnusableFeeds, require_clean
 from tallyhouse.plans.report.layout import ENTRY_COLUMNS, SECTIONS, report_lists
-from tallyhouse.plans.report.sales import best_customers, best_products, name_customers
+from tallyhouse.plans.report.sales import best_customers, best_products
 from tallyhouse.plans.telemetry.monitor import SUCCESS, TimedCall, append_run_log, describe_runs
 from tallyhouse.registry import job
 from tallyhouse.session import concurrently
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.storage.documents import json_text, write_document
 from tallyhouse.storage.scratch import materialize, output_folder
+from tallyhouse.storage.versions import publish_table
 
 # The name under which report runs appear in run tables and logs.
 REPORT_FUNCTION = "build_shop_report"
@@ -28,12 +29,21 @@ QUARANTINE_FOLDER = "quarantine"
 RUN_LOG_FOLDER = "run_log"
 
 
-def build_report(feeds: Feeds) -> DataFrame:
-    """The entries of the four lists as flat rows, computed once. The lists are independent and run together."""
-    from_known_customers = name_customers(feeds.orders, feeds.customers)
+def build_report(feeds: Feeds, quarantine: str | None = None) -> DataFrame:
+    """The entries of the four lists as flat rows, computed once. The lists are independent and run together.
+
+    With a ``quarantine`` path, the records that the report leaves out are published there.
+    """
+
+    def product_list() -> DataFrame:
+        screened = BadKeys.find(feeds.orders, feeds.customers, feeds.products).stored().screen(feeds.orders)
+        if quarantine:
+            publish_table(rejected_records(screened, feeds.returns), quarantine)
+        return best_products(screened.where(F.col("cause").isNull()), feeds.products)
+
     lists = {
         "customers": lambda: best_customers(feeds.orders, feeds.products, feeds.customers),
-        "products": lambda: best_products(from_known_customers, feeds.products),
+        "products": product_list,
         "carriers": lambda: first_seen_order(shipments_by_carrier(feeds.shipments)),
         "reasons": lambda: first_seen_order(returns_by_reason(feeds.returns)),
     }
@@ -44,18 +54,15 @@ def build_report(feeds: Feeds) -> DataFrame:
     return union_all(*concurrently(feeds.orders.sparkSession, compute, lists))
 
 
-def rejected_records(feeds: Feeds) -> DataFrame:
+def rejected_records(screened_orders: DataFrame, returns: DataFrame) -> DataFrame:
     """The orders and returns that the report leaves out: ``feed``, ``seq``, ``cause`` and the JSON ``record``."""
 
-    def rejects(kind: str, records: DataFrame, cause: Column) -> DataFrame:
-        record = json_text(F.struct(*getattr(feeds, kind).drop("seq").columns))
-        described = records.select(F.lit(kind).alias("feed"), "seq", cause.alias("cause"), record.alias("record"))
-        return described.where(F.col("cause").isNotNull())
+    def rejects(kind: str, records: DataFrame) -> DataFrame:
+        record = json_text(F.struct(*records.drop("seq", "cause").columns)).alias("record")
+        return records.where(F.col("cause").isNotNull()).select(F.lit(kind).alias("feed"), "seq", "cause", record)
 
-    return union_all(
-        rejects("orders", screen_orders(feeds.orders, feeds.products, feeds.customers), F.col("cause")),
-        rejects("returns", feeds.returns.where(F.col("refund").isNull()), F.lit(NO_REFUND)),
-    )
+    unpaid = returns.where(F.col("refund").isNull()).withColumn("cause", F.lit(NO_REFUND))
+    return union_all(rejects("orders", screened_orders), rejects("returns", unpaid))
 
 
 def write_report(entries: DataFrame, path: str) -> None:
@@ -64,8 +71,7 @@ def write_report(entries: DataFrame, path: str) -> None:
 
 def publish_report(feeds: Feeds, output_dir: str) -> DataFrame:
     """Write the quarantine and then the report, each in place of the last run's, and return the entries."""
-    entries = build_report(feeds)
-    rejected_records(feeds).write.mode("overwrite").parquet(f"{output_dir}/{QUARANTINE_FOLDER}")
+    entries = build_report(feeds, f"{output_dir}/{QUARANTINE_FOLDER}")
     write_report(entries, f"{output_dir}/{REPORT_FILE}")
     return entries
 

@@ -4,20 +4,41 @@ Zero and negative numbers, bad dates and everything about shipments are acceptab
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators.frames import first_label, labels_where, summarise, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import current
-from tallyhouse.plans.report.sales import price_orders
 from tallyhouse.registry import job
+from tallyhouse.session import concurrently
 from tallyhouse.sources.feeds import Feeds
-from tallyhouse.sources.tables import CUSTOMERS, ORDERS, PRODUCTS, RETURNS, read_tables
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.sources.tables import CUSTOMERS, FEED_TABLES, ORDERS, PRODUCTS, read_tables
+from tallyhouse.storage.scratch import materialize, materialize_table
 
 NO_REFUND = "return_without_refund"
+UNKNOWN_CUSTOMER, UNKNOWN_PRODUCT, UNPRICED_PRODUCT = "unknown_customer", "unknown_product", "unpriced_product"
+
+# By kind of feed: the fields that must not be null, with the name of the check on each.
+REQUIRED_FIELDS = {
+    "customers": {"id": "customer_without_id"},
+    "products": {"id": "product_without_id"},
+    "orders": {
+        "customer_id": "order_without_customer",
+        "product_id": "order_without_product",
+        "quantity": "order_without_quantity",
+    },
+    "returns": {"refund": NO_REFUND},
+}
+CHECKS = (
+    *[check for checks in REQUIRED_FIELDS.values() for check in checks.values()],
+    UNKNOWN_CUSTOMER,
+    UNKNOWN_PRODUCT,
+    UNPRICED_PRODUCT,
+)
 
 
 class UnusableFeeds(ValueError):
@@ -28,23 +49,63 @@ class UnusableFeeds(ValueError):
         self.checks = checks
 
 
-def screen_orders(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every order record, priced, with the ``cause`` that keeps it out of the report, or null."""
-    known_customers = customers.select(F.col("id").alias("customer_id"), F.lit(True).alias("known_customer"))
-    matched = lookup(orders, known_customers.distinct(), "customer_id", "left")
-    priced = price_orders(matched, products.withColumn("known_product", F.lit(True)), "left")
-    return priced.withColumn("cause", first_label(_order_faults()))
+class BadKeys(NamedTuple):
+    """The customer and product keys that orders use but the report cannot.
+
+    Each has its ``fault``, its number of ``order_records`` and their ``first_seq``. There are usually few, so
+    orders can be screened against them without the shuffle that a join with the master feeds would take.
+    """
+
+    customers: DataFrame
+    products: DataFrame
+
+    @classmethod
+    def find(cls, orders: DataFrame, customers: DataFrame, products: DataFrame) -> Self:
+        """Orders are counted by key before they meet the master feeds."""
+
+        def used(key: str) -> DataFrame:
+            keyed = orders.where(F.col(key).isNotNull())
+            return summarise(keyed, [key], order_records=F.count("*"), first_seq=F.min("seq"))
+
+        known_customers = customers.select(F.col("id").alias("customer_id")).distinct()
+        is_priced = F.max_by(F.col("price").isNotNull(), "seq")
+        known_products = summarise(products, [F.col("id").alias("product_id")], priced=is_priced)
+        product_fault = first_label({UNKNOWN_PRODUCT: F.col("priced").isNull(), UNPRICED_PRODUCT: ~F.col("priced")})
+        strangers = used("customer_id").join(known_customers, "customer_id", "left_anti")
+        judged = used("product_id").join(known_products, "product_id", "left").withColumn("fault", product_fault)
+        return cls(strangers.withColumn("fault", F.lit(UNKNOWN_CUSTOMER)), judged.dropna(subset="fault").drop("priced"))
+
+    def stored(self) -> Self:
+        """The same keys as written tables, which Spark broadcasts only if it finds their files small."""
+        return type(self)(*concurrently(self.customers.sparkSession, materialize_table, self))
+
+    def screen(self, orders: DataFrame) -> DataFrame:
+        """Every order record with the ``cause`` that keeps it out of the report, or null."""
+        causes = [F.when(F.col(field).isNull(), check) for field, check in REQUIRED_FIELDS["orders"].items()]
+        screened = orders
+        for key, bad in zip(("customer_id", "product_id"), self):
+            screened = lookup(screened, bad.select(key, F.col("fault").alias(f"{key}_fault")), key, "left")
+            causes.append(F.col(f"{key}_fault"))
+        return screened.select(*orders.columns, F.coalesce(*causes).alias("cause"))
 
 
 def count_violations(feeds: Feeds) -> DataFrame:
     """One row per check, with the number of records that fail it and the first of them."""
-    checks = [
-        (feeds.customers, {"customer_without_id": F.col("id").isNull()}),
-        (feeds.products, {"product_without_id": F.col("id").isNull()}),
-        (screen_orders(feeds.orders, feeds.products, feeds.customers), _order_faults()),
-        (feeds.returns, {NO_REFUND: F.col("refund").isNull()}),
+    gaps = [
+        _null_fields(getattr(feeds, kind), checks, "check_name").withColumn("violations", F.lit(1))
+        for kind, checks in REQUIRED_FIELDS.items()
     ]
-    return union_all(*[_tally(records, faults) for records, faults in checks])
+    bad_keys = [
+        keys.select("fault", "order_records", "first_seq").toDF("check_name", "violations", "seq")
+        for keys in BadKeys.find(feeds.orders, feeds.customers, feeds.products)
+    ]
+    every_check = feeds.orders.sparkSession.tvf.explode(F.lit(list(CHECKS))).toDF("check_name")
+    return summarise(
+        union_all(*gaps, *bad_keys, every_check),
+        ["check_name"],
+        violations=sum_or_zero("violations"),
+        first_seq=F.min("seq"),
+    )
 
 
 def require_clean(feeds: Feeds) -> DataFrame:
@@ -59,55 +120,31 @@ def find_missing_fields(feeds: Feeds) -> DataFrame:
     """One row per record and needed field that is null. A price is needed only if the product is ordered."""
     ordered = feeds.orders.select(F.col("product_id").alias("id")).distinct()
     unpriced = current(feeds.products).where(F.col("price").isNull()).join(ordered, "id", "left_semi")
-    needs = [
-        (CUSTOMERS, feeds.customers, ["id"]),
-        (PRODUCTS, feeds.products, ["id"]),
-        (PRODUCTS, unpriced, ["price"]),
-        (ORDERS, feeds.orders, ["customer_id", "product_id", "quantity"]),
-        (RETURNS, feeds.returns, ["refund"]),
-    ]
+    needs = [(kind, getattr(feeds, kind), list(fields)) for kind, fields in REQUIRED_FIELDS.items()]
 
-    def gaps(table: str, records: DataFrame, fields: list[str]) -> DataFrame:
-        missing = F.explode(labels_where({field: F.col(field).isNull() for field in fields}))
-        incomplete = records.where(" OR ".join(f"{field} IS NULL" for field in fields))
-        return incomplete.select(F.lit(table).alias("table_name"), "seq", missing.alias("field_name"))
+    def gaps(kind: str, records: DataFrame, fields: list[str]) -> DataFrame:
+        found = _null_fields(records, {field: field for field in fields}, "field_name")
+        return found.withColumn("table_name", F.lit(FEED_TABLES[kind]))
 
-    return union_all(*[gaps(*need) for need in needs])
+    return union_all(*[gaps(*need) for need in needs], gaps("products", unpriced, ["price"]))
 
 
 def find_orphan_keys(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The keys that orders use and the master feeds lack. Orders are counted by key before they are matched."""
-
-    def orphans(column: str, master: DataFrame) -> DataFrame:
-        keyed = orders.select(F.col(column).alias("id"), "seq").where(F.col("id").isNotNull())
-        used = summarise(keyed, ["id"], order_records=F.count("*"), first_seq=F.min("seq"))
-        unknown = used.join(master.select("id").distinct(), "id", "left_anti")
-        return unknown.withColumns({"key_column": F.lit(column), "key_value": F.col("id").cast("string")}).drop("id")
-
-    return union_all(orphans("customer_id", customers), orphans("product_id", products))
-
-
-def _order_faults() -> dict[str, Column]:
-    return {
-        "order_without_customer": F.col("customer_id").isNull(),
-        "order_without_product": F.col("product_id").isNull(),
-        "order_without_quantity": F.col("quantity").isNull(),
-        "unknown_customer": F.col("customer_id").isNotNull() & F.col("known_customer").isNull(),
-        "unknown_product": F.col("product_id").isNotNull() & F.col("known_product").isNull(),
-        "unpriced_product": F.col("known_product").isNotNull() & F.col("price").isNull(),
-    }
-
-
-def _tally(records: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
-    results = [
-        F.struct(
-            F.lit(name).alias("check_name"),
-            F.count_if(fails).alias("violations"),
-            F.min(F.when(fails, F.col("seq"))).alias("first_seq"),
-        )
-        for name, fails in faults.items()
-    ]
-    return records.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    """The keys that orders use and the master feeds lack."""
+
+    def orphans(column: str, bad: DataFrame) -> DataFrame:
+        described = {"key_column": F.lit(column), "key_value": F.col(column).cast("string")}
+        return bad.where(F.col("fault") != UNPRICED_PRODUCT).withColumns(described).drop(column, "fault")
+
+    bad_keys = BadKeys.find(orders, customers, products)
+    return union_all(orphans("customer_id", bad_keys.customers), orphans("product_id", bad_keys.products))
+
+
+def _null_fields(records: DataFrame, labels: Mapping[str, str], label_column: str) -> DataFrame:
+    """A record's ``seq`` with the label of each of the given fields that it lacks. The filter reaches the scan."""
+    incomplete = records.where(" OR ".join(f"{field} IS NULL" for field in labels))
+    lacking = labels_where({label: F.col(field).isNull() for field, label in labels.items()})
+    return incomplete.select("seq", F.explode(lacking).alias(label_column))
 
 
 @job("table_name string, seq bigint, field_name string")

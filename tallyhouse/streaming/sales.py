@@ -9,7 +9,7 @@ from tallyhouse.functions.numbers import line_amount
 from tallyhouse.operators.frames import summarise, union_all
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.plans.report.fulfilment import returns_by_reason
-from tallyhouse.plans.report.integrity import screen_orders
+from tallyhouse.plans.report.integrity import BadKeys
 from tallyhouse.plans.report.sales import TOP_K, highest_first, name_customers, sales, spend_by_customer
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import CUSTOMERS, ORDERS, PRODUCTS, RETURNS, SCHEMAS, read_tables
@@ -39,7 +39,7 @@ class CustomerSpend(StreamJob):
         totals = {"total_spent": F.sum("total_spent"), "first_seq": F.min("first_seq")}
         return {
             self.TOTALS: self.store.merged(self.TOTALS, spend, **totals),
-            self.QUARANTINE: screen_orders(batch, self._products, self._customers).where(F.col("cause").isNotNull()),
+            self.QUARANTINE: BadKeys.find(batch, self._customers, self._products).stored().screen(batch).dropna(subset="cause"),
         }
 
     def result(self) -> DataFrame:

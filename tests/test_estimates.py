@@ -13,6 +13,7 @@ from tallyhouse.plans.analytics.estimates import (
 from tallyhouse.plans.audits.feeds import approx_feed_profile
 from tallyhouse.plans.telemetry.capacity import approx_resource_percentiles
 from tallyhouse.sources.tables import FEED_TABLES, SCHEMAS
+from tallyhouse.storage.versions import read_published
 from tests.support import rows_of, run_sql
 
 WITH_PRODUCT = """
@@ -54,7 +55,7 @@ def test_distinct_buyers_come_from_the_stored_summaries(spark, data_dir, out):
     assert set(buyers) == {row[:3] for row in exact}
     for *group, count in exact:
         assert_close_count(buyers[tuple(group)], count)
-    assert rows_of(estimate_buyers(spark.read.parquet(f"{out}/buyer_sketches"))) == estimated
+    assert rows_of(estimate_buyers(read_published(spark, f"{out}/buyer_sketches"))) == estimated
 
 
 def test_order_value_percentiles(spark, data_dir):

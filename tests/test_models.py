@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models.categories import product_category_model
 from tallyhouse.models.demand import demand_forecast, forecast_demand
-from tallyhouse.models.order_risks import SCORE_FROM, return_examples, return_risk_model, shipment_delay_model
 from tallyhouse.models.recommendations import product_recommendations
 from tallyhouse.models.repeat_purchase import FEATURES, QUARTER_START, loyalty_examples, repeat_purchase_model
-from tallyhouse.models.risk import load_model, score_risk
+from tallyhouse.models.return_risk import SCORE_FROM, ReturnRisk, return_examples, return_risk_model
 from tallyhouse.models.run_failure import failure_examples, run_failure_model
+from tallyhouse.models.saving import load_model
 from tallyhouse.models.segments import customer_segments
+from tallyhouse.models.shipment_delay import shipment_delay_model
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.tables import ORDERS, PRODUCTS, READINGS, RUNS, read_table, read_tables
 from tests.support import assert_same_rows, at, frame, in_order, rows_of, run_sql
@@ -90,7 +91,7 @@ def test_models_accept_empty_tables(spark, empty_dir):
 def test_saved_classifier_gives_the_same_scores(spark, sample_dir, out):
     scored = rows_of(return_risk_model(spark, sample_dir, out))
     recent = return_examples(Feeds.from_folder(spark, sample_dir)).where(F.col("order_day") >= SCORE_FROM)
-    assert_same_rows(rows_of(score_risk(load_model(out), recent), "order_id", "returned", "risk"), scored)
+    assert_same_rows(rows_of(ReturnRisk.load(spark, out).score(recent), "order_id", "returned", "risk"), scored)
 
 
 def test_loyalty_features_ignore_the_coming_quarter(spark, sample_dir):
@@ -140,7 +141,7 @@ def test_segments_are_tight_and_can_place_later_buyers(spark, sample_dir, out):
     within = ((points - points.groupby(buyers.segment).transform("mean")) ** 2).to_numpy().sum()
     assert set(buyers.segment) == set(range(5))
     assert within <= 0.35 * (points**2).to_numpy().sum()
-    placed = load_model(out).transform(result.drop("segment"))
+    placed = load_model(spark, out).transform(result.drop("segment"))
     assert rows_of(placed, "customer_id", "segment") == rows_of(result, "customer_id", "segment")
 
 

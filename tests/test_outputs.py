@@ -20,6 +20,7 @@ from tallyhouse.plans.upkeep import customer_master, product_catalog
 from tallyhouse.plans.upkeep.daily_revenue import daily_category_revenue
 from tallyhouse.sources.tables import CUSTOMERS, FEED_FILES, FEED_TABLES, LOG_LINES, PRODUCTS, READINGS, RUNS, read_table
 from tallyhouse.storage.store import Store
+from tallyhouse.storage.versions import current_version, read_published
 from tests.support import assert_matches_sql, at, file_contents, frame, json_lines, rows_of, write_tables
 
 
@@ -63,7 +64,7 @@ def test_each_successful_drop_gets_one_report(spark, tmp_path, out):
         {"reason": None, "total_returns": 2, "total_refund_amount": 2e30},
         {"reason": "b", "total_returns": 1, "total_refund_amount": 0.1},
     ]
-    assert sorted(json_lines(f"{out}/reports"), key=lambda report: report["drop_id"]) == [
+    assert sorted(json_lines(current_version(spark, f"{out}/reports")), key=lambda report: report["drop_id"]) == [
         {"drop_id": 0, **empty},
         {"drop_id": 2, **empty, "return_reason_analysis": reasons},
     ]
@@ -115,7 +116,7 @@ def test_rerunning_a_month_replaces_only_that_month(spark, awkward_dir, out):
 def test_the_order_table_is_replaced_whole(spark, tmp_path, out):
     for key in "ab":
         order_fulfilment(spark, write_tables(tmp_path / key, shop_orders=[{"id": key}]), out)
-    assert rows_of(spark.read.parquet(f"{out}/order_fulfilment"), "order_id") == [("b",)]
+    assert rows_of(read_published(spark, f"{out}/order_fulfilment"), "order_id") == [("b",)]
 
 
 def test_the_monitor_logs_each_run_once_and_leaves_earlier_lines_alone(spark, awkward_dir, out):

@@ -17,6 +17,7 @@ from tallyhouse.session import setting
 from tallyhouse.sources.feeds import Feeds, read_feed
 from tallyhouse.sources.tables import CUSTOMERS, ORDERS, PRODUCTS, SCHEMAS, table_path
 from tallyhouse.storage.files import Files
+from tallyhouse.storage.versions import read_published
 from tests.support import at, file_contents, frame, json_lines, rows_of, write_tables
 
 SHOP = {
@@ -124,7 +125,7 @@ def test_unusable_records_are_quarantined_with_their_cause(spark, shop, out):
     shop["returns"].write_text(json.dumps([{"reason": "broken"}, *SHOP["returns"]]))
     main(["report", "--output-dir", out])
     assert read_json(out, "report.json") == REPORT
-    quarantine = rows_of(spark.read.parquet(f"{out}/quarantine"))
+    quarantine = rows_of(read_published(spark, f"{out}/quarantine"))
     assert [row[:3] for row in quarantine] == [
         ("orders", 5, "unknown_customer"),
         ("orders", 6, "unpriced_product"),
