@@ -83,7 +83,9 @@ class Slices:
     whether some row has enough of them to overload a slice, in which case they should be removed first.
     """
 
-    def __init__(self, frame: DataFrame, by: Sequence[str], order: Sequence[Column | str]):
+    def __init__(
+        self, frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], min_rows: int = MIN_SLICE_ROWS
+    ):
         self.by = list(by)
         self.order = [F.col(it) if isinstance(it, str) else it for it in order]
         self._group = F.xxhash64(F.lit(0), *self.by)
@@ -94,8 +96,8 @@ class Slices:
         most_slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession))
         sample = _draw_sample(places, most_slices * SAMPLES_PER_SLICE)
         rows = sum(drawn.rows for drawn in sample)
-        self._cuts = _choose_cuts(sample, min(most_slices, len(sample), rows // MIN_SLICE_ROWS))
-        self.crowded = any(drawn.rows > max(rows / most_slices, MIN_SLICE_ROWS) for drawn in sample)
+        self._cuts = _choose_cuts(sample, min(most_slices, len(sample), rows // min_rows))
+        self.crowded = any(drawn.rows > max(rows / most_slices, min_rows) for drawn in sample)
 
     def __len__(self) -> int:
         """The number of cuts, which is also the highest label."""

@@ -25,7 +25,10 @@ from tallyhouse.operators.ordered import SLICE, Slices
 # The task code travels with the job, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(tasks)
 
+# A task walks this many readings in less time than it takes to find where their slice begins.
+MIN_SLICE_READINGS = 20_000
 SLICES_PER_BLOCK = 200
+
 _BLOCK = "_block"
 
 
@@ -40,7 +43,7 @@ def thin(readings: DataFrame, policy: SamplingPolicy = DEFAULT_POLICY) -> DataFr
     usable = readings.where(F.col("rss_bytes").isNotNull()).withColumn("at", F.unix_micros("ts")).drop("ts")
     if "run_start" not in readings.columns:
         usable = usable.withColumn("run_start", F.lit(None).cast("long"))
-    slices = Slices(usable, ["run_id"], ["at", "seq"])
+    slices = Slices(usable, ["run_id"], ["at", "seq"], MIN_SLICE_READINGS)
     points = slices.label(usable.distinct() if slices.crowded else usable)
     if slices:
         firsts = _first_kept_per_slice(points.where(slices.is_cut), rule, len(slices))

@@ -6,7 +6,7 @@ Zero and negative numbers, bad dates and everything about shipments are acceptab
 from collections.abc import Mapping
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
@@ -49,6 +49,17 @@ class UnusableFeeds(ValueError):
         self.checks = checks
 
 
+def product_fault(is_priced: Column) -> Column:
+    """What is wrong with an ordered product, if anything. ``is_priced`` is null for an unknown one."""
+    return first_label({UNKNOWN_PRODUCT: is_priced.isNull(), UNPRICED_PRODUCT: ~is_priced})
+
+
+def rejection_cause(*key_faults: Column) -> Column:
+    """Why the report leaves an order out: the first field that it lacks, or else the first fault of its keys."""
+    gaps = {check: F.col(field).isNull() for field, check in REQUIRED_FIELDS["orders"].items()}
+    return F.coalesce(first_label(gaps), *key_faults)
+
+
 class BadKeys(NamedTuple):
     """The customer and product keys that orders use but the report cannot.
 
@@ -70,10 +81,12 @@ class BadKeys(NamedTuple):
         known_customers = customers.select(F.col("id").alias("customer_id")).distinct()
         is_priced = F.max_by(F.col("price").isNotNull(), "seq")
         known_products = summarise(products, [F.col("id").alias("product_id")], priced=is_priced)
-        product_fault = first_label({UNKNOWN_PRODUCT: F.col("priced").isNull(), UNPRICED_PRODUCT: ~F.col("priced")})
         strangers = used("customer_id").join(known_customers, "customer_id", "left_anti")
-        judged = used("product_id").join(known_products, "product_id", "left").withColumn("fault", product_fault)
-        return cls(strangers.withColumn("fault", F.lit(UNKNOWN_CUSTOMER)), judged.dropna(subset="fault").drop("priced"))
+        ordered = used("product_id").join(known_products, "product_id", "left")
+        return cls(
+            strangers.withColumn("fault", F.lit(UNKNOWN_CUSTOMER)),
+            ordered.withColumn("fault", product_fault(F.col("priced"))).dropna(subset="fault").drop("priced"),
+        )
 
     def stored(self) -> Self:
         """The same keys as written tables, which Spark broadcasts only if it finds their files small."""
@@ -81,12 +94,11 @@ class BadKeys(NamedTuple):
 
     def screen(self, orders: DataFrame) -> DataFrame:
         """Every order record with the ``cause`` that keeps it out of the report, or null."""
-        causes = [F.when(F.col(field).isNull(), check) for field, check in REQUIRED_FIELDS["orders"].items()]
         screened = orders
-        for key, bad in zip(("customer_id", "product_id"), self):
+        for key, bad in (("customer_id", self.customers), ("product_id", self.products)):
             screened = lookup(screened, bad.select(key, F.col("fault").alias(f"{key}_fault")), key, "left")
-            causes.append(F.col(f"{key}_fault"))
-        return screened.select(*orders.columns, F.coalesce(*causes).alias("cause"))
+        cause = rejection_cause(F.col("customer_id_fault"), F.col("product_id_fault"))
+        return screened.select(*orders.columns, cause.alias("cause"))
 
 
 def count_violations(feeds: Feeds) -> DataFrame:

@@ -1,54 +1,90 @@
 """The two top lists, refreshed as customers, products and orders arrive.
 
-Orders are stored as units per customer and product, without a price. So an order that came before its
-customer or product counts from the batch that brings them, and a new price restates earlier orders, without
-any order record being read again.
+The lists are ranked from stored totals, and a batch adds to these only what it changes: its own orders, the earlier
+purchases of the customers that it introduces, and the difference that its prices make to earlier purchases.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import line_amount, or_zero
 from tallyhouse.operators.frames import summarise, union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import current
 from tallyhouse.plans.report.layout import SECTIONS
-from tallyhouse.plans.report.sales import best_customers, best_products, name_customers
+from tallyhouse.plans.report.sales import TOP_K, best_customers, best_products, catalog, name_customers, sales
 from tallyhouse.registry import job
+from tallyhouse.session import concurrently
 from tallyhouse.sources.batches import load_batches
 from tallyhouse.sources.tables import CUSTOMERS, ORDERS, PRODUCTS, read_tables
-from tallyhouse.storage.scratch import materialize, output_folder
+from tallyhouse.storage.scratch import materialize_table, output_folder
 from tallyhouse.storage.store import Changes, Store, Table
 
 NAMES = Table("customers", "seq bigint, id string, name string", key=("id",))
 PRICES = Table("products", "seq bigint, id bigint, name string, price decimal(18,2)", key=("id",))
-PURCHASES = Table(
-    "purchases",
-    "customer_id string, product_id bigint, quantity bigint, seq bigint",
-    key=("customer_id", "product_id"),
-)
+PURCHASES = Table("purchases", "seq bigint, customer_id string, product_id bigint, quantity bigint")
+# What each customer, known or not, has spent on the purchases that have a price, and how many those are.
+SPEND = Table("spend", "customer_id string, amount decimal(38,2), priced bigint", key=("customer_id",))
+# The units of each product, known or not, that known customers have bought, with the first of those purchases.
+UNITS = Table("units", "product_id bigint, quantity bigint, seq bigint", key=("product_id",))
 RANKINGS = Table("rankings", "batch bigint, section string, pos bigint, item string, name string, amount decimal(38,2)")
-TABLES = (NAMES, PRICES, PURCHASES, RANKINGS)
+TABLES = (NAMES, PRICES, PURCHASES, SPEND, UNITS, RANKINGS)
 
 
 def refresh_rankings(store: Store, customers: DataFrame, products: DataFrame, orders: DataFrame) -> Changes:
     """Merge the next batch of each feed, in ``seq`` order, and rank everything received so far."""
-    totals = {"quantity": F.sum("quantity"), "seq": F.min("seq")}
-    bought = materialize(summarise(orders.dropna(subset=[*PURCHASES.key, "quantity"]), PURCHASES.key, **totals))
-    all_customers = union_all(store.read(NAMES), customers)
-    all_products = union_all(store.read(PRICES), products)
-    all_bought = union_all(store.read(PURCHASES), bought)
-    lists = {
-        "customers": best_customers(all_bought, all_products, all_customers),
-        "products": best_products(name_customers(all_bought, all_customers), all_products),
-    }
+    bought = orders.select("seq", "customer_id", "product_id", "quantity").dropna()
+    names, prices = union_all(store.read(NAMES), customers), union_all(store.read(PRICES), products)
+    totals = [_spend(store, sales(bought, prices), products), _units(store, name_customers(bought, names), customers)]
+    spend, units = concurrently(store.spark, materialize_table, totals)
+
+    purchases = union_all(store.read(PURCHASES), bought)
+    of_leaders = lookup(purchases, _leading_customers(spend, names), "customer_id", "left_semi")
+    lists = {"customers": best_customers(of_leaders, prices, names), "products": best_products(units, prices)}
     entries = [SECTIONS[name].entries(top).withColumn("section", F.lit(name)) for name, top in lists.items()]
     return {
         NAMES: current(customers),
         PRICES: current(products),
-        PURCHASES: store.merged(PURCHASES, bought, **totals),
+        PURCHASES: bought,
+        SPEND: spend.where("changed"),
+        UNITS: units.where("changed"),
         RANKINGS: union_all(*entries).withColumn("batch", F.lit(len(store.batches) + 1)),
     }
 
 
+def _spend(store: Store, sold: DataFrame, products: DataFrame) -> DataFrame:
+    price, old_price = F.col("price"), F.col("old_price")
+    old_prices = store.read(PRICES).select(F.col("id").alias("product_id"), price.alias("old_price"))
+    repriced = catalog(products).join(old_prices, "product_id", "left").where(~price.eqNullSafe(old_price))
+    restated = lookup(store.read(PURCHASES), repriced, "product_id").withColumns(
+        {
+            "amount": line_amount(price=or_zero(price) - or_zero(old_price)),
+            "priced": price.isNotNull().cast("int") - old_price.isNotNull().cast("int"),
+        }
+    )
+    additions = union_all(sold.withColumn("priced", F.lit(1)), restated)
+    return _add(store, SPEND, additions, amount=F.sum("amount"), priced=F.sum("priced"))
+
+
+def _units(store: Store, from_known_customers: DataFrame, customers: DataFrame) -> DataFrame:
+    newcomers = current(customers).join(store.read(NAMES), "id", "left_anti").select(F.col("id").alias("customer_id"))
+    additions = union_all(from_known_customers, store.read(PURCHASES, newcomers))
+    return _add(store, UNITS, additions, quantity=F.sum("quantity"), seq=F.min("seq"))
+
+
+def _add(store: Store, table: Table, additions: DataFrame, **sums: Column) -> DataFrame:
+    """All of a table's totals after the additions, and whether each has ``changed``."""
+    rows = union_all(store.read(table), additions.withColumn("is_new", F.lit(True)))
+    return summarise(rows, table.key, **sums, changed=F.count("is_new") > 0)
+
+
+def _leading_customers(spend: DataFrame, customers: DataFrame) -> DataFrame:
+    """The top spenders and all who tie with the last of them. Only their purchases can break such a tie."""
+    ranked = name_customers(spend.where(F.col("priced") > 0), customers)
+    lowest_place = ranked.orderBy(F.desc("amount")).limit(TOP_K).agg(F.min("amount"))
+    return materialize_table(ranked.where(F.col("amount") >= lowest_place.scalar()).select("customer_id"))
+
+
 @job("batch bigint, section string, pos bigint, item string, name string, amount double")
 def incremental_report_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 4

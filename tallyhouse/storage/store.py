@@ -2,11 +2,12 @@
 
 A batch writes its rows for every table into a staging folder, and one rename commits them together::
 
-    <store>/batches/00000001-delta-<batch name>/<table>/*.parquet
+    <store>/batches/00000001-1-<batch name>/<table>/*.parquet
 
 So a stopped job leaves no half batch, and a replayed batch is known by its name and skipped. A batch writes
-only the rows it changes; readers take each key's newest row. Every so often a batch writes the keyed tables
-in ``full``, and readers of those start there. Committed folders are never changed or deleted.
+only the rows it changes; readers take each key's newest row. To keep the number of folders to read small, every
+16th commit also writes the last 16 ``merged``, every 256th the last 256, and so on; the second number in its name
+says how many. Committed folders are never changed or deleted.
 
 A store has one writer at a time and, like a streaming checkpoint, needs a file system with atomic renames.
 """
@@ -50,11 +51,13 @@ def with_deletions(rows: DataFrame, deleted_keys: DataFrame) -> DataFrame:
 
 
 class Store:
-    def __init__(self, spark: SparkSession, path: str, tables: Sequence[Table], compact_every: int = 16):
+    def __init__(self, spark: SparkSession, path: str, tables: Sequence[Table], merge_every: int = 16):
+        if merge_every < 2:
+            raise ValueError("a merge takes at least two commits")
         self.spark = spark
         self._path = path
         self._tables = tuple(tables)
-        self._compact_every = compact_every
+        self._merge_every = merge_every
         self._files = Files(spark)
         self._commits = self._files.names(f"{path}/batches")
 
@@ -69,14 +72,19 @@ class Store:
             raise ValueError(f"a batch name may hold letters, digits, '_', '.' and '-' only: {batch!r}")
         if batch in self.batches:
             return False
-        number = len(self._commits) + 1
-        full = number % self._compact_every == 0
-        commit = f"{number:08d}-{'full' if full else 'delta'}-{batch}"
+        number, span = len(self._commits) + 1, 1
+        while number % (span * self._merge_every) == 0:
+            span *= self._merge_every
+        commit = f"{number:08d}-{span}-{batch}"
         changed = changes()
         with self._files.staging(self._path) as staged:
 
             def write(table: Table) -> None:
-                self._to_store(table, changed[table], number, full).write.parquet(f"{staged}/{table.name}")
+                _stamped(table, changed[table], number).write.parquet(f"{staged}/{table.name}")
+                if span > 1:
+                    rows = self._load(table, [*self._folders(after=number - span), staged])
+                    rows = keep_last(rows, table.key, _COMMIT) if table.key else rows.hint("rebalance")
+                    rows.write.parquet(f"{staged}/merged/{table.name}")
 
             concurrently(self.spark, write, self._tables)
             self._files.publish_folder(staged, f"{self._path}/batches/{commit}")
@@ -85,12 +93,13 @@ class Store:
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """A table's current rows, or only those that agree with a row of ``matching`` in its key columns."""
-        rows = self._written(table)
+        folders = self._folders()
+        rows = self._load(table, folders)
         if matching is not None:
             rows = lookup(rows, matching, matching.columns, "left_semi", match_nulls=True)
         if not table.key:
             return rows
-        if len(self._live_commits(table)) > 1:
+        if len(folders) > 1:
             rows = keep_last(rows, table.key, _COMMIT)
         return rows.where(F.col(_DELETED).isNull()).drop(_COMMIT, _DELETED)
 
@@ -105,22 +114,22 @@ class Store:
         both = self.read(table, rows.select(*table.key)).unionByName(conform(rows, table.columns))
         return both.groupBy(*table.key).agg(*[value.alias(name) for name, value in aggregates.items()])
 
-    def _live_commits(self, table: Table) -> list[str]:
-        snapshots = [at for at, commit in enumerate(self._commits) if commit.split("-")[1] == "full"]
-        return self._commits[snapshots[-1] :] if table.key and snapshots else self._commits
-
-    def _written(self, table: Table) -> DataFrame:
-        folders = [f"{self._path}/batches/{commit}/{table.name}" for commit in self._live_commits(table)]
+    def _folders(self, after: int = 0) -> list[str]:
+        """The fewest folders that hold the commits with a number above ``after``."""
+        folders, number = [], len(self._commits)
+        while number > after:
+            commit = self._commits[number - 1]
+            span = int(commit.split("-")[1])
+            folders.append(f"{self._path}/batches/{commit}" + ("/merged" if span > 1 else ""))
+            number -= span
+        return folders
+
+    def _load(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, table.stored_columns)
-        return self.spark.read.schema(table.stored_columns).parquet(*folders)
+        return self.spark.read.schema(table.stored_columns).parquet(*[f"{folder}/{table.name}" for folder in folders])
 
-    def _to_store(self, table: Table, rows: DataFrame, number: int, full: bool) -> DataFrame:
-        if not table.key:
-            return conform(rows, table.columns)
-        deleted = F.col(_DELETED) if _DELETED in rows.columns else F.lit(None)
-        rows = conform(rows.withColumns({_COMMIT: F.lit(number), _DELETED: deleted}), table.stored_columns)
-        if full:
-            rows = keep_last(self._written(table).unionByName(rows), table.key, _COMMIT)
-            return rows.where(F.col(_DELETED).isNull())
-        return rows
+
+def _stamped(table: Table, rows: DataFrame, number: int) -> DataFrame:
+    deleted = F.col(_DELETED) if _DELETED in rows.columns else F.lit(None)
+    return conform(rows.withColumns({_COMMIT: F.lit(number), _DELETED: deleted}), table.stored_columns)

@@ -1,5 +1,9 @@
 """Each run's activity over time, in sliding windows and in sessions. A replayed reading counts once."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +40,12 @@ class ResourceWindows(StreamJob):
         self._max_delay = max_delay
 
     def plan(self, readings: DataFrame) -> DataFrame:
+        def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.take(np.unique(batch["seq"], return_index=True)[1])
+
+        # Streaming deduplication shuffles every copy, so a reading replayed without end would swamp one task.
+        readings = readings.mapInArrow(without_local_copies, readings.schema)
         if self._max_delay:
             readings = readings.withWatermark("ts", self._max_delay)
         return summarise(
@@ -60,7 +70,7 @@ class ReadingSessions(StreamJob):
     visible too, and a reading of any lateness can join two stored sessions, which it then replaces.
     """
 
-    SEEN = Table("seen", "seq bigint", key=("seq",))
+    SEEN = Table("seen", "seq bigint")
     SESSIONS = Table(
         "sessions",
         "run_id bigint, session_start timestamp, session_end timestamp, readings bigint",
@@ -76,10 +86,12 @@ class ReadingSessions(StreamJob):
 
     def changes(self, batch: DataFrame) -> Changes:
         arrivals = batch.distinct()
-        fresh = arrivals.join(self.store.read(self.SEEN, arrivals.select("seq")), "seq", "left_anti")
+        fresh = materialize(arrivals.join(self.store.read(self.SEEN, arrivals.select("seq")), "seq", "left_anti"))
         # Readings in one slot of the gap's length always share a session.
         slot = floor_micros(F.unix_micros("ts"), self._max_gap).alias("slot")
-        slots = summarise(fresh, ["run_id", slot], session_start=F.min("ts"), session_end=F.max("ts"), readings=F.count("*"))
+        slots = summarise(
+            fresh, ["run_id", slot], session_start=F.min("ts"), session_end=F.max("ts"), readings=F.count("*")
+        )
         stored = self.store.read(self.SESSIONS, batch.select("run_id").distinct())
         start = F.unix_micros("session_start")
         pieces = number_stretches(
@@ -98,7 +110,7 @@ class ReadingSessions(StreamJob):
             changed=F.bool_or("is_new"),
         )
         absorbed = pieces.where(~F.col("is_new") & ~F.col("begins")).select(*self.SESSIONS.key)
-        return {self.SEEN: arrivals, self.SESSIONS: with_deletions(sessions.where("changed"), absorbed)}
+        return {self.SEEN: fresh, self.SESSIONS: with_deletions(sessions.where("changed"), absorbed)}
 
     def result(self) -> DataFrame:
         return self.store.read(self.SESSIONS)

@@ -21,7 +21,7 @@ class FailureAlerts(StreamJob):
     Torn lines and repeats of earlier lines are passed over. Lines must arrive in ``seq`` order.
     """
 
-    SEEN = Table("seen", "line_digest binary", key=("line_digest",))
+    SEEN = Table("seen", "line_digest binary")
     # The first few failures since each function's last success.
     STREAKS = Table("streaks", "function string, failures array<struct<seq:bigint,status:string>>", key=("function",))
     ALERTS = Table("alerts", "alert_seq bigint, function_name string, first_seq bigint, status string")
@@ -37,23 +37,10 @@ class FailureAlerts(StreamJob):
         return parse_log(lines, ["function", "status"])
 
     def changes(self, batch: DataFrame) -> Changes:
-        lines = distinct_valid(batch)
-        lines = materialize(lines.join(self.store.read(self.SEEN, lines.select("line_digest")), "line_digest", "left_anti"))
-        # A streak is known by the success before it. The one that earlier batches left open has none.
-        failed = F.col("status") != SUCCESS
-        success = F.when(~failed, F.col("seq"))
-        new = scan(lines, ["function"], ["seq"], streak=max_before(success))
-        new = new.withColumns({"streak": F.greatest("streak", success), "is_new": F.lit(True)})
-        carried = self.store.read(self.STREAKS, lines.select("function").distinct()).select("function", F.inline("failures"))
-        openings = top_k(union_all(carried, new).withColumn("failed", failed), self._length, ["seq"], ["function", "streak", "failed"])
-        streaks = materialize(
-            summarise(
-                openings,
-                ["function", "streak"],
-                failures=F.sort_array(F.collect_list(F.when(failed, F.struct("seq", "status")))),
-                grew=F.bool_or("is_new"),
-            )
-        )
+        lines = materialize(distinct_valid(batch))
+        seen = self.store.read(self.SEEN, lines.select("line_digest"))
+        lines = materialize(lines.join(seen, "line_digest", "left_anti"))
+        streaks = materialize(self._streaks(lines))
         first, last = F.get("failures", 0), F.get("failures", self._length - 1)
         alerts = streaks.where(F.col("grew") & last.isNotNull()).select(
             last["seq"].alias("alert_seq"),
@@ -66,6 +53,24 @@ class FailureAlerts(StreamJob):
     def result(self) -> DataFrame:
         return self.store.read(self.ALERTS)
 
+    def _streaks(self, lines: DataFrame) -> DataFrame:
+        """The first few ``failures`` of every streak that the lines touch, and whether it ``grew`` by any of them.
+
+        A streak is known by the ``seq`` of the success before it. The one that earlier batches left open has none.
+        """
+        failed = F.col("status") != SUCCESS
+        success = F.when(~failed, F.col("seq"))
+        new = scan(lines, ["function"], ["seq"], streak=max_before(success))
+        new = new.withColumns({"streak": F.greatest("streak", success), "is_new": F.lit(True)})
+        carried = self.store.read(self.STREAKS, lines.select("function").distinct())
+        events = union_all(carried.select("function", F.inline("failures")), new).withColumn("failed", failed)
+        return summarise(
+            top_k(events, self._length, ["seq"], ["function", "streak", "failed"]),
+            ["function", "streak"],
+            failures=F.sort_array(F.collect_list(F.when(failed, F.struct("seq", "status")))),
+            grew=F.bool_or("is_new"),
+        )
+
 
 @job(FailureAlerts.ALERTS.columns)
 def stream_failure_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -31,9 +31,7 @@ def drop_progress(arrivals: DataFrame) -> DataFrame:
 class DropCompletion(StreamJob):
     """Keeps every drop's progress, and appends a drop to the ``ready`` list in the batch that completes it."""
 
-    ARRIVALS = Table(
-        "arrivals", "file_id bigint, drop_id bigint, kind string, received_at timestamp", key=("drop_id", "file_id")
-    )
+    ARRIVALS = Table("arrivals", "drop_id bigint, kind string, received_at timestamp")
     PROGRESS = Table(
         "progress",
         "drop_id bigint, files bigint, first_at timestamp, missing_kinds string, complete_at timestamp, "

@@ -21,19 +21,21 @@ class OrderDedup(StreamJob):
     """
 
     CLEAN = Table("orders", SCHEMAS[ORDERS])
-    LAST_SEEN = Table("last_seen", SCHEMAS[ORDERS], key=("id",))
     CONTENT = ("customer_id", "product_id", "quantity", "order_date")
 
     inputs = {ORDERS: ("seq", "id", *CONTENT)}
-    tables = (CLEAN, LAST_SEEN)
+    tables = (CLEAN,)
 
     def changes(self, batch: DataFrame) -> Changes:
         has_id = F.col("id").isNotNull()
         arrivals = batch.where(has_id).withColumn("is_new", F.lit(True))
-        history = union_all(self.store.read(self.LAST_SEEN, arrivals.select("id").distinct()), arrivals)
-        compared = Slices(arrivals, ["id"], ["seq"]).scan(history, previous=previous_row(*self.CONTENT))
+        # A dropped record equals the last that passed, so the output is all the memory that is needed.
+        last_passed = current(self.store.read(self.CLEAN, arrivals.select("id").distinct()))
+        compared = Slices(arrivals, ["id"], ["seq"]).scan(
+            union_all(last_passed, arrivals), previous=previous_row(*self.CONTENT)
+        )
         passing = compared.where(F.col("is_new") & ~F.col("previous").eqNullSafe(F.struct(*self.CONTENT)))
-        return {self.CLEAN: union_all(passing, batch.where(~has_id)), self.LAST_SEEN: current(batch)}
+        return {self.CLEAN: union_all(passing, batch.where(~has_id))}
 
     def result(self) -> DataFrame:
         return self.store.read(self.CLEAN)
@@ -42,7 +44,7 @@ class OrderDedup(StreamJob):
 class OrderShipmentMatch(StreamJob):
     """Pairs each shipment record with the first record of its order, whichever of the two arrives first."""
 
-    PLACED = Table("orders", "order_id string, order_seq bigint, customer_id string", key=("order_id",))
+    PLACED = Table("orders", "order_id string, order_seq bigint, customer_id string")
     WAITING = Table("waiting", "order_id string, shipment_seq bigint, carrier string", key=("order_id", "shipment_seq"))
     MATCHES = Table("matches", f"{PLACED.columns}, shipment_seq bigint, carrier string")
 

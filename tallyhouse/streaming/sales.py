@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import line_amount
 from tallyhouse.operators.frames import summarise, union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.plans.report.fulfilment import returns_by_reason
-from tallyhouse.plans.report.integrity import BadKeys
-from tallyhouse.plans.report.sales import TOP_K, highest_first, name_customers, sales, spend_by_customer
+from tallyhouse.plans.report.integrity import UNKNOWN_CUSTOMER, product_fault, rejection_cause
+from tallyhouse.plans.report.sales import TOP_K, catalog, directory, highest_first, spend_by_customer
 from tallyhouse.registry import job
+from tallyhouse.session import concurrently
 from tallyhouse.sources.tables import CUSTOMERS, ORDERS, PRODUCTS, RETURNS, SCHEMAS, read_tables
+from tallyhouse.storage.scratch import materialize, materialize_table
 from tallyhouse.storage.store import Changes, Table
 from tallyhouse.streaming.base import StreamJob
 
@@ -28,24 +31,32 @@ class CustomerSpend(StreamJob):
 
     def __init__(self, customers: DataFrame, products: DataFrame, output_dir: str | None = None):
         super().__init__(customers.sparkSession, output_dir)
-        self._customers, self._products = customers, products
+        # The master feeds are reduced to one row per key once, not in every batch.
+        masters = [
+            directory(customers).select("customer_id", "customer_name", F.lit(True).alias("known")),
+            catalog(products).select("product_id", "price", F.col("price").isNotNull().alias("priced")),
+        ]
+        self._names, self._prices = concurrently(self.spark, materialize_table, masters)
 
     @classmethod
     def for_folder(cls, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Self:
         return cls(*read_tables(spark, data_dir, CUSTOMERS, PRODUCTS), output_dir)
 
     def changes(self, batch: DataFrame) -> Changes:
-        spend = name_customers(spend_by_customer(sales(batch, self._products)), self._customers)
+        matched = lookup(lookup(batch, self._prices, "product_id", "left"), self._names, "customer_id", "left")
+        cause = rejection_cause(F.when(F.col("known").isNull(), UNKNOWN_CUSTOMER), product_fault(F.col("priced")))
+        spend = spend_by_customer(matched.where(cause.isNull()).withColumn("amount", line_amount()))
         totals = {"total_spent": F.sum("total_spent"), "first_seq": F.min("first_seq")}
         return {
-            self.TOTALS: self.store.merged(self.TOTALS, spend, **totals),
-            self.QUARANTINE: BadKeys.find(batch, self._customers, self._products).stored().screen(batch).dropna(subset="cause"),
+            self.TOTALS: self.store.merged(self.TOTALS, materialize(spend), **totals),
+            self.QUARANTINE: matched.withColumn("cause", cause).where(cause.isNotNull()),
         }
 
     def result(self) -> DataFrame:
         totals = self.store.read(self.TOTALS)
-        leaders = top_k(totals, TOP_K, highest_first("total_spent"), position="top_pos").select("customer_id", "top_pos")
-        return name_customers(totals, self._customers).join(leaders, "customer_id", "left")
+        leaders = top_k(totals, TOP_K, highest_first("total_spent"), position="top_pos")
+        with_names = totals.join(self._names.drop("known"), "customer_id", "left")
+        return with_names.join(leaders.select("customer_id", "top_pos"), "customer_id", "left")
 
 
 class RepricedRevenue(StreamJob):

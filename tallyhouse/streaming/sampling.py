@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import finite, mebibytes, ratio, wide
 from tallyhouse.functions.sampling import DEFAULT_POLICY, SamplingPolicy
+from tallyhouse.operators import thinning
 from tallyhouse.operators.frames import summarise, union_all
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import Slices, max_before
-from tallyhouse.operators.thinning import thin
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import READINGS
 from tallyhouse.storage.scratch import materialize
@@ -39,23 +38,28 @@ class LiveThinning(StreamJob):
         at = F.unix_micros("ts")
         usable = batch.where(F.col("rss_bytes").isNotNull())
         samplers = self.store.read(self.SAMPLERS, usable.select("run_id").distinct())
-        arrivals = Slices(usable, ["run_id"], ["seq"]).scan(usable.distinct(), newest_in_batch=max_before(at))
-        arrivals = lookup(arrivals, samplers.select("run_id", "newest"), "run_id", "left")
-        in_time = arrivals.where(at == F.greatest(at, "newest", "newest_in_batch")).select(*batch.columns)
         # A run's last kept reading goes in again, first and without a seq, for the others to be measured from.
-        last_kept = samplers.select(
-            "run_id", "run_start", "newest", F.timestamp_micros("kept_at").alias("ts"), F.col("kept_bytes").alias("rss_bytes")
+        last_kept = samplers.withColumns({"ts": F.timestamp_micros("kept_at"), "rss_bytes": F.col("kept_bytes")})
+        slices = Slices(usable, ["run_id"], ["seq"], thinning.MIN_SLICE_READINGS)
+        arrivals = union_all(usable.distinct() if slices.crowded else usable, last_kept.drop("kept_at", "kept_bytes"))
+        newest = F.greatest("newest", at)
+        compared = slices.scan(arrivals, newest_before=max_before(newest))
+        in_time = materialize(compared.where(at == F.greatest(at, "newest_before")).drop("newest_before"))
+        kept = materialize(thinning.thin(in_time.drop("newest"), self._policy))
+        states = summarise(
+            union_all(kept, in_time.select("run_id", newest.alias("newest"))),
+            ["run_id"],
+            run_start=F.min(F.least("run_start", at)),
+            newest=F.max("newest"),
+            kept_at=F.max(at),
+            kept_bytes=F.max_by("rss_bytes", at),
         )
-        readings = materialize(union_all(in_time, last_kept))
-        kept = materialize(thin(readings.drop("newest"), self._policy))
-        spans = summarise(
-            readings, ["run_id"], run_start=F.min(F.least("run_start", at)), newest=F.max(F.greatest("newest", at))
-        )
-        last = summarise(kept, ["run_id"], kept_at=F.max(at), kept_bytes=F.max_by("rss_bytes", at))
-        return kept.where(F.col("seq").isNotNull()), spans.join(last, "run_id")
+        return kept.where(F.col("seq").isNotNull()), states
 
 
 class AdaptiveDownsample(LiveThinning):
+    """Appends each kept reading in the batch that brings it."""
+
     KEPT = Table("kept", "seq bigint, run_id bigint, ts timestamp, cpu_pct double, mem_mb double")
 
     tables = (KEPT, LiveThinning.SAMPLERS)
@@ -69,6 +73,8 @@ class AdaptiveDownsample(LiveThinning):
 
 
 class RunSummaries(LiveThinning):
+    """Keeps sums and peaks of each run's kept readings, from which its figures follow."""
+
     TOTALS = Table(
         "totals",
         "run_id bigint, sample_count bigint, cpu_count bigint, cpu_sum double, cpu_max double, "

@@ -2,6 +2,8 @@ import os
 
 import pytest
 
+from tallyhouse.operators import thinning
+from tallyhouse.operators.ordered import MIN_SLICE_ROWS
 from tallyhouse.session import build_session
 from tests.awkward_data import write_awkward_tables
 from tests.support import write_tables
@@ -25,6 +27,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def short_slices():
+    """Thinning cuts the tests' short runs into slices, as it does long ones in production."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(thinning, "MIN_SLICE_READINGS", MIN_SLICE_ROWS)
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

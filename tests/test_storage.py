@@ -10,6 +10,7 @@ from tallyhouse.sources.batches import load_batches
 from tallyhouse.storage.documents import write_document
 from tallyhouse.storage.scratch import output_folder, scratch_root
 from tallyhouse.storage.store import Store, Table, with_deletions
+from tallyhouse.storage.versions import publish_table, read_published
 from tests.support import frame, rows_of
 
 KEYED = Table("keyed", "key string, value bigint", key=("key",))
@@ -17,7 +18,7 @@ APPENDED = Table("appended", "seq bigint")
 
 
 def test_upserts_and_deletions_survive_compaction(spark, out):
-    store = Store(spark, out, [KEYED, APPENDED], compact_every=3)
+    store = Store(spark, out, [KEYED, APPENDED], merge_every=3)
     steps = [
         ([("a", 1), (None, 1), ("b", 1)], []),
         ([(None, 2)], ["a"]),
@@ -39,6 +40,31 @@ def test_upserts_and_deletions_survive_compaction(spark, out):
     assert not any("00000002" in path for path in reopened.read(KEYED).inputFiles())
 
 
+def test_merges_rewrite_only_recent_commits_and_keep_their_deletions(spark, out):
+    store = Store(spark, out, [KEYED], merge_every=2)
+    for number in range(1, 8):
+        deleted = frame(spark, "key string", [("1",)] if number == 5 else [])
+        store.apply(str(number), {KEYED: with_deletions(frame(spark, KEYED.columns, [(str(number), 0)]), deleted)}.copy)
+    assert rows_of(store.read(KEYED), "key") == list(zip("234567"))
+    assert {path.split("/batches/")[1][:10] for path in store.read(KEYED).inputFiles()} == {
+        "00000004-4",
+        "00000006-2",
+        "00000007-1",
+    }
+
+
+def test_a_version_is_current_only_once_it_is_complete(spark, out):
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, out)
+    publish_table(spark.range(1), out)
+    with pytest.raises(Exception, match="task lost"):
+        publish_table(spark.range(2).where(F.assert_true(F.col("id") == 0, "task lost").isNull()), out)
+    assert rows_of(read_published(spark, out)) == [(0,)]
+    publish_table(spark.range(5, 6), out)
+    assert rows_of(read_published(spark, out)) == [(5,)]
+    assert sorted(path.name for path in Path(out).iterdir()) == ["v000001", "v000002"]
+
+
 def test_a_batch_commits_to_all_tables_or_none_and_only_once(spark, out):
     store = Store(spark, out, [KEYED, APPENDED])
     good = {KEYED: frame(spark, KEYED.columns, [("a", 1)]), APPENDED: frame(spark, APPENDED.columns, [(1,)])}
