@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.frames import summarise, union_all
-from tallyhouse.operators.itemsets import SMALL_BASKET
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import with_position
 from tallyhouse.storage.scratch import materialize_table
@@ -13,22 +13,22 @@ _ITERATIONS_PER_CHECKPOINT = 4
 
 
 class BasketGraph:
-    """Built from one row per ``basket`` and ``item``, with the basket's ``size``.
+    """Small baskets become edges. A large one would give too many, so it stays a hub that its items hang on.
 
-    Small baskets become edges. A large one would give too many, so it stays a hub that its items hang on,
-    and the graph's size remains linear in the input.
+    That keeps the graph's size linear in the input.
     """
 
-    def __init__(self, members: DataFrame):
-        members = members.where(F.col("size") > 1)
-        self._nodes = materialize_table(summarise(members, ["item"], strength=F.sum(F.col("size") - 1)))
-        small = members.where(F.col("size") <= SMALL_BASKET).select("basket", "item")
-        pairs = small.join(small.toDF("basket", "neighbour"), "basket").where(F.col("item") != F.col("neighbour"))
-        edges = lookup(summarise(pairs, ["item", "neighbour"], weight=F.count("*")), self._nodes, "item")
-        share = (F.col("weight") / F.col("strength")).alias("share")
+    def __init__(self, baskets: Baskets):
+        shared = F.col("size") > 1
+        nodes = summarise(baskets.members().where(shared), ["item"], strength=F.sum(F.col("size") - 1))
+        self._nodes = materialize_table(nodes)
+        both_ways = [F.struct(F.col(a).alias("item"), F.col(b).alias("neighbour")) for a, b in ("ab", "ba")]
+        edges = lookup(baskets.small_pairs().select("baskets", F.inline(F.array(*both_ways))), self._nodes, "item")
+        share = (F.col("baskets") / F.col("strength")).alias("share")
         self._edges = materialize_table(edges.select("item", "neighbour", share))
-        large = members.where(F.col("size") > SMALL_BASKET).select("basket", "item")
-        self._spokes = None if large.isEmpty() else materialize_table(lookup(large, self._nodes, "item"))
+        self._spokes = None
+        if baskets.large is not None:
+            self._spokes = materialize_table(lookup(baskets.large.where(shared), self._nodes, "item"))
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """Each ``item`` with its weighted PageRank ``score``, from an even start."""

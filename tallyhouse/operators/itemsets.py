@@ -1,40 +1,34 @@
-"""Sets of items that occur together in the baskets of many owners.
-
-The input has one row per ``basket`` and ``item``, with the basket's ``owner`` and its ``size`` in items.
-"""
+"""Sets of items that occur together in the baskets of many owners."""
 
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.baskets import SMALL_BASKET, Baskets
 from tallyhouse.operators.frames import summarise, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize_table
 
-# Pairing up a basket of this size yields a bounded number of rows per item. Larger ones get special care.
-SMALL_BASKET = 32
-
 # How many items of one basket share a join key when it is paired up.
 _TILE = 256
 
 
-def frequent_itemsets(members: DataFrame, min_owners: int) -> Iterator[DataFrame]:
+def frequent_itemsets(baskets: Baskets, min_owners: int) -> Iterator[DataFrame]:
     """Yield the frequent pairs, then the triples, and so on: sorted ``items``, with ``baskets`` and ``owners``.
 
     A set is frequent if baskets of at least ``min_owners`` owners hold it. Sets of one size are made from
     two frequent smaller ones that share a basket and a prefix, so nothing is grown from a rare set. Each
     size is computed only when it is asked for; the last frame yielded is empty.
     """
-    any_large = not members.where(F.col("size") > SMALL_BASKET).isEmpty()
-    occurrences = members.select(F.array("item").alias("items"), "basket", "owner", "size")
+    occurrences = baskets.members().select(F.array("item").alias("items"), "basket", "owner", "size")
     frequent = _frequent(occurrences, min_owners)
     while True:
         length = F.size("items")
         endings = lookup(occurrences.where(F.col("size") > length), frequent.select("items"), "items", "left_semi")
         prefix, item = F.slice("items", 1, length - 1).alias("prefix"), F.element_at("items", -1).alias("item")
         endings = materialize_table(endings.select(prefix, item, "basket", "owner", "size"))
-        pairs = _pairs_that_can_be_frequent(endings, min_owners) if any_large else _pairs(endings)
+        pairs = _pairs(endings) if baskets.large is None else _pairs_that_can_be_frequent(endings, min_owners)
         occurrences = pairs.select(F.concat("prefix", F.array("a", "b")).alias("items"), "basket", "owner", "size")
         frequent = materialize_table(_frequent(occurrences, min_owners))
         yield frequent
@@ -86,4 +80,4 @@ def _pairs_that_can_be_frequent(endings: DataFrame, min_owners: int) -> DataFram
         baskets = candidates.join(aside.drop("aside").withColumnRenamed("item", end), ["prefix", end])
         return baskets.join(partners.withColumnRenamed("item", other), ["prefix", "basket", other], "left_semi")
 
-    return union_all(direct, probe("a", "b", endings), probe("b", "a", rest))
+    return materialize_table(union_all(direct, probe("a", "b", endings), probe("b", "a", rest)))

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.basket_graph import BasketGraph
+from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.frames import summarise, union_all
 from tallyhouse.operators.itemsets import frequent_itemsets
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.report.sales import dated
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import ORDERS, read_table
-from tallyhouse.storage.scratch import materialize_table
 
 
 def purchases(orders: DataFrame) -> DataFrame:
@@ -19,42 +19,32 @@ def purchases(orders: DataFrame) -> DataFrame:
     return dated(orders).dropna(subset=["customer_id", "product_id"]).where(F.col("quantity") > 0)
 
 
-def basket_members(orders: DataFrame) -> DataFrame:
-    """One row per ``basket`` and product (``item``), with the basket's customer and ``size``.
-
-    A basket is known by the ``seq`` of its first record.
-    """
-    visit = ["customer_id", "order_day"]
-    members = summarise(purchases(orders), [*visit, F.col("product_id").alias("item")], seq=F.min("seq"))
-    baskets = summarise(members, visit, basket=F.min("seq"), size=F.count("*"))
-    return materialize_table(lookup(members, baskets, visit))
+def daily_baskets(orders: DataFrame) -> Baskets:
+    lines = purchases(orders).withColumnsRenamed({"customer_id": "owner", "product_id": "item"})
+    return Baskets.gather(lines, ["order_day"])
 
 
 def product_pairs(orders: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs of products that share enough baskets, with the confidence of each direction and the lift."""
-    members = basket_members(orders)
-    pairs = next(frequent_itemsets(members.withColumn("owner", F.col("basket")), min_baskets)).select(
-        F.col("items")[0].alias("product_a"),
-        F.col("items")[1].alias("product_b"),
-        "baskets",
-        members.agg(F.count_if(F.col("seq") == F.col("basket"))).scalar().alias("all_baskets"),
-    )
-    holding = summarise(members, ["item"], baskets=F.count("*"))
+    baskets = daily_baskets(orders)
+    pairs = baskets.frequent_pairs(min_baskets).withColumnsRenamed({"a": "product_a", "b": "product_b"})
+    holding = summarise(baskets.members(), ["item"], baskets=F.count("*"))
     for side in "ab":
         pairs = lookup(pairs, holding.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
     return pairs.withColumns(
         {
             "confidence_ab": ratio("baskets", "baskets_a"),
             "confidence_ba": ratio("baskets", "baskets_b"),
-            "lift": ratio("baskets", "baskets_a") * ratio("all_baskets", "baskets_b"),
+            "lift": ratio("baskets", "baskets_a") * ratio(F.lit(baskets.total()), "baskets_b"),
         }
     )
 
 
 def product_bundles(orders: DataFrame, min_customers: int = 5, min_size: int = 3) -> DataFrame:
     """Sets of products, of any size from ``min_size``, that enough different customers had in one basket."""
-    members = basket_members(orders).withColumnRenamed("customer_id", "owner")
-    bundles = union_all(*frequent_itemsets(members, min_customers)).where(F.size("items") >= min_size)
+    baskets = daily_baskets(orders)
+    big_enough = Baskets(baskets.small.where(F.size("items") >= min_size), baskets.large)
+    bundles = union_all(*frequent_itemsets(big_enough, min_customers)).where(F.size("items") >= min_size)
     return bundles.select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("product_set"),
         F.size("items").alias("set_size"),
@@ -65,7 +55,7 @@ def product_bundles(orders: DataFrame, min_customers: int = 5, min_size: int = 3
 
 def centrality(orders: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The number of neighbours and the weighted PageRank of every product that shares a basket."""
-    graph = BasketGraph(basket_members(orders))
+    graph = BasketGraph(daily_baskets(orders))
     return graph.degrees().join(graph.page_rank(iterations, damping), "item").withColumnRenamed("item", "product_id")
 
 

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.basket_graph import BasketGraph
+from tallyhouse.operators.baskets import SMALL_BASKET, Baskets
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.itemsets import SMALL_BASKET, frequent_itemsets
+from tallyhouse.operators.itemsets import frequent_itemsets
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import SLICE, Slices, max_before, previous_row, scan, sum_before, with_position
 from tallyhouse.operators.quantiles import values_at_ranks
@@ -19,7 +20,7 @@ from tallyhouse.session import setting
 from tests.support import assert_same_rows, frame, in_order, rows_of
 
 KEYED = "seq bigint, key string, value bigint"
-MEMBERS = "basket bigint, owner bigint, item bigint, size bigint"
+LINES = "seq bigint, visit bigint, owner bigint, item bigint"
 
 
 @pytest.fixture(scope="module")
@@ -97,9 +98,9 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert sorted(components.values()) == [[-3, -2, -1], list(range(1000)), list(range(2000, 3000))]
 
 
-def members_of(spark, baskets):
-    rows = [(number, owner, item, len(items)) for number, (owner, items) in enumerate(baskets) for item in items]
-    return frame(spark, MEMBERS, rows)
+def gathered(spark, baskets):
+    rows = [(number, number, owner, item) for number, (owner, items) in enumerate(baskets) for item in items]
+    return Baskets.gather(frame(spark, LINES, rows), ["visit"])
 
 
 @pytest.fixture(scope="module")
@@ -115,7 +116,7 @@ def baskets():
 
 
 def test_frequent_sets_with_large_baskets_set_aside(spark, baskets):
-    for size, found in enumerate(frequent_itemsets(members_of(spark, baskets), 3), 2):
+    for size, found in enumerate(frequent_itemsets(gathered(spark, baskets), 3), 2):
         holders = defaultdict(list)
         for owner, items in baskets:
             shared = [item for item in sorted(items) if len({who for who, held in baskets if item in held}) >= 3]
@@ -126,10 +127,20 @@ def test_frequent_sets_with_large_baskets_set_aside(spark, baskets):
     assert size > 3
 
 
+@pytest.mark.parametrize("min_baskets", [1, 3])
+def test_frequent_pairs_count_baskets_of_every_size(spark, baskets, min_baskets):
+    baskets = [*baskets, (70, [900, 901] * SMALL_BASKET), (71, [900, 901, 3]), (72, [900, 3]), (73, range(901))]
+    shared = Counter(pair for _, items in baskets for pair in combinations(sorted(set(items)), 2))
+    found = gathered(spark, baskets).frequent_pairs(min_baskets).toArrow().to_pydict()
+    expected = sorted((*pair, count) for pair, count in shared.items() if count >= min_baskets)
+    assert sorted(zip(found["a"], found["b"], found["baskets"])) == expected
+
+
 def test_giant_baskets_are_probed_and_not_paired_up(spark):
     giants = [(owner, range(60_000)) for owner in (1, 2)]
-    pairs = next(frequent_itemsets(members_of(spark, [*giants, (3, [5, 70]), (4, [8, 60_001])]), 3))
-    assert [tuple(row) for row in pairs.collect()] == [([5, 70], 3, 3)]
+    baskets = gathered(spark, [*giants, (3, [5, 70]), (4, [8, 60_001])])
+    assert [tuple(row) for row in next(frequent_itemsets(baskets, 3)).collect()] == [([5, 70], 3, 3)]
+    assert rows_of(baskets.frequent_pairs(3)) == [(5, 70, 3)]
 
 
 def test_hubs_give_the_same_network_as_edges(spark, baskets):
@@ -144,6 +155,6 @@ def test_hubs_give_the_same_network_as_edges(spark, baskets):
             item: 0.15 / len(weights) + 0.85 * sum(given[other] * weight for other, weight in neighbours.items())
             for item, neighbours in weights.items()
         }
-    graph = BasketGraph(members_of(spark, baskets))
+    graph = BasketGraph(gathered(spark, baskets))
     assert rows_of(graph.degrees()) == in_order((item, len(neighbours)) for item, neighbours in weights.items())
     assert_same_rows(rows_of(graph.page_rank(3, 0.85)), list(scores.items()))
