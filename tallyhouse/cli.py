@@ -5,6 +5,7 @@ import datetime
 import inspect
 import os
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,18 +48,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> int:
-    feeds = Feeds.from_paths(spark, vars(args))
+    load_feeds = partial(Feeds.from_paths, spark, vars(args))
     if args.strict:
-        checks = publish_if_clean(feeds, args.output_dir)
+        checks = publish_if_clean(spark, load_feeds, args.output_dir)
         _preview(checks)
         return 0 if checks.first().run_status == SUCCESS else 1
-    _preview(publish_report(feeds, args.output_dir).orderBy("section", "pos"))
+    _preview(publish_report(load_feeds(), args.output_dir).orderBy("section", "pos"))
     return 0
 
 
 def _submit(spark: SparkSession, args: argparse.Namespace) -> int:
     evaluator = Evaluator.from_environment()
-    outcome = measure_and_submit(Feeds.from_paths(spark, vars(args)), args.output_dir, evaluator, args.strict)
+    load_feeds = partial(Feeds.from_paths, spark, vars(args))
+    outcome = measure_and_submit(spark, load_feeds, args.output_dir, evaluator, args.strict)
     outcome.show(truncate=False, vertical=True)
     return 0
 
@@ -102,9 +104,11 @@ def _parser() -> argparse.ArgumentParser:
         report.add_argument("--output-dir", required=True)
         report.add_argument("--strict", action="store_true", help="fail rather than set unusable records aside")
 
-    jobs = commands.add_parser("run", help="run a job on a folder of tables").add_subparsers(required=True, metavar="JOB")
+    run = commands.add_parser("run", help="run a job on a folder of tables")
+    jobs = run.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
-        _add_job(jobs.add_parser(name, help=job.__doc__, description=job.__doc__), job)
+        summary = job.__doc__.partition("\n")[0].replace("%", "%%")
+        _add_job(jobs.add_parser(name, help=summary, description=job.__doc__, epilog=f"Columns: {job.columns}"), job)
 
     follow = commands.add_parser("follow", help="run a streaming job on files as they land")
     follow.set_defaults(command=_follow)

@@ -56,5 +56,9 @@ def fill_categories(products: DataFrame, output_dir: str) -> DataFrame:
 
 @job("product_id bigint, known_category string, predicted_category string")
 def product_category_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn categories from names and prices, save the model, and predict those that are missing or held out."""
+    """Learn categories from names and prices, save the model, and predict those that are missing or held out.
+
+    Categories are compared without case and extra spaces. Where ``known_category`` is given, the product was held
+    out of training, so the two columns together measure the model.
+    """
     return fill_categories(read_table(spark, data_dir, PRODUCTS), output_folder(spark, output_dir, "categories"))

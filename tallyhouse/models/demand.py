@@ -31,7 +31,7 @@ _BULK_QUANTILE = 0.995
 def forecast_demand(
     orders: DataFrame, products: DataFrame, start: datetime.date = FORECAST_FROM, days: int = HORIZON_DAYS
 ) -> DataFrame:
-    """``forecast_units`` for each category and day from ``start``, from earlier orders only, beside the actual units."""
+    """Each category's ``forecast_units`` per day from ``start``, from earlier orders only, and its actual units."""
     sold = price_orders(dated(orders).where(F.col("quantity") > 0), products).where(F.col("category").isNotNull())
     counts = materialize(summarise(sold, ["category", "order_day", "quantity"], orders=F.count("*")))
     actual = summarise(counts, ["category", "order_day"], actual_units=F.sum(F.col("quantity") * F.col("orders")))
@@ -69,5 +69,9 @@ def _weekly_profiles(history: DataFrame, start: datetime.date) -> DataFrame:
 def demand_forecast(
     spark: SparkSession, data_dir: str, start: datetime.date = FORECAST_FROM, days: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Each category's expected units per day for the next four weeks."""
+    """Each category's expected units per day for the next four weeks.
+
+    Only orders before ``start`` are learned from. ``actual_units`` is what was then ordered, to judge the forecast
+    by.
+    """
     return forecast_demand(*read_tables(spark, data_dir, ORDERS, PRODUCTS), start, days)

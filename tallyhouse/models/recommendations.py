@@ -84,5 +84,9 @@ def recommend(orders: DataFrame, before: datetime.date = LEARN_BEFORE, k: int =
 def product_recommendations(
     spark: SparkSession, data_dir: str, before: datetime.date = LEARN_BEFORE, k: int = RECOMMENDATIONS
 ) -> DataFrame:
-    """Ten products for each customer that they have not bought, and that customers like them have."""
+    """Ten products for each customer that they have not bought, and that customers like them have.
+
+    Only purchases dated earlier than ``before`` are used, so later ones can measure the result. A list is shorter
+    only if the customer has bought nearly everything.
+    """
     return recommend(read_table(spark, data_dir, ORDERS), before, k)

@@ -47,7 +47,10 @@ def loyalty_examples(orders: DataFrame, *quarter_starts: Column) -> DataFrame:
 def repeat_purchase_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, quarter_start: datetime.date = QUARTER_START
 ) -> DataFrame:
-    """Learn who comes back, save the model, and give every buyer's chance of ordering in the coming quarter."""
+    """Learn who comes back, save the model, and give every buyer's chance of ordering in the coming quarter.
+
+    ``ordered_again`` is what really happened in that quarter; ``probability`` knows nothing of it.
+    """
     coming = F.lit(quarter_start)
     examples = loyalty_examples(read_table(spark, data_dir, ORDERS), F.add_months(coming, -3), coming)
     folder = output_folder(spark, output_dir, "repeat-purchase")

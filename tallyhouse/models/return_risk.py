@@ -97,7 +97,11 @@ def _with_records(
 def return_risk_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, score_from: datetime.date = SCORE_FROM
 ) -> DataFrame:
-    """Learn from older orders which get returned, save the model, and score the recent ones."""
+    """Learn from older orders which get returned, save the model, and score the recent ones.
+
+    ``risk`` is the predicted probability and ``returned`` what really happened. No return of a scored order is
+    used.
+    """
     examples = materialize_table(return_examples(Feeds.from_folder(spark, data_dir)))
     is_training = F.col("order_day") < score_from
     model = ReturnRisk.fit(examples.where(is_training))

@@ -51,7 +51,10 @@ def failure_examples(runs: DataFrame, readings: DataFrame) -> DataFrame:
 def run_failure_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, score_from: datetime.date = SCORE_FROM
 ) -> DataFrame:
-    """Learn from older runs which fail, save the model, and score the recent ones."""
+    """Learn from older runs which fail, save the model, and score the recent ones.
+
+    ``risk`` is the predicted probability, available five seconds into a run, and ``failed`` what really happened.
+    """
     examples = failure_examples(*read_tables(spark, data_dir, RUNS, READINGS))
     is_training = utc_date(F.col("started_at")) < score_from
     folder = output_folder(spark, output_dir, "run-failure")

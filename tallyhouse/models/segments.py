@@ -48,6 +48,9 @@ def segment_buyers(orders: DataFrame, products: DataFrame, output_dir: str, as_o
 def customer_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime.date = AS_OF
 ) -> DataFrame:
-    """Group the buyers into five segments, and save the segments for placing later buyers."""
+    """Group the buyers into five segments, and save the segments for placing later buyers.
+
+    Segment numbers carry no order or meaning. The three measures are returned so that segments can be described.
+    """
     orders, products = read_tables(spark, data_dir, ORDERS, PRODUCTS)
     return segment_buyers(orders, products, output_folder(spark, output_dir, "segments"), as_of)

@@ -47,7 +47,11 @@ def delay_examples(feeds: Feeds) -> DataFrame:
 def shipment_delay_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, score_from: datetime.date = SCORE_FROM
 ) -> DataFrame:
-    """Learn from older shipments which get delayed, save the model, and score the recent ones."""
+    """Learn from older shipments which get delayed, save the model, and score the recent ones.
+
+    ``risk`` is the predicted probability and ``delayed`` what really happened. Only what is known before a shipment
+    leaves goes into it.
+    """
     examples = delay_examples(Feeds.from_folder(spark, data_dir))
     folder = output_folder(spark, output_dir, "shipment-delay")
     return train_and_score(examples, F.col("order_day") < score_from, FEATURES, "delayed", _PENALTY, folder)

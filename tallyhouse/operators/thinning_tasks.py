@@ -45,7 +45,9 @@ def keep_due(rule: Rule, keys: list[str], batches: Batches) -> Batches:
             points = zip(at[rows].tolist(), size[rows].tolist(), rule.tiers(at[rows] - start).tolist())
             for index, (time, memory, tier) in enumerate(points, rows.start):
                 gap = time - last_at
-                if gap >= rule.intervals[tier] or (gap >= rule.halved_intervals[tier] and rule.moved(memory, last_size)):
+                if gap < rule.halved_intervals[tier]:
+                    continue
+                if gap >= rule.intervals[tier] or rule.moved(memory, last_size):
                     last_at, last_size = exit_at.item(index), exit_size.item(index)
                     kept.append(index)
         yield batch.take(pa.array(kept, pa.int64()))

@@ -61,17 +61,29 @@ def centrality(orders: DataFrame, iterations: int = 20, damping: float = 0.85) -
 
 @job("product_a bigint, product_b bigint, baskets bigint, confidence_ab double, confidence_ba double, lift double")
 def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
-    """Pairs of products that customers order on the same day."""
+    """Pairs of products that customers order on the same day.
+
+    ``confidence_ab`` is the share of the baskets with the first product that also hold the second, and
+    ``confidence_ba`` the reverse. ``lift`` says how many times more often they meet than chance would have it.
+    """
     return product_pairs(read_table(spark, data_dir, ORDERS), min_baskets)
 
 
 @job("product_set string, set_size bigint, baskets bigint, customer_count bigint")
 def frequent_product_sets(spark: SparkSession, data_dir: str, min_customers: int = 5) -> DataFrame:
-    """Bundles of three or more products that many customers order together."""
+    """Bundles of three or more products that many customers order together.
+
+    ``product_set`` is the ids in rising order, joined by commas. A customer who buys a bundle again adds to
+    ``baskets`` but not to ``customer_count``.
+    """
     return product_bundles(read_table(spark, data_dir, ORDERS), min_customers)
 
 
 @job("product_id bigint, neighbours bigint, score double")
 def product_centrality(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
-    """How central each product is in the network of products bought together."""
+    """How central each product is in the network of products bought together.
+
+    Two products are ``neighbours`` if they share a basket. ``score`` is PageRank weighted by the number of baskets
+    shared, and sums to 1.
+    """
     return centrality(read_table(spark, data_dir, ORDERS), iterations)

@@ -9,12 +9,13 @@ from tallyhouse.functions.shipping import DELAYED, ON_TIME
 from tallyhouse.functions.text import region_code
 from tallyhouse.operators.frames import summarise
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordered import previous_row, scan
 from tallyhouse.operators.ranking import current
 from tallyhouse.plans.analytics.returns import refunds_by_order
 from tallyhouse.plans.report.fulfilment import classify_shipments, count_class
 from tallyhouse.plans.report.sales import current_orders, directory
 from tallyhouse.registry import job
-from tallyhouse.sources.tables import CUSTOMERS, ORDERS, RETURNS, SHIPMENTS, read_tables
+from tallyhouse.sources.tables import CUSTOMERS, ORDERS, RETURNS, SHIPMENTS, read_table, read_tables
 from tallyhouse.storage.scratch import materialize
 
 
@@ -47,9 +48,10 @@ def performance_by_region(shipments: DataFrame, orders: DataFrame, customers: Da
     """Each carrier's on-time rate in a destination region, beside that of all the region's shipments."""
     destinations = with_region(current_orders(orders), customers).select("order_id", "region_code")
     routed = lookup(current(classify_shipments(shipments)), destinations, "order_id", "left")
-    counts = materialize(summarise(routed, ["region_code", "carrier"], total=F.count("*"), on_time=count_class(ON_TIME)))
+    counts = summarise(routed, ["region_code", "carrier"], total=F.count("*"), on_time=count_class(ON_TIME))
+    counts = materialize(counts.withColumn("on_time_rate", ratio("on_time", "total")))
     regions = summarise(counts, ["region_code"], region_rate=ratio(F.sum("on_time"), F.sum("total")))
-    return lookup(counts, regions, "region_code", match_nulls=True).withColumn("on_time_rate", ratio("on_time", "total"))
+    return lookup(counts, regions, "region_code", match_nulls=True)
 
 
 def return_rates(shipments: DataFrame, returns: DataFrame) -> DataFrame:
@@ -75,22 +77,55 @@ def return_rates(shipments: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
+def status_changes(shipments: DataFrame) -> DataFrame:
+    """Per carrier, how often a shipment's status went from one value to another, and that share of the first's."""
+    records = shipments.where(F.col("id").isNotNull()).select("seq", "id", "carrier", "status")
+    steps = scan(records, ["id"], ["seq"], previous=previous_row("status"))
+    step = ["carrier", F.col("previous.status").alias("from_status"), F.col("status").alias("to_status")]
+    counts = materialize(summarise(steps.where(F.col("previous") != F.struct("status")), step, changes=F.count("*")))
+    origin = ["carrier", "from_status"]
+    leaving = lookup(counts, summarise(counts, origin, all_changes=F.sum("changes")), origin, match_nulls=True)
+    return leaving.withColumn("share", ratio("changes", "all_changes")).drop("all_changes")
+
+
 @job(
     "carrier string, order_month string, total bigint, on_time bigint, delivered_late bigint, delayed bigint, "
     "on_time_rate double, previous_rate double"
 )
 def carrier_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each carrier's on-time rate by month, against the month before."""
+    """Each carrier's on-time rate by month, against the month before.
+
+    A shipment belongs to the month of its order, or to a null month if that is unknown. ``previous_rate`` is null
+    if the carrier had no shipments in the calendar month before.
+    """
     return monthly_trend(*read_tables(spark, data_dir, SHIPMENTS, ORDERS))
 
 
 @job("region_code string, carrier string, total bigint, on_time bigint, on_time_rate double, region_rate double")
 def carrier_region_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How carriers compare within each destination region."""
+    """How carriers compare within each destination region.
+
+    The region is the two-letter code before the postcode in the customer's address, and null where there is none.
+    ``region_rate`` is the on-time rate of all carriers there together.
+    """
     return performance_by_region(*read_tables(spark, data_dir, SHIPMENTS, ORDERS, CUSTOMERS))
 
 
 @job("carrier string, order_count bigint, returned_orders bigint, return_rate double, refund_share double")
 def carrier_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each carrier's orders are returned, and its share of the refunds."""
+    """How often each carrier's orders are returned, and its share of the refunds.
+
+    An order that several carriers handled counts for each, but its refunds are divided, so that ``refund_share``
+    adds up to what was paid back on shipped orders.
+    """
     return return_rates(*read_tables(spark, data_dir, SHIPMENTS, RETURNS))
+
+
+@job("carrier string, from_status string, to_status string, changes bigint, share double")
+def shipment_status_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which status follows which at each carrier, to see what becomes of the shipments not yet delivered.
+
+    A change is a record whose status differs from that of the shipment's record before, and it counts for the
+    later record's carrier. ``share`` is of all that carrier's changes from the same status.
+    """
+    return status_changes(read_table(spark, data_dir, SHIPMENTS))

@@ -133,13 +133,21 @@ def link_accounts(customers: DataFrame, orders: DataFrame, products: DataFrame)
     "f_score bigint, m_score bigint"
 )
 def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: datetime.date = AS_OF) -> DataFrame:
-    """Every buyer's score from 1 to 5 on recency, frequency and spend."""
+    """Every buyer's score from 1 to 5 on recency, frequency and spend.
+
+    The measures are the days since the last order, the number of days with orders and the total spent, all up to
+    ``as_of``. A score of 5 means that at least four fifths of all buyers do worse.
+    """
     return rfm_scores(*read_tables(spark, data_dir, ORDERS, PRODUCTS), as_of)
 
 
 @job("cohort_month string, months_later bigint, active_customers bigint, cohort_size bigint, retention double")
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each month's new buyers who order again in each later month."""
+    """The share of each month's new buyers who order again in each later month.
+
+    A customer belongs to the cohort of their earliest order date. Months in which nobody of a cohort ordered have
+    no row.
+    """
     return retention_by_cohort(read_table(spark, data_dir, ORDERS))
 
 
@@ -148,11 +156,18 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     "net_spent double, top_category string"
 )
 def customer_net_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's spend after refunds, returned orders and favourite category."""
+    """Every customer's spend after refunds, returned orders and favourite category.
+
+    Customers without orders are listed with zeros. ``top_category`` is the one that they spent most on.
+    """
     return customer_profiles(Feeds.from_folder(spark, data_dir))
 
 
 @job("customer_id string, cluster_id string, cluster_size bigint, cluster_spent double")
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts linked through any chain of shared emails and phones, with their combined spend."""
+    """Accounts linked through any chain of shared emails and phones, with their combined spend.
+
+    Emails are compared without case and phones by their digits; placeholders link nobody. A cluster is named after
+    its lowest customer id, and an account without links is a cluster by itself.
+    """
     return link_accounts(*read_tables(spark, data_dir, CUSTOMERS, ORDERS, PRODUCTS))

@@ -59,7 +59,11 @@ def dominant_products(orders: DataFrame, share: float = 0.002, tolerance: float
 
 @job("category string, order_month string, order_records bigint, buyers bigint")
 def approx_distinct_buyers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a summary of the buyers of each category and month, and estimate their numbers from it."""
+    """Store a summary of the buyers of each category and month, and estimate their numbers from it.
+
+    Summaries merge without counting anyone twice, which gives the rows for ``all`` months. Estimates are typically
+    within 1%; ``order_records`` is exact.
+    """
     sketches = buyer_sketches(*read_tables(spark, data_dir, ORDERS, PRODUCTS))
     path = f"{output_folder(spark, output_dir, 'buyers')}/buyer_sketches"
     return estimate_buyers(publish_table(sketches, path))
@@ -67,11 +71,18 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str, output_dir: str |
 
 @job("category string, order_records bigint, p50 double, p90 double, p99 double")
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and upper percentiles of order value in each category."""
+    """The estimated median and upper percentiles of order value in each category.
+
+    Each is the value of a real order whose rank is within 0.02% of the one asked for.
+    """
     return order_value_percentiles(*read_tables(spark, data_dir, ORDERS, PRODUCTS))
 
 
 @job("product_id bigint, estimated_records bigint, all_records bigint")
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that dominate the order feed, found without counting every product."""
+    """The products that dominate the order feed, found without counting every product.
+
+    Products with about 0.2% of the order records or more are listed. A count is off by at most 0.1% of
+    ``all_records``.
+    """
     return dominant_products(read_table(spark, data_dir, ORDERS))

@@ -76,12 +76,20 @@ def backlog(orders: DataFrame, shipments: DataFrame, products: DataFrame, as_of:
     "return_count bigint, refunded double, net_amount double"
 )
 def order_fulfilment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the wide order table, with each order's customer, value, shipments and refunds."""
+    """Write the wide order table, with each order's customer, value, shipments and refunds.
+
+    ``net_amount`` is the value less the refunds, and null like the value if a quantity or price is missing. Each
+    run publishes a whole new version of ``order_fulfilment``.
+    """
     facts = order_facts(Feeds.from_folder(spark, data_dir))
     return publish_table(facts, f"{output_folder(spark, output_dir, 'order-fulfilment')}/order_fulfilment")
 
 
 @job("category string, backlog_state string, age_band string, order_count bigint, amount double")
 def open_order_backlog(spark: SparkSession, data_dir: str, as_of: datetime.date = AS_OF) -> DataFrame:
-    """The number and value of the orders that are not fully delivered."""
+    """The number and value of the orders that are not fully delivered.
+
+    An order is ``unshipped`` without any shipment, ``delayed`` if one that is not delivered is marked late, and
+    otherwise ``undelivered``. Its age is counted to ``as_of``, and is ``unknown`` for a bad or later date.
+    """
     return backlog(*read_tables(spark, data_dir, ORDERS, SHIPMENTS, PRODUCTS), as_of)

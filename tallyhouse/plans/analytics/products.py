@@ -33,7 +33,8 @@ def category_leaders(orders: DataFrame, products: DataFrame, k: int = TOP_K) ->
 def abc_classes(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Products with a positive revenue, best first, with the cumulative share and class of each."""
     revenue = F.col("total_revenue")
-    earners = materialize(revenue_by_product(orders, products).where(revenue > 0).select("product_id", revenue, "first_seq"))
+    earners = revenue_by_product(orders, products).where(revenue > 0)
+    earners = materialize(earners.select("product_id", revenue, "first_seq"))
     ranked = scan(earners, [], highest_first("total_revenue"), ahead=rows_before(), earned_ahead=sum_before(revenue))
     ahead, total = F.col("earned_ahead"), F.col("all_revenue")
     classes = {name: ahead * 100 < total * percentage for name, percentage in ABC_PERCENTAGES.items()}
@@ -60,17 +61,28 @@ def days_of_cover(orders: DataFrame, products: DataFrame, as_of: datetime.date =
 
 @job("category string, pos bigint, product_id bigint, product_name string, total_revenue double, category_share double")
 def top_products_per_category(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """The best-earning products of each category, and their share of its revenue."""
+    """The best-earning products of each category, and their share of its revenue.
+
+    Products without a category are ranked together. The share is null if the category's revenue nets to zero.
+    """
     return category_leaders(*read_tables(spark, data_dir, ORDERS, PRODUCTS), k)
 
 
 @job("product_id bigint, pos bigint, total_revenue double, cumulative_share double, abc_class string")
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue ranked by revenue and split into classes A, B and C."""
+    """The catalogue ranked by revenue and split into classes A, B and C.
+
+    Class A is the best sellers that it takes to reach 80% of all revenue, B those that bring it to 95%, and C the
+    rest. Products that earned nothing, or less, are left out.
+    """
     return abc_classes(*read_tables(spark, data_dir, ORDERS, PRODUCTS))
 
 
 @job("product_id bigint, stock bigint, units_28d bigint, last_sold date, days_of_cover double")
 def stock_cover(spark: SparkSession, data_dir: str, as_of: datetime.date = AS_OF) -> DataFrame:
-    """For how many days each product's stock will last, and when it last sold."""
+    """For how many days each product's stock will last, and when it last sold.
+
+    The rate is that of the 28 days up to ``as_of``. Negative stock gives no cover, and a product with unknown stock
+    or no recent sales has a null one.
+    """
     return days_of_cover(*read_tables(spark, data_dir, ORDERS, PRODUCTS), as_of)

@@ -60,9 +60,15 @@ def net_revenue(orders: DataFrame, products: DataFrame, returns: DataFrame) -> D
     )
 
 
-@job("category string, reason string, total_returns bigint, total_refund_amount double, reason_share double, lift double")
+@job(
+    "category string, reason string, total_returns bigint, total_refund_amount double, reason_share double, lift double"
+)
 def return_reasons_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which return reasons are unusually common in each category."""
+    """Which return reasons are unusually common in each category.
+
+    ``reason_share`` is the reason's part of the category's returns. A ``lift`` above 1 means that this is more than
+    its part of all returns.
+    """
     return reasons_by_category(*read_tables(spark, data_dir, RETURNS, PRODUCTS))
 
 
@@ -71,5 +77,8 @@ def return_reasons_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     "top_reason string"
 )
 def product_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's revenue after refunds, and why it is most often returned."""
+    """Each product's revenue after refunds, and why it is most often returned.
+
+    Products that never sold are listed too. Of equally common reasons, the one given first is ``top_reason``.
+    """
     return net_revenue(*read_tables(spark, data_dir, ORDERS, PRODUCTS, RETURNS))

@@ -65,7 +65,11 @@ def revenue_subtotals(orders: DataFrame, products: DataFrame) -> DataFrame:
 def monthly_top_lists(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, months: Sequence[str] = ()
 ) -> DataFrame:
-    """Write the two top lists of every month, or of the given ``yyyy-MM`` months, into one folder each."""
+    """Write the two top lists of every month, or of the given ``yyyy-MM`` months, into one folder each.
+
+    ``previous_pos`` is the entry's rank among all customers or products of the calendar month before, however low;
+    it is null for one that had no sales then.
+    """
     lists = rank_by_month(*read_tables(spark, data_dir, ORDERS, PRODUCTS, CUSTOMERS))
     lists = materialize(lists.where(F.col("order_month").isin(*months)) if months else lists)
     overwrite_partitions(lists, f"{output_folder(spark, output_dir, 'monthly')}/top_lists", "order_month")
@@ -77,5 +81,8 @@ def monthly_top_lists(
     "buyers bigint"
 )
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, units and exact buyer counts by category and month, with subtotals and a grand total."""
+    """Revenue, units and exact buyer counts by category and month, with subtotals and a grand total.
+
+    ``grain`` says what a row is grouped by, which tells a subtotal from a category or month that is itself null.
+    """
     return revenue_subtotals(*read_tables(spark, data_dir, ORDERS, PRODUCTS))

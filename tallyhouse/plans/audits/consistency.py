@@ -63,17 +63,28 @@ def restated_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 @job("seq bigint, finding string, order_id string, refund double")
 def refund_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Returns for an unknown order or another product, and refunds that are negative or too high."""
+    """Returns for an unknown order or another product, and refunds that are negative or too high.
+
+    The findings are ``unknown_order``, ``other_product``, ``negative_refund`` and ``over_refund``. A return record
+    has a row for each that applies, and none if it is in order.
+    """
     return audit_refunds(*read_tables(spark, data_dir, RETURNS, ORDERS, PRODUCTS))
 
 
 @job("tracking string, order_count bigint, carrier_count bigint, records bigint, first_order_id string")
 def tracking_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tracking codes that were used for more than one order."""
+    """Tracking codes that were used for more than one order.
+
+    A shipment's own resends and updates are no conflict. ``first_order_id`` is the order that had the code first.
+    """
     return find_shared_tracking(read_table(spark, data_dir, SHIPMENTS))
 
 
 @job("product_id bigint, first_price double, last_price double, units bigint, restated double, pos bigint")
 def repricing_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much past revenue the changes to catalogue prices have restated."""
+    """How much past revenue the changes to catalogue prices have restated.
+
+    Orders carry no price, so a new one changes the value of every unit already sold. ``restated`` is the units
+    times the difference between the product's last and first price, and ``pos`` ranks it by size.
+    """
     return restated_revenue(*read_tables(spark, data_dir, ORDERS, PRODUCTS))

@@ -45,7 +45,9 @@ def find_variants(feeds: Feeds) -> DataFrame:
         return feed.unpivot("seq", list(fields), "field_name", "spelling").where(F.col("spelling").isNotNull())
 
     uses = union_all(
-        labels(feeds.shipments, "carrier", "status"), labels(feeds.returns, "reason"), labels(feeds.products, "category")
+        labels(feeds.shipments, "carrier", "status"),
+        labels(feeds.returns, "reason"),
+        labels(feeds.products, "category"),
     )
     spellings = summarise(uses, ["field_name", "spelling"], records=F.count("*"), first_seq=F.min("seq"))
     spellings = materialize(spellings.withColumn("folded", folded("spelling")))
@@ -87,18 +89,29 @@ def _fingerprints(feed: DataFrame) -> DataFrame:
     "most_records bigint"
 )
 def repeated_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each feed is resent or revised, which the report either overwrites or counts again."""
+    """How much of each feed is resent or revised, which the report either overwrites or counts again.
+
+    Every record is exactly one of four things: without an id, the first of its id, a resend of the record before
+    it, or a revision. ``most_records`` is the longest history of one id.
+    """
     return count_repeats(Feeds.from_folder(spark, data_dir))
 
 
 @job("field_name string, spelling string, folded string, records bigint, usual_spelling string")
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spellings of one carrier, status, reason or category that the report would count apart."""
+    """Spellings of one carrier, status, reason or category that the report would count apart.
+
+    Spellings belong together if they are equal once ``folded`` to lower case and single spaces. Each is listed with
+    its number of records and with the ``usual_spelling`` to correct it to.
+    """
     return find_variants(Feeds.from_folder(spark, data_dir))
 
 
 @job("table_name string, column_name string, records bigint, null_count bigint, longest bigint, distinct_values bigint")
 def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every column of the five feeds, to look over before a report run."""
+    """A profile of every column of the five feeds, to look over before a report run.
+
+    Only ``distinct_values`` is an estimate. ``longest`` is in characters, and null for columns that are not text.
+    """
     feeds = _named(Feeds.from_folder(spark, data_dir))
     return union_all(*[profile_columns(feed).withColumn("table_name", F.lit(name)) for name, feed in feeds])

@@ -38,5 +38,9 @@ def field_census(files: DataFrame) -> DataFrame:
     "record_share double"
 )
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field and JSON type seen in well-formed feed files, and when it first appeared."""
+    """Every field and JSON type seen in well-formed feed files, and when it first appeared.
+
+    Superseded files count too. ``record_share`` is the part of a kind's records that have the field with that type,
+    so a small share marks a supplier that has changed its format.
+    """
     return field_census(read_table(spark, data_dir, FEED_FILES))

@@ -111,13 +111,22 @@ def _numbered(files: DataFrame, records: Column) -> DataFrame:
 
 @job(RECORD_TABLES["orders"].columns)
 def feed_orders_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all order files, superseded ones too, as typed rows."""
+    """The records of all order files, superseded ones too, as typed rows.
+
+    ``pos`` is the record's place in its file. A field of the wrong JSON type, such as a quoted quantity, is null,
+    and dates stay text.
+    """
     return scan_files(read_table(spark, data_dir, FEED_FILES), "orders")
 
 
 @job(MANIFEST.columns)
 def feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load new feed files into five typed tables, and list what became of every file."""
+    """Load new feed files into five typed tables, and list what became of every file.
+
+    A file is ``ignored`` if it is of no known kind, ``superseded`` if its drop has a newer one of that kind,
+    ``malformed`` if it cannot be parsed, and otherwise ``loaded``. Malformed files are kept in quarantine with
+    their text. Running it again takes only the files that have come since.
+    """
     store = open_ingest(spark, output_folder(spark, output_dir, "ingest"))
     ingest_files(store, read_table(spark, data_dir, FEED_FILES))
     return store.read(MANIFEST)

@@ -22,7 +22,13 @@ from tallyhouse.storage.scratch import materialize, materialize_table, output_fo
 from tallyhouse.storage.versions import new_version
 
 # By kind of file: the field that a record is matched or grouped by, and the field that holds its number.
-_KEY_FIELDS = {"customers": "id", "products": "id", "orders": "customer_id", "shipments": "carrier", "returns": "reason"}
+_KEY_FIELDS = {
+    "customers": "id",
+    "products": "id",
+    "orders": "customer_id",
+    "shipments": "carrier",
+    "returns": "reason",
+}
 _NUMBER_FIELDS = {"products": "price", "orders": "quantity", "returns": "refund"}
 _FIELDS = sorted({*_KEY_FIELDS.values(), *_NUMBER_FIELDS.values(), "product_id", "name", "status", "late"})
 
@@ -166,12 +172,21 @@ def _field_by_kind(fields: dict[str, str]) -> Column:
 
 @job("drop_id bigint, verdict string, records bigint")
 def drop_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each drop would pass the strict report, and if not, why."""
+    """Whether each drop would pass the strict report, and if not, why.
+
+    The faults are tried from the most basic: ``missing_file``, ``malformed_file``, ``missing_id`` (on a customer or
+    product), ``unknown_key`` (on an order) and ``bad_number`` (a quantity, refund or needed price that is not a
+    JSON number). ``records`` is given only when all five files could be read.
+    """
     return assess_drops(drop_records(read_table(spark, data_dir, FEED_FILES)))
 
 
 @job(f"drop_id bigint, {ENTRY_COLUMNS}")
 def drop_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the strict report of every drop that passes; one that fails holds up no other."""
+    """Publish the strict report of every drop that passes; one that fails holds up no other.
+
+    Each shop's report is one JSON line under ``reports``. The result lists their entries like the business report
+    does, in the sections ``customers``, ``products``, ``carriers`` and ``reasons``.
+    """
     folder = output_folder(spark, output_dir, "drop-reports")
     return publish_drop_reports(read_table(spark, data_dir, FEED_FILES), folder)

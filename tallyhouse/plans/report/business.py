@@ -4,13 +4,16 @@ The everyday run sets unusable records aside and reports on the rest. The strict
 every record is usable.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.ordered import first_seen_order
 from tallyhouse.plans.report.fulfilment import returns_by_reason, shipments_by_carrier
-from tallyhouse.plans.report.integrity import NO_REFUND, BadKeys, UnusableFeeds, require_clean
+from tallyhouse.plans.report.integrity import NO_REFUND, UnusableFeeds, require_clean, screen_orders
 from tallyhouse.plans.report.layout import ENTRY_COLUMNS, SECTIONS, report_lists
 from tallyhouse.plans.report.sales import best_customers, best_products
 from tallyhouse.plans.telemetry.monitor import SUCCESS, TimedCall, append_run_log, describe_runs
@@ -36,7 +39,7 @@ def build_report(feeds: Feeds, quarantine: str | None = None) -> DataFrame:
     """
 
     def product_list() -> DataFrame:
-        screened = BadKeys.find(feeds.orders, feeds.customers, feeds.products).stored().screen(feeds.orders)
+        screened = screen_orders(feeds)
         if quarantine:
             publish_table(rejected_records(screened, feeds.returns), quarantine)
         return best_products(screened.where(F.col("cause").isNull()), feeds.products)
@@ -76,7 +79,7 @@ def publish_report(feeds: Feeds, output_dir: str) -> DataFrame:
     return entries
 
 
-def publish_if_clean(feeds: Feeds, output_dir: str) -> DataFrame:
+def publish_if_clean(spark: SparkSession, load_feeds: Callable[[], Feeds], output_dir: str) -> DataFrame:
     """Write the report only if every check passes, and log the run however it ends.
 
     Returns the checks with a ``run_status`` of ``success`` or ``failed``. Any other error, such as a
@@ -85,22 +88,44 @@ def publish_if_clean(feeds: Feeds, output_dir: str) -> DataFrame:
     call = TimedCall(REPORT_FUNCTION)
     try:
         with call:
+            feeds = load_feeds()
             checks = require_clean(feeds)
             write_report(build_report(feeds), f"{output_dir}/{REPORT_FILE}")
         return checks.withColumn("run_status", F.lit(SUCCESS))
     except UnusableFeeds as refusal:
         return refusal.checks.withColumn("run_status", F.lit("failed"))
     finally:
-        append_run_log(describe_runs(call.as_run(feeds.orders.sparkSession)), f"{output_dir}/{RUN_LOG_FOLDER}")
+        append_run_log(describe_runs(call.as_run(spark)), f"{output_dir}/{RUN_LOG_FOLDER}")
 
 
 @job(ENTRY_COLUMNS)
 def business_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the report of top customers, top products, carrier performance and return reasons."""
+    """Publish the report of top customers, top products, carrier performance and return reasons.
+
+    Orders without a known customer, a priced product or a quantity, and returns without a refund, go to
+    ``quarantine``; the rest make ``report.json``. The result has a row per list entry: ``item`` is the customer,
+    product, carrier or reason, ``amount`` its money and ``total`` its number of records, each where the list has
+    one.
+    """
     return publish_report(Feeds.from_folder(spark, data_dir), output_folder(spark, output_dir, "report"))
 
 
 @job("check_name string, violations bigint, first_seq bigint, run_status string")
 def strict_report_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the report only from faultless feeds, and say which checks stood in the way."""
-    return publish_if_clean(Feeds.from_folder(spark, data_dir), output_folder(spark, output_dir, "strict-report"))
+    """Publish the report only from faultless feeds, and say which checks stood in the way.
+
+    There is a row for each of the nine checks, even if it passes, with the number of records that fail it and the
+    earliest of them. A refused run keeps any earlier ``report.json``. Either way a line is added to ``run_log``.
+    """
+    folder = output_folder(spark, output_dir, "strict-report")
+    return publish_if_clean(spark, partial(Feeds.from_folder, spark, data_dir), folder)
+
+
+@job("feed string, seq bigint, cause string, record string")
+def report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders and returns that the report would set aside, to send back to whoever supplied them.
+
+    Each has the first ``cause`` that applies, named like the strict run's checks, and the whole ``record`` as JSON.
+    """
+    feeds = Feeds.from_folder(spark, data_dir)
+    return rejected_records(screen_orders(feeds), feeds.returns)

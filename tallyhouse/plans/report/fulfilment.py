@@ -46,7 +46,11 @@ def returns_by_reason(returns: DataFrame) -> DataFrame:
 
 @job("seq bigint, shipment_id string, carrier string, is_late boolean, shipment_class string")
 def shipment_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every shipment record, classed as on time, delayed or undelivered."""
+    """Every shipment record, classed as on time, delayed or undelivered.
+
+    ``is_late`` is the carrier's free-form late mark reduced to a flag. It does not matter once a shipment is
+    delivered.
+    """
     return classify_shipments(read_table(spark, data_dir, SHIPMENTS)).withColumnRenamed("id", "shipment_id")
 
 
@@ -55,11 +59,17 @@ def shipment_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     "undelivered_shipments bigint"
 )
 def carrier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shipment counts by class for each carrier, in order of first appearance."""
+    """Shipment counts by class for each carrier, in order of first appearance.
+
+    The three classes add up to ``total_shipments``. A shipment with status updates is counted once for each record.
+    """
     return first_seen_order(shipments_by_carrier(read_table(spark, data_dir, SHIPMENTS)))
 
 
 @job("pos bigint, reason string, total_returns bigint, total_refund_amount double")
 def return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Returns and refunds for each reason, in order of first appearance."""
+    """Returns and refunds for each reason, in order of first appearance.
+
+    Returns that state no refund are left out. Zero and negative refunds are summed as they are.
+    """
     return first_seen_order(returns_by_reason(read_table(spark, data_dir, RETURNS)))

@@ -4,7 +4,6 @@ Zero and negative numbers, bad dates and everything about shipments are acceptab
 """
 
 from collections.abc import Mapping
-from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,45 +59,40 @@ def rejection_cause(*key_faults: Column) -> Column:
     return F.coalesce(first_label(gaps), *key_faults)
 
 
-class BadKeys(NamedTuple):
-    """The customer and product keys that orders use but the report cannot.
+def find_bad_keys(orders: DataFrame, customers: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    """For ``customer_id`` and for ``product_id``, the values that orders use but the report cannot.
 
-    Each has its ``fault``, its number of ``order_records`` and their ``first_seq``. There are usually few, so
-    orders can be screened against them without the shuffle that a join with the master feeds would take.
+    Each has its ``fault``, its number of ``order_records`` and their ``first_seq``. Orders are counted by key
+    before they meet the master feeds.
     """
 
-    customers: DataFrame
-    products: DataFrame
+    def used(key: str) -> DataFrame:
+        keyed = orders.where(F.col(key).isNotNull())
+        return summarise(keyed, [key], order_records=F.count("*"), first_seq=F.min("seq"))
 
-    @classmethod
-    def find(cls, orders: DataFrame, customers: DataFrame, products: DataFrame) -> Self:
-        """Orders are counted by key before they meet the master feeds."""
+    known_customers = customers.select(F.col("id").alias("customer_id")).distinct()
+    strangers = used("customer_id").join(known_customers, "customer_id", "left_anti")
+    is_priced = F.max_by(F.col("price").isNotNull(), "seq")
+    known_products = summarise(products, [F.col("id").alias("product_id")], priced=is_priced)
+    ordered = used("product_id").join(known_products, "product_id", "left")
+    return {
+        "customer_id": strangers.withColumn("fault", F.lit(UNKNOWN_CUSTOMER)),
+        "product_id": ordered.withColumn("fault", product_fault(F.col("priced"))).dropna(subset="fault").drop("priced"),
+    }
 
-        def used(key: str) -> DataFrame:
-            keyed = orders.where(F.col(key).isNotNull())
-            return summarise(keyed, [key], order_records=F.count("*"), first_seq=F.min("seq"))
 
-        known_customers = customers.select(F.col("id").alias("customer_id")).distinct()
-        is_priced = F.max_by(F.col("price").isNotNull(), "seq")
-        known_products = summarise(products, [F.col("id").alias("product_id")], priced=is_priced)
-        strangers = used("customer_id").join(known_customers, "customer_id", "left_anti")
-        ordered = used("product_id").join(known_products, "product_id", "left")
-        return cls(
-            strangers.withColumn("fault", F.lit(UNKNOWN_CUSTOMER)),
-            ordered.withColumn("fault", product_fault(F.col("priced"))).dropna(subset="fault").drop("priced"),
-        )
+def screen_orders(feeds: Feeds) -> DataFrame:
+    """Every order record with the ``cause`` that keeps it out of the report, or null.
 
-    def stored(self) -> Self:
-        """The same keys as written tables, which Spark broadcasts only if it finds their files small."""
-        return type(self)(*concurrently(self.customers.sparkSession, materialize_table, self))
-
-    def screen(self, orders: DataFrame) -> DataFrame:
-        """Every order record with the ``cause`` that keeps it out of the report, or null."""
-        screened = orders
-        for key, bad in (("customer_id", self.customers), ("product_id", self.products)):
-            screened = lookup(screened, bad.select(key, F.col("fault").alias(f"{key}_fault")), key, "left")
-        cause = rejection_cause(F.col("customer_id_fault"), F.col("product_id_fault"))
-        return screened.select(*orders.columns, cause.alias("cause"))
+    Bad keys are usually few. They are written out first, so that Spark broadcasts them if their files are small,
+    and the orders are spared the shuffles that joins with the whole master feeds would take.
+    """
+    bad_keys = find_bad_keys(feeds.orders, feeds.customers, feeds.products)
+    screened = feeds.orders
+    for key, bad in zip(bad_keys, concurrently(screened.sparkSession, materialize_table, bad_keys.values())):
+        screened = lookup(screened, bad.select(key, F.col("fault").alias(f"{key}_fault")), key, "left")
+    cause = rejection_cause(*[F.col(f"{key}_fault") for key in bad_keys])
+    return screened.select(*feeds.orders.columns, cause.alias("cause"))
 
 
 def count_violations(feeds: Feeds) -> DataFrame:
@@ -109,7 +103,7 @@ def count_violations(feeds: Feeds) -> DataFrame:
     ]
     bad_keys = [
         keys.select("fault", "order_records", "first_seq").toDF("check_name", "violations", "seq")
-        for keys in BadKeys.find(feeds.orders, feeds.customers, feeds.products)
+        for keys in find_bad_keys(feeds.orders, feeds.customers, feeds.products).values()
     ]
     every_check = feeds.orders.sparkSession.tvf.explode(F.lit(list(CHECKS))).toDF("check_name")
     return summarise(
@@ -148,8 +142,7 @@ def find_orphan_keys(orders: DataFrame, customers: DataFrame, products: DataFram
         described = {"key_column": F.lit(column), "key_value": F.col(column).cast("string")}
         return bad.where(F.col("fault") != UNPRICED_PRODUCT).withColumns(described).drop(column, "fault")
 
-    bad_keys = BadKeys.find(orders, customers, products)
-    return union_all(orphans("customer_id", bad_keys.customers), orphans("product_id", bad_keys.products))
+    return union_all(*[orphans(*found) for found in find_bad_keys(orders, customers, products).items()])
 
 
 def _null_fields(records: DataFrame, labels: Mapping[str, str], label_column: str) -> DataFrame:
@@ -161,11 +154,18 @@ def _null_fields(records: DataFrame, labels: Mapping[str, str], label_column: st
 
 @job("table_name string, seq bigint, field_name string")
 def missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record that lacks a key or number the report needs."""
+    """Every record that lacks a key or number the report needs.
+
+    A record has a row for each such field. Of a product's prices only the current one is needed, and only if the
+    product is ordered.
+    """
     return find_missing_fields(Feeds.from_folder(spark, data_dir))
 
 
 @job("key_column string, key_value string, order_records bigint, first_seq bigint")
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer and product keys that occur in orders but in no master record."""
+    """Customer and product keys that occur in orders but in no master record.
+
+    Each comes with the number of order records that it would cost the report, and the earliest of them.
+    """
     return find_orphan_keys(*read_tables(spark, data_dir, ORDERS, CUSTOMERS, PRODUCTS))

@@ -70,7 +70,11 @@ def _leaves(block: str, section: str, records: DataFrame) -> DataFrame:
 
 @job(LEAF_COLUMNS)
 def report_payload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Put the report and the figures of its latest successful run in the outbox, as one document."""
+    """Put the report and the figures of its latest successful run in the outbox, as one document.
+
+    The result is that document flattened to one row per value, held in ``text_value`` or ``number_value`` according
+    to its type. It is empty if the report has never run successfully.
+    """
     runs, readings = read_tables(spark, data_dir, RUNS, READINGS)
     outbox = f"{output_folder(spark, output_dir, 'payload')}/{OUTBOX_FOLDER}"
     return publish_latest_payload(Feeds.from_folder(spark, data_dir), runs, readings, outbox)

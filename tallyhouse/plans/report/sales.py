@@ -90,13 +90,19 @@ def best_products(orders: DataFrame, products: DataFrame, k: int = TOP_K) -> Dat
 
 @job("seq bigint, order_id string, customer_id string, product_id bigint, quantity bigint, price double, amount double")
 def priced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order record of a known product, with the catalogue price and the line amount."""
+    """Every order record of a known product, with the catalogue price and the line amount.
+
+    ``amount`` is null if the quantity or the current price is.
+    """
     return price_orders(*read_tables(spark, data_dir, ORDERS, PRODUCTS)).withColumnRenamed("id", "order_id")
 
 
 @job("customer_id string, customer_name string, total_spent double, order_records bigint, pos bigint")
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gross spend and overall rank of every known customer who has ordered."""
+    """Gross spend and overall rank of every known customer who has ordered.
+
+    ``order_records`` counts the records that add to the total, which are those with a quantity and a price.
+    """
     orders, products, customers = read_tables(spark, data_dir, ORDERS, PRODUCTS, CUSTOMERS)
     spend = name_customers(spend_by_customer(sales(orders, products)), customers)
     return with_position(spend, highest_first("total_spent"))
@@ -104,17 +110,27 @@ def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job("product_id string, product_name string, units bigint, total_revenue double, first_seq bigint")
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gross revenue and units of every product that was ordered."""
+    """Gross revenue and units of every product that was ordered.
+
+    Orders count whoever placed them, but a product without a price is left out. As in the report, the id is text.
+    ``first_seq`` is the earliest order counted.
+    """
     return revenue_by_product(*read_tables(spark, data_dir, ORDERS, PRODUCTS))
 
 
 @job("pos bigint, customer_id string, customer_name string, total_spent double")
 def top_customers(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """The customers who spent most."""
+    """The customers who spent most.
+
+    This is the report's first list on its own. It is cut at ``k`` even in the middle of a tie.
+    """
     return best_customers(*read_tables(spark, data_dir, ORDERS, PRODUCTS, CUSTOMERS), k)
 
 
 @job("pos bigint, product_id string, product_name string, total_revenue double")
 def top_products(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """The products that earned most."""
+    """The products that earned most.
+
+    Unlike in the business report, orders of unknown customers count too. The list is cut at ``k`` even in a tie.
+    """
     return best_products(*read_tables(spark, data_dir, ORDERS, PRODUCTS), k)

@@ -44,11 +44,18 @@ def resource_percentiles(readings: DataFrame, runs: DataFrame) -> DataFrame:
 
 @job("function_name string, minute_start timestamp, active_runs bigint, cpu_load double, memory_mb double")
 def fleet_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combined CPU and memory of each function's runs, minute by minute."""
+    """The combined CPU and memory of each function's runs, minute by minute.
+
+    ``cpu_load`` adds up each run's mean CPU percentage in the minute, and ``memory_mb`` each run's peak.
+    """
     return load_by_minute(*read_tables(spark, data_dir, READINGS, RUNS))
 
 
 @job("function_name string, metric string, readings bigint, p50 double, p95 double, p99 double, peak double")
 def approx_resource_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated CPU and memory percentiles of each function."""
+    """Estimated CPU and memory percentiles of each function.
+
+    There is a row for ``cpu_pct`` and one for ``mem_mb``, from all readings of known runs. The count and the
+    ``peak`` are exact.
+    """
     return resource_percentiles(*read_tables(spark, data_dir, READINGS, RUNS))

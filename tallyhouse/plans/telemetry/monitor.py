@@ -124,6 +124,11 @@ def monitor_runs(
 
 @job(SUMMARY_COLUMNS)
 def run_monitor_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Summarise every ended run and append it to the run log."""
+    """Summarise every ended run and append it to the run log.
+
+    CPU and memory figures are taken over the thinned readings and rounded half to even. ``timestamp`` is the run's
+    end in UTC, and ``status`` is ``success`` or ``failed:`` with the error. A run already in ``run_log`` is
+    returned but not logged again.
+    """
     runs, readings = read_tables(spark, data_dir, RUNS, READINGS)
     return monitor_runs(runs, readings, f"{output_folder(spark, output_dir, 'monitor')}/run_log")

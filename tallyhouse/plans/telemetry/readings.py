@@ -94,13 +94,21 @@ def memory_trends(readings: DataFrame, jump_threshold: float = DEFAULT_POLICY.ch
 
 @job("seq bigint, run_id bigint, elapsed_sec double, mem_mb double, mem_change double, interval_sec double")
 def reading_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with its run's age, its memory change and the sampling interval that follows from them."""
+    """Every reading with its run's age, its memory change and the sampling interval that follows from them.
+
+    ``mem_change`` is relative to the reading just before, and null at the start or after a zero. Thinning itself
+    measures from the last reading kept, so this shows the policy rather than its outcome.
+    """
     return with_intervals(read_table(spark, data_dir, READINGS))
 
 
 @job("seq bigint, run_id bigint, ts timestamp, cpu_pct double, mem_mb double")
 def adaptive_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings worth keeping: many from a run's start and from memory swings, few from steady stretches."""
+    """The readings worth keeping: many from a run's start and from memory swings, few from steady stretches.
+
+    A reading is kept if it comes at least one interval of the sampling policy after the last one kept. Thinning the
+    result again changes nothing.
+    """
     return thin(read_table(spark, data_dir, READINGS)).withColumn("mem_mb", mebibytes("rss_bytes"))
 
 
@@ -109,11 +117,19 @@ def adaptive_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     "time_weighted_mean double"
 )
 def sampling_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What thinning saves in each run, and the memory peaks and bias that it hides."""
+    """What thinning saves in each run, and the memory peaks and bias that it hides.
+
+    ``kept_peak`` and ``kept_mean`` are what the run log would show. They stand against the ``true_peak`` and a mean
+    in which every reading counts for the time until the next. Memory is in MiB.
+    """
     return compare_with_thinned(read_table(spark, data_dir, READINGS))
 
 
 @job("run_id bigint, readings bigint, first_mb double, last_mb double, jumps bigint, slope_mb_per_sec double")
 def memory_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's memory trend and sudden rises, to find leaks."""
+    """Each run's memory trend and sudden rises, to find leaks.
+
+    The slope is a least-squares fit over the whole run. A jump is a rise of more than 10% from one reading to the
+    next. Runs whose readings span no time are left out.
+    """
     return memory_trends(read_table(spark, data_dir, READINGS))

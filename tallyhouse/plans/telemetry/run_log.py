@@ -107,7 +107,11 @@ def _nearest_rank(percent: int):
 
 @job(RUN_COLUMNS)
 def run_log_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the run log into a typed table, setting aside broken lines and skipping repeated ones."""
+    """Load the run log into a typed table, setting aside broken lines and skipping repeated ones.
+
+    A line is taken only if it is a single JSON object with all nine fields of the right types and a real timestamp,
+    read as UTC. Its status is split into ``succeeded`` and ``error_text``.
+    """
     return load_run_log(read_table(spark, data_dir, LOG_LINES), output_folder(spark, output_dir, "run-log"))
 
 
@@ -116,5 +120,9 @@ def run_log_load(spark: SparkSession, data_dir: str, output_dir: str | None = No
     "slowdown double"
 )
 def function_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How reliably and how fast each function ran on each day, from the raw log."""
+    """How reliably and how fast each function ran on each day, from the raw log.
+
+    The percentiles are exact, by nearest rank, and include failed runs. ``slowdown`` is the day's mean duration
+    over that of the seven days before. Broken lines are skipped and repeated ones count once.
+    """
     return daily_health(read_table(spark, data_dir, LOG_LINES))

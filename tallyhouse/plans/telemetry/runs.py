@@ -74,17 +74,27 @@ def hourly_peaks(runs: DataFrame) -> DataFrame:
     "wasted_sec double"
 )
 def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recurring causes of failed runs, and the run time that each has wasted."""
+    """The recurring causes of failed runs, and the run time that each has wasted.
+
+    A ``cause`` is the first line of the error message with every number replaced by ``#``.
+    """
     return group_failures(read_table(spark, data_dir, RUNS))
 
 
 @job("run_id bigint, function_name string, duration_sec double, median_sec double, ratio double")
 def slow_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful runs that took over twice their function's median time."""
+    """Successful runs that took over twice their function's median time.
+
+    The median is exact and is of successful runs with a positive duration. ``ratio`` is the run's time over it.
+    """
     return find_slow_runs(read_table(spark, data_dir, RUNS))
 
 
 @job("hour_start timestamp, runs_started bigint, peak_open bigint, peak_at timestamp")
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The busiest moment of each hour, for capacity planning."""
+    """The busiest moment of each hour, for capacity planning.
+
+    ``peak_open`` is the most runs going at once at any start in that UTC hour, counting those begun earlier, and
+    ``peak_at`` the first time that it was reached.
+    """
     return hourly_peaks(read_table(spark, data_dir, RUNS))

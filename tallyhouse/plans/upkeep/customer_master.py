@@ -37,7 +37,11 @@ def upsert_customers(store: Store, records: DataFrame) -> Changes:
 def customer_master_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Bring the stored customer master up to date with the feed, setting aside records without an id."""
+    """Bring the stored customer master up to date with the feed, setting aside records without an id.
+
+    A customer's details all come from their newest record, so a null there clears the earlier value. ``first_seq``,
+    ``last_seq`` and ``records`` describe all the records received for the id.
+    """
     store = Store(spark, output_folder(spark, output_dir, "customer-master"), TABLES)
     load_batches(store, [read_table(spark, data_dir, CUSTOMERS)], upsert_customers, batches)
     return store.read(MASTER)

@@ -8,9 +8,9 @@ orders stays in that table with a count of zero.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_label, strict_date
+from tallyhouse.functions.dates import month_label
 from tallyhouse.operators.frames import conform, summarise, union_all
-from tallyhouse.plans.report.sales import current_orders, price_orders
+from tallyhouse.plans.report.sales import current_orders, dated, price_orders
 from tallyhouse.registry import job
 from tallyhouse.sources.batches import DEFAULT_BATCHES, load_batches
 from tallyhouse.sources.tables import ORDERS, PRODUCTS, read_tables
@@ -58,7 +58,7 @@ class DailyRevenue:
         booked = materialize(conform(price_orders(current_orders(orders), self._products, "left"), BOOKED.columns))
         replaced = store.read(BOOKED, booked.select("order_id"))
         entries = union_all(booked.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1)))
-        entries = entries.withColumn("order_day", strict_date(F.col("order_date"))).dropna(subset=["order_day", "amount"])
+        entries = dated(entries).where(F.col("amount").isNotNull())
         corrections = materialize(
             summarise(entries, DAYS.key, order_count=F.sum("sign"), revenue=F.sum(F.col("sign") * F.col("amount")))
         )
@@ -82,7 +82,11 @@ class DailyRevenue:
 def daily_category_revenue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Bring the stored daily revenue by category up to date with the order feed."""
+    """Bring the stored daily revenue by category up to date with the order feed.
+
+    An order counts once, as its last record states it, at the current price. ``revenue_7d`` covers the day and the
+    six calendar days before it.
+    """
     orders, products = read_tables(spark, data_dir, ORDERS, PRODUCTS)
     revenue = DailyRevenue(products, output_folder(spark, output_dir, "daily-revenue"))
     revenue.load(orders, batches)

@@ -51,7 +51,11 @@ def extend_history(store: Store, records: DataFrame) -> Changes:
 def product_price_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Bring the stored history of price periods up to date with the product feed."""
+    """Bring the stored history of price periods up to date with the product feed.
+
+    A period is a stretch of a product's records with one price, null included. It lasts from ``from_seq`` up to
+    ``to_seq``, which is null for the period still open.
+    """
     store = Store(spark, output_folder(spark, output_dir, "price-history"), [HISTORY])
     load_batches(store, [read_table(spark, data_dir, PRODUCTS)], extend_history, batches)
     return store.read(HISTORY)

@@ -42,7 +42,11 @@ def upsert_products(store: Store, records: DataFrame) -> Changes:
 def product_catalog_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Bring the stored catalogue up to date with the feed, and return its change log."""
+    """Bring the stored catalogue up to date with the feed, and return its change log.
+
+    Each record is logged as ``inserted``, ``updated`` or ``unchanged`` against the one before it of the same
+    product, or as ``rejected`` if it has no id, with the price before and after.
+    """
     store = Store(spark, output_folder(spark, output_dir, "product-catalog"), TABLES)
     load_batches(store, [read_table(spark, data_dir, PRODUCTS)], upsert_products, batches)
     return store.read(CHANGE_LOG)

@@ -89,7 +89,11 @@ def _leading_customers(spend: DataFrame, customers: DataFrame) -> DataFrame:
 def incremental_report_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 4
 ) -> DataFrame:
-    """The top customers and top products as they stood after each batch of the feeds."""
+    """The top customers and top products as they stood after each batch of the feeds.
+
+    An order counts from the batch by which both its customer and a price for its product have arrived, always at
+    the latest price. The last batch therefore gives the same lists as the business report.
+    """
     store = Store(spark, output_folder(spark, output_dir, "rankings"), TABLES)
     load_batches(store, read_tables(spark, data_dir, CUSTOMERS, PRODUCTS, ORDERS), refresh_rankings, batches)
     return store.read(RANKINGS)

@@ -1,5 +1,6 @@
 """The five retail feeds, from Parquet tables, JSON array files or JSON Lines."""
 
+import posixpath
 from collections.abc import Mapping
 from typing import NamedTuple, Self
 
@@ -11,8 +12,10 @@ from tallyhouse.functions.json_values import allow_repeated_fields, as_text, par
 from tallyhouse.operators.frames import parse_columns
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import with_position
+from tallyhouse.session import concurrently
 from tallyhouse.sources.tables import FEED_TABLES, SCHEMAS, read_tables
 from tallyhouse.storage.files import Files
+from tallyhouse.storage.scratch import materialize_table
 
 # Columns that have another name in the JSON files.
 _JSON_NAMES = {"order_date": "date"}
@@ -37,7 +40,11 @@ class Feeds(NamedTuple):
         cls, spark: SparkSession, paths: Mapping[str, str], schemas: Mapping[str, str] | None = None
     ) -> Self:
         """Read each kind of feed from its own path, in its own format and optionally with its own schema."""
-        return cls(*[read_feed(spark, kind, paths[kind], (schemas or {}).get(kind)) for kind in cls._fields])
+
+        def read(kind: str) -> DataFrame:
+            return read_feed(spark, kind, paths[kind], (schemas or {}).get(kind))
+
+        return cls(*concurrently(spark, read, cls._fields))
 
 
 class RecordLayout:
@@ -64,10 +71,15 @@ class RecordLayout:
 
 
 def read_feed(spark: SparkSession, kind: str, path: str, schema: str | None = None) -> DataFrame:
-    """One feed from a file or folder: ``.json`` arrays, ``.jsonl`` or ``.ndjson`` lines, or else Parquet."""
-    suffixes = {suffix for name in Files(spark).names(path) or [path] for suffix in name.lower().split(".")[1:]}
-    if suffixes & {"json", "jsonl", "ndjson"}:
-        return scan_json(spark, kind, path, schema, multiline="json" in suffixes)
+    """One feed from a file or folder: ``.json`` arrays, ``.jsonl`` or ``.ndjson`` lines, or else Parquet.
+
+    JSON is parsed here, once, so a malformed file fails the call.
+    """
+    names = [posixpath.basename(path.rstrip("/")), *Files(spark).names(path)]
+    suffixes = {suffix for name in names for suffix in name.lower().split(".")[1:]}
+    in_lines = bool(suffixes & {"jsonl", "ndjson"})
+    if in_lines or "json" in suffixes:
+        return materialize_table(scan_json(spark, kind, path, schema, multiline=not in_lines))
     return spark.read.schema(schema or SCHEMAS[FEED_TABLES[kind]]).parquet(path)
 
 

@@ -85,6 +85,14 @@ class Files:
         finally:
             system.delete(location, True)
 
+    def temporary(self, parent: str) -> str:
+        """A new folder under ``parent`` that is cleared when the application ends."""
+        path = f"{parent}/temporary-{uuid.uuid4().hex}"
+        system, location = self._locate(path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        return path
+
     def _locate(self, path: str):
         location = self._path_class(path)
         return location.getFileSystem(self._conf), location

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.storage.files import Files
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one is given a temporary folder."""
@@ -30,6 +32,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_table(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, as Parquet: readers can skip columns, and the planner sees the true size."""
-    path = output_folder(frame.sparkSession, None, "table")
+    spark = frame.sparkSession
+    path = f"{Files(spark).temporary(scratch_root(spark))}/table"
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

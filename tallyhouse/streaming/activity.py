@@ -118,11 +118,18 @@ class ReadingSessions(StreamJob):
 
 @job(ResourceWindows.WINDOWS.columns)
 def stream_resource_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the readings into sliding one-minute CPU and memory figures for every run."""
+    """Stream the readings into sliding one-minute CPU and memory figures for every run.
+
+    A window starts every half minute, so each reading is in two. Failed measurements count as readings but not
+    towards the figures.
+    """
     return ResourceWindows(spark, output_dir).replay(data_dir)
 
 
 @job(ReadingSessions.SESSIONS.columns)
 def stream_reading_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cut the stream of each run's readings at its silences."""
+    """Cut the stream of each run's readings at its silences.
+
+    A silence of more than five seconds ends a session. A run's last session is listed while it is still open.
+    """
     return ReadingSessions(spark, output_dir).replay(data_dir)

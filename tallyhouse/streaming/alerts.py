@@ -74,5 +74,8 @@ class FailureAlerts(StreamJob):
 
 @job(FailureAlerts.ALERTS.columns)
 def stream_failure_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Follow the run log and alert once whenever a function has failed three times in a row."""
+    """Follow the run log and alert once whenever a function has failed three times in a row.
+
+    An alert names the streak's first and third failure by their ``seq``, and quotes the status of the third.
+    """
     return FailureAlerts(spark, output_dir).replay(data_dir)

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,15 +76,14 @@ class StreamJob(ABC):
             read_table(self.spark, data_dir, table).withColumn("seq", F.col(columns[0]))
             for table, columns in self.inputs.items()
         ]
-
-        def catch_up() -> None:
-            self.start(*[inbox.read_stream(table) for table in landed]).awaitTermination()
-
-        if inbox.batches:
-            catch_up()
-        for name, frames in pending_batches(inbox, feeds, batches):
-            inbox.apply(name, dict(zip(landed, frames)).copy)
-            catch_up()
+        query = self.start(*[inbox.read_stream(table) for table in landed], processingTime="0 seconds")
+        try:
+            query.processAllAvailable()
+            for name, frames in pending_batches(inbox, feeds, batches):
+                inbox.apply(name, partial(dict, zip(landed, frames)))
+                query.processAllAvailable()
+        finally:
+            query.stop()
         return self.result()
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:

@@ -60,5 +60,9 @@ class DropCompletion(StreamJob):
 
 @job(DropCompletion.PROGRESS.columns)
 def stream_drop_completion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Follow feed files as they land, and list each drop as ready once it has all five."""
+    """Follow feed files as they land, and list each drop as ready once it has all five.
+
+    ``complete_at`` is when the last missing kind first came, and ``files_after`` counts the files received later,
+    which would outdate a report started then. File bodies are not read.
+    """
     return DropCompletion(spark, output_dir).replay(data_dir)

@@ -78,11 +78,18 @@ class OrderShipmentMatch(StreamJob):
 
 @job(SCHEMAS[ORDERS])
 def stream_order_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the orders on without their resends."""
+    """Stream the orders on without their resends.
+
+    First records, amendments and records without an id are passed on unchanged, each exactly once.
+    """
     return OrderDedup(spark, output_dir).replay(data_dir)
 
 
 @job("order_seq bigint, shipment_seq bigint, order_id string, customer_id string, carrier string, match_state string")
 def stream_order_shipment_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Match the order and shipment streams, and list what is left over on either side."""
+    """Match the order and shipment streams, and list what is left over on either side.
+
+    ``match_state`` is ``matched`` or ``no_order`` for a shipment record, and ``unshipped`` for an order that none
+    names. Either side waits for the other for as long as it takes.
+    """
     return OrderShipmentMatch(spark, output_dir).replay(data_dir)

@@ -118,17 +118,27 @@ class ReturnReasons(StreamJob):
 
 @job("customer_id string, customer_name string, total_spent double, top_pos bigint")
 def stream_customer_spend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the orders into every customer's running spend, with the top five marked."""
+    """Stream the orders into every customer's running spend, with the top five marked.
+
+    Orders that the report would reject go to a quarantine table with their cause. ``top_pos`` is null outside the
+    top five.
+    """
     return CustomerSpend.for_folder(spark, data_dir, output_dir).replay(data_dir)
 
 
 @job("product_id bigint, units bigint, in_catalog boolean, price double, total_revenue double")
 def stream_repriced_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream orders and catalogue changes into every product's revenue at its latest price."""
+    """Stream orders and catalogue changes into every product's revenue at its latest price.
+
+    Units are counted even before their product arrives; until then ``in_catalog`` is false and there is no revenue.
+    """
     return RepricedRevenue(spark, output_dir).replay(data_dir)
 
 
 @job("reason string, total_returns bigint, total_refund_amount double, first_seq bigint")
 def stream_return_reasons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the returns into running totals by reason."""
+    """Stream the returns into running totals by reason.
+
+    Sorting by ``first_seq`` gives the order of the report's list.
+    """
     return ReturnReasons(spark, output_dir).replay(data_dir)

@@ -109,11 +109,17 @@ class RunSummaries(LiveThinning):
 
 @job(AdaptiveDownsample.KEPT.columns)
 def stream_adaptive_downsample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Thin the stream of readings, appending each kept one as it is decided."""
+    """Thin the stream of readings, appending each kept one as it is decided.
+
+    The result is that of batch thinning as long as each run's readings arrive in time order.
+    """
     return AdaptiveDownsample(spark, output_dir).replay(data_dir)
 
 
 @job("run_id bigint, sample_count bigint, cpu_avg double, cpu_max double, memory_avg double, memory_max double")
 def stream_run_summaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the readings into every run's current sample count, CPU and memory figures."""
+    """Stream the readings into every run's current sample count, CPU and memory figures.
+
+    The figures are of the readings that live thinning keeps, unrounded, with memory in MiB.
+    """
     return RunSummaries(spark, output_dir).replay(data_dir)

@@ -56,5 +56,8 @@ class CarrierPerformance(StreamJob):
 
 @job(CarrierPerformance.COUNTS.columns)
 def stream_carrier_performance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the shipments into counts per carrier that follow each shipment's status."""
+    """Stream the shipments into counts per carrier that follow each shipment's status.
+
+    Unlike in the report, a shipment counts once, however many records it has.
+    """
     return CarrierPerformance(spark, output_dir).replay(data_dir)

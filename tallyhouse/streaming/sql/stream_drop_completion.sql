@@ -1,5 +1,6 @@
 WITH arrivals AS (
-    SELECT drop_id, kind, received_at::TIMESTAMP AS arrived, min(arrived) OVER (PARTITION BY drop_id, kind) AS kind_first
+    SELECT drop_id, kind, received_at::TIMESTAMP AS arrived,
+        min(arrived) OVER (PARTITION BY drop_id, kind) AS kind_first
     FROM feed_files WHERE kind IN ('customers', 'products', 'orders', 'shipments', 'returns')
 ),
 drops AS (

@@ -17,6 +17,7 @@ LATE_MARKS = [None, "null", "false", "0", "-0.0", "0e0", '""', "[ ]", "{\n}", "
 LABELS = ["Élan Post", "élan post", " Élan  Post ", "Swift", "SWIFT", "Swift\t", "", " ", None]
 STATUSES = ["delivered", "delivered", "Delivered", "delivered ", "lost", None]
 PRICES = ["10.00", "10.00", "20.00", "0.10", "0.00", "-5.00", "999999999999.99", None]
+QUANTITIES = [1, 1, 1, 2, 2, 0, -1, 10**9, None]
 FUNCTIONS = ["build_shop_report", "build_shop_report", "tidy", "Tidy", ""]
 
 
@@ -66,7 +67,7 @@ def _shop_tables(rng):
         for _ in range(400)
     ]
     orders = [
-        (_key(rng, 2500, "o"), _key(rng, 150, "c"), _key(rng, 45), pick([1, 1, 1, 2, 2, 0, -1, 10**9, None]), pick(DATES))
+        (_key(rng, 2500, "o"), _key(rng, 150, "c"), _key(rng, 45), pick(QUANTITIES), pick(DATES))
         for _ in range(4500)
     ]
     shipments = [
@@ -83,7 +84,7 @@ def _shop_tables(rng):
     returns = [
         (_key(rng, 2000, "r"), _key(rng, 2500, "o"), _key(rng, 45), pick(LABELS), pick(PRICES)) for _ in range(3500)
     ]
-    tables = {"customers": customers, "products": products, "orders": orders, "shipments": shipments, "returns": returns}
+    tables = dict(customers=customers, products=products, orders=orders, shipments=shipments, returns=returns)
     return {f"shop_{kind}": _sequenced(rng, _with_resends(rng, rows)) for kind, rows in tables.items()}
 
 
@@ -98,10 +99,11 @@ def _feed_files(rng):
 
     def records(kind):
         customer_ids, product_ids = ["a", "A", "é", 7, "7", "x", "y"], [1, 2, 3, 4, 5, 6, "1"]
+        prices = [0.1, 0.3, 2.345, 1]
         some = range(pick([0, 3, 14]))
         return {
             "customers": [{"id": key, "name": pick(["Ana", "Bo", None])} for key in customer_ids + ["a"]],
-            "products": [{"id": key, "name": pick("PQ"), "price": pick([0.1, 0.3, 2.345, 1])} for key in product_ids * 2],
+            "products": [{"id": key, "name": pick("PQ"), "price": pick(prices)} for key in product_ids * 2],
             "orders": [
                 {
                     "id": "o",

@@ -78,13 +78,15 @@ def test_times_are_utc_whatever_the_session_zone(check):
         **dict.fromkeys(["2025-03-09T24:00:00", "2025-03-09T02:30:60", "2025-03-09T02:30:00.5", "2025-03-09 02:30:00"]),
     }
     check(lambda text: utc_text(strict_utc_time(text)), cases)
-    check(lambda text: utc_text(utc_floor(strict_utc_time(text), HOUR)), {"1969-12-31T23:59:59": "1969-12-31T23:00:00.000000"})
+    before_the_epoch = {"1969-12-31T23:59:59": "1969-12-31T23:00:00.000000"}
+    check(lambda text: utc_text(utc_floor(strict_utc_time(text), HOUR)), before_the_epoch)
     check(lambda text: utc_date(strict_utc_time(text)), {"2025-03-09T00:00:00": datetime.date(2025, 3, 9)})
 
 
 def test_a_record_array_must_be_the_whole_text(check):
     good = {"[]": 0, ' [{"a": 1}, {}]\n': 2, '[{"a": {"b": 1, "b": 2}}]': 1, '[{"x": "],[{"}]': 1}
-    bad = [None, "", "{}", "[{}", "[{}]]", "[{}][]", "[{}],[]", "[1]", "[{}, null]", "[{},]", "[{'a': 1}]", '[{"a": NaN}]']
+    bad = [None, "", "{}", "[{}", "[{}]]", "[{}][]", "[{}],[]"]
+    bad += ["[1]", "[{}, null]", "[{},]", "[{'a': 1}]", '[{"a": NaN}]']
     check(lambda text: F.array_size(parse_records(text, ["a"])), good | dict.fromkeys([*bad, '[]],"seal":0}']))
     check(lambda text: F.array_size(parse_records(text)), good | dict.fromkeys(bad))
 
@@ -109,7 +111,8 @@ def test_typed_access_does_not_coerce(check):
 
 
 def test_keys_match_by_type_and_value(check):
-    cases = {"70": "70", "70.0": "70", "7e1": "70", '"70"': '"70"', json.dumps("é"): '"é"', "true": "true", "null": None}
+    cases = {"70": "70", "70.0": "70", "7e1": "70", '"70"': '"70"'}
+    cases |= {json.dumps("é"): '"é"', "true": "true", "null": None}
     check(lambda text: match_key(F.parse_json(text)), cases)
 
 

@@ -151,7 +151,8 @@ def test_forecast_beats_repeating_the_last_week(spark, large_dir):
         WHERE quantity > 0 AND category IS NOT NULL AND day IS NOT NULL GROUP BY 1
     """
     units = Counter(dict(run_sql(large_dir, VIEWS + query)))
-    last_week = Counter({(it[0], it[1].weekday()): units[it] for it in units if "2025-05-27" <= str(it[1]) < "2025-06-03"})
+    recent = [(category, day) for category, day in units if "2025-05-27" <= str(day) < "2025-06-03"]
+    last_week = Counter({(category, day.weekday()): units[category, day] for category, day in recent})
     forecast = rows_of(demand_forecast(spark, large_dir))
     assert len(forecast) == 28 * len({category for category, day in units if str(day) < "2025-06-03"})
     assert all(actual == units[category, day] for category, day, actual, _ in forecast)

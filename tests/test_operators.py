@@ -85,13 +85,15 @@ def test_values_at_ranks(spark, skewed):
     groups = defaultdict(list)
     for seq, key, _ in skewed:
         groups[key].append(seq)
-    found = values_at_ranks(frame(spark, KEYED, skewed), ["key"], "seq", middle=lambda n: F.ceil(n / 2), top=lambda n: n)
-    assert rows_of(found) == in_order((key, values[(len(values) - 1) // 2], values[-1]) for key, values in groups.items())
+    ranks = {"middle": lambda n: F.ceil(n / 2), "top": lambda n: n}
+    expected = [(key, values[(len(values) - 1) // 2], values[-1]) for key, values in groups.items()]
+    assert rows_of(values_at_ranks(frame(spark, KEYED, skewed), ["key"], "seq", **ranks)) == in_order(expected)
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(3).sample(range(1000), 1000)
-    edges = [*zip(chain, chain[1:]), *[(2000, leaf) for leaf in range(2001, 3000)], (-1, -2), (-2, -3), (-3, -1), (-9, -9)]
+    star = [(2000, leaf) for leaf in range(2001, 3000)]
+    edges = [*zip(chain, chain[1:]), *star, (-1, -2), (-2, -3), (-3, -1), (-9, -9)]
     components = defaultdict(list)
     for node, label in rows_of(connected_components(frame(spark, "a bigint, b bigint", edges))):
         components[label].append(node)
@@ -122,7 +124,7 @@ def test_frequent_sets_with_large_baskets_set_aside(spark, baskets):
             shared = [item for item in sorted(items) if len({who for who, held in baskets if item in held}) >= 3]
             for subset in combinations(shared, size):
                 holders[subset].append(owner)
-        expected = {subset: (len(owners), len(set(owners))) for subset, owners in holders.items() if len(set(owners)) >= 3}
+        expected = {subset: (len(who), len(set(who))) for subset, who in holders.items() if len(set(who)) >= 3}
         assert {tuple(row["items"]): (row.baskets, row.owners) for row in found.collect()} == expected
     assert size > 3
 

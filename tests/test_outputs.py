@@ -18,7 +18,16 @@ from tallyhouse.plans.telemetry.monitor import monitor_runs, run_monitor_log
 from tallyhouse.plans.telemetry.run_log import load_run_log, run_log_load
 from tallyhouse.plans.upkeep import customer_master, product_catalog
 from tallyhouse.plans.upkeep.daily_revenue import daily_category_revenue
-from tallyhouse.sources.tables import CUSTOMERS, FEED_FILES, FEED_TABLES, LOG_LINES, PRODUCTS, READINGS, RUNS, read_table
+from tallyhouse.sources.tables import (
+    CUSTOMERS,
+    FEED_FILES,
+    FEED_TABLES,
+    LOG_LINES,
+    PRODUCTS,
+    READINGS,
+    RUNS,
+    read_table,
+)
 from tallyhouse.storage.store import Store
 from tallyhouse.storage.versions import current_version, read_published
 from tests.support import assert_matches_sql, at, file_contents, frame, json_lines, rows_of, write_tables
@@ -52,12 +61,14 @@ def test_ingest_nulls_wrong_types_and_keeps_the_late_mark_as_json(spark, out):
     store = ingest.open_ingest(spark, out)
     ingest.ingest_files(store, frame(spark, FEED_FILES, files))
     assert rows_of(store.read(ingest.RECORD_TABLES["products"])) == [(1, 1, 7, None, None, None, 2, 3)]
-    assert rows_of(store.read(ingest.RECORD_TABLES["shipments"]), "pos", "late") == [(1, '"false"'), (2, "false"), (3, None)]
+    marks = rows_of(store.read(ingest.RECORD_TABLES["shipments"]), "pos", "late")
+    assert marks == [(1, '"false"'), (2, "false"), (3, None)]
 
 
 def test_each_successful_drop_gets_one_report(spark, tmp_path, out):
-    drops = [{}, {"orders": "[{}]"}, {"returns": '[{"refund": 1e30}, {"reason": "b", "refund": 0.1}, {"refund": 1e30}]'}]
-    files = [(number, kind, at(0), bodies.get(kind, "[]")) for number, bodies in enumerate(drops) for kind in FEED_TABLES]
+    huge_refunds = '[{"refund": 1e30}, {"reason": "b", "refund": 0.1}, {"refund": 1e30}]'
+    drops = enumerate([{}, {"orders": "[{}]"}, {"returns": huge_refunds}])
+    files = [(number, kind, at(0), bodies.get(kind, "[]")) for number, bodies in drops for kind in FEED_TABLES]
     drop_reports(spark, write_tables(tmp_path, feed_files=[(n, *file) for n, file in enumerate(files)]), out)
     empty = {section.title: [] for section in SECTIONS.values()}
     reasons = [
@@ -88,14 +99,19 @@ def test_the_stored_catalogue_is_each_last_record(spark, awkward_dir, out):
 
 
 def test_amendments_and_new_prices_rewrite_only_the_months_they_reach(spark, tmp_path, out):
-    orders = [(1, "a", None, 1, 1, "2025-01-30"), (2, "b", None, 1, 2, "2025-02-05"), (3, "c", None, 2, 1, "2025-05-15")]
+    orders = [
+        (1, "a", None, 1, 1, "2025-01-30"),
+        (2, "b", None, 1, 2, "2025-02-05"),
+        (3, "c", None, 2, 1, "2025-05-15"),
+    ]
     products = [{"id": 1, "price": 10}, {"id": 2, "price": 1}]
 
     def run(name):
         before = file_contents(f"{out}/daily_revenue")
         tables = write_tables(tmp_path / name, shop_orders=orders, shop_products=products)
         assert_matches_sql(daily_category_revenue(spark, tables, out, batches=1), daily_category_revenue, tables)
-        return {folder.removeprefix("order_month=") for folder in changed_folders(before, file_contents(f"{out}/daily_revenue"))}
+        rewritten = changed_folders(before, file_contents(f"{out}/daily_revenue"))
+        return {folder.removeprefix("order_month=") for folder in rewritten}
 
     assert run("first") == {"2025-01", "2025-02", "2025-05"}
     orders.append((4, "a", None, 1, 1, "2025-03-10"))

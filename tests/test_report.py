@@ -9,10 +9,11 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.cli import main
-from tallyhouse.plans.report.business import business_report, publish_report
+from tallyhouse.plans.report.business import build_report, business_report, publish_report
 from tallyhouse.plans.report.integrity import UnusableFeeds
 from tallyhouse.plans.report.payload import report_payload
 from tallyhouse.plans.report.sales import best_customers
+from tallyhouse.plans.report.submission import cross_check, measured_report_submission
 from tallyhouse.session import setting
 from tallyhouse.sources.feeds import Feeds, read_feed
 from tallyhouse.sources.tables import CUSTOMERS, ORDERS, PRODUCTS, SCHEMAS, table_path
@@ -39,7 +40,11 @@ SHOP = {
         {"carrier": None, "status": "lost", "late": "false"},
         {"carrier": "Swift", "status": "packing", "late": False},
     ],
-    "returns": [{"reason": "worn", "refund": 0.1}, {"reason": "broken", "refund": 5}, {"reason": "worn", "refund": 0.2}],
+    "returns": [
+        {"reason": "worn", "refund": 0.1},
+        {"reason": "broken", "refund": 5},
+        {"reason": "worn", "refund": 0.2},
+    ],
 }
 
 
@@ -111,7 +116,8 @@ def test_json_files_in_and_one_document_out(shop, out, flags):
 def test_an_argument_overrides_the_environment_and_a_rerun_replaces_the_report(shop, out, empty_dir):
     main(["report", "--output-dir", out])
     main(["report", "--output-dir", out, "--orders", table_path(empty_dir, ORDERS)])
-    assert read_json(out, "report.json") == REPORT | {"top_5_customers_by_total_spend": [], "top_5_products_by_revenue": []}
+    no_sales = {"top_5_customers_by_total_spend": [], "top_5_products_by_revenue": []}
+    assert read_json(out, "report.json") == REPORT | no_sales
 
 
 def test_empty_feeds_give_four_empty_lists(spark, empty_dir, out):
@@ -200,7 +206,8 @@ def test_the_payload_nests_the_report_beside_the_latest_run(spark, tmp_path, out
     runs = [(run_id, "build_shop_report", at(0), at(2), None) for run_id in (7, 8)]
     runs += [(9, "build_shop_report", at(0), at(3), "broke"), (10, "tidy", at(0), at(3), None)]
     for refund in (1, 2):
-        report_payload(spark, write_tables(tmp_path / str(refund), job_runs=runs, shop_returns=[{"refund": refund}]), out)
+        tables = write_tables(tmp_path / str(refund), job_runs=runs, shop_returns=[{"refund": refund}])
+        report_payload(spark, tables, out)
     assert list(file_contents(out)) == ["outbox/run-8.json"]
     reasons = [{"reason": None, "total_returns": 1, "total_refund_amount": 2.0}]
     assert read_json(out, "outbox", "run-8.json") == {
@@ -228,6 +235,14 @@ def test_a_measured_run_is_logged_and_submitted(shop, evaluator, out, capsys):
     assert '{"score": 1}' in capsys.readouterr().out
 
 
+def test_without_an_evaluator_the_report_is_checked_against_the_feeds(spark, shop, awkward_dir, sample_dir, out):
+    outcome = measured_report_submission(spark, awkward_dir, out).first()
+    assert not outcome.submitted and json.loads(outcome.reply)["accepted"]
+    assert list(file_contents(f"{out}/outbox")) == [outcome.payload_file]
+    other_report = build_report(Feeds.from_folder(spark, sample_dir))
+    assert not any(json.loads(cross_check(other_report, Feeds.from_folder(spark, awkward_dir)))["checks"].values())
+
+
 def test_a_failed_run_is_logged_and_not_submitted(shop, evaluator, out):
     shop["orders"].write_text(json.dumps([STRANGER]))
     with pytest.raises(UnusableFeeds):

@@ -62,7 +62,8 @@ def test_rejected_orders_are_quarantined_with_their_cause(spark, deliver, out):
     job = CustomerSpend(frame(spark, CUSTOMERS, [{"id": "k"}]), frame(spark, PRODUCTS, [{"id": 1, "price": 2}]), out)
     result = deliver(job, [(1, "a", "k", 1, 4, None), (2, "b", "k", 2, 1, None), (3, "c", None, 1, 1, None)])
     assert rows_of(result, "customer_id", "total_spent", "top_pos") == [("k", 8, 1)]
-    assert rows_of(job.store.read(job.QUARANTINE), "id", "cause") == [("b", "unknown_product"), ("c", "order_without_customer")]
+    quarantined = rows_of(job.store.read(job.QUARANTINE), "id", "cause")
+    assert quarantined == [("b", "unknown_product"), ("c", "order_without_customer")]
 
 
 def test_returns_without_a_refund_are_quarantined_and_the_command_line_resumes(spark, deliver, out, tmp_path, capsys):

@@ -53,7 +53,8 @@ def kept_one_by_one(points, policy):
 
 
 def test_a_worked_example_and_its_summary(spark):
-    readings = frame(spark, READINGS, [(n, 1, at(t), float(cpu), mib * MIB) for n, (t, mib, cpu, _) in enumerate(TRACE)])
+    rows = [(n, 1, at(t), float(cpu), mib * MIB) for n, (t, mib, cpu, _) in enumerate(TRACE)]
+    readings = frame(spark, READINGS, rows)
     assert rows_of(thin(readings), "seq") == [(n,) for n, row in enumerate(TRACE) if row[-1]]
     runs = frame(spark, RUNS, [(1, "tidy", at(0), at(70.00005), None), (2, "idle", at(1), at(0), "")])
     assert rows_of(monitor_runs(runs, readings)) == [
