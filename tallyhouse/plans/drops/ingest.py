@@ -13,8 +13,8 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.registry import job
 from tallyhouse.sources.feeds import RecordLayout
 from tallyhouse.sources.tables import FEED_FILES, FEED_TABLES, SCHEMAS, read_table
-from tallyhouse.storage.scratch import materialize, materialize_table, output_folder
-from tallyhouse.storage.store import Changes, Store, Table, with_deletions
+from tallyhouse.storage.scratch import materialize_table, output_folder
+from tallyhouse.storage.store import Changes, Store, Table
 
 MANIFEST = Table(
     "manifest",
@@ -25,11 +25,7 @@ QUARANTINE = Table("quarantine", "file_id bigint, drop_id bigint, kind string, b
 
 # Each feed's columns, with the record's file, position and drop in place of its seq.
 RECORD_TABLES = {
-    kind: Table(
-        kind,
-        SCHEMAS[table].replace("seq bigint", "file_id bigint, pos bigint, drop_id bigint"),
-        key=("file_id", "pos"),
-    )
+    kind: Table(kind, SCHEMAS[table].replace("seq bigint", "file_id bigint, pos bigint, drop_id bigint"))
     for kind, table in FEED_TABLES.items()
 }
 
@@ -46,6 +42,12 @@ def open_ingest(spark: SparkSession, path: str) -> Store:
     return Store(spark, path, [MANIFEST, QUARANTINE, *RECORD_TABLES.values()])
 
 
+def loaded_records(store: Store, kind: str) -> DataFrame:
+    """One of the five typed tables. The manifest takes a superseded file's rows out of it, all in one step."""
+    superseded = store.read(MANIFEST).where((F.col("kind") == kind) & (F.col("outcome") == "superseded"))
+    return lookup(store.read(RECORD_TABLES[kind]), superseded.select("file_id"), "file_id", "left_anti")
+
+
 def ingest_files(store: Store, files: DataFrame) -> None:
     """Load the files that the manifest lacks, in one commit.
 
@@ -69,19 +71,18 @@ def _load(store: Store, arrivals: DataFrame) -> Changes:
         "malformed": F.col("records").isNull(),
     }
     files = lookup(files, summarise(files, slot, newest=F.max("file_id")), slot)
-    changed = materialize(files.withColumn("outcome", first_label(outcomes, "loaded")).where("NOT outcome <=> was"))
-    loaded = parsed.join(changed.where(F.col("outcome") == "loaded"), "file_id", "left_semi")
-    replaced = changed.where(F.col("was") == "loaded").select("file_id")
+    judged = files.withColumn("outcome", first_label(outcomes, "loaded"))
+    changed = materialize_table(judged.where(~F.col("outcome").eqNullSafe(F.col("was"))))
+    loaded = parsed.join(changed.where(F.col("outcome") != "loaded"), "file_id", "left_anti")
 
-    def record_changes(kind: str, table: Table) -> DataFrame:
+    def new_records(kind: str) -> DataFrame:
         records = _numbered(loaded.where(F.col("kind") == kind), F.col(kind))
-        rows = records.select("file_id", "pos", "drop_id", "record.*")
-        return with_deletions(rows, store.read(table, replaced).select(*table.key))
+        return records.select("file_id", "pos", "drop_id", "record.*")
 
     return {
         MANIFEST: changed,
         QUARANTINE: parsed.where(is_feed & F.col("records").isNull()),
-        **{table: record_changes(kind, table) for kind, table in RECORD_TABLES.items()},
+        **{table: new_records(kind) for kind, table in RECORD_TABLES.items()},
     }
 
 

@@ -9,8 +9,8 @@ from tallyhouse.operators.ordered import Slices, previous_row
 from tallyhouse.operators.ranking import current, first_by
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import ORDERS, SCHEMAS, SHIPMENTS
-from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.store import Changes, Table, with_deletions
+from tallyhouse.storage.scratch import materialize_table
+from tallyhouse.storage.store import Changes, Table
 from tallyhouse.streaming.base import StreamJob
 
 
@@ -45,11 +45,12 @@ class OrderShipmentMatch(StreamJob):
     """Pairs each shipment record with the first record of its order, whichever of the two arrives first."""
 
     PLACED = Table("orders", "order_id string, order_seq bigint, customer_id string")
-    WAITING = Table("waiting", "order_id string, shipment_seq bigint, carrier string", key=("order_id", "shipment_seq"))
+    # Shipments that came before their order. They are matched in the one batch that first brings it.
+    EARLY = Table("early_shipments", "order_id string, shipment_seq bigint, carrier string")
     MATCHES = Table("matches", f"{PLACED.columns}, shipment_seq bigint, carrier string")
 
     inputs = {ORDERS: ("seq", "id", "customer_id"), SHIPMENTS: ("seq", "order_id", "carrier")}
-    tables = (PLACED, WAITING, MATCHES)
+    tables = (PLACED, EARLY, MATCHES)
 
     def plan(self, orders: DataFrame, shipments: DataFrame) -> DataFrame:
         orders = orders.where(F.col("id").isNotNull()).withColumnsRenamed({"seq": "order_seq", "id": "order_id"})
@@ -59,20 +60,23 @@ class OrderShipmentMatch(StreamJob):
         new_orders = batch.where(F.col("order_seq").isNotNull()).select("order_id", "order_seq", "customer_id")
         new_shipments = batch.where(F.col("shipment_seq").isNotNull()).select("order_id", "shipment_seq", "carrier")
         placed = self.store.read(self.PLACED, batch.select("order_id").distinct()).withColumn("stored", F.lit(True))
-        orders = materialize(first_by(union_all(placed, new_orders), "order_id", ["order_seq"]))
-        first_seen = orders.where(F.col("stored").isNull())
-        released = self.store.read(self.WAITING, first_seen.select("order_id"))
+        orders = materialize_table(first_by(union_all(placed, new_orders), "order_id", ["order_seq"]))
+        shipments = union_all(new_shipments, self.store.read(self.EARLY).withColumn("early", F.lit(True)))
+        either_is_new = F.col("stored").isNull() | F.col("early").isNull()
         return {
-            self.PLACED: first_seen,
-            self.WAITING: with_deletions(lookup(new_shipments, orders, "order_id", "left_anti"), released),
-            self.MATCHES: lookup(union_all(new_shipments, released), orders, "order_id"),
+            self.PLACED: orders.where(F.col("stored").isNull()),
+            self.EARLY: lookup(new_shipments, orders, "order_id", "left_anti"),
+            self.MATCHES: lookup(shipments, orders, "order_id").where(either_is_new),
         }
 
     def result(self) -> DataFrame:
         """The matches so far, with the shipments and the orders that still lack their other side."""
-        matches = self.store.read(self.MATCHES)
-        unshipped = self.store.read(self.PLACED).join(matches.select("order_id").distinct(), "order_id", "left_anti")
-        states = {"matched": matches, "no_order": self.store.read(self.WAITING), "unshipped": unshipped}
+        placed, early, matches = (self.store.read(table) for table in self.tables)
+        states = {
+            "matched": matches,
+            "no_order": lookup(early, placed, "order_id", "left_anti"),
+            "unshipped": placed.join(matches.select("order_id").distinct(), "order_id", "left_anti"),
+        }
         return union_all(*[rows.withColumn("match_state", F.lit(state)) for state, rows in states.items()])
 
 

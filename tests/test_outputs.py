@@ -45,9 +45,9 @@ def test_ingest_in_two_runs_holds_exactly_the_loaded_files(spark, awkward_dir, o
     assert_matches_sql(manifest, ingest.feed_ingest, awkward_dir)
     store, listed = ingest.open_ingest(spark, out), manifest.collect()
     assert len(store.batches) == 2
-    for kind, table in ingest.RECORD_TABLES.items():
+    for kind in FEED_TABLES:
         loaded = Counter({it.file_id: it.records for it in listed if (it.kind, it.outcome) == (kind, "loaded")})
-        assert Counter(file_id for (file_id,) in rows_of(store.read(table), "file_id")) == loaded
+        assert Counter(file_id for (file_id,) in rows_of(ingest.loaded_records(store, kind), "file_id")) == loaded
     bodies = dict(rows_of(files, "file_id", "body"))
     malformed = {(it.file_id, bodies[it.file_id]) for it in listed if it.outcome == "malformed"}
     assert malformed and malformed <= set(rows_of(store.read(ingest.QUARANTINE), "file_id", "body"))
@@ -60,8 +60,8 @@ def test_ingest_nulls_wrong_types_and_keeps_the_late_mark_as_json(spark, out):
     ]
     store = ingest.open_ingest(spark, out)
     ingest.ingest_files(store, frame(spark, FEED_FILES, files))
-    assert rows_of(store.read(ingest.RECORD_TABLES["products"])) == [(1, 1, 7, None, None, None, 2, 3)]
-    marks = rows_of(store.read(ingest.RECORD_TABLES["shipments"]), "pos", "late")
+    assert rows_of(ingest.loaded_records(store, "products")) == [(1, 1, 7, None, None, None, 2, 3)]
+    marks = rows_of(ingest.loaded_records(store, "shipments"), "pos", "late")
     assert marks == [(1, '"false"'), (2, "false"), (3, None)]
 
 
