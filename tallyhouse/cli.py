@@ -48,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> int:
-    load_feeds = partial(Feeds.from_paths, spark, vars(args))
+    load_feeds = partial(Feeds.from_paths, spark, vars(args), dict(args.schema))
     if args.strict:
         checks = publish_if_clean(spark, load_feeds, args.output_dir)
         _preview(checks)
@@ -59,7 +59,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _submit(spark: SparkSession, args: argparse.Namespace) -> int:
     evaluator = Evaluator.from_environment()
-    load_feeds = partial(Feeds.from_paths, spark, vars(args))
+    load_feeds = partial(Feeds.from_paths, spark, vars(args), dict(args.schema))
     outcome = measure_and_submit(spark, load_feeds, args.output_dir, evaluator, args.strict)
     outcome.show(truncate=False, vertical=True)
     return 0
@@ -101,6 +101,9 @@ def _parser() -> argparse.ArgumentParser:
             variable = f"{kind.upper()}_PATH"
             path = os.environ.get(variable)
             report.add_argument(f"--{kind}", default=path, required=not path, help=f"JSON or Parquet; or ${variable}")
+        report.add_argument(
+            "--schema", nargs=2, action="append", default=[], metavar=("FEED", "DDL"), help="other types for a feed"
+        )
         report.add_argument("--output-dir", required=True)
         report.add_argument("--strict", action="store_true", help="fail rather than set unusable records aside")
 

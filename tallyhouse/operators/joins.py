@@ -19,6 +19,9 @@ def lookup(
     The key columns must have the same types on both sides. With ``match_nulls``, null is a key like any other.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    for key in keys:
+        if facts.schema[key].dataType.simpleString() != dimension.schema[key].dataType.simpleString():
+            raise TypeError(f"{key} has different types on the two sides of a lookup")
     theirs = [f"_their_{key}" for key in keys]
     pairs = [(F.col(ours), F.col(other)) for ours, other in zip(keys, theirs)]
     matches = [ours.eqNullSafe(other) if match_nulls else ours == other for ours, other in pairs]

@@ -20,6 +20,9 @@ from tallyhouse.storage.scratch import materialize_table
 # Columns that have another name in the JSON files.
 _JSON_NAMES = {"order_date": "date"}
 
+# A JSON number need not be whole units or whole cents, so these columns are read wider than a table holds them.
+_JSON_NUMBER_TYPES = {"quantity": "decimal(22,3)", "price": "decimal(22,6)", "refund": "decimal(22,6)"}
+
 # A record's seq is the number of its file, or file split, followed by this many bits for its place in it.
 _PLACE_BITS = 33
 
@@ -93,7 +96,7 @@ def scan_json(
     should come as many files or as JSON Lines, which Spark splits.
     """
     allow_repeated_fields(spark)
-    layout = RecordLayout(kind, schema)
+    layout = RecordLayout(kind, schema or _json_schema(kind))
     empty_files = [name for name, size in Files(spark).sizes(path).items() if size == 0]
     if multiline and empty_files:
         raise ValueError(f"malformed JSON in {path}: {empty_files[0]} is empty")
@@ -114,3 +117,8 @@ def scan_json(
     numbered_splits = with_position(texts.select(*split).distinct(), split)
     seq = F.shiftleft(F.col("pos") - 1, _PLACE_BITS) + F.col("place") + 1
     return lookup(rows, numbered_splits, split).select(seq.alias("seq"), *[it.name for it in layout.fields.values()])
+
+
+def _json_schema(kind: str) -> str:
+    columns = parse_columns(SCHEMAS[FEED_TABLES[kind]])
+    return ", ".join(f"{it.name} {_JSON_NUMBER_TYPES.get(it.name, it.dataType.simpleString())}" for it in columns)

@@ -202,6 +202,28 @@ def test_a_wider_schema_admits_fractions(spark, shop, out):
     assert read_json(out, "report.json")["top_5_products_by_revenue"][0]["total_revenue"] == 1.1725
 
 
+def test_json_numbers_keep_their_fractions_and_product_ids_can_be_text(shop, out):
+    shop["orders"].write_text(json.dumps([{"customer_id": "k1", "product_id": "sku-1", "quantity": 0.5}]))
+    shop["products"].write_text(json.dumps([{"id": "sku-1", "price": 2.345}]))
+    shop["returns"].write_text(json.dumps([{"refund": 1.005}]))
+    orders = "id string, customer_id string, product_id string, quantity decimal(9,1)"
+    products = "id string, name string, price decimal(9,3)"
+    main(["report", "--output-dir", out, "--schema", "orders", orders, "--schema", "products", products])
+    report = read_json(out, "report.json")
+    (best,) = report["top_5_products_by_revenue"]
+    assert (best["product_id"], best["total_revenue"]) == ("sku-1", 1.1725)
+    assert report["return_reason_analysis"][0]["total_refund_amount"] == 1.005
+    with pytest.raises(TypeError, match="product_id has different types"):
+        main(["report", "--output-dir", out, "--schema", "orders", orders])
+
+
+def test_fractional_quantities_and_prices_need_no_schema(shop, out):
+    shop["orders"].write_text(json.dumps([{"customer_id": "k1", "product_id": 1, "quantity": 0.5}]))
+    shop["products"].write_text(json.dumps([{"id": 1, "price": 2.345}]))
+    assert main(["report", "--output-dir", out, "--strict"]) == 0
+    assert read_json(out, "report.json")["top_5_customers_by_total_spend"][0]["total_spent"] == 1.1725
+
+
 def test_the_payload_nests_the_report_beside_the_latest_run(spark, tmp_path, out):
     runs = [(run_id, "build_shop_report", at(0), at(2), None) for run_id in (7, 8)]
     runs += [(9, "build_shop_report", at(0), at(3), "broke"), (10, "tidy", at(0), at(3), None)]
