@@ -113,12 +113,19 @@ class Slices:
         if not self:
             return frame.withColumn(SLICE, F.lit(0))
         cuts = F.from_json(F.lit(f"[{','.join(cut.place for cut in self._cuts)}]"), ArrayType(self._place_type))
-        strides = F.lit([1 << power for power in reversed(range(len(self._cuts).bit_length()))])
+        strides = F.lit([1 << power for power in reversed(range(len(self).bit_length()))])
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= self._place, passed + stride).otherwise(passed)
+        def cuts_passed(place: Column) -> Column:
+            """A binary search. It is a loop, as the optimizer would expand unrolled steps exponentially."""
 
-        return frame.withColumn(SLICE, F.when(self.is_cut, F.aggregate(strides, F.lit(0), advance)).otherwise(0))
+            def advance(passed: Column, stride: Column) -> Column:
+                return passed + F.when(F.get(cuts, passed + stride - 1) <= place, stride).otherwise(0)
+
+            return F.aggregate(strides, F.lit(0), advance)
+
+        # Going through an array computes the row's place once, not at every step.
+        label = F.transform(F.array(self._place), cuts_passed)[0]
+        return frame.withColumn(SLICE, F.when(self.is_cut, label).otherwise(0))
 
     def scan(self, frame: DataFrame, **running: Running) -> DataFrame:
         """Add one column per keyword."""
