@@ -24,8 +24,9 @@ HORIZON_DAYS = 28
 _WEEKLY_DECAY = 0.85
 # The shop's own pattern counts as this many orders of every category.
 _BORROWED_ORDERS = 2_000
-# An order above this quantile of quantity is a bulk order, and counts as one of that size.
+# An order above this quantile of quantity, or of this many units, is a bulk order and counts as one of that size.
 _BULK_QUANTILE = 0.995
+_BULK_UNITS = 10_000
 
 
 def forecast_demand(
@@ -44,8 +45,8 @@ def forecast_demand(
 def _weekly_profiles(history: DataFrame, start: datetime.date) -> DataFrame:
     """Per category, the units to expect on each day of the week."""
     weeks_ago = F.floor((F.datediff(F.lit(start), "order_day") - 1) / 7)
-    bulk, oldest = history.agg(F.percentile("quantity", _BULK_QUANTILE, F.col("orders")), F.max(weeks_ago)).first()
-    orders = F.col("orders")
+    orders, size = F.col("orders"), F.least("quantity", F.lit(_BULK_UNITS))
+    bulk, oldest = history.agg(F.percentile(size, _BULK_QUANTILE, orders), F.max(weeks_ago)).first()
     sums = {
         "orders": F.sum(orders),
         "units": F.sum(orders * F.least("quantity", F.lit(bulk))),

@@ -1,6 +1,9 @@
 """Revenue by month and category. Every order record counts, as in the report."""
 
+import datetime
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +15,12 @@ from tallyhouse.operators.ranking import top_k
 from tallyhouse.plans.report.sales import TOP_K, dated, highest_first, name_customers, sales
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import CUSTOMERS, ORDERS, PRODUCTS, read_tables
-from tallyhouse.storage.partitions import overwrite_partitions
 from tallyhouse.storage.scratch import materialize, output_folder
+from tallyhouse.storage.versions import publish_partitions
+
+TOP_LIST_COLUMNS = (
+    "order_month string, section string, pos bigint, item string, name string, amount double, previous_pos bigint"
+)
 
 
 def rank_by_month(orders: DataFrame, products: DataFrame, customers: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -61,7 +68,14 @@ def revenue_subtotals(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-@job("order_month string, section string, pos bigint, item string, name string, amount double, previous_pos bigint")
+def _needed_for(orders: DataFrame, months: Sequence[str]) -> DataFrame:
+    """The orders of the given months and of the month before each, by a filter that reaches the scan."""
+    eves = [datetime.date.fromisoformat(f"{month}-01") - datetime.timedelta(days=1) for month in months]
+    needed = sorted({*months, *[eve.isoformat()[:7] for eve in eves]})
+    return orders.where(reduce(or_, [F.col("order_date").startswith(month) for month in needed]))
+
+
+@job(TOP_LIST_COLUMNS)
 def monthly_top_lists(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, months: Sequence[str] = ()
 ) -> DataFrame:
@@ -70,9 +84,10 @@ def monthly_top_lists(
     ``previous_pos`` is the entry's rank among all customers or products of the calendar month before, however low;
     it is null for one that had no sales then.
     """
-    lists = rank_by_month(*read_tables(spark, data_dir, ORDERS, PRODUCTS, CUSTOMERS))
-    lists = materialize(lists.where(F.col("order_month").isin(*months)) if months else lists)
-    overwrite_partitions(lists, f"{output_folder(spark, output_dir, 'monthly')}/top_lists", "order_month")
+    orders, products, customers = read_tables(spark, data_dir, ORDERS, PRODUCTS, CUSTOMERS)
+    lists = rank_by_month(_needed_for(orders, months) if months else orders, products, customers)
+    lists = materialize(conform(lists.where(F.col("order_month").isin(*months)) if months else lists, TOP_LIST_COLUMNS))
+    publish_partitions(lists, f"{output_folder(spark, output_dir, 'monthly')}/top_lists", "order_month")
     return lists
 
 

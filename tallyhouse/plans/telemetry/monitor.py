@@ -13,7 +13,7 @@ from tallyhouse.operators.frames import conform, named, summarise
 from tallyhouse.operators.thinning import thin
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import READINGS, RUNS, SCHEMAS, read_tables
-from tallyhouse.storage.documents import append_json_lines
+from tallyhouse.storage.appends import append_json_lines
 from tallyhouse.storage.files import Files
 from tallyhouse.storage.scratch import materialize, output_folder
 

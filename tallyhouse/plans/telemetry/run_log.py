@@ -15,7 +15,7 @@ from tallyhouse.plans.telemetry.monitor import FAILURE_PREFIX, SUCCESS, SUMMARY_
 from tallyhouse.registry import job
 from tallyhouse.session import concurrently
 from tallyhouse.sources.tables import LOG_LINES, read_table
-from tallyhouse.storage.partitions import append_missing
+from tallyhouse.storage.appends import append_missing
 from tallyhouse.storage.scratch import materialize, output_folder
 
 RUN_COLUMNS = (

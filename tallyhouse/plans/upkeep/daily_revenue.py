@@ -14,9 +14,9 @@ from tallyhouse.plans.report.sales import current_orders, dated, price_orders
 from tallyhouse.registry import job
 from tallyhouse.sources.batches import DEFAULT_BATCHES, load_batches
 from tallyhouse.sources.tables import ORDERS, PRODUCTS, read_tables
-from tallyhouse.storage.partitions import overwrite_partitions
 from tallyhouse.storage.scratch import materialize, output_folder
 from tallyhouse.storage.store import Changes, Store, Table
+from tallyhouse.storage.versions import publish_partitions, read_partitions
 
 BOOKED = Table(
     "orders",
@@ -33,6 +33,8 @@ _DAYS_BACK = 6
 
 
 class DailyRevenue:
+    """The published table under ``daily_revenue`` and the store behind it under ``state``."""
+
     def __init__(self, products: DataFrame, output_dir: str):
         self._products = products
         self._published = f"{output_dir}/daily_revenue"
@@ -45,7 +47,7 @@ class DailyRevenue:
         load_batches(self.store, [orders], self._book, batches)
 
     def read(self) -> DataFrame:
-        published = self.store.spark.read.schema(PUBLISHED_COLUMNS).parquet(self._published)
+        published = read_partitions(self.store.spark, self._published, PUBLISHED_COLUMNS)
         return published.where(F.col("order_count") > 0)
 
     def _stale_orders(self) -> DataFrame:
@@ -75,7 +77,7 @@ class DailyRevenue:
         week = Window.partitionBy("category").orderBy(F.unix_date(day)).rangeBetween(-_DAYS_BACK, 0)
         figures = days.withColumns({"revenue_7d": F.sum("revenue").over(week), "order_month": month_label(day)})
         changed = conform(figures.join(months, "order_month", "left_semi"), PUBLISHED_COLUMNS)
-        overwrite_partitions(changed, self._published, "order_month")
+        publish_partitions(changed, self._published, "order_month")
 
 
 @job("category string, order_day date, order_count bigint, revenue double, revenue_7d double")

@@ -1,4 +1,4 @@
-"""Repeatable writes to plain Parquet tables that other tools read directly."""
+"""Append-only logs and tables, in plain folders that other tools read directly."""
 
 from collections.abc import Sequence
 
@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from tallyhouse.storage.files import Files
 
 
-def overwrite_partitions(rows: DataFrame, path: str, partition: str) -> None:
-    """Write one folder per value of the ``partition`` column, leaving the folders of other values as they are."""
-    writer = rows.hint("rebalance", partition).write.partitionBy(partition)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+def append_json_lines(records: DataFrame, folder: str) -> None:
+    """Add one line per row to a folder of JSON Lines files, as new files beside the earlier ones."""
+    records.write.mode("append").option("ignoreNullFields", "false").json(folder)
 
 
 def append_missing(rows: DataFrame, path: str, key: Sequence[str], partitions: Sequence[str] = ()) -> None:

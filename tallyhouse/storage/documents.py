@@ -1,4 +1,4 @@
-"""JSON output: single documents whose lists come from DataFrames, and append-only JSON Lines logs."""
+"""JSON documents whose lists come from DataFrames."""
 
 import json
 import posixpath
@@ -43,11 +43,6 @@ def write_document(spark: SparkSession, document: Document, path: str) -> None:
         files.publish_file(f"{staged}/whole", path)
 
 
-def append_json_lines(records: DataFrame, folder: str) -> None:
-    """Add one line per row to a folder of JSON Lines files, as new files beside the earlier ones."""
-    records.write.mode("append").option("ignoreNullFields", "false").json(folder)
-
-
 def _pieces(value: Document | DataFrame, label: str, depth: int, end: str = "") -> Iterator[tuple]:
     """The document from top to bottom, as fixed lines and DataFrames, each with its depth."""
     if isinstance(value, DataFrame):

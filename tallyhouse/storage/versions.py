@@ -1,4 +1,4 @@
-"""Outputs that a rerun replaces whole.
+"""Outputs that a rerun replaces, whole or partition by partition.
 
 Each run writes a new numbered folder, which appears with one rename once it is complete::
 
@@ -14,6 +14,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.frames import empty_frame, union_all
 from tallyhouse.storage.files import Files
 
 
@@ -23,14 +24,14 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     files = Files(spark)
     with files.staging(path) as staged:
         yield f"{staged}/content"
-        files.publish_folder(f"{staged}/content", _folder(path, _last_number(files, path) + 1))
+        files.publish_folder(f"{staged}/content", _folder(path, max(_numbers(files, path), default=0) + 1))
 
 
 def current_version(spark: SparkSession, path: str) -> str:
     """The folder of an output's newest version."""
-    if not (number := _last_number(Files(spark), path)):
+    if not (numbers := _numbers(Files(spark), path)):
         raise FileNotFoundError(f"nothing has been published in {path}")
-    return _folder(path, number)
+    return _folder(path, max(numbers))
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
@@ -46,8 +47,26 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(current_version(spark, path))
 
 
-def _last_number(files: Files, path: str) -> int:
-    return max((int(name[1:]) for name in files.names(path) if re.fullmatch(r"v\d{6,}", name)), default=0)
+def publish_partitions(rows: DataFrame, path: str, partition: str) -> None:
+    """Write one folder per value of the ``partition`` column. They replace the earlier ones of those values only."""
+    with new_version(rows.sparkSession, path) as folder:
+        rows.hint("rebalance", partition).write.partitionBy(partition).parquet(folder)
+
+
+def read_partitions(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """A partitioned table, with each partition taken from the newest version that has it."""
+    files, taken, parts = Files(spark), set(), [empty_frame(spark, columns)]
+    for number in sorted(_numbers(files, path), reverse=True):
+        version = _folder(path, number)
+        if names := set(files.names(version)) - taken:
+            reader = spark.read.schema(columns).option("basePath", version)
+            parts.append(reader.parquet(*[f"{version}/{name}" for name in sorted(names)]))
+            taken |= names
+    return union_all(*parts)
+
+
+def _numbers(files: Files, path: str) -> list[int]:
+    return [int(name[1:]) for name in files.names(path) if re.fullmatch(r"v\d{6,}", name)]
 
 
 def _folder(path: str, number: int) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cli import main
 from tallyhouse.operators.ranking import current
 from tallyhouse.plans.analytics.orders import order_fulfilment
-from tallyhouse.plans.analytics.revenue import monthly_top_lists
+from tallyhouse.plans.analytics.revenue import TOP_LIST_COLUMNS, monthly_top_lists
 from tallyhouse.plans.drops import ingest
 from tallyhouse.plans.drops.reports import drop_reports
 from tallyhouse.plans.report.layout import SECTIONS
@@ -29,7 +29,7 @@ from tallyhouse.sources.tables import (
     read_table,
 )
 from tallyhouse.storage.store import Store
-from tallyhouse.storage.versions import current_version, read_published
+from tallyhouse.storage.versions import current_version, read_partitions, read_published
 from tests.support import assert_matches_sql, at, file_contents, frame, json_lines, rows_of, write_tables
 
 
@@ -125,7 +125,7 @@ def test_rerunning_a_month_replaces_only_that_month(spark, awkward_dir, out):
     before = file_contents(out)
     main(["run", "monthly_top_lists", awkward_dir, "--output-dir", out, "--months", "2025-06"])
     assert changed_folders(before, file_contents(out)) == {"order_month=2025-06"}
-    stored = spark.read.parquet(f"{out}/top_lists").withColumn("amount", F.col("amount").cast("double"))
+    stored = read_partitions(spark, f"{out}/top_lists", TOP_LIST_COLUMNS)
     assert rows_of(stored, *lists.columns) == rows_of(lists)
 
 
