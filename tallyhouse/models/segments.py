@@ -34,12 +34,16 @@ def fit_segments(buyers: DataFrame, segments: int = SEGMENTS, seed: int = 0) ->
 
 
 def segment_buyers(orders: DataFrame, products: DataFrame, output_dir: str, as_of: datetime.date = AS_OF) -> DataFrame:
-    """Fit and save the segments, and give each buyer theirs. Only positive quantities and prices count."""
+    """Fit and save the segments, and give each buyer theirs. Only positive quantities and prices count.
+
+    Buyers who are all alike make a single segment, and there is then no model to save.
+    """
     paid = price_orders(orders, products).where((F.col("quantity") > 0) & (F.col("price") > 0))
     buyers = materialize(buying_habits(paid, as_of))
-    if buyers.isEmpty():
+    segments = buyers.select(*_HABITS).distinct().limit(SEGMENTS).count()
+    if segments < 2:
         return buyers.withColumn("segment", F.lit(0))
-    model = fit_segments(buyers)
+    model = fit_segments(buyers, segments)
     save_model(orders.sparkSession, model, output_dir)
     return model.transform(buyers)
 

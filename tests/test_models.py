@@ -19,7 +19,7 @@ from tallyhouse.models.segments import customer_segments
 from tallyhouse.models.shipment_delay import shipment_delay_model
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.tables import ORDERS, PRODUCTS, READINGS, RUNS, read_table, read_tables
-from tests.support import assert_same_rows, at, frame, in_order, rows_of, run_sql
+from tests.support import assert_same_rows, at, frame, in_order, rows_of, run_sql, write_tables
 
 VIEWS = r"""
     WITH records AS (
@@ -88,6 +88,14 @@ def test_models_accept_empty_tables(spark, empty_dir):
         assert not any(pool.map(lambda model: model(spark, empty_dir).collect(), models))
 
 
+@pytest.mark.parametrize("quantities", [[1], [1, 1], [1, 2, 2]])
+def test_there_are_no_more_segments_than_different_buyers(spark, tmp_path, quantities):
+    orders = [(number, None, f"c{number}", 1, quantity, "2025-01-30") for number, quantity in enumerate(quantities)]
+    tables = write_tables(tmp_path, shop_orders=orders, shop_products=[{"id": 1, "price": 1}])
+    segments = rows_of(customer_segments(spark, tables), "segment")
+    assert len(segments) == len(quantities) and len(set(segments)) == len(set(quantities))
+
+
 def test_saved_classifier_gives_the_same_scores(spark, sample_dir, out):
     scored = rows_of(return_risk_model(spark, sample_dir, out))
     recent = return_examples(Feeds.from_folder(spark, sample_dir)).where(F.col("order_day") >= SCORE_FROM)
