@@ -106,6 +106,7 @@ def _count_in_blocks(members: DataFrame, pairs: DataFrame, min_baskets: int) ->
         cells = left_counts * right_counts
         left, left_items = pd.factorize(np.concatenate(lists["left"]))
         right, right_items = pd.factorize(np.concatenate(lists["right"]))
+        # Each two lists span a rectangle of cells. Lay them all out in a line, then sum the cells of equal items.
         row = np.repeat(np.arange(len(lists)), cells)
         down, across = np.divmod(np.arange(len(row)) - (cells.cumsum() - cells)[row], right_counts[row])
         left = left[(left_counts.cumsum() - left_counts)[row] + down]
@@ -122,6 +123,7 @@ def _count_in_blocks(members: DataFrame, pairs: DataFrame, min_baskets: int) ->
         group = F.pmod(F.xxhash64(item), F.lit(math.ceil(math.sqrt(blocks))))
         return F.struct(group.alias("group"), F.col(item).alias("item"))
 
+    # The number of groups grows with the baskets, so a list has at most about the root of a block's pairs in items.
     lists = summarise(members, ["basket", place("item")["group"]], items=F.collect_list("item"))
     from_large = lookup(lists.toDF("basket", "row", "left"), lists.toDF("basket", "column", "right"), "basket")
     low, high = F.least(place("a"), place("b")), F.greatest(place("a"), place("b"))

@@ -4,6 +4,7 @@ The everyday run sets unusable records aside and reports on the rest. The strict
 every record is usable.
 """
 
+import operator
 from collections.abc import Callable
 from functools import partial
 
@@ -32,21 +33,15 @@ QUARANTINE_FOLDER = "quarantine"
 RUN_LOG_FOLDER = "run_log"
 
 
-def build_report(feeds: Feeds, quarantine: str | None = None) -> DataFrame:
+def build_report(feeds: Feeds, screened: DataFrame | None = None) -> DataFrame:
     """The entries of the four lists as flat rows, computed once. The lists are independent and run together.
 
-    With a ``quarantine`` path, the records that the report leaves out are published there.
+    A caller that has ``screened`` the orders already can pass them.
     """
-
-    def product_list() -> DataFrame:
-        screened = screen_orders(feeds)
-        if quarantine:
-            publish_table(rejected_records(screened, feeds.returns), quarantine)
-        return best_products(screened.where(F.col("cause").isNull()), feeds.products)
-
+    accepted = (screen_orders(feeds) if screened is None else screened).where(F.col("cause").isNull())
     lists = {
         "customers": lambda: best_customers(feeds.orders, feeds.products, feeds.customers),
-        "products": product_list,
+        "products": lambda: best_products(accepted, feeds.products),
         "carriers": lambda: first_seen_order(shipments_by_carrier(feeds.shipments)),
         "reasons": lambda: first_seen_order(returns_by_reason(feeds.returns)),
     }
@@ -74,7 +69,10 @@ def write_report(entries: DataFrame, path: str) -> None:
 
 def publish_report(feeds: Feeds, output_dir: str) -> DataFrame:
     """Write the quarantine and then the report, each in place of the last run's, and return the entries."""
-    entries = build_report(feeds, f"{output_dir}/{QUARANTINE_FOLDER}")
+    screened = screen_orders(feeds)
+    quarantine = partial(publish_table, rejected_records(screened, feeds.returns), f"{output_dir}/{QUARANTINE_FOLDER}")
+    report = partial(build_report, feeds, screened)
+    entries, _ = concurrently(screened.sparkSession, operator.call, [report, quarantine])
     write_report(entries, f"{output_dir}/{REPORT_FILE}")
     return entries
 

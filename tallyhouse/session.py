@@ -1,8 +1,9 @@
 """Spark session set-up, and running independent Spark actions side by side."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -31,6 +32,8 @@ LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
 }
 
+_DEFAULTS_LOCK = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
@@ -46,12 +49,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Change one session setting for the length of a ``with`` block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a ``with`` block, apply those of the settings that the session has no value of its own for."""
+    with _DEFAULTS_LOCK, ExitStack() as stack:
+        for key, value in settings.items():
+            stack.enter_context(setting(spark, key, spark.conf.get(key, value)))
+        yield
 
 
 def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:

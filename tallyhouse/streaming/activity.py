@@ -13,11 +13,22 @@ from tallyhouse.operators.frames import summarise, union_all
 from tallyhouse.operators.ordered import max_before, number_stretches
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import READINGS
-from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.store import Changes, Table, with_deletions
 from tallyhouse.streaming.base import StreamJob
 
 
+def without_replays(readings: DataFrame, max_delay: str | None = None) -> DataFrame:
+    """A stream of readings with each once. With a ``max_delay``, those later than that are dropped and forgotten."""
+
+    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["seq"], return_index=True)[1])
+
+    # Streaming deduplication shuffles every copy, so a reading replayed without end would swamp one task.
+    readings = readings.mapInArrow(without_local_copies, readings.schema)
+    return (readings.withWatermark("ts", max_delay) if max_delay else readings).dropDuplicates(["seq", "ts"])
+
+
 class ResourceWindows(StreamJob):
     """CPU and memory per run in one-minute windows, every half minute. A late reading corrects its windows.
 
@@ -40,16 +51,8 @@ class ResourceWindows(StreamJob):
         self._max_delay = max_delay
 
     def plan(self, readings: DataFrame) -> DataFrame:
-        def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.take(np.unique(batch["seq"], return_index=True)[1])
-
-        # Streaming deduplication shuffles every copy, so a reading replayed without end would swamp one task.
-        readings = readings.mapInArrow(without_local_copies, readings.schema)
-        if self._max_delay:
-            readings = readings.withWatermark("ts", self._max_delay)
         return summarise(
-            readings.dropDuplicates(["seq", "ts"]),
+            without_replays(readings, self._max_delay),
             ["run_id", F.window("ts", "60 seconds", "30 seconds")],
             readings=F.count("*"),
             cpu_avg=F.avg(finite("cpu_pct")),
@@ -70,7 +73,6 @@ class ReadingSessions(StreamJob):
     visible too, and a reading of any lateness can join two stored sessions, which it then replaces.
     """
 
-    SEEN = Table("seen", "seq bigint")
     SESSIONS = Table(
         "sessions",
         "run_id bigint, session_start timestamp, session_end timestamp, readings bigint",
@@ -78,21 +80,23 @@ class ReadingSessions(StreamJob):
     )
 
     inputs = {READINGS: ("seq", "run_id", "ts")}
-    tables = (SEEN, SESSIONS)
+    tables = (SESSIONS,)
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None, max_gap: int = 5 * SECOND):
         super().__init__(spark, output_dir)
         self._max_gap = max_gap
 
+    def plan(self, readings: DataFrame) -> DataFrame:
+        return without_replays(readings)
+
     def changes(self, batch: DataFrame) -> Changes:
-        arrivals = batch.distinct()
-        fresh = materialize(arrivals.join(self.store.read(self.SEEN, arrivals.select("seq")), "seq", "left_anti"))
+        fresh = self.detached(batch)
         # Readings in one slot of the gap's length always share a session.
         slot = floor_micros(F.unix_micros("ts"), self._max_gap).alias("slot")
         slots = summarise(
             fresh, ["run_id", slot], session_start=F.min("ts"), session_end=F.max("ts"), readings=F.count("*")
         )
-        stored = self.store.read(self.SESSIONS, batch.select("run_id").distinct())
+        stored = self.store.read(self.SESSIONS, fresh.select("run_id").distinct())
         start = F.unix_micros("session_start")
         pieces = number_stretches(
             union_all(slots.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False))),
@@ -110,7 +114,7 @@ class ReadingSessions(StreamJob):
             changed=F.bool_or("is_new"),
         )
         absorbed = pieces.where(~F.col("is_new") & ~F.col("begins")).select(*self.SESSIONS.key)
-        return {self.SEEN: fresh, self.SESSIONS: with_deletions(sessions.where("changed"), absorbed)}
+        return {self.SESSIONS: with_deletions(sessions.where("changed"), absorbed)}
 
     def result(self) -> DataFrame:
         return self.store.read(self.SESSIONS)

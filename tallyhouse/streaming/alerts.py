@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import summarise, union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import max_before, scan
 from tallyhouse.operators.ranking import keep_last, top_k
 from tallyhouse.plans.telemetry.monitor import SUCCESS
-from tallyhouse.plans.telemetry.run_log import distinct_valid, parse_log
+from tallyhouse.plans.telemetry.run_log import parse_log
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import LOG_LINES
 from tallyhouse.storage.scratch import materialize
@@ -21,26 +22,34 @@ class FailureAlerts(StreamJob):
     Torn lines and repeats of earlier lines are passed over. Lines must arrive in ``seq`` order.
     """
 
-    SEEN = Table("seen", "line_digest binary")
-    # The first few failures since each function's last success.
-    STREAKS = Table("streaks", "function string, failures array<struct<seq:bigint,status:string>>", key=("function",))
+    # The first few failures since each function's last success, and the seq of the last of those lines.
+    STREAKS = Table(
+        "streaks",
+        "function string, failures array<struct<seq:bigint,status:string>>, last_seq bigint",
+        key=("function",),
+    )
     ALERTS = Table("alerts", "alert_seq bigint, function_name string, first_seq bigint, status string")
 
     inputs = {LOG_LINES: ("seq", "line")}
-    tables = (SEEN, STREAKS, ALERTS)
+    tables = (STREAKS, ALERTS)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None, streak_length: int = 3):
         super().__init__(spark, output_dir)
         self._length = streak_length
 
     def plan(self, lines: DataFrame) -> DataFrame:
-        return parse_log(lines, ["function", "status"])
+        valid = parse_log(lines, ["function", "status"]).where("valid")
+        return summarise(valid, ["line_digest", "function", "status"], seq=F.min("seq"))
 
     def changes(self, batch: DataFrame) -> Changes:
-        lines = materialize(distinct_valid(batch))
-        seen = self.store.read(self.SEEN, lines.select("line_digest"))
-        lines = materialize(lines.join(seen, "line_digest", "left_anti"))
-        streaks = materialize(self._streaks(lines))
+        lines = self.detached(batch)
+        carried = self.store.read(self.STREAKS, lines.select("function").distinct())
+        # A repeat of an earlier batch's line comes out under that line's seq. If that is past ``last_seq`` all the
+        # same, the line is one more failure of a streak that is already full, and changes nothing.
+        placed = lookup(lines, carried.drop("failures"), "function", "left")
+        fresh = placed.where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
+        streaks = materialize(self._streaks(materialize(fresh.select("seq", "function", "status")), carried))
         first, last = F.get("failures", 0), F.get("failures", self._length - 1)
         alerts = streaks.where(F.col("grew") & last.isNotNull()).select(
             last["seq"].alias("alert_seq"),
@@ -48,12 +57,12 @@ class FailureAlerts(StreamJob):
             first["seq"].alias("first_seq"),
             last["status"].alias("status"),
         )
-        return {self.SEEN: lines, self.STREAKS: keep_last(streaks, "function", "streak"), self.ALERTS: alerts}
+        return {self.STREAKS: keep_last(streaks, "function", "streak"), self.ALERTS: alerts}
 
     def result(self) -> DataFrame:
         return self.store.read(self.ALERTS)
 
-    def _streaks(self, lines: DataFrame) -> DataFrame:
+    def _streaks(self, lines: DataFrame, carried: DataFrame) -> DataFrame:
         """The first few ``failures`` of every streak that the lines touch, and whether it ``grew`` by any of them.
 
         A streak is known by the ``seq`` of the success before it. The one that earlier batches left open has none.
@@ -62,13 +71,13 @@ class FailureAlerts(StreamJob):
         success = F.when(~failed, F.col("seq"))
         new = scan(lines, ["function"], ["seq"], streak=max_before(success))
         new = new.withColumns({"streak": F.greatest("streak", success), "is_new": F.lit(True)})
-        carried = self.store.read(self.STREAKS, lines.select("function").distinct())
         events = union_all(carried.select("function", F.inline("failures")), new).withColumn("failed", failed)
         return summarise(
             top_k(events, self._length, ["seq"], ["function", "streak", "failed"]),
             ["function", "streak"],
             failures=F.sort_array(F.collect_list(F.when(failed, F.struct("seq", "status")))),
             grew=F.bool_or("is_new"),
+            last_seq=F.max("seq"),
         )
 
 

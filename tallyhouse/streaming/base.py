@@ -10,11 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.frames import pick_columns
+from tallyhouse.session import defaults
 from tallyhouse.sources.batches import DEFAULT_BATCHES, pending_batches
 from tallyhouse.sources.tables import SCHEMAS, read_table, stream_table
-from tallyhouse.storage.scratch import output_folder
+from tallyhouse.storage.scratch import materialize_table, output_folder
 from tallyhouse.storage.store import Changes, Store, Table
 
+# Unless the session chooses otherwise, Spark keeps its streaming state in RocksDB, where it can outgrow the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A stream whose every micro-batch is one commit to a ``Store``.
@@ -54,14 +64,15 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Run on streams from any source. Without a ``trigger`` it stops once it has caught up."""
         narrowed = [stream.select(*columns) for stream, columns in zip(streams, self.inputs.values(), strict=True)]
-        return (
+        writer = (
             self.plan(*narrowed)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._commit)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
-            .start()
         )
+        with defaults(self.spark, _STATE_SETTINGS):
+            return writer.start()
 
     def follow(self, data_dir: str, files_per_batch: int | None = None, **trigger) -> StreamingQuery:
         """Run on the Parquet files that land in the input tables' folders, oldest first."""
@@ -86,6 +97,10 @@ class StreamJob(ABC):
             query.stop()
         return self.result()
 
+    def detached(self, batch: DataFrame) -> DataFrame:
+        """The batch of a stateful plan, computed once and moved out of a session that has adaptive execution off."""
+        return materialize_table(batch, self.spark)
+
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         if not self.store.apply(str(batch_id), lambda: self.changes(batch)):
             # Spark's own state moves on only if the batch is computed.

@@ -137,3 +137,20 @@ def test_one_alert_per_streak_across_batches(spark, deliver, out):
     deliver(job, [line(6, "failed: d"), line(7, "success"), line(8, "x")])
     result = deliver(job, [line(9, "y"), line(10, "z")])
     assert rows_of(result) == [(5, "tidy", 1, "failed: c"), (10, "tidy", 8, "z")]
+
+
+def test_old_lines_repeated_in_a_later_batch_neither_end_nor_start_a_streak(spark, deliver, out):
+    def lines(first_seq, *statuses):
+        return list(enumerate([json.dumps({"function": "tidy", "status": it}) for it in statuses], first_seq))
+
+    job = FailureAlerts(spark, out)
+    deliver(job, lines(1, "a", "b", "c", "d", "e"))
+    deliver(job, lines(6, "success", "d", "e", "f"))
+    result = deliver(job, lines(10, "success", "e", "g", "h"))
+    assert rows_of(result) == [(3, "tidy", 1, "c"), (13, "tidy", 9, "h")]
+
+
+def test_streaming_state_goes_to_rocksdb_without_changing_the_session(spark, deliver, out):
+    deliver(ResourceWindows(spark, out), [reading(1, 0)])
+    assert "RocksDBStateStoreProvider" in Path(out, "checkpoint", "offsets", "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
