@@ -71,7 +71,10 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
         )
-        with defaults(self.spark, _STATE_SETTINGS):
+        # State partitions are never coalesced, and on one machine more of them than cores only cost time.
+        context = self.spark.sparkContext
+        per_core = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+        with defaults(self.spark, _STATE_SETTINGS | (per_core if context.master.startswith("local") else {})):
             return writer.start()
 
     def follow(self, data_dir: str, files_per_batch: int | None = None, **trigger) -> StreamingQuery:
