@@ -72,7 +72,6 @@ def demand_forecast(
 ) -> DataFrame:
     """Each category's expected units per day for the next four weeks.
 
-    Only orders before ``start`` are learned from. ``actual_units`` is what was then ordered, to judge the forecast
-    by.
+    Only orders before ``start`` are learned from. ``actual_units`` is what was then ordered, for comparison.
     """
     return forecast_demand(*read_tables(spark, data_dir, ORDERS, PRODUCTS), start, days)

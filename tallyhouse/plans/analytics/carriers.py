@@ -16,7 +16,7 @@ from tallyhouse.plans.report.fulfilment import classify_shipments, count_class
 from tallyhouse.plans.report.sales import current_orders, directory
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import CUSTOMERS, ORDERS, RETURNS, SHIPMENTS, read_table, read_tables
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, materialize_table
 
 
 def with_region(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -57,12 +57,13 @@ def performance_by_region(shipments: DataFrame, orders: DataFrame, customers: Da
 def return_rates(shipments: DataFrame, returns: DataFrame) -> DataFrame:
     """How many of each carrier's orders came back. An order's refunds are split evenly among its carriers."""
     handled = current(shipments).where(F.col("order_id").isNotNull()).select("order_id", "carrier").distinct()
-    per_order = summarise(handled, ["order_id"], carriers=F.count("*"))
-    per_order = per_order.join(refunds_by_order(returns), "order_id", "left")
+    handled = materialize_table(lookup(handled, refunds_by_order(returns), "order_id", "left"))
+    carriers = summarise(handled.where(F.col("return_count").isNotNull()), ["order_id"], carriers=F.count("*"))
+    shared = materialize_table(carriers.where(F.col("carriers") > 1))
     # Refunds that are split the same number of ways are summed exactly before the one division.
     by_split = summarise(
-        lookup(handled, per_order, "order_id"),
-        ["carrier", "carriers"],
+        lookup(handled, shared, "order_id", "left"),
+        ["carrier", F.coalesce("carriers", F.lit(1)).alias("carriers")],
         orders=F.count("*"),
         returned=F.count("return_count"),
         refunded=sum_or_zero("refunded"),

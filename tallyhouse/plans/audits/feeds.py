@@ -18,7 +18,7 @@ from tallyhouse.storage.scratch import materialize
 def count_repeats(feeds: Feeds) -> DataFrame:
     """Per feed, how many records repeat the one before them of the same id, and how many revise it."""
     records = union_all(*[_fingerprints(feed).withColumn("table_name", F.lit(name)) for name, feed in _named(feeds)])
-    key = ["table_name", "id"]
+    key = ["id", "table_name"]
     compared = scan(records.where(F.col("id").isNotNull()), key, ["seq"], previous=previous_row("high", "low"))
     resent = F.col("previous") == F.struct("high", "low")
     per_id = summarise(compared, key, records=F.count("*"), resends=F.count_if(resent), revisions=F.count_if(~resent))
