@@ -23,7 +23,8 @@ class BasketGraph:
         nodes = summarise(baskets.members().where(shared), ["item"], strength=F.sum(F.col("size") - 1))
         self._nodes = materialize_table(nodes)
         both_ways = [F.struct(F.col(a).alias("item"), F.col(b).alias("neighbour")) for a, b in ("ab", "ba")]
-        edges = lookup(baskets.small_pairs().select("baskets", F.inline(F.array(*both_ways))), self._nodes, "item")
+        links = baskets.small_pairs().select("baskets", F.inline(F.array(*both_ways)))
+        edges = lookup(links, self._nodes, "item", "left")
         share = (F.col("baskets") / F.col("strength")).alias("share")
         self._edges = materialize_table(edges.select("item", "neighbour", share))
         self._spokes = None

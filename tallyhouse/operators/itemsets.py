@@ -47,7 +47,8 @@ def _pairs(endings: DataFrame) -> DataFrame:
     left = endings.withColumn("tile", F.pmod(F.xxhash64("item"), tiles)).withColumnRenamed("item", "a")
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
     right = endings.select("prefix", "basket", every_tile, F.col("item").alias("b"))
-    return left.join(right, ["basket", "tile", "prefix"]).where(F.col("a") < F.col("b")).drop("tile")
+    # A broadcast would undo the spreading, and the planner does not see how much the tiles multiply the rows.
+    return left.join(right.hint("merge"), ["basket", "tile", "prefix"]).where(F.col("a") < F.col("b")).drop("tile")
 
 
 def _pairs_that_can_be_frequent(endings: DataFrame, min_owners: int) -> DataFrame:

@@ -16,6 +16,7 @@ def lookup(
     dimension that was just grouped or deduplicated by the key would skip its own. Joining on the key's hash
     as well asks for a new partitioning, which keeps the join splittable.
 
+    Spark underestimates facts that come from an ``explode``. Join those ``left``, so that it cannot broadcast them.
     The key columns must have the same types on both sides. With ``match_nulls``, null is a key like any other.
     """
     keys = [on] if isinstance(on, str) else list(on)

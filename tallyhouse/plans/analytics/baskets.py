@@ -30,7 +30,7 @@ def product_pairs(orders: DataFrame, min_baskets: int = 3) -> DataFrame:
     pairs = baskets.frequent_pairs(min_baskets).withColumnsRenamed({"a": "product_a", "b": "product_b"})
     holding = summarise(baskets.members(), ["item"], baskets=F.count("*"))
     for side in "ab":
-        pairs = lookup(pairs, holding.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
+        pairs = lookup(pairs, holding.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}", "left")
     return pairs.withColumns(
         {
             "confidence_ab": ratio("baskets", "baskets_a"),

@@ -114,9 +114,10 @@ def scan_json(
         records = lines.select(*split, "place", record.alias("record"))
 
     rows = records.select(*split, "place", *layout.columns(F.col("record"), any_as_text=True))
-    numbered_splits = with_position(texts.select(*split).distinct(), split)
+    numbered_splits = materialize_table(with_position(texts.select(*split).distinct(), split))
     seq = F.shiftleft(F.col("pos") - 1, _PLACE_BITS) + F.col("place") + 1
-    return lookup(rows, numbered_splits, split).select(seq.alias("seq"), *[it.name for it in layout.fields.values()])
+    placed = lookup(rows, numbered_splits, split, "left")
+    return placed.select(seq.alias("seq"), *[it.name for it in layout.fields.values()])
 
 
 def _json_schema(kind: str) -> str:

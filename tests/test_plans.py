@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse.plans.report.integrity import missing_fields
 from tallyhouse.plans.report.sales import top_customers, top_products
+from tallyhouse.sources.feeds import scan_json
 from tests.hot_keys import trace_jobs
 
 # Between them, these use every operator that has to cope with a hot key.
@@ -76,3 +77,9 @@ def test_product_totals_are_summed_before_they_meet_the_catalogue(spark, sample_
 
 def test_the_search_for_nulls_reaches_the_scan(spark, sample_dir, capsys):
     assert "PushedFilters: [IsNull(refund)]" in plan_of(missing_fields(spark, sample_dir), capsys)
+
+
+def test_records_parsed_from_json_are_neither_broadcast_nor_shuffled(spark, tmp_path, capsys):
+    (tmp_path / "orders.json").write_text('[{"id": "a"}]')
+    plan = plan_of(scan_json(spark, "orders", str(tmp_path)), capsys)
+    assert "BuildRight" in plan and "BuildLeft" not in plan and "hashpartitioning" not in plan
