@@ -21,6 +21,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def uri(self, path: str) -> str:
+        """The absolute, percent-encoded URI of a path, with the scheme of the file system that Spark finds it on."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def sizes(self, path: str) -> dict[str, int]:
         """Size in bytes by name, in name order, of a file or of a folder's visible entries."""
         system, location = self._locate(path)

@@ -30,12 +30,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_table(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize_table(frame: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Like ``materialize``, as Parquet: readers can skip columns, and the planner sees the true size.
 
-    The result belongs to the session ``spark``, if one is given.
+    The result belongs to the session ``spark``, if one is given. ``options`` go to the Parquet writer.
     """
     spark = spark or frame.sparkSession
     path = f"{Files(spark).temporary(scratch_root(spark))}/table"
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
