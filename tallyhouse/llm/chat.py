@@ -9,8 +9,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.text import let, or_empty
-from tallyhouse.operators.frames import named, summarise
+from tallyhouse.llm.text import or_empty
+from tallyhouse.operators.frames import let, named, summarise
 from tallyhouse.operators.ordered import Slices, rows_before
 from tallyhouse.storage.scratch import materialize_table
 

@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.text import WORD, let, or_empty, words
-from tallyhouse.operators.frames import named
+from tallyhouse.llm.text import WORD, or_empty, words
+from tallyhouse.operators.frames import let, named
 
 WINDOW_WORDS = 8
 BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

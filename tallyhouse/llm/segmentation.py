@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.text import let, or_empty
-from tallyhouse.operators.frames import summarise
+from tallyhouse.llm.text import or_empty
+from tallyhouse.operators.frames import let, summarise
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize_table
 

@@ -1,7 +1,6 @@
 """Column expressions for texts and the documents that hold them."""
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +28,6 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, however often the body and its lambdas use it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def text_hash() -> Column:
     return F.xxhash64(or_empty("text")).alias("text_hash")
 
