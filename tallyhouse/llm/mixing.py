@@ -30,14 +30,18 @@ MAX_ITERATIONS = 200
 
 def cycling_weights(weights: Sequence[float]) -> Weights:
     """The weights in turn, starting over when they run out."""
-    table = F.lit([float(weight) for weight in weights])
-    return lambda source, position: F.get(table, ((position - 1) % len(weights)).cast("int"))
+    table = [float(weight) for weight in weights]
+    return lambda source, position: F.get(F.lit(table), ((position - 1) % len(table)).cast("int"))
 
 
 def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weights:
     """The weights of the named sources, and one for each other source, null included."""
-    table = F.map_from_arrays(F.lit(list(weights)), F.lit([float(weight) for weight in weights.values()]))
-    return lambda source, position: F.coalesce(F.try_element_at(table, source), F.lit(others))
+
+    def weigh(source: Column, position: Column) -> Column:
+        table = F.map_from_arrays(F.lit(list(weights)), F.lit([float(weight) for weight in weights.values()]))
+        return F.coalesce(F.try_element_at(table, source), F.lit(others))
+
+    return weigh
 
 
 def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_copies: int = 2, seed: int = 0) -> DataFrame:
