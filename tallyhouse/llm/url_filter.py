@@ -87,7 +87,7 @@ class UrlClassifier:
         """
         blocked = F.col("blocked")
         parts = summarise(
-            examples.select("blocked", _fields(host_of("url"), path_of("url"))),
+            examples.dropna(subset="blocked").select("blocked", _fields(host_of("url"), path_of("url"))),
             ["field", "value"],
             blocked=F.count_if(blocked),
             allowed=F.count_if(~blocked),
