@@ -115,5 +115,5 @@ def _loss_spans(pieces: Column) -> Column:
         spans = F.when(piece["learned"], F.concat(done["spans"], span)).otherwise(done["spans"])
         return F.struct((start + length + F.length(piece["tail"])).alias("length"), spans.alias("spans"))
 
-    nothing = F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<start: int, length: int>>").alias("spans"))
+    nothing = F.struct(F.lit(0), F.array()).cast("struct<length: int, spans: array<struct<start: int, length: int>>>")
     return F.aggregate(pieces, nothing, advance, lambda done: done["spans"])

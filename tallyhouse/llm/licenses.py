@@ -175,7 +175,7 @@ def _joined(words: Sequence[str]) -> bytes:
 
 
 def _compressor(dictionary: bytes | None) -> zstandard.ZstdCompressor:
-    """A fast level leaves unmatched bytes as they are, so a saving is due to shared wording and not to letter counts."""
+    """A fast level leaves unmatched bytes as they are, so savings come from shared wording, not letter counts."""
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, hash_log=14, window_log=17
     )

@@ -63,7 +63,8 @@ def fit_ordinal(rows: SparseRows, ratings: np.ndarray, dimension: int, l1: float
     for epoch in range(1, epochs + 1):
         for used, batch, batch_ranks in batches:
             by_score, by_threshold = gradients(batch.dot(weights[used]), _thresholds(spacing), batch_ranks)
-            gradient = np.bincount(batch.features, np.repeat(by_score, np.diff(batch.offsets)) * batch.values, len(used))
+            by_cell = np.repeat(by_score, np.diff(batch.offsets)) * batch.values
+            gradient = np.bincount(batch.features, by_cell, len(used))
             before = squares[used]
             after = before + gradient**2
             pulled = pull[used] + gradient - (np.sqrt(after) - np.sqrt(before)) / _WEIGHT_STEP * weights[used]
@@ -81,7 +82,8 @@ def gradients(scores: np.ndarray, thresholds: np.ndarray, ranks: np.ndarray) ->
     reached, passed = tails[np.arange(len(ranks)), ranks], tails[np.arange(len(ranks)), ranks + 1]
     narrowness = 1 / np.expm1(np.diff(thresholds, prepend=-np.inf, append=np.inf))[ranks]
     bounds = len(thresholds) + 2
-    by_bound = np.bincount(ranks, 1 - reached + narrowness, bounds) - np.bincount(ranks + 1, passed + narrowness, bounds)
+    as_lower = np.bincount(ranks, 1 - reached + narrowness, bounds)
+    by_bound = as_lower - np.bincount(ranks + 1, passed + narrowness, bounds)
     return reached + passed - 1, by_bound[1:-1]
 
 

@@ -102,7 +102,8 @@ class UrlClassifier:
             added = smoothing * (words[kind] + 1) / (words.blocked + words.allowed + 2)
             return F.log((F.col(kind) + added) / (words[kind] + added * max(words.different, 1)))
 
-        weight = log_likelihood("blocked") - log_likelihood("allowed") if words.blocked and words.allowed else F.lit(0.0)
+        has_both = words.blocked and words.allowed
+        weight = log_likelihood("blocked") - log_likelihood("allowed") if has_both else F.lit(0.0)
         prior = math.log((urls.blocked + 1) / (urls.allowed + 1))
         return cls(unigrams, counts.select("field", "word", weight.alias("weight")), prior)
 

@@ -27,7 +27,8 @@ def digests(rows):
     def digest(turns):
         transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
         learned = "".join(text for role, text in turns if role == "assistant")
-        return len(turns), hashlib.sha256(transcript.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest()
+        of_turns, of_learned = (hashlib.sha256(text.encode()).hexdigest() for text in (transcript, learned))
+        return len(turns), of_turns, len(learned), of_learned
 
     return Counter((conv_id, *digest(turns)) for conv_id, turns in conversations(rows).items())
 
@@ -52,7 +53,9 @@ def test_adjacent_turns_of_one_role_are_merged(spark):
     formatted = format_conversations(table(spark, "conversations", turns))
     (it,) = formatted.collect()
     assert it.text == (
-        "<|im_start|>user\n😀<|im_end|>\n<|im_start|>assistant\na<|im_sep|>b<\\|c<|im_end|>\n<|im_start|>user\n<|im_end|>\n"
+        "<|im_start|>user\n😀<|im_end|>\n"
+        "<|im_start|>assistant\na<|im_sep|>b<\\|c<|im_end|>\n"
+        "<|im_start|>user\n<|im_end|>\n"
     )
     assert [it.text[start : start + length] for start, length in it.loss_spans] == ["a", "b<\\|c"]
     assert not re.search("Python|Arrow|Pandas", plan_of(formatted))

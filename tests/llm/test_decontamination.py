@@ -46,7 +46,7 @@ def compare_all_windows(rows, items):
 def rows():
     exact, long, short, too_short = (text for _, text in ITEMS[:4])
     edits = [places for count in range(4) for places in combinations(range(13), count)]
-    texts = [f"{prose(number, number % 9)} {replaced(exact, *it)} {prose(-number, number % 5)}" for number, it in enumerate(edits)]
+    texts = [f"{prose(n, n % 9)} {replaced(exact, *places)} {prose(-n, n % 5)}" for n, places in enumerate(edits)]
     texts += [
         "“" + long.upper().replace(" ", " — ") + "”",
         replaced(long, *range(0, 40, 7)),
@@ -64,7 +64,8 @@ def rows():
 @pytest.mark.parametrize("filter_bits", [64, decontamination.MAX_FILTER_BITS])
 def test_seeds_find_exactly_what_all_windows_would(spark, rows, monkeypatch, filter_bits):
     monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", filter_bits)
-    found = find_overlaps(with_clashes(table(spark, "documents", rows, 1)), with_clashes(table(spark, "benchmark", ITEMS)))
+    docs, benchmark = table(spark, "documents", rows, 1), table(spark, "benchmark", ITEMS)
+    found = find_overlaps(with_clashes(docs), with_clashes(benchmark))
     expected = compare_all_windows(rows, ITEMS)
     assert bag(found, "doc_id", "first_word", "end_word", "item_id", "substitutions") == expected
     assert len(expected) > 150
@@ -98,6 +99,7 @@ def test_the_sample_documents_that_quote_an_item_are_flagged(spark, sample_dir):
         return {tuple(words[start : start + 13]) for start in range(len(words) - 12)}
 
     known = set().union(*(windows(it.text) for it in read_corpus(spark, sample_dir, "benchmark").collect()))
-    expected = Counter((it.doc_id, bool(windows(it.text) & known)) for it in read_corpus(spark, sample_dir, "documents").collect())
+    docs = read_corpus(spark, sample_dir, "documents").collect()
+    expected = Counter((it.doc_id, bool(windows(it.text) & known)) for it in docs)
     assert bag(benchmark_contamination(spark, sample_dir), "doc_id", "contaminated") == expected
     assert any(flagged for _, flagged in expected)

@@ -88,8 +88,9 @@ def test_odd_rows_and_the_far_end_of_a_long_text(spark):
     rows = [*stated, stated[1], *odd_rows()]
     found = scan_licenses(with_clashes(table(spark, "documents", rows))).collect()
     expected = Counter((doc_id, (), False, False, 0) for doc_id, _ in odd_rows())
-    expected += {(1, (RESERVED, "MIT"), True, False, 2): 1, (2, (RESERVED,), True, False, 300): 2, (None, (), False, True, 1): 1}
-    assert Counter((it.doc_id, tuple(it.licenses), it.restricted, it.needs_review, len(it.findings)) for it in found) == expected
+    expected += {(1, (RESERVED, "MIT"), True, False, 2): 1, (2, (RESERVED,), True, False, 300): 2}
+    expected += {(None, (), False, True, 1): 1}
+    assert Counter((key, tuple(names), *flags, len(findings)) for key, names, *flags, findings in found) == expected
 
 
 def test_own_templates_and_no_rows(spark):

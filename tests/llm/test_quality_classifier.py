@@ -21,7 +21,8 @@ def test_gradients_match_finite_differences():
 
     def loss(values):
         bounds = np.concatenate([[-np.inf], values[5:], [np.inf]])
-        return -np.log(1 / (1 + np.exp(bounds[ranks] - values[:5])) - 1 / (1 + np.exp(bounds[ranks + 1] - values[:5]))).sum()
+        reached, passed = (1 / (1 + np.exp(bounds[rank] - values[:5])) for rank in (ranks, ranks + 1))
+        return -np.log(reached - passed).sum()
 
     slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(8)]
     assert np.concatenate(gradients(point[:5], point[5:], ranks)) == pytest.approx(slopes, abs=1e-6)
@@ -88,7 +89,8 @@ def test_held_out_labels_of_the_sample(spark, large_dir):
     held_out = F.col("doc_id") % 4 == 0
     graded = grade_documents(docs.where(held_out), fit_grader(docs, ratings.where(~held_out)), min_grade=2)
     outcomes = bag(graded.join(ratings, "doc_id"), F.col("grade") == 2, "kept")
-    assert outcomes[True, False] <= 0.02 * outcomes[True, True] and outcomes[False, True] <= 0.1 * outcomes[False, False]
+    assert outcomes[True, False] <= 0.02 * outcomes[True, True]
+    assert outcomes[False, True] <= 0.1 * outcomes[False, False]
 
 
 def test_every_document_of_the_sample_is_graded(spark, sample_dir):

@@ -85,5 +85,6 @@ def test_verdicts_on_the_sample_agree_with_its_labels(spark, sample_dir):
     texts = read_corpus(spark, sample_dir, "documents").collect()
     expected = Counter((it.doc_id, *base_measures(it.text)) for it in texts)
     assert bag(verdicts, "doc_id", *BASE_MEASURES, "base_failed") == expected
-    outcomes = bag(verdicts.where("n_words >= 20").join(read_corpus(spark, sample_dir, "labels"), "doc_id"), "quality", "kept")
+    labelled = verdicts.where("n_words >= 20").join(read_corpus(spark, sample_dir, "labels"), "doc_id")
+    outcomes = bag(labelled, "quality", "kept")
     assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, True] <= 0.05 * outcomes[0, False]

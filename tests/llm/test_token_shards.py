@@ -36,7 +36,8 @@ def ids_of(tokenizer, text):
 @settings(deadline=None)
 def test_no_code_within_the_limit_is_shorter(counts, limit):
     lengths = code_lengths(np.array(counts), limit)
-    codes = (it for it in combinations_with_replacement(range(1, limit + 1), len(counts)) if sum(2.0**-n for n in it) <= 1)
+    choices = combinations_with_replacement(range(1, limit + 1), len(counts))
+    codes = (it for it in choices if sum(2.0**-n for n in it) <= 1)
     assert lengths.max() <= limit and sum(2.0 ** -int(n) for n in lengths) == 1
     assert np.dot(counts, lengths) == min(np.dot(sorted(counts, reverse=True), it) for it in codes)
 
@@ -120,7 +121,8 @@ def test_damage_is_noticed_and_no_folder_is_overwritten(spark, out):
 def test_no_documents_and_only_empty_ones(spark):
     assert export_tokens(table(spark, "documents", [])).isEmpty()
     lone = zlib.crc32(b"\x02\0\0\0")
-    assert sorted(bag(export_tokens(table(spark, "documents", [(2, ""), (1, None)])))) == [(1, 0, 1, lone), (2, 1, 1, lone)]
+    exported = export_tokens(table(spark, "documents", [(2, ""), (1, None)]))
+    assert sorted(bag(exported)) == [(1, 0, 1, lone), (2, 1, 1, lone)]
 
 
 def test_the_export_of_the_sample(spark, sample_dir):

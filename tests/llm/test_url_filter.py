@@ -87,7 +87,8 @@ def test_log_odds_are_those_of_naive_bayes(spark, unigrams):
         """Four words of blocked URLs and two of allowed ones, of four kinds."""
         return math.log((blocked + 5 / 8) / (4 + 4 * 5 / 8)) - math.log((allowed + 3 / 8) / (2 + 4 * 3 / 8))
 
-    (it,) = judge_urls(table(spark, "pages", [(1, "x://casinoluckycasino.river/spin/garden")]), [], classifier).collect()
+    pages = table(spark, "pages", [(1, "x://casinoluckycasino.river/spin/garden")])
+    (it,) = judge_urls(pages, [], classifier).collect()
     assert it.log_odds == pytest.approx(math.log(3 / 4) + 2 * weight(2, 0) + weight(1, 1) + weight(1, 0), abs=1e-6)
     assert it.verdict == "block"
 
