@@ -4,11 +4,20 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
 
 
+def input_files(frame: DataFrame) -> list[str]:
+    """The files that Spark has listed for a frame, spelled as in ``_metadata.file_path``.
+
+    Unlike ``inputFiles``, this does not call the JVM once per file.
+    """
+    joined = frame.sparkSession._jvm.scala.Predef.genericWrapArray(frame._jdf.inputFiles()).mkString(" ")
+    return [uri.replace(":///", ":/", 1) for uri in joined.split(" ") if uri]
+
+
 class Files:
     """File operations through the session's Hadoop configuration, so paths mean what they mean to Spark."""
 
@@ -36,6 +45,10 @@ class Files:
     def names(self, path: str) -> list[str]:
         return list(self.sizes(path))
 
+    def make_folder(self, path: str) -> None:
+        system, location = self._locate(path)
+        system.mkdirs(location)
+
     def chunks(self, path: str) -> Iterator[bytes]:
         """A file's content, a buffer at a time."""
         system, location = self._locate(path)

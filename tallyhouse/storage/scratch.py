@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.storage.files import Files
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one is given a temporary folder."""
@@ -24,8 +29,21 @@ def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) ->
     return output_dir or f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Whatever a ``with`` block materializes goes to a new folder, which is cleared when the block ends."""
+    with Files(spark).staging(scratch_root(spark)) as folder:
+        token = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(token)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into shared storage, where it outlives the loss of any executor."""
+    if _SCOPE.get():
+        return materialize_table(frame)
     scratch_root(frame.sparkSession)
     return frame.checkpoint()
 
@@ -36,6 +54,6 @@ def materialize_table(frame: DataFrame, spark: SparkSession | None = None, **opt
     The result belongs to the session ``spark``, if one is given. ``options`` go to the Parquet writer.
     """
     spark = spark or frame.sparkSession
-    path = f"{Files(spark).temporary(scratch_root(spark))}/table"
+    path = f"{_SCOPE.get() or Files(spark).temporary(scratch_root(spark))}/{uuid.uuid4().hex}"
     frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

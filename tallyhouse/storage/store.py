@@ -9,6 +9,9 @@ only the rows it changes; readers take each key's newest row. To keep the number
 16th commit also writes the last 16 ``merged``, every 256th the last 256, and so on; the second number in its name
 says how many. Committed folders are never changed or deleted.
 
+Files are sorted by the column that their table is searched by, in small pages and with Parquet's Bloom filter. The
+keys that a batch looks for are pushed into the scan, so a small batch reads a few pages however long the history is.
+
 A store has one writer at a time and, like a streaming checkpoint, needs a file system with atomic renames.
 """
 
@@ -24,18 +27,33 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import keep_last
 from tallyhouse.session import concurrently
 from tallyhouse.storage.files import Files
+from tallyhouse.storage.scratch import scratch_scope
+
+# A scan is told up to this many keys, and beyond that only the lowest.
+MAX_PUSHED_KEYS = 500
+PAGE_ROWS = 1024
 
+# Parquet tests pages against each value of a list up to this length, but only against the ends of a longer one.
+_SHORT_LIST = 10
 _DELETED = "_deleted"
 _COMMIT = "_commit"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Rows written to it replace those with the same ``key``; without one they are appended."""
+    """A stored table. Rows written to it replace those with the same ``key``; without one they are appended.
+
+    It is sorted by the column that it is ``searched_by``, which by default is the first of the key.
+    """
 
     name: str
     columns: str
     key: tuple[str, ...] = ()
+    searched_by: str | None = None
+
+    @property
+    def sorted_by(self) -> str | None:
+        return self.searched_by or next(iter(self.key), None)
 
     @property
     def stored_columns(self) -> str:
@@ -67,7 +85,10 @@ class Store:
         return [commit.split("-", 2)[2] for commit in self._commits]
 
     def apply(self, batch: str, changes: Callable[[], Changes]) -> bool:
-        """Commit what ``changes`` returns, unless a batch of this name is in already. Says whether it did."""
+        """Commit what ``changes`` returns, unless a batch of this name is in already. Says whether it did.
+
+        Tables that it leaves out stay as they are, and what it materializes is cleared afterwards.
+        """
         if not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"a batch name may hold letters, digits, '_', '.' and '-' only: {batch!r}")
         if batch in self.batches:
@@ -76,26 +97,35 @@ class Store:
         while number % (span * self._merge_every) == 0:
             span *= self._merge_every
         commit = f"{number:08d}-{span}-{batch}"
-        changed = changes()
-        with self._files.staging(self._path) as staged:
+        with scratch_scope(self.spark), self._files.staging(self._path) as staged:
+            changed = changes()
 
             def write(table: Table) -> None:
-                _stamped(table, changed[table], number).write.parquet(f"{staged}/{table.name}")
+                if table in changed:
+                    _write(table, _stamped(table, changed[table], number), staged)
+                else:
+                    self._files.make_folder(f"{staged}/{table.name}")
                 if span > 1:
                     rows = self._load(table, [*self._folders(after=number - span), staged])
-                    rows = keep_last(rows, table.key, _COMMIT) if table.key else rows.hint("rebalance")
-                    rows.write.parquet(f"{staged}/merged/{table.name}")
+                    _write(table, _merged(table, rows), f"{staged}/merged")
 
             concurrently(self.spark, write, self._tables)
             self._files.publish_folder(staged, f"{self._path}/batches/{commit}")
         self._commits.append(commit)
         return True
 
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """A table's current rows, or only those that agree with a row of ``matching`` in its key columns."""
+    def read(self, table: Table, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """A table's current rows, or only those that agree with a row of ``matching`` in its key columns.
+
+        ``where`` goes into the scan. If it is true of any row that was written for a key, it must be of all later ones.
+        """
         folders = self._folders()
         rows = self._load(table, folders)
-        if matching is not None:
+        if where is not None:
+            rows = rows.where(where)
+        if matching is not None and folders:
+            if table.sorted_by in matching.columns:
+                rows = rows.where(_could_match(table.sorted_by, matching))
             rows = lookup(rows, matching, matching.columns, "left_semi", match_nulls=True)
         if not table.key:
             return rows
@@ -133,3 +163,38 @@ class Store:
 def _stamped(table: Table, rows: DataFrame, number: int) -> DataFrame:
     deleted = F.col(_DELETED) if _DELETED in rows.columns else F.lit(None)
     return conform(rows.withColumns({_COMMIT: F.lit(number), _DELETED: deleted}), table.stored_columns)
+
+
+def _merged(table: Table, rows: DataFrame) -> DataFrame:
+    if table.key:
+        rows = keep_last(rows, table.key, _COMMIT)
+    if not table.sorted_by:
+        return rows.hint("rebalance")
+    return rows.repartitionByRange(table.sorted_by, F.xxhash64(*rows.columns))
+
+
+def _write(table: Table, rows: DataFrame, folder: str) -> None:
+    options = {}
+    if table.sorted_by:
+        rows = rows.sortWithinPartitions(table.sorted_by, *table.key)
+        options = {
+            "parquet.page.row.count.limit": PAGE_ROWS,
+            f"parquet.bloom.filter.enabled#{table.sorted_by}": True,
+            "parquet.bloom.filter.adaptive.enabled": True,
+        }
+    rows.write.options(**options).parquet(f"{folder}/{table.name}")
+
+
+def _could_match(name: str, matching: DataFrame) -> Column:
+    """A filter that Parquet can use, and that is true of every value of a column that ``matching`` has."""
+    column = F.col(name)
+    lowest = matching.select(name).distinct().orderBy(name).limit(MAX_PUSHED_KEYS + 1).collect()
+    keys = [key for (key,) in lowest if key is not None]
+    test = column >= keys[0] if len(lowest) > MAX_PUSHED_KEYS else _is_among(column, keys)
+    return test if len(keys) == len(lowest) else test | column.isNull()
+
+
+def _is_among(column: Column, keys: list) -> Column:
+    if len(keys) <= _SHORT_LIST:
+        return column.isin(keys)
+    return _is_among(column, keys[: len(keys) // 2]) | _is_among(column, keys[len(keys) // 2 :])

@@ -37,12 +37,12 @@ def short_slices():
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +59,9 @@ def empty_dir(tmp_path_factory):
 def out(tmp_path):
     """A folder, not yet made, for a job to write to."""
     return str(tmp_path / "out")
+
+
+def _tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
