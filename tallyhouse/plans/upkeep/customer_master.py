@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import summarise
 from tallyhouse.registry import job
-from tallyhouse.sources.batches import DEFAULT_BATCHES, load_batches
+from tallyhouse.sources.batches import DEFAULT_BATCHES, LOADED, load_batches
 from tallyhouse.sources.tables import CUSTOMERS, SCHEMAS, read_table
 from tallyhouse.storage.scratch import output_folder
 from tallyhouse.storage.store import Changes, Store, Table
@@ -17,7 +17,7 @@ MASTER = Table(
     key=("id",),
 )
 QUARANTINE = Table("quarantine", SCHEMAS[CUSTOMERS])
-TABLES = (MASTER, QUARANTINE)
+TABLES = (MASTER, QUARANTINE, LOADED)
 
 
 def upsert_customers(store: Store, records: DataFrame) -> Changes:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
 from tallyhouse.operators.frames import conform, summarise, union_all
+from tallyhouse.operators.ranking import first_by
 from tallyhouse.plans.report.sales import current_orders, dated, price_orders
 from tallyhouse.registry import job
-from tallyhouse.sources.batches import DEFAULT_BATCHES, load_batches
+from tallyhouse.sources.batches import DEFAULT_BATCHES, LOADED, load_batches
 from tallyhouse.sources.tables import ORDERS, PRODUCTS, read_tables
 from tallyhouse.storage.scratch import materialize, output_folder
 from tallyhouse.storage.store import Changes, Store, Table
@@ -38,14 +39,18 @@ class DailyRevenue:
     def __init__(self, products: DataFrame, output_dir: str):
         self._products = products
         self._published = f"{output_dir}/daily_revenue"
-        self.store = Store(products.sparkSession, f"{output_dir}/state", [BOOKED, DAYS])
+        self.store = Store(products.sparkSession, f"{output_dir}/state", [BOOKED, DAYS, LOADED])
 
     def load(self, orders: DataFrame, batches: int = DEFAULT_BATCHES) -> None:
         """Restate booked orders whose product has changed since the last run, then book the new records."""
         if self.store.batches and not (stale := self._stale_orders()).isEmpty():
-            self.store.apply(f"restate_{len(self.store.batches) + 1}", lambda: self._book(self.store, stale))
+            self.book(f"restate_{len(self.store.batches) + 1}", stale)
         load_batches(self.store, [orders], self._book, batches)
 
+    def book(self, batch: str, orders: DataFrame) -> None:
+        """Book one named batch of order records, unless it is in already. Only the orders in it are looked up."""
+        self.store.apply(batch, lambda: self._book(self.store, orders))
+
     def read(self) -> DataFrame:
         published = read_partitions(self.store.spark, self._published, PUBLISHED_COLUMNS)
         return published.where(F.col("order_count") > 0)
@@ -57,8 +62,11 @@ class DailyRevenue:
         return stale.select(F.col("order_id").alias("id"), "seq", "product_id", "quantity", "order_date")
 
     def _book(self, store: Store, orders: DataFrame) -> Changes:
-        booked = materialize(conform(price_orders(current_orders(orders), self._products, "left"), BOOKED.columns))
-        replaced = store.read(BOOKED, booked.select("order_id"))
+        priced = materialize(conform(price_orders(current_orders(orders), self._products, "left"), BOOKED.columns))
+        replaced = materialize(store.read(BOOKED, priced.select("order_id")))
+        # A record that is older than the booked one leaves that in place.
+        both = union_all(priced.withColumn("is_new", F.lit(True)), replaced)
+        booked = materialize(first_by(both, "order_id", [F.desc("seq"), F.desc("is_new")]))
         entries = union_all(booked.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1)))
         entries = dated(entries).where(F.col("amount").isNotNull())
         corrections = materialize(

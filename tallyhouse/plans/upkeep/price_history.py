@@ -7,7 +7,7 @@ from tallyhouse.operators.frames import summarise, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import number_stretches, previous_row
 from tallyhouse.registry import job
-from tallyhouse.sources.batches import DEFAULT_BATCHES, load_batches
+from tallyhouse.sources.batches import DEFAULT_BATCHES, LOADED, load_batches
 from tallyhouse.sources.tables import PRODUCTS, read_table
 from tallyhouse.storage.scratch import output_folder
 from tallyhouse.storage.store import Changes, Store, Table
@@ -56,6 +56,6 @@ def product_price_history(
     A period is a stretch of a product's records with one price, null included. It lasts from ``from_seq`` up to
     ``to_seq``, which is null for the period still open.
     """
-    store = Store(spark, output_folder(spark, output_dir, "price-history"), [HISTORY])
-    load_batches(store, [read_table(spark, data_dir, PRODUCTS)], extend_history, batches)
+    store = Store(spark, output_folder(spark, output_dir, "price-history"), [HISTORY, LOADED])
+    load_batches(store, [read_table(spark, data_dir, PRODUCTS)], extend_history, batches, in_order=True)
     return store.read(HISTORY)

@@ -7,7 +7,7 @@ from tallyhouse.operators.frames import first_label, union_all
 from tallyhouse.operators.ordered import Slices, previous_row
 from tallyhouse.operators.ranking import current
 from tallyhouse.registry import job
-from tallyhouse.sources.batches import DEFAULT_BATCHES, load_batches
+from tallyhouse.sources.batches import DEFAULT_BATCHES, LOADED, load_batches
 from tallyhouse.sources.tables import PRODUCTS, SCHEMAS, read_table
 from tallyhouse.storage.scratch import output_folder
 from tallyhouse.storage.store import Changes, Store, Table
@@ -16,7 +16,7 @@ CATALOG = Table("catalog", SCHEMAS[PRODUCTS], key=("id",))
 CHANGE_LOG = Table(
     "change_log", "seq bigint, id bigint, outcome string, old_price decimal(18,2), new_price decimal(18,2)"
 )
-TABLES = (CATALOG, CHANGE_LOG)
+TABLES = (CATALOG, CHANGE_LOG, LOADED)
 
 _CONTENT = ("name", "category", "price", "stock")
 
@@ -48,5 +48,5 @@ def product_catalog_upsert(
     product, or as ``rejected`` if it has no id, with the price before and after.
     """
     store = Store(spark, output_folder(spark, output_dir, "product-catalog"), TABLES)
-    load_batches(store, [read_table(spark, data_dir, PRODUCTS)], upsert_products, batches)
+    load_batches(store, [read_table(spark, data_dir, PRODUCTS)], upsert_products, batches, in_order=True)
     return store.read(CHANGE_LOG)

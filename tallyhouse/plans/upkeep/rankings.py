@@ -1,51 +1,56 @@
 """The two top lists, refreshed as customers, products and orders arrive.
 
 The lists are ranked from stored totals, and a batch adds to these only what it changes: its own orders, the earlier
-purchases of the customers that it introduces, and the difference that its prices make to earlier purchases.
+purchases of the customers that it introduces, and the difference that its prices make to earlier purchases. Those
+are looked up by customer and by product, so no batch goes through the history of orders.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import line_amount, or_zero
+from tallyhouse.functions.numbers import line_amount, or_zero, wide
 from tallyhouse.operators.frames import summarise, union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import current
+from tallyhouse.operators.ranking import current, top_k
 from tallyhouse.plans.report.layout import SECTIONS
-from tallyhouse.plans.report.sales import TOP_K, best_customers, best_products, catalog, name_customers, sales
+from tallyhouse.plans.report.sales import TOP_K, best_products, catalog, highest_first, name_customers, sales
 from tallyhouse.registry import job
 from tallyhouse.session import concurrently
-from tallyhouse.sources.batches import load_batches
+from tallyhouse.sources.batches import LOADED, load_batches
 from tallyhouse.sources.tables import CUSTOMERS, ORDERS, PRODUCTS, read_tables
 from tallyhouse.storage.scratch import materialize_table, output_folder
 from tallyhouse.storage.store import Changes, Store, Table
 
 NAMES = Table("customers", "seq bigint, id string, name string", key=("id",))
 PRICES = Table("products", "seq bigint, id bigint, name string, price decimal(18,2)", key=("id",))
-PURCHASES = Table("purchases", "seq bigint, customer_id string, product_id bigint, quantity bigint")
+# What a customer bought of a product in one batch, with the first of those orders, sorted in two ways.
+_PURCHASE = "seq bigint, customer_id string, product_id bigint, quantity decimal(29,0)"
+BY_CUSTOMER = Table("purchases_by_customer", _PURCHASE, searched_by="customer_id")
+BY_PRODUCT = Table("purchases_by_product", _PURCHASE, searched_by="product_id")
 # What each customer, known or not, has spent on the purchases that have a price, and how many those are.
 SPEND = Table("spend", "customer_id string, amount decimal(38,2), priced bigint", key=("customer_id",))
 # The units of each product, known or not, that known customers have bought, with the first of those purchases.
-UNITS = Table("units", "product_id bigint, quantity bigint, seq bigint", key=("product_id",))
+UNITS = Table("units", "product_id bigint, quantity decimal(38,0), seq bigint", key=("product_id",))
 RANKINGS = Table("rankings", "batch bigint, section string, pos bigint, item string, name string, amount decimal(38,2)")
-TABLES = (NAMES, PRICES, PURCHASES, SPEND, UNITS, RANKINGS)
+TABLES = (NAMES, PRICES, BY_CUSTOMER, BY_PRODUCT, SPEND, UNITS, RANKINGS, LOADED)
 
 
 def refresh_rankings(store: Store, customers: DataFrame, products: DataFrame, orders: DataFrame) -> Changes:
     """Merge the next batch of each feed, in ``seq`` order, and rank everything received so far."""
-    bought = orders.select("seq", "customer_id", "product_id", "quantity").dropna()
+    pair = ["customer_id", "product_id"]
+    complete = orders.dropna(subset=[*pair, "quantity"])
+    bought = materialize_table(summarise(complete, pair, seq=F.min("seq"), quantity=F.sum(wide("quantity"))))
     names, prices = union_all(store.read(NAMES), customers), union_all(store.read(PRICES), products)
     totals = [_spend(store, sales(bought, prices), products), _units(store, name_customers(bought, names), customers)]
     spend, units = concurrently(store.spark, materialize_table, totals)
 
-    purchases = union_all(store.read(PURCHASES), bought)
-    of_leaders = lookup(purchases, _leading_customers(spend, names), "customer_id", "left_semi")
-    lists = {"customers": best_customers(of_leaders, prices, names), "products": best_products(units, prices)}
+    lists = {"customers": _top_spenders(store, spend, bought, names, prices), "products": best_products(units, prices)}
     entries = [SECTIONS[name].entries(top).withColumn("section", F.lit(name)) for name, top in lists.items()]
     return {
         NAMES: current(customers),
         PRICES: current(products),
-        PURCHASES: bought,
+        BY_CUSTOMER: bought,
+        BY_PRODUCT: bought,
         SPEND: spend.where("changed"),
         UNITS: units.where("changed"),
         RANKINGS: union_all(*entries).withColumn("batch", F.lit(len(store.batches) + 1)),
@@ -56,7 +61,8 @@ def _spend(store: Store, sold: DataFrame, products: DataFrame) -> DataFrame:
     price, old_price = F.col("price"), F.col("old_price")
     old_prices = store.read(PRICES).select(F.col("id").alias("product_id"), price.alias("old_price"))
     repriced = catalog(products).join(old_prices, "product_id", "left").where(~price.eqNullSafe(old_price))
-    restated = lookup(store.read(PURCHASES), repriced, "product_id").withColumns(
+    repriced = materialize_table(repriced)
+    restated = lookup(store.read(BY_PRODUCT, repriced.select("product_id")), repriced, "product_id").withColumns(
         {
             "amount": line_amount(price=or_zero(price) - or_zero(old_price)),
             "priced": price.isNotNull().cast("int") - old_price.isNotNull().cast("int"),
@@ -68,7 +74,7 @@ def _spend(store: Store, sold: DataFrame, products: DataFrame) -> DataFrame:
 
 def _units(store: Store, from_known_customers: DataFrame, customers: DataFrame) -> DataFrame:
     newcomers = current(customers).join(store.read(NAMES), "id", "left_anti").select(F.col("id").alias("customer_id"))
-    additions = union_all(from_known_customers, store.read(PURCHASES, newcomers))
+    additions = union_all(from_known_customers, store.read(BY_CUSTOMER, materialize_table(newcomers)))
     return _add(store, UNITS, additions, quantity=F.sum("quantity"), seq=F.min("seq"))
 
 
@@ -78,11 +84,16 @@ def _add(store: Store, table: Table, additions: DataFrame, **sums: Column) -> Da
     return summarise(rows, table.key, **sums, changed=F.count("is_new") > 0)
 
 
-def _leading_customers(spend: DataFrame, customers: DataFrame) -> DataFrame:
-    """The top spenders and all who tie with the last of them. Only their purchases can break such a tie."""
-    ranked = name_customers(spend.where(F.col("priced") > 0), customers)
-    lowest_place = ranked.orderBy(F.desc("amount")).limit(TOP_K).agg(F.min("amount"))
-    return materialize_table(ranked.where(F.col("amount") >= lowest_place.scalar()).select("customer_id"))
+def _top_spenders(store: Store, spend: DataFrame, bought: DataFrame, names: DataFrame, prices: DataFrame) -> DataFrame:
+    """The top spenders. Purchases are looked up only for those among them who tie, to see who ordered first."""
+    ranked = name_customers(spend.where(F.col("priced") > 0), names).withColumnRenamed("amount", "total_spent")
+    lowest_place = ranked.orderBy(F.desc("total_spent")).limit(TOP_K).agg(F.min("total_spent"))
+    leaders = materialize_table(ranked.where(F.col("total_spent") >= lowest_place.scalar()))
+    ties = summarise(leaders, ["total_spent"], customers=F.count("*")).where(F.col("customers") > 1)
+    tied = lookup(leaders, ties, "total_spent", "left_semi").select("customer_id")
+    purchases = union_all(store.read(BY_CUSTOMER, tied), lookup(bought, tied, "customer_id", "left_semi"))
+    firsts = summarise(sales(purchases, prices), ["customer_id"], first_seq=F.min("seq"))
+    return top_k(leaders.join(firsts, "customer_id", "left"), TOP_K, highest_first("total_spent"))
 
 
 @job("batch bigint, section string, pos bigint, item string, name string, amount double")
@@ -95,5 +106,6 @@ def incremental_report_refresh(
     the latest price. The last batch therefore gives the same lists as the business report.
     """
     store = Store(spark, output_folder(spark, output_dir, "rankings"), TABLES)
-    load_batches(store, read_tables(spark, data_dir, CUSTOMERS, PRODUCTS, ORDERS), refresh_rankings, batches)
+    feeds = read_tables(spark, data_dir, CUSTOMERS, PRODUCTS, ORDERS)
+    load_batches(store, feeds, refresh_rankings, batches, in_order=True)
     return store.read(RANKINGS)

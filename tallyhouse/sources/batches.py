@@ -1,52 +1,80 @@
-"""Cutting feeds into batches by ``seq``, picking up where a store left off."""
+"""Cutting feeds into batches by ``seq``, and finding the records that a store has not loaded yet."""
 
-import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.session import concurrently
-from tallyhouse.storage.store import Changes, Store
+from tallyhouse.storage.scratch import materialize_table
+from tallyhouse.storage.store import Changes, Store, Table
 
 DEFAULT_BATCHES = 3
 
-# Stands for "no record yet"; it is below every 64-bit seq.
-_START = -(1 << 63) - 1
+# Which records of which feed have been loaded. A store that ``load_batches`` fills must have this table.
+LOADED = Table("loaded", "feed int, seq bigint")
+
+# Below and above every 64-bit seq.
+_START, _END = -(1 << 63) - 1, (1 << 63) - 1
 
 
 def load_batches(
-    store: Store, feeds: Sequence[DataFrame], changes: Callable[..., Changes], count: int = DEFAULT_BATCHES
+    store: Store,
+    feeds: Sequence[DataFrame],
+    changes: Callable[..., Changes],
+    count: int = DEFAULT_BATCHES,
+    in_order: bool = False,
 ) -> None:
-    """Commit ``changes(store, *frames)`` for each pending batch."""
-    for name, frames in pending_batches(store, feeds, count):
-        store.apply(name, partial(changes, store, *frames))
+    """Commit ``changes(store, *frames)`` for each pending batch, together with the list of its records."""
+
+    def listed_changes(frames: list[DataFrame]) -> Changes:
+        records = [frame.select(F.lit(number).alias("feed"), "seq") for number, frame in enumerate(frames)]
+        return {**changes(store, *frames), LOADED: union_all(*records)}
+
+    loaded = [store.read(LOADED).where(F.col("feed") == number) for number in range(len(feeds))]
+    for name, frames in pending_batches(store, feeds, loaded, count, in_order):
+        store.apply(name, partial(listed_changes, frames))
 
 
 def pending_batches(
-    store: Store, feeds: Sequence[DataFrame], count: int = DEFAULT_BATCHES
+    store: Store,
+    feeds: Sequence[DataFrame],
+    loaded: Sequence[DataFrame],
+    count: int = DEFAULT_BATCHES,
+    in_order: bool = False,
 ) -> Iterator[tuple[str, list[DataFrame]]]:
-    """The batches of ``feeds`` that the store still lacks, in order: a name, and one frame per feed.
+    """The records of ``feeds`` whose ``seq`` is not among those ``loaded``, in batches: a name and a frame per feed.
 
-    The first load cuts each feed's range of ``seq`` into ``count`` equal parts. After that, whatever the
-    feeds have gained is one more batch. A batch's name records how far it read, so a rerun takes no
-    record twice, and its frames are range filters that reach the scan.
+    The first load cuts each feed's range of ``seq`` into ``count`` equal parts, by filters that reach the scan. After
+    that, whatever the feeds have gained is one more batch, however low its ``seq``. A job that can only take records
+    ``in_order`` refuses such late ones, rather than giving a wrong result.
     """
     if count < 1:
         raise ValueError("at least one batch is needed")
-    loaded = [name for name in store.batches if re.fullmatch(r"\d+_through(_-?\d+)+", name)]
-    reached = [int(end) for end in loaded[-1].split("_")[2:]] if loaded else [_START] * len(feeds)
-    plan = list(zip(*concurrently(store.spark, lambda feed: _batch_ends(feed, count), feeds)))
-    for number, ends in enumerate(plan[min(len(loaded), count - 1) :], len(loaded) + 1):
-        ends = [max(pair) for pair in zip(ends, reached)]
-        if number > count and ends == reached:
-            return
-        name = "_".join(str(part) for part in (number, "through", *ends))
-        yield name, [_between(feed, after, end) for feed, after, end in zip(feeds, reached, ends)]
+    done = sum(name.startswith("load_") for name in store.batches)
+    plan = [[_END] * len(feeds)]
+    if done < count:
+        plan = list(zip(*concurrently(store.spark, partial(_batch_ends, count=count), feeds)))[done:]
+    if done:
+        feeds = concurrently(store.spark, lambda pair: _unloaded(*pair, in_order), zip(feeds, loaded, strict=True))
+    if done >= count and all(feed.isEmpty() for feed in feeds):
+        return
+    reached = [_START] * len(feeds)
+    for number, ends in enumerate(plan, done + 1):
+        yield f"load_{number}", [_between(feed, after, end) for feed, after, end in zip(feeds, reached, ends)]
         reached = ends
 
 
+def _unloaded(feed: DataFrame, loaded: DataFrame, in_order: bool) -> DataFrame:
+    records = materialize_table(lookup(feed, loaded.select("seq").distinct(), "seq", "left_anti"))
+    if in_order and (late := records.where(F.col("seq") < loaded.agg(F.max("seq")).scalar()).first()):
+        raise ValueError(f"record {late.seq} came after later ones were loaded; load the feed into a new folder")
+    return records
+
+
 def _batch_ends(feed: DataFrame, count: int) -> list[int]:
     low, high = feed.agg(F.min("seq"), F.max("seq")).first()
     if low is None:

@@ -33,6 +33,7 @@ class FailureAlerts(StreamJob):
     inputs = {LOG_LINES: ("seq", "line")}
     tables = (STREAKS, ALERTS)
     output_mode = "update"
+    in_order = True
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None, streak_length: int = 3):
         super().__init__(spark, output_dir)

@@ -37,6 +37,8 @@ class StreamJob(ABC):
     inputs: ClassVar[Mapping[str, Sequence[str]]]
     tables: ClassVar[Sequence[Table]]
     output_mode: ClassVar[str] = "append"
+    # Whether the result depends on records arriving in that order.
+    in_order: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
@@ -83,17 +85,19 @@ class StreamJob(ABC):
         return self.start(*[stream_table(self.spark, data_dir, table, **options) for table in self.inputs], **trigger)
 
     def replay(self, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-        """Feed stored tables through the job in order of arrival, a batch at a time, and return the result."""
+        """Feed stored tables through the job in order of arrival, a batch at a time, and return the result.
+
+        A rerun feeds it the records that it has not had yet.
+        """
         landed = [Table(table, pick_columns(SCHEMAS[table], columns)) for table, columns in self.inputs.items()]
         inbox = Store(self.spark, f"{self.output_dir}/inbox", landed)
-        feeds = [
-            read_table(self.spark, data_dir, table).withColumn("seq", F.col(columns[0]))
-            for table, columns in self.inputs.items()
-        ]
+        arrival = {table: F.col(self.inputs[table.name][0]) for table in landed}
+        feeds = [read_table(self.spark, data_dir, table.name).withColumn("seq", arrival[table]) for table in landed]
+        loaded = [inbox.read(table).select(arrival[table].alias("seq")) for table in landed]
         query = self.start(*[inbox.read_stream(table) for table in landed], processingTime="0 seconds")
         try:
             query.processAllAvailable()
-            for name, frames in pending_batches(inbox, feeds, batches):
+            for name, frames in pending_batches(inbox, feeds, loaded, batches, self.in_order):
                 inbox.apply(name, partial(dict, zip(landed, frames)))
                 query.processAllAvailable()
         finally:

@@ -28,6 +28,7 @@ class LiveThinning(StreamJob):
     )
 
     inputs = {READINGS: ("seq", "run_id", "ts", "cpu_pct", "rss_bytes")}
+    in_order = True
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None, policy: SamplingPolicy = DEFAULT_POLICY):
         super().__init__(spark, output_dir)

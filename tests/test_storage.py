@@ -5,10 +5,10 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.session import setting
-from tallyhouse.sources.batches import load_batches
+from tallyhouse.session import concurrently, setting
+from tallyhouse.sources.batches import LOADED, load_batches
 from tallyhouse.storage.documents import write_document
-from tallyhouse.storage.scratch import output_folder, scratch_root
+from tallyhouse.storage.scratch import materialize, materialize_table, output_folder, scratch_root
 from tallyhouse.storage.store import Store, Table, with_deletions
 from tallyhouse.storage.versions import publish_table, read_published
 from tests.support import frame, rows_of
@@ -80,12 +80,36 @@ def test_a_batch_commits_to_all_tables_or_none_and_only_once(spark, out):
 def test_batches_cover_any_range_of_seq_and_then_only_what_is_new(spark, out):
     positions = [(-(2**63),), (-1,), (0,), (2**63 - 2,), (2**63 - 1,)]
     for known, commits in [(positions[:4], 3), (positions[:4], 3), (positions, 4), (positions[:1], 4)]:
-        store = Store(spark, out, [APPENDED])
+        store = Store(spark, out, [APPENDED, LOADED])
         load_batches(store, [frame(spark, APPENDED.columns, known)], lambda _, batch: {APPENDED: batch})
         assert len(store.batches) == commits
     assert rows_of(store.read(APPENDED)) == positions
 
 
+def test_a_batch_clears_what_it_has_materialized(spark, out):
+    files = []
+
+    def changes():
+        tables = concurrently(spark, lambda keep: keep(spark.range(3).toDF("seq")), [materialize, materialize_table])
+        files.extend(Path(table.inputFiles()[0].removeprefix("file://")) for table in tables)
+        assert all(file.exists() for file in files)
+        return {APPENDED: tables[0]}
+
+    store = Store(spark, out, [KEYED, APPENDED])
+    store.apply("only", changes)
+    assert store.read(APPENDED).count() == 3 and store.read(KEYED).isEmpty()
+    assert not any(file.parent.parent.exists() for file in files)
+
+
+@pytest.mark.parametrize("wanted", [0, 1, 37, 700])
+def test_a_pruned_read_finds_every_wanted_key(spark, out, wanted):
+    rows = [(None, -1), *[(str(number), number) for number in range(3000)]]
+    store = Store(spark, out, [KEYED])
+    store.apply("all", {KEYED: frame(spark, KEYED.columns, rows)}.copy)
+    chosen = dict(rows[::4][:wanted])
+    assert dict(rows_of(store.read(KEYED, frame(spark, "key string", zip([*chosen, "absent"]))))) == chosen
+
+
 def test_a_document_written_by_many_tasks_is_in_order(spark, tmp_path):
     entries = spark.range(1, 5001).select(F.col("id").alias("pos"), "id", F.lit("two\nlines").alias("text"))
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
