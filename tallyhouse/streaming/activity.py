@@ -96,7 +96,10 @@ class ReadingSessions(StreamJob):
         slots = summarise(
             fresh, ["run_id", slot], session_start=F.min("ts"), session_end=F.max("ts"), readings=F.count("*")
         )
-        stored = self.store.read(self.SESSIONS, fresh.select("run_id").distinct())
+        # A session only ever ends later, so those that end well before the batch can be skipped in the scan.
+        earliest = fresh.agg(F.min(F.unix_micros("ts")) - self._max_gap).first()[0]
+        in_reach = F.col("session_end") >= F.timestamp_micros(F.lit(earliest))
+        stored = self.store.read(self.SESSIONS, fresh.select("run_id").distinct(), in_reach)
         start = F.unix_micros("session_start")
         pieces = number_stretches(
             union_all(slots.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False))),
@@ -113,7 +116,7 @@ class ReadingSessions(StreamJob):
             readings=F.sum("readings"),
             changed=F.bool_or("is_new"),
         )
-        absorbed = pieces.where(~F.col("is_new") & ~F.col("begins")).select(*self.SESSIONS.key)
+        absorbed = pieces.where(~F.col("is_new") & ~F.col("begins")).select(*self.SESSIONS.key, "session_end")
         return {self.SESSIONS: with_deletions(sessions.where("changed"), absorbed)}
 
     def result(self) -> DataFrame:

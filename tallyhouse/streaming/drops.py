@@ -7,16 +7,15 @@ from tallyhouse.operators.frames import labels_where, summarise, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import FEED_FILES, FEED_TABLES
-from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.store import Changes, Table
 from tallyhouse.streaming.base import StreamJob
 
 
 def drop_progress(arrivals: DataFrame) -> DataFrame:
-    """Per drop, which kinds are missing, or when the last of them first came and how many files came later."""
+    """Per drop, which kinds are missing, or when the last of them first came. Works on a stream as well."""
     first_of = {kind: F.min(F.when(F.col("kind") == kind, F.col("received_at"))) for kind in sorted(FEED_TABLES)}
     missing = labels_where({kind: first.isNull() for kind, first in first_of.items()})
-    progress = summarise(
+    return summarise(
         arrivals,
         ["drop_id"],
         files=F.count("*"),
@@ -24,41 +23,44 @@ def drop_progress(arrivals: DataFrame) -> DataFrame:
         missing_kinds=F.array_join(missing, ","),
         complete_at=F.when(F.size(missing) == 0, F.greatest(*first_of.values())),
     )
-    afterwards = F.count_if(F.col("received_at") > F.col("complete_at"))
-    return summarise(lookup(arrivals, progress, "drop_id"), progress.columns, files_after=afterwards)
 
 
 class DropCompletion(StreamJob):
-    """Keeps every drop's progress, and appends a drop to the ``ready`` list in the batch that completes it."""
+    """Keeps every drop's progress, and appends a drop to the ``ready`` list in the batch that completes it.
+
+    Progress is a streaming aggregation. The log of arrivals is only read for the result, never by a batch.
+    """
 
     ARRIVALS = Table("arrivals", "drop_id bigint, kind string, received_at timestamp")
     PROGRESS = Table(
         "progress",
-        "drop_id bigint, files bigint, first_at timestamp, missing_kinds string, complete_at timestamp, "
-        "files_after bigint",
+        "drop_id bigint, files bigint, first_at timestamp, missing_kinds string, complete_at timestamp",
         key=("drop_id",),
     )
-    READY = Table("ready", "drop_id bigint, complete_at timestamp")
+    READY = Table("ready", "drop_id bigint, complete_at timestamp", searched_by="drop_id")
 
     inputs = {FEED_FILES: ("file_id", "drop_id", "kind", "received_at")}
     tables = (ARRIVALS, PROGRESS, READY)
+    output_mode = "update"
 
     def plan(self, files: DataFrame) -> DataFrame:
-        return files.where(F.col("kind").isin(*FEED_TABLES))
+        arrivals = files.where(F.col("kind").isin(*FEED_TABLES))
+        return union_all(arrivals, drop_progress(arrivals))
 
     def changes(self, batch: DataFrame) -> Changes:
-        touched = batch.select("drop_id").distinct()
-        progress = materialize(drop_progress(union_all(self.store.read(self.ARRIVALS, touched), batch)))
-        complete = F.col("complete_at").isNotNull()
-        announced = self.store.read(self.PROGRESS, touched).where(complete)
-        ready = progress.where(complete).join(announced, "drop_id", "left_anti")
-        return {self.ARRIVALS: batch, self.PROGRESS: progress, self.READY: ready}
+        rows, is_arrival = self.detached(batch), F.col("kind").isNotNull()
+        complete = rows.where(F.col("complete_at").isNotNull())
+        ready = complete.join(self.store.read(self.READY, complete.select("drop_id")), "drop_id", "left_anti")
+        return {self.ARRIVALS: rows.where(is_arrival), self.PROGRESS: rows.where(~is_arrival), self.READY: ready}
 
     def result(self) -> DataFrame:
-        return self.store.read(self.PROGRESS)
+        progress = self.store.read(self.PROGRESS)
+        arrivals = lookup(self.store.read(self.ARRIVALS), progress, "drop_id")
+        afterwards = F.count_if(F.col("received_at") > F.col("complete_at"))
+        return summarise(arrivals, progress.columns, files_after=afterwards)
 
 
-@job(DropCompletion.PROGRESS.columns)
+@job(f"{DropCompletion.PROGRESS.columns}, files_after bigint")
 def stream_drop_completion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow feed files as they land, and list each drop as ready once it has all five.
 

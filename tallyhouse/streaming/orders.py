@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import Slices, previous_row
-from tallyhouse.operators.ranking import current, first_by
+from tallyhouse.operators.ordered import previous_row, scan
+from tallyhouse.operators.ranking import first_by
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import ORDERS, SCHEMAS, SHIPMENTS
 from tallyhouse.storage.scratch import materialize_table
-from tallyhouse.storage.store import Changes, Table
+from tallyhouse.storage.store import Changes, Table, with_deletions
 from tallyhouse.streaming.base import StreamJob
+from tallyhouse.streaming.memory import with_remembered
 
 
 class OrderDedup(StreamJob):
@@ -25,17 +26,17 @@ class OrderDedup(StreamJob):
 
     inputs = {ORDERS: ("seq", "id", *CONTENT)}
     tables = (CLEAN,)
+    in_order = True
+
+    def plan(self, orders: DataFrame) -> DataFrame:
+        return with_remembered(orders, "id", F.col("seq"), ["seq", *self.CONTENT])
 
     def changes(self, batch: DataFrame) -> Changes:
-        has_id = F.col("id").isNotNull()
-        arrivals = batch.where(has_id).withColumn("is_new", F.lit(True))
-        # A dropped record equals the last that passed, so the output is all the memory that is needed.
-        last_passed = current(self.store.read(self.CLEAN, arrivals.select("id").distinct()))
-        compared = Slices(arrivals, ["id"], ["seq"]).scan(
-            union_all(last_passed, arrivals), previous=previous_row(*self.CONTENT)
-        )
-        passing = compared.where(F.col("is_new") & ~F.col("previous").eqNullSafe(F.struct(*self.CONTENT)))
-        return {self.CLEAN: union_all(passing, batch.where(~has_id))}
+        records, has_id = self.detached(batch), F.col("id").isNotNull()
+        is_new = ~F.col("remembered")
+        compared = scan(records.where(has_id), ["id"], ["seq", is_new], previous=previous_row(*self.CONTENT))
+        passing = compared.where(is_new & ~F.col("previous").eqNullSafe(F.struct(*self.CONTENT)))
+        return {self.CLEAN: union_all(passing, records.where(~has_id))}
 
     def result(self) -> DataFrame:
         return self.store.read(self.CLEAN)
@@ -45,36 +46,38 @@ class OrderShipmentMatch(StreamJob):
     """Pairs each shipment record with the first record of its order, whichever of the two arrives first."""
 
     PLACED = Table("orders", "order_id string, order_seq bigint, customer_id string")
-    # Shipments that came before their order. They are matched in the one batch that first brings it.
-    EARLY = Table("early_shipments", "order_id string, shipment_seq bigint, carrier string")
+    # Shipments whose order has not come. They leave in the batch that brings it.
+    WAITING = Table("waiting", "order_id string, shipment_seq bigint, carrier string", key=("order_id", "shipment_seq"))
     MATCHES = Table("matches", f"{PLACED.columns}, shipment_seq bigint, carrier string")
 
     inputs = {ORDERS: ("seq", "id", "customer_id"), SHIPMENTS: ("seq", "order_id", "carrier")}
-    tables = (PLACED, EARLY, MATCHES)
+    tables = (PLACED, WAITING, MATCHES)
+    in_order = True
 
     def plan(self, orders: DataFrame, shipments: DataFrame) -> DataFrame:
         orders = orders.where(F.col("id").isNotNull()).withColumnsRenamed({"seq": "order_seq", "id": "order_id"})
-        return union_all(orders, shipments.withColumnRenamed("seq", "shipment_seq"))
+        both = union_all(orders, shipments.withColumnRenamed("seq", "shipment_seq"))
+        return with_remembered(both, "order_id", F.bitwise_not("order_seq"), ["order_seq", "customer_id"])
 
     def changes(self, batch: DataFrame) -> Changes:
-        new_orders = batch.where(F.col("order_seq").isNotNull()).select("order_id", "order_seq", "customer_id")
-        new_shipments = batch.where(F.col("shipment_seq").isNotNull()).select("order_id", "shipment_seq", "carrier")
-        placed = self.store.read(self.PLACED, batch.select("order_id").distinct()).withColumn("stored", F.lit(True))
-        orders = materialize_table(first_by(union_all(placed, new_orders), "order_id", ["order_seq"]))
-        shipments = union_all(new_shipments, self.store.read(self.EARLY).withColumn("early", F.lit(True)))
-        either_is_new = F.col("stored").isNull() | F.col("early").isNull()
+        records = self.detached(batch)
+        orders = records.where(F.col("order_seq").isNotNull()).drop("shipment_seq", "carrier")
+        orders = materialize_table(first_by(orders, "order_id", [F.desc("remembered"), "order_seq"]))
+        placed = orders.where(~F.col("remembered"))
+        shipments = records.where(F.col("shipment_seq").isNotNull()).select("order_id", "shipment_seq", "carrier")
+        released = materialize_table(self.store.read(self.WAITING, placed.select("order_id")))
         return {
-            self.PLACED: orders.where(F.col("stored").isNull()),
-            self.EARLY: lookup(new_shipments, orders, "order_id", "left_anti"),
-            self.MATCHES: lookup(shipments, orders, "order_id").where(either_is_new),
+            self.PLACED: placed,
+            self.WAITING: with_deletions(lookup(shipments, orders, "order_id", "left_anti"), released),
+            self.MATCHES: lookup(union_all(shipments, released), orders, "order_id"),
         }
 
     def result(self) -> DataFrame:
         """The matches so far, with the shipments and the orders that still lack their other side."""
-        placed, early, matches = (self.store.read(table) for table in self.tables)
+        placed, waiting, matches = (self.store.read(table) for table in self.tables)
         states = {
             "matched": matches,
-            "no_order": lookup(early, placed, "order_id", "left_anti"),
+            "no_order": waiting,
             "unshipped": placed.join(matches.select("order_id").distinct(), "order_id", "left_anti"),
         }
         return union_all(*[rows.withColumn("match_state", F.lit(state)) for state, rows in states.items()])

@@ -11,6 +11,7 @@ from tallyhouse.sources.tables import SHIPMENTS
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.store import Changes, Table
 from tallyhouse.streaming.base import StreamJob
+from tallyhouse.streaming.memory import with_remembered
 
 
 class CarrierPerformance(StreamJob):
@@ -19,7 +20,6 @@ class CarrierPerformance(StreamJob):
     Records may arrive in any order. One without an id counts by itself.
     """
 
-    COUNTED = Table("shipments", "id string, seq bigint, carrier string, shipment_class string", key=("id",))
     COUNTS = Table(
         "counts",
         "carrier string, total_shipments bigint, on_time_deliveries bigint, delayed_shipments bigint, "
@@ -28,27 +28,25 @@ class CarrierPerformance(StreamJob):
     )
 
     inputs = {SHIPMENTS: ("seq", "id", "carrier", "status", "late")}
-    tables = (COUNTED, COUNTS)
+    tables = (COUNTS,)
 
     def plan(self, shipments: DataFrame) -> DataFrame:
-        return classify_shipments(shipments).select("id", "seq", "carrier", "shipment_class")
+        counted = ["seq", "carrier", "shipment_class"]
+        return with_remembered(classify_shipments(shipments).select("id", *counted), "id", F.col("seq"), counted)
 
     def changes(self, batch: DataFrame) -> Changes:
-        counted = self.store.read(self.COUNTED, batch.select("id").distinct())
-        counted = counted.select("id", F.struct("seq", "carrier", "shipment_class").alias("old"))
-        is_newer = F.col("old").isNull() | (F.col("seq") > F.col("old.seq"))
-        updates = materialize(current(batch).join(counted, "id", "left").where(is_newer))
+        records = self.detached(batch)
         moves = union_all(
-            union_all(updates, batch.where(F.col("id").isNull())).withColumn("sign", F.lit(1)),
-            updates.where(F.col("old").isNotNull()).select("old.*").withColumn("sign", F.lit(-1)),
+            union_all(current(records), records.where(F.col("id").isNull())).withColumn("sign", F.lit(1)),
+            records.where("remembered").withColumn("sign", F.lit(-1)),
         )
         by_class = {
             column: F.sum(F.when(F.col("shipment_class") == name, F.col("sign")).otherwise(0))
             for column, name in CLASS_COUNTS.items()
         }
-        net = summarise(moves, ["carrier"], total_shipments=F.sum("sign"), **by_class)
+        net = materialize(summarise(moves, ["carrier"], total_shipments=F.sum("sign"), **by_class))
         sums = {column: F.sum(column) for column in ("total_shipments", *CLASS_COUNTS)}
-        return {self.COUNTED: updates, self.COUNTS: self.store.merged(self.COUNTS, net, **sums)}
+        return {self.COUNTS: self.store.merged(self.COUNTS, net, **sums)}
 
     def result(self) -> DataFrame:
         return self.store.read(self.COUNTS).where(F.col("total_shipments") > 0)

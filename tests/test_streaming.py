@@ -91,6 +91,7 @@ def test_a_shipment_waits_for_its_order(spark, deliver, out):
     last = deliver(job, [{"seq": 3, "id": "a"}], [{"seq": 2, "order_id": "a"}])
     expected = [(1, None, "unshipped"), (2, 1, "matched"), (2, 2, "matched")]
     assert rows_of(last, "order_seq", "shipment_seq", "match_state") == expected
+    assert job.store.read(job.WAITING).isEmpty()
 
 
 def test_a_drop_is_ready_once_although_its_completion_time_is_corrected(spark, deliver, out):
