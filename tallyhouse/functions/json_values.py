@@ -1,14 +1,27 @@
 """Strict JSON parsing, and typed access to the parsed values.
 
-Values are kept as ``VARIANT`` until they are used, because the feeds have no schema and ``7`` is not ``"7"``.
+Values are kept as ``VARIANT`` until they are used, because the feeds have no schema and ``7`` is not ``"7"``. Text
+whose numbers are matched or summed must go through ``exact_numbers`` before it is parsed.
 """
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.functions.decimal_text import decimal_text
+from tallyhouse.operators.frames import let
+
+# A variant holds a number of fewer characters than this as a decimal, unless it has an exponent.
+_LONG = 38
+_MAY_BE_ROUNDED = rf"[:,\[]\s*+-?(?:[\d.]{{{_LONG - 1}}}|[\d.]++[eE])"
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[\d.eE+-]++|[^"\d.eE+-]++|.++'
+_NUMBER = r"\A-?(0|[1-9]\d*+)(\.\d++)?([eE][+-]?\d++)?\z"
+_LONG_NUMBER = '["\\u0000number","'
+_WRAPPED = rf'{re.escape(_LONG_NUMBER)}(-?\d+(?:\.\d+)?)",0]'
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -21,6 +34,31 @@ def allow_repeated_fields(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def exact_numbers(text: Column) -> Column:
+    """A JSON object or array, respelled so that parsing rounds none of its numbers. Malformed text stays so.
+
+    Spark would make a double of a long number or one with an exponent. Those are written out as decimal text, and
+    if that is long, wrapped in a marked array, with a zero that is an integer if the number was. The functions below
+    unwrap it. A number whose exponent is too large to write out is wrapped unmarked, and so counts as no number.
+    """
+
+    def respell(token: Column) -> Column:
+        sample = F.when(token.rlike("[.eE]"), "0.0").otherwise("0")
+
+        def keep(plain: Column) -> Column:
+            return (
+                F.when(plain.isNull(), F.concat(F.lit('["'), token, F.lit('"]')))
+                .when(F.length(plain) >= _LONG, F.concat(F.lit(_LONG_NUMBER), plain, F.lit('",'), sample, F.lit("]")))
+                .otherwise(F.concat(plain, F.when(plain.contains("."), "").otherwise(".0")))
+            )
+
+        at_risk = token.rlike(_NUMBER) & ((F.length(token) >= _LONG) | token.rlike("[eE]"))
+        return F.when(at_risk, let(decimal_text(token), keep)).otherwise(token)
+
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return F.when(text.rlike(_MAY_BE_ROUNDED), F.array_join(F.transform(tokens, respell), "")).otherwise(text)
+
+
 def parse_object(text: Column, fields: Iterable[str]) -> Column:
     """The named fields of a text that is wholly one JSON object; null for any other text."""
     return _parse_whole(text, _record_type(fields))
@@ -55,11 +93,16 @@ def json_type(value: Column) -> Column:
 
 
 def typed(value: Column, data_type: T.DataType) -> Column:
-    """The value as a string, integer or other number if that is what the JSON holds; else null."""
+    """The value as a string, integer or other number if that is what the JSON holds; else null.
+
+    A number is never rounded to fit a decimal type.
+    """
     if isinstance(data_type, T.StringType):
         fits = F.schema_of_variant(value) == "STRING"
     elif isinstance(data_type, T.IntegralType):
         fits = F.schema_of_variant(value) == "BIGINT"
+    elif isinstance(data_type, T.DecimalType):
+        fits = F.to_json(value.try_cast(data_type).cast("variant")) == number_text(value)
     elif isinstance(data_type, T.NumericType):
         fits = json_type(value) == "number"
     else:
@@ -72,11 +115,43 @@ def as_text(value: Column) -> Column:
     return value.try_cast("string")
 
 
+def canonical_json(value: Column) -> Column:
+    """A variant, or a map of them, as JSON that is the same for all equal values."""
+    return let(F.to_json(value), lambda text: F.when(text.contains(_LONG_NUMBER), _unwrapped(text)).otherwise(text))
+
+
 def match_key(value: Column) -> Column:
     """JSON text that is equal for values of one type and value (``7``, ``7.0``, ``7e0``); null for JSON null."""
-    plain = value.try_cast("decimal(38,18)")
-    has_exponent = (F.schema_of_variant(value) == "DOUBLE") & (plain.cast("double") == value.try_cast("double"))
-    return F.when(has_exponent, F.to_json(plain.cast("variant"))).when(~F.is_variant_null(value), F.to_json(value))
+    return _only_if(canonical_json(value), lambda text: text != "null")
+
+
+def key_text(key: Column) -> Column:
+    """What a ``match_key`` stands for: a string's decoded text, or else the JSON itself."""
+    return F.when(key.startswith('"'), as_text(F.parse_json(key))).otherwise(key)
+
+
+def number_text(value: Column) -> Column:
+    """A number as decimal text; null for any other value."""
+    return _only_if(match_key(value), _is_number)
+
+
+def is_integer_literal(value: Column) -> Column:
+    """Whether a number was written without point or exponent.
+
+    A variant forgets the point of a whole number of 19 to 37 digits, so such a number always counts.
+    """
+    kind = F.schema_of_variant(F.coalesce(F.try_variant_get(value, "$[2]", "variant"), value))
+    digits = number_text(value)
+    return digits.isNotNull() & ((kind == "BIGINT") | (kind.rlike(r"\(\d\d,0\)") & digits.try_cast("bigint").isNull()))
+
+
+def _unwrapped(text: Column) -> Column:
+    return F.regexp_replace(text, _WRAPPED, "$1")
+
+
+def _is_number(json: Column) -> Column:
+    """Of all JSON texts, only numbers begin with a character from ``-`` to ``9``."""
+    return (json >= "-") & (json < ":")
 
 
 def _record_type(fields: Iterable[str]) -> T.StructType:
@@ -89,14 +164,18 @@ def _parse_whole(text: Column, data_type: T.DataType) -> Column:
     Spark stops reading after the first value, so the text goes inside an envelope whose seal is only
     reached if all of it parses. The seal is the text's own hash, which the text cannot spell out.
     """
-    seal = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
     schema = T.StructType().add("values", T.ArrayType(data_type)).add("seal", "long").add("corrupt", "string")
-    parsed = _only_if(
-        F.from_json(envelope, schema, _STANDARD_JSON),
-        lambda it: it["corrupt"].isNull() & (it["seal"] == seal) & (F.size(it["values"]) == 1),
-    )
-    return F.get(parsed["values"], 0)
+
+    def parse(whole: Column) -> Column:
+        seal = F.xxhash64(whole)
+        envelope = F.concat(F.lit('{"values":['), whole, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+        parsed = _only_if(
+            F.from_json(envelope, schema, _STANDARD_JSON),
+            lambda it: it["corrupt"].isNull() & (it["seal"] == seal) & (F.size(it["values"]) == 1),
+        )
+        return F.get(parsed["values"], 0)
+
+    return let(text, parse)
 
 
 def _only_if(value: Column, test) -> Column:

@@ -5,10 +5,21 @@ The files have no schema, so keys match only in JSON type and value, and numbers
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
-
-from tallyhouse.functions.json_values import allow_repeated_fields, as_text, match_key, parse_records, typed
+from pyspark.sql.types import StringType
+
+from tallyhouse.functions.decimal_text import largest_first
+from tallyhouse.functions.json_values import (
+    allow_repeated_fields,
+    as_text,
+    exact_numbers,
+    key_text,
+    match_key,
+    number_text,
+    parse_records,
+    typed,
+)
 from tallyhouse.functions.shipping import DELAYED, ON_TIME, UNDELIVERED, late_flag, shipment_class
+from tallyhouse.operators.exact_sums import sum_exactly
 from tallyhouse.operators.frames import first_label, named, summarise, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import keep_last
@@ -17,23 +28,23 @@ from tallyhouse.plans.report.layout import ENTRY_COLUMNS, SECTIONS
 from tallyhouse.plans.report.sales import TOP_K
 from tallyhouse.registry import job
 from tallyhouse.session import concurrently
+from tallyhouse.sources.feeds import KEYS, NUMBERS
 from tallyhouse.sources.tables import FEED_FILES, FEED_TABLES, read_table
 from tallyhouse.storage.scratch import materialize, materialize_table, output_folder
 from tallyhouse.storage.versions import new_version
 
-# By kind of file: the field that a record is matched or grouped by, and the field that holds its number.
-_KEY_FIELDS = {
-    "customers": "id",
-    "products": "id",
-    "orders": "customer_id",
-    "shipments": "carrier",
-    "returns": "reason",
-}
-_NUMBER_FIELDS = {"products": "price", "orders": "quantity", "returns": "refund"}
-_FIELDS = sorted({*_KEY_FIELDS.values(), *_NUMBER_FIELDS.values(), "product_id", "name", "status", "late"})
+# By kind of file: the field that a record is matched or grouped by.
+_KEY_FIELDS = {kind: keys[0] for kind, keys in KEYS.items()}
+_FIELDS = sorted({*_KEY_FIELDS.values(), *NUMBERS.values(), "product_id", "name", "status", "late"})
+
 
-# The widest decimal whose products are still exact. Totals with a number beyond it are summed as doubles.
-_EXACT = "decimal(18,7)"
+def newest_files(files: DataFrame) -> DataFrame:
+    """Each drop's newest file of each kind. The others are found without the bodies, and are usually few."""
+    slot = ["drop_id", "kind"]
+    listed = files.select("file_id", *slot)
+    newest = summarise(listed, slot, newest=F.max("file_id"))
+    superseded = lookup(listed, newest, slot).where(F.col("file_id") < F.col("newest")).select("file_id")
+    return files.join(materialize_table(superseded), "file_id", "left_anti")
 
 
 def drop_records(files: DataFrame) -> DataFrame:
@@ -43,27 +54,25 @@ def drop_records(files: DataFrame) -> DataFrame:
     """
     allow_repeated_fields(files.sparkSession)
     needed_body = F.when(_is_kind(*FEED_TABLES), F.col("body")).otherwise("[]")
-    newest = keep_last(files.withColumn("body", needed_body), ["drop_id", "kind"], "file_id")
+    newest = newest_files(files).withColumn("body", needed_body)
     records = (
-        newest.withColumn("records", parse_records(F.col("body"), _FIELDS))
+        newest.withColumn("records", parse_records(exact_numbers(F.col("body")), _FIELDS))
         .withColumn("well_formed", F.col("records").isNotNull())
         .select("drop_id", "kind", "well_formed", F.posexplode_outer("records").alias("place", "record"))
-        .withColumns({"key": _field_by_kind(_KEY_FIELDS), "number": _field_by_kind(_NUMBER_FIELDS)})
+        .withColumns({"key": _field_by_kind(_KEY_FIELDS), "number": _field_by_kind(NUMBERS)})
     )
     record = F.col("record")
-    number, exact = typed(F.col("number"), DoubleType()), F.col("number").try_cast(_EXACT)
     columns = {
         "key": match_key(F.col("key")),
         "product_key": F.when(_is_kind("orders"), match_key(record["product_id"])),
         "name": as_text(record["name"]),
-        "number": number,
-        "exact": F.when(exact.cast("double") == number, exact),
+        "number": number_text(F.col("number")),
         "shipment_class": shipment_class(typed(record["status"], StringType()), late_flag(F.to_json(record["late"]))),
     }
     return materialize_table(records.select("drop_id", "kind", "well_formed", "place", *named(columns)))
 
 
-def assess_drops(records: DataFrame) -> DataFrame:
+def assess_drops(records: DataFrame, matched: DataFrame) -> DataFrame:
     """Each drop's ``verdict``, which is its most basic fault or ``success``, and its number of ``records``."""
     is_record, no_number = F.col("place").isNotNull(), F.col("number").isNull()
     contents = summarise(
@@ -76,7 +85,7 @@ def assess_drops(records: DataFrame) -> DataFrame:
         bad_refund=F.bool_or(_is_kind("returns") & is_record & no_number),
     )
     orders = summarise(
-        _matched_orders(records),
+        matched,
         ["drop_id"],
         unknown_key=F.bool_or(F.col("customer").isNull() | F.col("product").isNull()),
         bad_order=F.bool_or(no_number | F.col("product.number").isNull()),
@@ -96,11 +105,8 @@ def assess_drops(records: DataFrame) -> DataFrame:
     )
 
 
-def drop_entries(records: DataFrame) -> DataFrame:
-    """The entries of every drop's four lists, whatever its verdict."""
-    orders = _matched_orders(records).withColumns(
-        {"number": F.col("number") * F.col("product.number"), "exact": F.col("exact") * F.col("product.exact")}
-    )
+def drop_entries(records: DataFrame, matched: DataFrame) -> DataFrame:
+    """The entries of every drop's four lists, whatever its verdict. Totals are summed and ranked exactly."""
     both_sides = F.array(
         F.struct(F.lit("customers").alias("section"), "key", F.col("customer.name").alias("name")),
         F.struct(
@@ -110,34 +116,34 @@ def drop_entries(records: DataFrame) -> DataFrame:
     section = F.when(_is_kind("shipments"), "carriers").otherwise("reasons").alias("section")
     others = records.where(_is_kind("shipments", "returns") & F.col("place").isNotNull())
     lines = union_all(
-        orders.select("drop_id", "place", "number", "exact", F.inline(both_sides)),
-        others.select("drop_id", "place", "number", "exact", section, "key", "shipment_class"),
+        matched.select("drop_id", "place", "number", F.col("product.number").alias("factor"), F.inline(both_sides)),
+        others.select("drop_id", "place", "number", F.lit("1").alias("factor"), section, "key", "shipment_class"),
     )
 
     is_ranking, is_carrier = F.col("section").isin("customers", "products"), F.col("section") == "carriers"
-    exact_amount = F.when(F.count("exact") == F.count("number"), F.try_sum("exact"))
-    groups = summarise(
+    groups = sum_exactly(
         lines,
         ["drop_id", "section", "key", "name"],
+        {"amount": ["number", "factor"]},
         first_place=F.min("place"),
-        exact_amount=exact_amount,
-        amount=F.coalesce(exact_amount.cast("double"), F.sum("number")),
         total=F.when(~is_ranking, F.count("*")),
         **{name: F.when(is_carrier, count_class(name)) for name in (ON_TIME, DELAYED, UNDELIVERED)},
     )
     # A list has no more entries than one file has records, and a file is a single value of the input.
     in_list = Window.partitionBy("drop_id", "section").orderBy(
-        F.when(is_ranking, F.struct("amount", "exact_amount")).desc(), "first_place"
+        *largest_first(F.when(is_ranking, F.col("amount"))), "first_place"
     )
     listed = groups.withColumn("pos", F.row_number().over(in_list)).where(~is_ranking | (F.col("pos") <= TOP_K))
-    return listed.withColumn("item", as_text(F.parse_json("key"))).drop("key", "first_place", "exact_amount")
+    shown = {"item": key_text(F.col("key")), "amount": F.col("amount").cast("double")}
+    return listed.withColumns(shown).drop("key", "first_place")
 
 
 def publish_drop_reports(files: DataFrame, output_dir: str) -> DataFrame:
     """Write one JSON report per successful drop, a line each under ``reports``, and return their entries."""
     records = drop_records(files)
-    successful = assess_drops(records).where(F.col("verdict") == "success").select("drop_id")
-    successful, entries = concurrently(files.sparkSession, materialize, [successful, drop_entries(records)])
+    matched = materialize_table(match_orders(records))
+    successful = assess_drops(records, matched).where(F.col("verdict") == "success").select("drop_id")
+    successful, entries = concurrently(files.sparkSession, materialize, [successful, drop_entries(records, matched)])
 
     def as_list(name: str) -> Column:
         numbered = F.struct("pos", F.struct(*SECTIONS[name].record()).alias("record"))
@@ -150,12 +156,12 @@ def publish_drop_reports(files: DataFrame, output_dir: str) -> DataFrame:
     return entries.join(successful, "drop_id", "left_semi")
 
 
-def _matched_orders(records: DataFrame) -> DataFrame:
+def match_orders(records: DataFrame) -> DataFrame:
     """Orders with the last record of their ``customer`` and ``product``, each null if unknown."""
 
     def last_records(kind: str, key: str, name: str) -> DataFrame:
         last = keep_last(records.where(_is_kind(kind)), ["drop_id", "key"], "place")
-        return last.select("drop_id", F.col("key").alias(key), F.struct("name", "number", "exact").alias(name))
+        return last.select("drop_id", F.col("key").alias(key), F.struct("name", "number").alias(name))
 
     orders = records.where(_is_kind("orders") & F.col("place").isNotNull())
     orders = lookup(orders, last_records("customers", "key", "customer"), ["drop_id", "key"], "left")
@@ -178,7 +184,8 @@ def drop_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     product), ``unknown_key`` (on an order) and ``bad_number`` (a quantity, refund or needed price that is not a
     JSON number). ``records`` is given only when all five files could be read.
     """
-    return assess_drops(drop_records(read_table(spark, data_dir, FEED_FILES)))
+    records = drop_records(read_table(spark, data_dir, FEED_FILES))
+    return assess_drops(records, match_orders(records))
 
 
 @job(f"drop_id bigint, {ENTRY_COLUMNS}")

@@ -1,4 +1,8 @@
-"""The five retail feeds, from Parquet tables, JSON array files or JSON Lines."""
+"""The five retail feeds, from Parquet tables, JSON array files or JSON Lines.
+
+JSON has no column types. Unless a schema declares some, its keys are held as ``match_key`` text, so that ``7`` is
+``7.0`` but not ``"7"``, and its numbers as decimal text, so that none is rounded. The report takes either form.
+"""
 
 import posixpath
 from collections.abc import Mapping
@@ -8,23 +12,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from tallyhouse.functions.json_values import allow_repeated_fields, as_text, parse_object, parse_records, typed
+from tallyhouse.functions.json_values import (
+    allow_repeated_fields,
+    as_text,
+    exact_numbers,
+    key_text,
+    match_key,
+    number_text,
+    parse_object,
+    typed,
+)
 from tallyhouse.operators.frames import parse_columns
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import with_position
 from tallyhouse.session import concurrently
+from tallyhouse.sources.json_files import array_elements, filled_lines
 from tallyhouse.sources.tables import FEED_TABLES, SCHEMAS, read_tables
-from tallyhouse.storage.files import Files
+from tallyhouse.storage.files import input_files
 from tallyhouse.storage.scratch import materialize_table
 
-# Columns that have another name in the JSON files.
-_JSON_NAMES = {"order_date": "date"}
+# By kind of feed: the columns that records are matched or grouped by, and those that are summed.
+KEYS = {
+    "customers": ("id",),
+    "products": ("id",),
+    "orders": ("customer_id", "product_id"),
+    "shipments": ("carrier",),
+    "returns": ("reason",),
+}
+NUMBERS = {"products": "price", "orders": "quantity", "returns": "refund"}
 
-# A JSON number need not be whole units or whole cents, so these columns are read wider than a table holds them.
-_JSON_NUMBER_TYPES = {"quantity": "decimal(22,3)", "price": "decimal(22,6)", "refund": "decimal(22,6)"}
+# Orders and returns from JSON have their own text in this column, for the quarantine.
+ORIGINAL = "original"
 
-# A record's seq is the number of its file, or file split, followed by this many bits for its place in it.
-_PLACE_BITS = 33
+# Columns that have another name in the JSON files.
+_JSON_NAMES = {"order_date": "date"}
+_KEY_MARK = {"match_key": True}
 
 
 class Feeds(NamedTuple):
@@ -47,7 +67,17 @@ class Feeds(NamedTuple):
         def read(kind: str) -> DataFrame:
             return read_feed(spark, kind, paths[kind], (schemas or {}).get(kind))
 
-        return cls(*concurrently(spark, read, cls._fields))
+        feeds = dict(zip(cls._fields, concurrently(spark, read, cls._fields)))
+        declared = [kind for kind, feed in feeds.items() if not holds_match_keys(feed, KEYS[kind][0])]
+        for master, key in zip(("customers", "products"), KEYS["orders"]):
+            types = {feeds["orders"].schema[key].dataType, feeds[master].schema["id"].dataType}
+            if {"orders", master} <= set(declared) and len(types) > 1:
+                raise TypeError(f"{key} has different types in the orders and the {master}")
+        if len(declared) < len(feeds):
+            for kind in declared:
+                values = {name: F.col(name).cast("variant") for name in feeds[kind].columns}
+                feeds[kind] = _loosened(feeds[kind], kind, values)
+        return cls(**feeds)
 
 
 class RecordLayout:
@@ -73,12 +103,21 @@ class RecordLayout:
         return [convert(record[field], column).alias(column.name) for field, column in self.fields.items()]
 
 
+def holds_match_keys(feed: DataFrame, column: str) -> bool:
+    return feed.schema[column].metadata == _KEY_MARK
+
+
+def shown(key: Column, feed: DataFrame, column: str) -> Column:
+    """A value of one of a feed's key columns as the text that a report shows for it."""
+    return key_text(key) if holds_match_keys(feed, column) else key.cast("string")
+
+
 def read_feed(spark: SparkSession, kind: str, path: str, schema: str | None = None) -> DataFrame:
-    """One feed from a file or folder: ``.json`` arrays, ``.jsonl`` or ``.ndjson`` lines, or else Parquet.
+    """One feed from a file, folder or glob: ``.json`` arrays, ``.jsonl`` or ``.ndjson`` lines, or else Parquet.
 
     JSON is parsed here, once, so a malformed file fails the call.
     """
-    names = [posixpath.basename(path.rstrip("/")), *Files(spark).names(path)]
+    names = map(posixpath.basename, [path.rstrip("/"), *input_files(spark.read.format("binaryFile").load(path))])
     suffixes = {suffix for name in names for suffix in name.lower().split(".")[1:]}
     in_lines = bool(suffixes & {"jsonl", "ndjson"})
     if in_lines or "json" in suffixes:
@@ -89,37 +128,26 @@ def read_feed(spark: SparkSession, kind: str, path: str, schema: str | None = No
 def scan_json(
     spark: SparkSession, kind: str, path: str, schema: str | None = None, multiline: bool = True
 ) -> DataFrame:
-    """Read JSON files into a feed table whose ``seq`` follows file names, then the records in each file.
+    """Read JSON files of any size into a feed whose ``seq`` follows file names, then the records in each file.
 
-    Every file must be wholly one array of objects or, without ``multiline``, hold one object per line;
-    anything else fails the query and names the file. An array file is parsed by one task, so a large feed
-    should come as many files or as JSON Lines, which Spark splits.
+    Every file must be wholly one array of objects or, without ``multiline``, hold one object per line; anything else
+    fails the query and names the file. Under a ``schema``, a number that its type cannot hold exactly is null.
     """
     allow_repeated_fields(spark)
-    layout = RecordLayout(kind, schema or _json_schema(kind))
-    empty_files = [name for name, size in Files(spark).sizes(path).items() if size == 0]
-    if multiline and empty_files:
-        raise ValueError(f"malformed JSON in {path}: {empty_files[0]} is empty")
-
-    text, split = F.col("value"), ["file_path", "file_block_start"]
-    texts = spark.read.text(path, wholetext=multiline).select(text, *[f"_metadata.{name}" for name in split])
-    failure = F.raise_error(F.concat(F.lit("malformed JSON in "), "file_path"))
-    if multiline:
-        elements = F.posexplode(F.coalesce(parse_records(text, layout.fields), failure))
-        records = texts.select(*split, elements.alias("place", "record"))
-    else:
-        place = F.monotonically_increasing_id() % (1 << _PLACE_BITS)
-        record = F.explode(F.array(F.coalesce(parse_object(text, layout.fields), failure)))
-        lines = texts.where(F.trim(text) != "").withColumn("place", place)
-        records = lines.select(*split, "place", record.alias("record"))
-
-    rows = records.select(*split, "place", *layout.columns(F.col("record"), any_as_text=True))
-    numbered_splits = materialize_table(with_position(texts.select(*split).distinct(), split))
-    seq = F.shiftleft(F.col("pos") - 1, _PLACE_BITS) + F.col("place") + 1
-    placed = lookup(rows, numbered_splits, split, "left")
-    return placed.select(seq.alias("seq"), *[it.name for it in layout.fields.values()])
-
-
-def _json_schema(kind: str) -> str:
-    columns = parse_columns(SCHEMAS[FEED_TABLES[kind]])
-    return ", ".join(f"{it.name} {_JSON_NUMBER_TYPES.get(it.name, it.dataType.simpleString())}" for it in columns)
+    layout = RecordLayout(kind, schema)
+    text, record = F.col("text"), F.col("record")
+    failure = F.raise_error(F.concat(F.lit("malformed JSON in "), "file"))
+    parsed = F.coalesce(parse_object(exact_numbers(text), layout.fields), failure)
+    texts = array_elements(spark, path) if multiline else filled_lines(spark, path)
+    records = texts.withColumn("record", F.explode(F.array(parsed)))
+    original = [F.btrim(text, F.lit(" \t\r\n")).alias(ORIGINAL)] if kind in ("orders", "returns") else []
+    feed = records.select("seq", *layout.columns(record, any_as_text=True), *original, record)
+    return (feed if schema else _loosened(feed, kind, record)).drop("record")
+
+
+def _loosened(feed: DataFrame, kind: str, variants: Column | Mapping[str, Column]) -> DataFrame:
+    """The feed with its keys as ``match_key`` text and its number as decimal text."""
+    columns = {name: match_key(variants[name]).alias(name, metadata=_KEY_MARK) for name in KEYS[kind]}
+    if number := NUMBERS.get(kind):
+        columns[number] = number_text(variants[number]).alias(number)
+    return feed.select(*[columns.get(name, name) for name in feed.columns])

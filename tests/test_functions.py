@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tallyhouse.functions.dates import HOUR, strict_date, strict_utc_time, utc_date, utc_floor, utc_text
-from tallyhouse.functions.json_values import allow_repeated_fields, json_type, match_key, parse_records, typed
+from tallyhouse.functions.json_values import (
+    allow_repeated_fields,
+    exact_numbers,
+    json_type,
+    match_key,
+    parse_records,
+    typed,
+)
 from tallyhouse.functions.numbers import half_even_quotient, line_amount
 from tallyhouse.functions.sampling import SamplingPolicy, memory_change, sampling_interval
 from tallyhouse.functions.shipping import late_flag, shipment_class
@@ -113,7 +120,8 @@ def test_typed_access_does_not_coerce(check):
 def test_keys_match_by_type_and_value(check):
     cases = {"70": "70", "70.0": "70", "7e1": "70", '"70"': '"70"'}
     cases |= {json.dumps("é"): '"é"', "true": "true", "null": None}
-    check(lambda text: match_key(F.parse_json(text)), cases)
+    in_arrays = {f"[{value}]": key for value, key in cases.items()}
+    check(lambda text: match_key(F.variant_get(F.parse_json(exact_numbers(text)), "$[0]", "variant")), in_arrays)
 
 
 def test_text_normal_forms(check):
