@@ -58,7 +58,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _submit(spark: SparkSession, args: argparse.Namespace) -> int:
-    evaluator = Evaluator.from_environment()
+    if not (evaluator := Evaluator.from_environment()):
+        raise ValueError("set EVALUATOR_URL and API_KEY to submit a report")
     load_feeds = partial(Feeds.from_paths, spark, vars(args), dict(args.schema))
     outcome = measure_and_submit(spark, load_feeds, args.output_dir, evaluator, args.strict)
     outcome.show(truncate=False, vertical=True)

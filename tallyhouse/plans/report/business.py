@@ -8,21 +8,32 @@ import operator
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.exact_sums import descending, sum_exactly
+from tallyhouse.operators.frames import named, union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import first_seen_order
+from tallyhouse.operators.ranking import top_k
 from tallyhouse.plans.report.fulfilment import returns_by_reason, shipments_by_carrier
-from tallyhouse.plans.report.integrity import NO_REFUND, UnusableFeeds, require_clean, screen_orders
+from tallyhouse.plans.report.integrity import (
+    NO_REFUND,
+    UNKNOWN_CUSTOMER,
+    UnusableFeeds,
+    product_fault,
+    rejection_cause,
+    require_clean,
+    screen_orders,
+)
 from tallyhouse.plans.report.layout import ENTRY_COLUMNS, SECTIONS, report_lists
-from tallyhouse.plans.report.sales import best_customers, best_products
+from tallyhouse.plans.report.sales import TOP_K, catalog, directory
 from tallyhouse.plans.telemetry.monitor import SUCCESS, TimedCall, append_run_log, describe_runs
 from tallyhouse.registry import job
 from tallyhouse.session import concurrently
-from tallyhouse.sources.feeds import Feeds
+from tallyhouse.sources.feeds import ORIGINAL, Feeds, shown
 from tallyhouse.storage.documents import json_text, write_document
-from tallyhouse.storage.scratch import materialize, output_folder
+from tallyhouse.storage.scratch import materialize, materialize_table, output_folder
 from tallyhouse.storage.versions import publish_table
 
 # The name under which report runs appear in run tables and logs.
@@ -33,30 +44,76 @@ QUARANTINE_FOLDER = "quarantine"
 RUN_LOG_FOLDER = "run_log"
 
 
-def build_report(feeds: Feeds, screened: DataFrame | None = None) -> DataFrame:
-    """The entries of the four lists as flat rows, computed once. The lists are independent and run together.
+def order_totals(feeds: Feeds) -> DataFrame:
+    """From one pass over the orders, a row for each ``customer_id`` and one for each ``product_id`` that they use.
 
-    A caller that has ``screened`` the orders already can pass them.
+    A row has the key's ``fault``, if any, and the ``amount`` and the ``first_seq`` of its accepted orders, if any.
     """
-    accepted = (screen_orders(feeds) if screened is None else screened).where(F.col("cause").isNull())
-    lists = {
-        "customers": lambda: best_customers(feeds.orders, feeds.products, feeds.customers),
-        "products": lambda: best_products(accepted, feeds.products),
-        "carriers": lambda: first_seen_order(shipments_by_carrier(feeds.shipments)),
-        "reasons": lambda: first_seen_order(returns_by_reason(feeds.returns)),
+    known = feeds.customers.select(F.col("id").alias("customer_id"), F.lit(True).alias("known")).distinct()
+    prices = catalog(feeds.products).select("product_id", "price", F.col("price").isNotNull().alias("priced"))
+    matched = lookup(lookup(feeds.orders, prices, "product_id", "left"), known, "customer_id", "left")
+    faults = {
+        "customer_id": F.when(F.col("known").isNull(), UNKNOWN_CUSTOMER),
+        "product_id": product_fault(F.col("priced")),
     }
 
-    def compute(name: str) -> DataFrame:
-        return materialize(SECTIONS[name].entries(lists[name]()))
+    def side(own: str) -> Column:
+        return F.struct(*named({key: F.when(F.lit(key == own), F.col(key)) for key in faults} | {"fault": faults[own]}))
 
-    return union_all(*concurrently(feeds.orders.sparkSession, compute, lists))
+    is_accepted = rejection_cause(*faults.values()).isNull()
+    counted = {name: F.when(is_accepted, F.col(name)) for name in ("seq", "quantity")}
+    lines = matched.select(*named(counted), "price", F.inline(F.array(*map(side, faults))))
+    return sum_exactly(lines, [*faults, "fault"], {"amount": ["quantity", "price"]}, first_seq=F.min("seq"))
+
+
+def build_report(feeds: Feeds, quarantine_dir: str | None = None) -> DataFrame:
+    """The entries of the four lists as flat rows, computed once. Independent steps run together.
+
+    The orders are read once, and once more if the rejected records are to be published in ``quarantine_dir``.
+    """
+    together = partial(concurrently, feeds.orders.sparkSession, operator.call)
+
+    def listed(section: str, records: DataFrame, feed: DataFrame, key: str) -> DataFrame:
+        return materialize(SECTIONS[section].entries(records.withColumn(key, shown(F.col(key), feed, key))))
+
+    def best(
+        section: str, totals: DataFrame, key: str, masters: DataFrame, describe: Callable, total: str
+    ) -> DataFrame:
+        counted = totals.dropna(subset=[key, "first_seq"])
+        leaders = top_k(counted, TOP_K, [*descending(totals, "amount"), "first_seq"]).select(key, "pos", "amount")
+        # The leaders are few enough to broadcast, so the master feed is filtered where it is read.
+        theirs = masters.join(F.broadcast(leaders.withColumnsRenamed({key: "id", "amount": total})), "id")
+        return listed(section, describe(theirs), feeds.orders, key)
+
+    def set_aside(totals: DataFrame) -> None:
+        if quarantine_dir:
+            bad_keys = {key: totals.select(key, "fault").dropna() for key in ("customer_id", "product_id")}
+            publish_table(rejected_records(screen_orders(feeds, bad_keys), feeds.returns), quarantine_dir)
+
+    def sales_lists() -> DataFrame:
+        totals = materialize_table(order_totals(feeds))
+        customers = partial(best, "customers", totals, "customer_id", feeds.customers, directory, "total_spent")
+        products = partial(best, "products", totals, "product_id", feeds.products, catalog, "total_revenue")
+        return union_all(*together([customers, products, partial(set_aside, totals)])[:2])
+
+    def carriers() -> DataFrame:
+        return listed("carriers", first_seen_order(shipments_by_carrier(feeds.shipments)), feeds.shipments, "carrier")
+
+    def reasons() -> DataFrame:
+        return listed("reasons", first_seen_order(returns_by_reason(feeds.returns)), feeds.returns, "reason")
+
+    return union_all(*together([sales_lists, carriers, reasons]))
 
 
 def rejected_records(screened_orders: DataFrame, returns: DataFrame) -> DataFrame:
-    """The orders and returns that the report leaves out: ``feed``, ``seq``, ``cause`` and the JSON ``record``."""
+    """The orders and returns that the report leaves out: ``feed``, ``seq``, ``cause`` and the JSON ``record``.
+
+    A record that came as JSON is given as it was written.
+    """
 
     def rejects(kind: str, records: DataFrame) -> DataFrame:
-        record = json_text(F.struct(*records.drop("seq", "cause").columns)).alias("record")
+        fields = records.drop("seq", "cause").columns
+        record = (F.col(ORIGINAL) if ORIGINAL in fields else json_text(F.struct(*fields))).alias("record")
         return records.where(F.col("cause").isNotNull()).select(F.lit(kind).alias("feed"), "seq", "cause", record)
 
     unpaid = returns.where(F.col("refund").isNull()).withColumn("cause", F.lit(NO_REFUND))
@@ -69,10 +126,7 @@ def write_report(entries: DataFrame, path: str) -> None:
 
 def publish_report(feeds: Feeds, output_dir: str) -> DataFrame:
     """Write the quarantine and then the report, each in place of the last run's, and return the entries."""
-    screened = screen_orders(feeds)
-    quarantine = partial(publish_table, rejected_records(screened, feeds.returns), f"{output_dir}/{QUARANTINE_FOLDER}")
-    report = partial(build_report, feeds, screened)
-    entries, _ = concurrently(screened.sparkSession, operator.call, [report, quarantine])
+    entries = build_report(feeds, f"{output_dir}/{QUARANTINE_FOLDER}")
     write_report(entries, f"{output_dir}/{REPORT_FILE}")
     return entries
 

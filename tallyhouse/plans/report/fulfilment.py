@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.shipping import DELAYED, ON_TIME, UNDELIVERED, late_flag, shipment_class
+from tallyhouse.operators.exact_sums import sum_exactly
 from tallyhouse.operators.frames import summarise
 from tallyhouse.operators.ordered import first_seen_order
 from tallyhouse.registry import job
@@ -35,13 +36,8 @@ def shipments_by_carrier(shipments: DataFrame) -> DataFrame:
 
 def returns_by_reason(returns: DataFrame) -> DataFrame:
     """Count and sum the returns that state a refund. Works on a stream as well."""
-    return summarise(
-        returns.where(F.col("refund").isNotNull()),
-        ["reason"],
-        total_returns=F.count("*"),
-        total_refund_amount=F.sum("refund"),
-        first_seq=F.min("seq"),
-    )
+    stated, refunds = returns.where(F.col("refund").isNotNull()), {"total_refund_amount": ["refund"]}
+    return sum_exactly(stated, ["reason"], refunds, total_returns=F.count("*"), first_seq=F.min("seq"))
 
 
 @job("seq bigint, shipment_id string, carrier string, is_late boolean, shipment_class string")

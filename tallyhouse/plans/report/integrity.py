@@ -81,13 +81,14 @@ def find_bad_keys(orders: DataFrame, customers: DataFrame, products: DataFrame)
     }
 
 
-def screen_orders(feeds: Feeds) -> DataFrame:
+def screen_orders(feeds: Feeds, bad_keys: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Every order record with the ``cause`` that keeps it out of the report, or null.
 
     Bad keys are usually few. They are written out first, so that Spark broadcasts them if their files are small,
-    and the orders are spared the shuffles that joins with the whole master feeds would take.
+    and the orders are spared the shuffles that joins with the whole master feeds would take. A caller that has found
+    the ``bad_keys`` already can pass them.
     """
-    bad_keys = find_bad_keys(feeds.orders, feeds.customers, feeds.products)
+    bad_keys = bad_keys or find_bad_keys(feeds.orders, feeds.customers, feeds.products)
     screened = feeds.orders
     for key, bad in zip(bad_keys, concurrently(screened.sparkSession, materialize_table, bad_keys.values())):
         screened = lookup(screened, bad.select(key, F.col("fault").alias(f"{key}_fault")), key, "left")

@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.exact_sums import is_text
+
 ENTRY_COLUMNS = (
     "section string, pos bigint, item string, name string, amount double, total bigint, on_time bigint, "
     "delayed bigint, undelivered bigint"
@@ -23,9 +25,11 @@ class Section(NamedTuple):
         return [F.col(column).alias(field) for field, column in self.fields.items()]
 
     def entries(self, records: DataFrame) -> DataFrame:
-        """Numbered records with the document's field names, as flat entries."""
+        """Numbered records with the document's field names, as flat entries. Decimal text becomes a double."""
         columns = [F.col(field).alias(column) for field, column in self.fields.items()]
         flat = records.select(F.lit(self.title).alias("section"), "pos", *columns)
+        if "amount" in flat.columns and is_text(flat, "amount"):
+            flat = flat.withColumn("amount", F.col("amount").cast("double"))
         return flat.withColumn("item", F.col("item").cast("string"))
 
 

@@ -1,5 +1,8 @@
 """The hand-in document: the business report beside the performance figures of a report run."""
 
+import operator
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from tallyhouse.plans.report.business import REPORT_FUNCTION, build_report
 from tallyhouse.plans.report.layout import report_lists
 from tallyhouse.plans.telemetry.monitor import summarise_runs
 from tallyhouse.registry import job
+from tallyhouse.session import concurrently
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.tables import READINGS, RUNS, read_tables
 from tallyhouse.storage.documents import write_document
@@ -48,8 +52,12 @@ def publish_latest_payload(feeds: Feeds, runs: DataFrame, readings: DataFrame, o
     if latest is None:
         return empty_frame(runs.sparkSession, LEAF_COLUMNS)
     is_latest = F.col("run_id") == latest.run_id
-    run_summary = materialize(summarise_runs(runs.where(is_latest), thin(readings.where(is_latest))))
-    entries = build_report(feeds)
+
+    def summarise_latest() -> DataFrame:
+        return materialize(summarise_runs(runs.where(is_latest), thin(readings.where(is_latest))))
+
+    steps = [summarise_latest, partial(build_report, feeds)]
+    run_summary, entries = concurrently(runs.sparkSession, operator.call, steps)
     write_payload(entries, run_summary, latest.run_id, outbox)
     return payload_leaves(entries, run_summary)
 

@@ -7,9 +7,10 @@ ordered first ranks higher.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyhouse.functions.dates import strict_date
-from tallyhouse.functions.numbers import line_amount
+from tallyhouse.functions.numbers import line_amount, wide
 from tallyhouse.operators.frames import summarise
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import with_position
@@ -74,7 +75,8 @@ def name_products(totals: DataFrame, products: DataFrame) -> DataFrame:
 def revenue_by_product(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Units and revenue of each ordered product. Orders are summed first, so only totals meet the catalogue."""
     counted = orders.where(F.col("quantity").isNotNull())
-    totals = summarise(counted, ["product_id"], units=F.sum("quantity"), first_seq=F.min("seq"))
+    quantity = wide("quantity") if isinstance(orders.schema["quantity"].dataType, IntegralType) else "quantity"
+    totals = summarise(counted, ["product_id"], units=F.sum(quantity), first_seq=F.min("seq"))
     priced = name_products(totals, products).where(F.col("price").isNotNull())
     return priced.withColumn("total_revenue", line_amount("units"))
 

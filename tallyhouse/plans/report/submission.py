@@ -1,6 +1,5 @@
 """The full command: run the report under the monitor, log the run and hand the payload to an evaluator."""
 
-import json
 import os
 import posixpath
 import urllib.request
@@ -12,12 +11,10 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import or_zero
-from tallyhouse.operators.frames import named
+from tallyhouse.operators.frames import conform
 from tallyhouse.operators.thinning import thin
 from tallyhouse.plans.report.business import REPORT_FUNCTION, RUN_LOG_FOLDER, publish_report
 from tallyhouse.plans.report.integrity import require_clean
-from tallyhouse.plans.report.layout import SECTIONS
 from tallyhouse.plans.report.payload import OUTBOX_FOLDER, write_payload
 from tallyhouse.plans.telemetry.monitor import SUMMARY_COLUMNS, TimedCall, append_run_log, summarise_runs
 from tallyhouse.registry import job
@@ -26,6 +23,8 @@ from tallyhouse.sources.probe import ProcessProbe
 from tallyhouse.storage.files import Files
 from tallyhouse.storage.scratch import materialize, output_folder
 
+OUTCOME_COLUMNS = f"{SUMMARY_COLUMNS}, report_entries bigint, payload_file string, submitted boolean, reply string"
+
 
 @dataclass(frozen=True)
 class Evaluator:
@@ -53,19 +52,6 @@ class Evaluator:
             return reply.read().decode()
 
 
-def cross_check(entries: DataFrame, feeds: Feeds) -> str:
-    """Stand in for an evaluator: say, as JSON, whether the report's lists add up to the totals of the feeds."""
-    carriers, reasons = (entries.where(F.col("section") == SECTIONS[name].title) for name in ("carriers", "reasons"))
-    sides = {
-        "shipments": (carriers.agg(F.expr("sum(on_time + delayed + undelivered)")), feeds.shipments.agg(F.count("*"))),
-        "returns": (reasons.agg(F.sum("total")), feeds.returns.agg(F.count("refund"))),
-        "refunds": (reasons.agg(F.sum("amount")), feeds.returns.agg(F.sum("refund"))),
-    }
-    agree = {name: or_zero(reported.scalar()) == or_zero(fed.scalar()) for name, (reported, fed) in sides.items()}
-    checks = entries.sparkSession.range(1).select(*named(agree)).first().asDict()
-    return json.dumps({"evaluator": "cross_check", "accepted": all(checks.values()), "checks": checks})
-
-
 def measure_and_submit(
     spark: SparkSession,
     load_feeds: Callable[[], Feeds],
@@ -76,7 +62,8 @@ def measure_and_submit(
     """Publish the report while measuring it; return the run's summary, its payload file and the reply.
 
     A run that fails is logged, submits nothing and raises. With ``strict``, one unusable record fails it.
-    Without an evaluator the payload waits in the outbox, and the reply is that of ``cross_check``.
+    Without an evaluator the payload waits in the outbox, and the reply is null. CPU and memory are those of the
+    application's own machine, so on a cluster they leave the executors out.
     """
     call, probe = TimedCall(REPORT_FUNCTION), ProcessProbe()
     try:
@@ -93,17 +80,17 @@ def measure_and_submit(
         "report_entries": entries.count(),
         "payload_file": posixpath.basename(payload_path),
         "submitted": evaluator is not None,
-        "reply": evaluator.submit(Files(spark), payload_path) if evaluator else cross_check(entries, feeds),
+        "reply": evaluator.submit(Files(spark), payload_path) if evaluator else None,
     }
-    return summary.withColumns({name: F.lit(value) for name, value in outcome.items()})
+    return conform(summary.withColumns({name: F.lit(value) for name, value in outcome.items()}), OUTCOME_COLUMNS)
 
 
-@job(f"{SUMMARY_COLUMNS}, report_entries bigint, payload_file string, submitted boolean, reply string")
+@job(OUTCOME_COLUMNS)
 def measured_report_submission(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run and measure the report, log the run, and send the payload to the evaluator if one is configured.
 
     The evaluator is named by ``EVALUATOR_URL`` and ``API_KEY``. The one row returned is the run's log record with
-    the name of its payload file and the ``reply``.
+    the name of its payload file and the ``reply``, which is null if nothing was ``submitted``.
     """
     evaluator = Evaluator.from_environment()
     folder = output_folder(spark, output_dir, "submission")

@@ -1,5 +1,6 @@
 """The report from JSON files to JSON document. The people, keys and broken files are made up for the tests."""
 
+import gzip
 import io
 import json
 import urllib.error
@@ -9,12 +10,13 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.cli import main
-from tallyhouse.plans.report.business import build_report, business_report, publish_report
+from tallyhouse.plans.report.business import business_report, publish_report
 from tallyhouse.plans.report.integrity import UnusableFeeds
 from tallyhouse.plans.report.payload import report_payload
-from tallyhouse.plans.report.sales import best_customers
-from tallyhouse.plans.report.submission import cross_check, measured_report_submission
+from tallyhouse.plans.report.sales import best_customers, top_products
+from tallyhouse.plans.report.submission import measured_report_submission
 from tallyhouse.session import setting
+from tallyhouse.sources import json_files
 from tallyhouse.sources.feeds import Feeds, read_feed
 from tallyhouse.sources.tables import CUSTOMERS, ORDERS, PRODUCTS, SCHEMAS, table_path
 from tallyhouse.storage.files import Files
@@ -138,7 +140,7 @@ def test_unusable_records_are_quarantined_with_their_cause(spark, shop, out):
         ("orders", 7, "order_without_quantity"),
         ("returns", 1, "return_without_refund"),
     ]
-    assert json.loads(quarantine[0][3]) == {"id": None, "order_date": None, **STRANGER}
+    assert [row[3] for row in quarantine] == [*map(json.dumps, bad_orders), '{"reason": "broken"}']
 
 
 def test_a_failed_strict_run_keeps_the_earlier_report_and_is_logged(shop, out):
@@ -173,13 +175,35 @@ def test_ties_go_to_whoever_ordered_first_and_the_cut_is_exact(spark):
     assert rows_of(best, "pos", "customer_id") == list(enumerate("fbead", 1))
 
 
-@pytest.mark.parametrize("text", ["", " ", '[{"id": "a"}', '{"id": "a"}', '[{"id": "a"}] x', '[{"id": "a"}, 3]'])
+@pytest.mark.parametrize(
+    "text",
+    ["", " ", '[{"id": "a"}', '{"id": "a"}', '[{"id": "a"}] x', '[{"id": "a"}, 3]', "[{},]", "[{}],[{}]", "[1e99]"],
+)
 def test_a_malformed_file_fails_the_read(spark, tmp_path, text):
     (tmp_path / "customers.json").write_text(text)
     with pytest.raises(Exception, match="malformed JSON"):
         read_feed(spark, "customers", str(tmp_path / "customers.json")).collect()
 
 
+def test_an_empty_file_under_a_glob_fails_the_read(spark, tmp_path):
+    (tmp_path / "a.json").write_text("[{}]")
+    (tmp_path / "b.json").touch()
+    with pytest.raises(Exception, match="malformed JSON in .*b.json"):
+        read_feed(spark, "customers", f"{tmp_path}/*.json")
+
+
+def test_large_and_compressed_files_are_streamed_in_order(spark, tmp_path, monkeypatch):
+    def array(numbers):
+        return json.dumps([{"id": number, "name": '"}, {\\'} for number in numbers]).encode()
+
+    (tmp_path / "a ä.json").write_bytes(array(range(3000)))
+    (tmp_path / "b.json.gz").write_bytes(gzip.compress(array([3000])))
+    (tmp_path / "c.json.gz").write_bytes(gzip.compress(array(range(3001, 4000))))
+    monkeypatch.setattr(json_files, "WHOLE_FILE_BYTES", 500)
+    rows = rows_of(read_feed(spark, "customers", str(tmp_path)), "seq", "id", "name")
+    assert [row[1:] for row in rows] == [(str(number), '"}, {\\') for number in range(4000)]
+
+
 @pytest.mark.parametrize("suffix", ["json", "jsonl"])
 def test_records_keep_their_order_across_files_and_splits(spark, tmp_path, suffix):
     for name, numbers in [("b b", range(3, 900)), ("c", range(900, 1000)), ("a", range(3))]:
@@ -214,7 +238,42 @@ def test_json_numbers_keep_their_fractions_and_product_ids_can_be_text(shop, out
     assert (best["product_id"], best["total_revenue"]) == ("sku-1", 1.1725)
     assert report["return_reason_analysis"][0]["total_refund_amount"] == 1.005
     with pytest.raises(TypeError, match="product_id has different types"):
-        main(["report", "--output-dir", out, "--schema", "orders", orders])
+        main(["report", "--output-dir", out, "--schema", "orders", orders, "--schema", "products", SCHEMAS[PRODUCTS]])
+
+
+def listed(out, title):
+    return [tuple(entry.values()) for entry in read_json(out, "report.json")[title]]
+
+
+def test_ids_keep_their_json_type_and_numbers_their_digits(shop, out):
+    shop["customers"].write_text('[{"id": 7, "name": "Number"}, {"id": "7", "name": "Text"}]')
+    shop["products"].write_text('[{"id": "sku-1", "price": 6e4}]')
+    shop["orders"].write_text(
+        '[{"customer_id": 7.0, "product_id": "sku-1", "quantity": 1.2345},'
+        ' {"customer_id": "7", "product_id": "sku-1", "quantity": 0.0004}]'
+    )
+    assert main(["report", "--output-dir", out, "--strict"]) == 0
+    assert listed(out, "top_5_customers_by_total_spend") == [("7", "Number", 74_070), ("7", "Text", 24)]
+    assert listed(out, "top_5_products_by_revenue") == [("sku-1", None, 74_094)]
+
+
+def test_the_sixtieth_decimal_decides_a_ranking(shop, out):
+    order = '{"customer_id": "%s", "product_id": 1, "quantity": %s}'
+    shop["orders"].write_text(f"[{order % ('k1', 1)}, {order % ('k2', '1.' + '1'.zfill(60))}]")
+    main(["report", "--output-dir", out])
+    assert [entry[0] for entry in listed(out, "top_5_customers_by_total_spend")] == ["k2", "k1"]
+
+
+def test_a_declared_type_refuses_what_it_would_have_to_round(spark, tmp_path):
+    (tmp_path / "products.json").write_text('[{"price": 2.345}, {"price": 2.340}, {"price": 25e-1}]')
+    products = read_feed(spark, "products", str(tmp_path), SCHEMAS[PRODUCTS])
+    assert [price and float(price) for _, price in rows_of(products, "seq", "price")] == [None, 2.34, 2.5]
+
+
+def test_units_beyond_64_bits_still_rank(spark, tmp_path):
+    orders = [{"product_id": 1, "quantity": 2**62}] * 2
+    tables = write_tables(tmp_path, shop_orders=orders, shop_products=[{"id": 1, "price": 2}])
+    assert rows_of(top_products(spark, tables), "total_revenue") == [(2.0**64,)]
 
 
 def test_fractional_quantities_and_prices_need_no_schema(shop, out):
@@ -257,12 +316,12 @@ def test_a_measured_run_is_logged_and_submitted(shop, evaluator, out, capsys):
     assert '{"score": 1}' in capsys.readouterr().out
 
 
-def test_without_an_evaluator_the_report_is_checked_against_the_feeds(spark, shop, awkward_dir, sample_dir, out):
+def test_without_an_evaluator_there_is_no_reply_and_the_command_fails(spark, shop, awkward_dir, out):
+    with pytest.raises(ValueError, match="EVALUATOR_URL"):
+        main(["submit", "--output-dir", out])
     outcome = measured_report_submission(spark, awkward_dir, out).first()
-    assert not outcome.submitted and json.loads(outcome.reply)["accepted"]
+    assert not outcome.submitted and outcome.reply is None
     assert list(file_contents(f"{out}/outbox")) == [outcome.payload_file]
-    other_report = build_report(Feeds.from_folder(spark, sample_dir))
-    assert not any(json.loads(cross_check(other_report, Feeds.from_folder(spark, awkward_dir)))["checks"].values())
 
 
 def test_a_failed_run_is_logged_and_not_submitted(shop, evaluator, out):
