@@ -16,7 +16,7 @@ from tallyhouse.plans.report.sales import TOP_K, dated, highest_first, name_cust
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import CUSTOMERS, ORDERS, PRODUCTS, read_tables
 from tallyhouse.storage.scratch import materialize, output_folder
-from tallyhouse.storage.versions import publish_partitions
+from tallyhouse.storage.versions import publish_partitions, published_partitions
 
 TOP_LIST_COLUMNS = (
     "order_month string, section string, pos bigint, item string, name string, amount double, previous_pos bigint"
@@ -82,12 +82,13 @@ def monthly_top_lists(
     """Write the two top lists of every month, or of the given ``yyyy-MM`` months, into one folder each.
 
     ``previous_pos`` is the entry's rank among all customers or products of the calendar month before, however low;
-    it is null for one that had no sales then.
+    it is null for one that had no sales then. A month that is rerun and now has no counted order is left empty.
     """
     orders, products, customers = read_tables(spark, data_dir, ORDERS, PRODUCTS, CUSTOMERS)
     lists = rank_by_month(_needed_for(orders, months) if months else orders, products, customers)
     lists = materialize(conform(lists.where(F.col("order_month").isin(*months)) if months else lists, TOP_LIST_COLUMNS))
-    publish_partitions(lists, f"{output_folder(spark, output_dir, 'monthly')}/top_lists", "order_month")
+    path = f"{output_folder(spark, output_dir, 'monthly')}/top_lists"
+    publish_partitions(lists, path, "order_month", covered=months or published_partitions(spark, path))
     return lists
 
 

@@ -7,14 +7,14 @@ field becomes null and costs the record nothing else.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_values import allow_repeated_fields, parse_records
+from tallyhouse.functions.json_values import allow_repeated_fields, exact_numbers, parse_records
 from tallyhouse.operators.frames import first_label, summarise, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.registry import job
 from tallyhouse.sources.feeds import RecordLayout
 from tallyhouse.sources.tables import FEED_FILES, FEED_TABLES, SCHEMAS, read_table
 from tallyhouse.storage.scratch import materialize_table, output_folder
-from tallyhouse.storage.store import Changes, Store, Table
+from tallyhouse.storage.store import Changes, Store, Table, with_deletions
 
 MANIFEST = Table(
     "manifest",
@@ -25,7 +25,9 @@ QUARANTINE = Table("quarantine", "file_id bigint, drop_id bigint, kind string, b
 
 # Each feed's columns, with the record's file, position and drop in place of its seq.
 RECORD_TABLES = {
-    kind: Table(kind, SCHEMAS[table].replace("seq bigint", "file_id bigint, pos bigint, drop_id bigint"))
+    kind: Table(
+        kind, SCHEMAS[table].replace("seq bigint", "file_id bigint, pos bigint, drop_id bigint"), key=("file_id", "pos")
+    )
     for kind, table in FEED_TABLES.items()
 }
 
@@ -34,7 +36,7 @@ def scan_files(files: DataFrame, kind: str) -> DataFrame:
     """The typed records of every well-formed file of one kind, each with its ``pos`` in the file, from 1."""
     allow_repeated_fields(files.sparkSession)
     layout = RecordLayout(kind)
-    records = _numbered(files.where(F.col("kind") == kind), parse_records(F.col("body"), layout.fields))
+    records = _numbered(files.where(F.col("kind") == kind), parse_records(exact_numbers(F.col("body")), layout.fields))
     return records.select("file_id", "pos", "drop_id", *layout.columns(F.col("record")))
 
 
@@ -43,9 +45,8 @@ def open_ingest(spark: SparkSession, path: str) -> Store:
 
 
 def loaded_records(store: Store, kind: str) -> DataFrame:
-    """One of the five typed tables. The manifest takes a superseded file's rows out of it, all in one step."""
-    superseded = store.read(MANIFEST).where((F.col("kind") == kind) & (F.col("outcome") == "superseded"))
-    return lookup(store.read(RECORD_TABLES[kind]), superseded.select("file_id"), "file_id", "left_anti")
+    """One of the five typed tables."""
+    return store.read(RECORD_TABLES[kind])
 
 
 def ingest_files(store: Store, files: DataFrame) -> None:
@@ -75,14 +76,18 @@ def _load(store: Store, arrivals: DataFrame) -> Changes:
     changed = materialize_table(judged.where(~F.col("outcome").eqNullSafe(F.col("was"))))
     loaded = parsed.join(changed.where(F.col("outcome") != "loaded"), "file_id", "left_anti")
 
-    def new_records(kind: str) -> DataFrame:
+    def record_changes(kind: str) -> DataFrame:
         records = _numbered(loaded.where(F.col("kind") == kind), F.col(kind))
-        return records.select("file_id", "pos", "drop_id", "record.*")
+        replaced = changed.where((F.col("kind") == kind) & (F.col("was") == "loaded") & (F.col("records") > 0))
+        return with_deletions(
+            records.select("file_id", "pos", "drop_id", "record.*"),
+            replaced.select("file_id", F.explode(F.sequence(F.lit(1), "records")).alias("pos")),
+        )
 
     return {
         MANIFEST: changed,
         QUARANTINE: parsed.where(is_feed & F.col("records").isNull()),
-        **{table: new_records(kind) for kind, table in RECORD_TABLES.items()},
+        **{table: record_changes(kind) for kind, table in RECORD_TABLES.items()},
     }
 
 
@@ -95,7 +100,7 @@ def _parse(files: DataFrame) -> DataFrame:
     def typed_records(kind: str) -> Column:
         return F.when(F.col("kind") == kind, F.transform(elements, lambda it: F.struct(*layouts[kind].columns(it))))
 
-    return files.withColumn("elements", parse_records(F.col("body"), fields)).select(
+    return files.withColumn("elements", parse_records(exact_numbers(F.col("body")), fields)).select(
         "file_id",
         "drop_id",
         "kind",

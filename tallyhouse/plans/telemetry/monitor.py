@@ -15,7 +15,7 @@ from tallyhouse.registry import job
 from tallyhouse.sources.tables import READINGS, RUNS, SCHEMAS, read_tables
 from tallyhouse.storage.appends import append_json_lines
 from tallyhouse.storage.files import Files
-from tallyhouse.storage.scratch import materialize, output_folder
+from tallyhouse.storage.scratch import materialize
 
 # A run's status in the log: this word, or this prefix and the error message.
 SUCCESS = "success"
@@ -128,7 +128,7 @@ def run_monitor_log(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     CPU and memory figures are taken over the thinned readings and rounded half to even. ``timestamp`` is the run's
     end in UTC, and ``status`` is ``success`` or ``failed:`` with the error. A run already in ``run_log`` is
-    returned but not logged again.
+    returned but not logged again. Without an ``output_dir`` nothing is written.
     """
     runs, readings = read_tables(spark, data_dir, RUNS, READINGS)
-    return monitor_runs(runs, readings, f"{output_folder(spark, output_dir, 'monitor')}/run_log")
+    return monitor_runs(runs, readings, output_dir and f"{output_dir}/run_log")

@@ -9,12 +9,13 @@ So readers never see half an output, a stopped rerun leaves the last one in forc
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.frames import empty_frame, union_all
+from tallyhouse.session import concurrently
 from tallyhouse.storage.files import Files
 
 
@@ -42,15 +43,34 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(current_version(spark, path))
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of a Parquet table."""
-    return spark.read.parquet(current_version(spark, path))
+def publish_tables(path: str, **tables: DataFrame) -> None:
+    """Make several Parquet tables current at once, as the folders of one version."""
+    spark = next(iter(tables.values())).sparkSession
+    with new_version(spark, path) as folder:
+        concurrently(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
+
+
+def read_published(spark: SparkSession, path: str, name: str = "") -> DataFrame:
+    """The current version of a Parquet table, or of the named one of several."""
+    return spark.read.parquet(f"{current_version(spark, path)}/{name}")
+
 
+def publish_partitions(rows: DataFrame, path: str, partition: str, covered: Iterable[str] = ()) -> None:
+    """Write one folder per value of the ``partition`` column. They replace the earlier ones of those values only.
 
-def publish_partitions(rows: DataFrame, path: str, partition: str) -> None:
-    """Write one folder per value of the ``partition`` column. They replace the earlier ones of those values only."""
+    A ``covered`` value that has no rows gets an empty folder, and so is replaced by nothing.
+    """
+    files = Files(rows.sparkSession)
     with new_version(rows.sparkSession, path) as folder:
         rows.hint("rebalance", partition).write.partitionBy(partition).parquet(folder)
+        for value in covered:
+            files.make_folder(f"{folder}/{partition}={value}")
+
+
+def published_partitions(spark: SparkSession, path: str) -> set[str]:
+    """The values that any version of a partitioned table has a folder for."""
+    files = Files(spark)
+    return {name.partition("=")[2] for number in _numbers(files, path) for name in files.names(_folder(path, number))}
 
 
 def read_partitions(spark: SparkSession, path: str, columns: str) -> DataFrame:

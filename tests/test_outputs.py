@@ -5,6 +5,7 @@ from collections import Counter
 from functools import partial
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.cli import main
@@ -129,6 +130,28 @@ def test_rerunning_a_month_replaces_only_that_month(spark, awkward_dir, out):
     assert rows_of(stored, *lists.columns) == rows_of(lists)
 
 
+@pytest.mark.parametrize("months", [["2025-02"], []])
+def test_a_month_that_has_lost_its_orders_reads_back_empty(spark, tmp_path, out, months):
+    masters = {"shop_customers": [{"id": "k"}], "shop_products": [{"id": 1, "price": 1}]}
+    orders = [(month, None, "k", 1, 1, f"2025-0{month}-01") for month in (1, 2)]
+    monthly_top_lists(spark, write_tables(tmp_path / "both", shop_orders=orders, **masters), out)
+    monthly_top_lists(spark, write_tables(tmp_path / "one", shop_orders=orders[:1], **masters), out, months)
+    assert set(rows_of(read_partitions(spark, f"{out}/top_lists", TOP_LIST_COLUMNS), "order_month")) == {("2025-01",)}
+
+
+def test_a_resent_file_takes_the_earlier_rows_out_of_the_stored_table(spark, out):
+    files = [(1, 7, "orders", at(0), '[{"id": "a"}, {"id": "b"}]'), (2, 7, "orders", at(1), '[{"id": "c"}]')]
+    store = ingest.open_ingest(spark, out)
+    for known in (files[:1], files):
+        ingest.ingest_files(store, frame(spark, FEED_FILES, known))
+    assert rows_of(store.read(ingest.RECORD_TABLES["orders"]), "file_id", "id") == [(2, "c")]
+
+
+def test_the_monitor_writes_nothing_without_a_folder(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("tallyhouse.plans.telemetry.monitor.append_json_lines", pytest.fail)
+    assert run_monitor_log(spark, awkward_dir).count()
+
+
 def test_the_order_table_is_replaced_whole(spark, tmp_path, out):
     for key in "ab":
         order_fulfilment(spark, write_tables(tmp_path / key, shop_orders=[{"id": key}]), out)
