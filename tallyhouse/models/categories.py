@@ -1,57 +1,84 @@
-"""Filling in missing product categories from names and prices, by naive Bayes: one counting pass to train."""
+"""Filling in missing product categories from names and prices, by naive Bayes.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+The model is a table of counts by token and category, and products are scored by joining it, so there may be any
+number of either.
+"""
+
+from typing import NamedTuple, Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import folded
-from tallyhouse.models.saving import save_model
+from tallyhouse.models.saving import load_model_table, save_model
+from tallyhouse.operators.frames import summarise
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ranking import first_by
 from tallyhouse.plans.report.sales import catalog
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import PRODUCTS, read_table
-from tallyhouse.storage.scratch import materialize, output_folder
+from tallyhouse.storage.scratch import materialize_table, output_folder
 
 # One product in this many, by id, is kept out of training to measure the model on.
 HOLD_OUT_EVERY = 5
 
-_HASHED_TOKENS = 1 << 15
+# Every token counts as seen this often in every category.
+SMOOTHING = 0.05
 
-# The words of the name, and a price band that widens with the price.
-_TOKENS = r"""
-    SELECT *, array_compact(array_append(
-        regexp_extract_all(lower(coalesce(product_name, '')), r'[\p{L}\p{M}\p{N}]+', 0),
-        concat('price band ', floor(log2(price)))
-    )) AS tokens
-    FROM __THIS__
-"""
+
+class CategoryModel(NamedTuple):
+    """``counts`` of (token, category, products), and ``categories`` with their numbers of products and tokens."""
+
+    counts: DataFrame
+    categories: DataFrame
+
+    @classmethod
+    def fit(cls, examples: DataFrame) -> Self:
+        """Learn ``known_category`` from ``product_name`` and ``price``."""
+        described = examples.select(F.col("known_category").alias("category"), _tokens().alias("tokens"))
+        every_token = described.withColumn("token", F.explode("tokens"))
+        counts = summarise(every_token, ["token", "category"], products=F.count("*"))
+        categories = summarise(described, ["category"], members=F.count("*"), tokens=F.sum(F.size("tokens")))
+        return cls(materialize_table(counts), materialize_table(categories))
+
+    @classmethod
+    def load(cls, spark: SparkSession, output_dir: str) -> Self:
+        return cls(*[load_model_table(spark, output_dir, name) for name in cls._fields])
+
+    def predict(self, products: DataFrame) -> DataFrame:
+        """Add the likeliest ``predicted_category`` of those that share a token with a product, or else the largest."""
+        vocabulary = self.counts.select("token").distinct()
+        largest = self.categories.orderBy(F.desc("members"), "category").select("category").limit(1).scalar()
+        tokens = products.select("product_id", F.size(_tokens()).alias("length"), F.explode(_tokens()).alias("token"))
+        candidates = summarise(
+            lookup(tokens, self.counts, "token", "left"),
+            ["product_id", "length", "category"],
+            evidence=F.sum(F.log1p(F.col("products") / SMOOTHING)),
+        )
+        unseen = F.log(SMOOTHING / (F.col("tokens") + SMOOTHING * (vocabulary.count() + 1)))
+        # Rounding hides the order in which the evidence was added, so that ties are always ties.
+        score = F.round(F.log("members") + F.col("evidence") + F.col("length") * unseen, 9)
+        best = first_by(lookup(candidates, self.categories, "category", "left"), "product_id", [-score, "category"])
+        predicted = products.join(best.select("product_id", "category"), "product_id", "left")
+        return predicted.withColumn("predicted_category", F.coalesce("category", largest)).drop("category")
 
 
-def fit_category_model(examples: DataFrame) -> PipelineModel:
-    """Learn ``known_category`` from ``product_name`` and ``price``. The model adds ``predicted_category``."""
-    labels = StringIndexer(inputCol="known_category", outputCol="label").fit(examples)
-    stages = [
-        SQLTransformer(statement=_TOKENS),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_TOKENS, binary=True),
-        NaiveBayes(smoothing=0.01),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
-    ]
-    return Pipeline(stages=stages).fit(labels.transform(examples))
+def _tokens() -> Column:
+    """The different words of the name, and a price band that widens with the price."""
+    words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    band = F.concat(F.lit("price band "), F.floor(F.log2("price")).cast("string"))
+    return F.array_distinct(F.array_compact(F.array_append(words, band)))
 
 
 def fill_categories(products: DataFrame, output_dir: str) -> DataFrame:
     """Train and save the model, and predict for the held-out products and for those without a category."""
-    known = materialize(
+    known = materialize_table(
         catalog(products).select("product_id", "product_name", "price", folded("category").alias("known_category"))
     )
     is_training = F.col("known_category").isNotNull() & (F.col("product_id") % HOLD_OUT_EVERY != 0)
-    training, others = known.where(is_training), known.where(~is_training)
-    if training.isEmpty():
-        return others.withColumn("predicted_category", F.lit(None))
-    model = fit_category_model(training)
-    save_model(products.sparkSession, model, output_dir)
-    return model.transform(others)
+    model = CategoryModel.fit(known.where(is_training))
+    save_model(products.sparkSession, None, output_dir, **model._asdict())
+    return model.predict(known.where(~is_training))
 
 
 @job("product_id bigint, known_category string, predicted_category string")

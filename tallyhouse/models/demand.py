@@ -1,16 +1,15 @@
-"""Daily demand per category.
+"""Daily demand per category: its recent level times its own pattern over the week.
 
-Units swing with a few bulk orders, so the forecast is put together from steadier parts: a category's recent
-orders per day, the weekday's share of its week, and its usual units per order. A category with little history
-borrows the last two from the whole shop.
+Both are medians of the category's daily units. A freak order therefore moves neither, while a category that always
+sells in bulk is forecast in bulk.
 """
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import or_zero
+from tallyhouse.functions.numbers import or_zero, wide
 from tallyhouse.operators.frames import summarise
 from tallyhouse.plans.report.sales import dated, price_orders
 from tallyhouse.registry import job
@@ -20,13 +19,9 @@ from tallyhouse.storage.scratch import materialize
 FORECAST_FROM = datetime.date(2025, 6, 3)
 HORIZON_DAYS = 28
 
-# Each week counts this much as the one after it towards a category's level.
-_WEEKLY_DECAY = 0.85
-# The shop's own pattern counts as this many orders of every category.
-_BORROWED_ORDERS = 2_000
-# An order above this quantile of quantity, or of this many units, is a bulk order and counts as one of that size.
-_BULK_QUANTILE = 0.995
-_BULK_UNITS = 10_000
+# How many of the last weeks give the pattern of weekdays, and how many the level.
+PATTERN_WEEKS = 26
+LEVEL_WEEKS = 4
 
 
 def forecast_demand(
@@ -34,36 +29,31 @@ def forecast_demand(
 ) -> DataFrame:
     """Each category's ``forecast_units`` per day from ``start``, from earlier orders only, and its actual units."""
     sold = price_orders(dated(orders).where(F.col("quantity") > 0), products).where(F.col("category").isNotNull())
-    counts = materialize(summarise(sold, ["category", "order_day", "quantity"], orders=F.count("*")))
-    actual = summarise(counts, ["category", "order_day"], actual_units=F.sum(F.col("quantity") * F.col("orders")))
+    actual = materialize(summarise(sold, ["category", "order_day"], actual_units=F.sum(wide("quantity"))))
     horizon = F.explode(F.sequence(F.lit(start), F.date_add(F.lit(start), days - 1))).alias("order_day")
-    calendar = _weekly_profiles(counts.where(F.col("order_day") < start), start).select("*", horizon)
-    forecast = calendar.withColumn("forecast_units", F.get("weekday_units", F.weekday("order_day")))
+    calendar = _weekly_profiles(actual.where(F.col("order_day") < start), start).select("*", horizon)
+    expected = F.coalesce(F.try_element_at("weekday_units", F.weekday("order_day")), "any_day_units")
+    forecast = calendar.withColumn("forecast_units", expected)
     return forecast.join(actual, ["category", "order_day"], "left").withColumn("actual_units", or_zero("actual_units"))
 
 
 def _weekly_profiles(history: DataFrame, start: datetime.date) -> DataFrame:
-    """Per category, the units to expect on each day of the week."""
-    weeks_ago = F.floor((F.datediff(F.lit(start), "order_day") - 1) / 7)
-    orders, size = F.col("orders"), F.least("quantity", F.lit(_BULK_UNITS))
-    bulk, oldest = history.agg(F.percentile(size, _BULK_QUANTILE, orders), F.max(weeks_ago)).first()
-    sums = {
-        "orders": F.sum(orders),
-        "units": F.sum(orders * F.least("quantity", F.lit(bulk))),
-        **{f"on_{day}": F.sum(F.when(F.weekday("order_day") == day, orders).otherwise(0)) for day in range(7)},
-    }
-    shop = summarise(history, [], **sums).first()
-
-    def per_order(name: str) -> Column:
-        borrowed = _BORROWED_ORDERS * shop[name] / shop["orders"] if shop["orders"] else 0
-        return (F.col(name) + borrowed) / (orders + _BORROWED_ORDERS)
-
-    week_weights = (1 - _WEEKLY_DECAY ** ((oldest or 0) + 1)) / (1 - _WEEKLY_DECAY)
-    weekly_orders = F.sum(orders * F.pow(F.lit(_WEEKLY_DECAY), weeks_ago)) / week_weights
-    weekly_units = F.col("weekly_orders") * per_order("units")
-    return summarise(history, ["category"], weekly_orders=weekly_orders, **sums).select(
-        "category", F.array(*[weekly_units * per_order(f"on_{day}") for day in range(7)]).alias("weekday_units")
-    )
+    """Per category, the units to expect on each weekday that has passed since its first sale, and on any other."""
+    eve = F.date_sub(F.lit(start), 1)
+    first_day = F.greatest(F.min("order_day"), F.date_sub(F.lit(start), 7 * PATTERN_WEEKS))
+    calendar = summarise(history, ["category"], days=F.sequence(first_day, eve))
+    days = calendar.select("category", F.explode("days").alias("order_day")).join(history, history.columns[:2], "left")
+    units, usual = or_zero("actual_units").cast("double"), F.col("usual")
+    # A category has one row per day of the last weeks, whatever it sells.
+    same_weekday = Window.partitionBy("category", "weekday")
+    days = days.withColumn("weekday", F.weekday("order_day")).withColumn("usual", F.median(units).over(same_weekday))
+    is_recent = F.datediff(eve, "order_day") < 7 * LEVEL_WEEKS
+    level = F.median(F.when(is_recent, F.try_divide(units, usual))).over(Window.partitionBy("category"))
+    # Where a weekday usually sells nothing there is no pattern to scale, but sales may have started lately.
+    expected = F.when(usual > 0, usual * level).otherwise(F.median(F.when(is_recent, units)).over(same_weekday))
+    last_week = days.withColumn("expected", expected).where(F.datediff(eve, "order_day") < 7)
+    by_weekday = F.map_from_entries(F.collect_list(F.struct("weekday", "expected")))
+    return summarise(last_week, ["category"], weekday_units=by_weekday, any_day_units=F.median("expected"))
 
 
 @job("category string, order_day date, actual_units bigint, forecast_units double")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.storage.versions import current_version, new_version
 
 
-def save_model(spark: SparkSession, model: PipelineModel, output_dir: str, **tables: DataFrame) -> None:
-    """Save a pipeline together with any ``tables`` that its features are looked up in."""
+def save_model(spark: SparkSession, model: PipelineModel | None, output_dir: str, **tables: DataFrame) -> None:
+    """Save a pipeline together with any ``tables`` that it looks things up in. A model may be tables alone."""
     with new_version(spark, f"{output_dir}/model") as folder:
-        model.save(f"{folder}/pipeline")
+        if model is not None:
+            model.save(f"{folder}/pipeline")
         for name, table in tables.items():
             table.write.parquet(f"{folder}/tables/{name}")
 

@@ -1,24 +1,41 @@
 """The models beat their baselines on held-out data, use nothing from it, and cope with any input."""
 
+import datetime
 import math
+import random
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.models.categories import product_category_model
+from tallyhouse.models.categories import CategoryModel, product_category_model
 from tallyhouse.models.demand import demand_forecast, forecast_demand
 from tallyhouse.models.recommendations import product_recommendations
 from tallyhouse.models.repeat_purchase import FEATURES, QUARTER_START, loyalty_examples, repeat_purchase_model
 from tallyhouse.models.return_risk import SCORE_FROM, ReturnRisk, return_examples, return_risk_model
+from tallyhouse.models.risk import score_risk
 from tallyhouse.models.run_failure import failure_examples, run_failure_model
 from tallyhouse.models.saving import load_model
 from tallyhouse.models.segments import customer_segments
-from tallyhouse.models.shipment_delay import shipment_delay_model
+from tallyhouse.models.shipment_delay import delay_examples, shipment_delay_model
 from tallyhouse.sources.feeds import Feeds
-from tallyhouse.sources.tables import ORDERS, PRODUCTS, READINGS, RUNS, read_table, read_tables
+from tallyhouse.sources.tables import (
+    ORDERS,
+    PRODUCTS,
+    READINGS,
+    RETURNS,
+    RUNS,
+    SCHEMAS,
+    SHIPMENTS,
+    read_table,
+    read_tables,
+    table_path,
+)
 from tests.support import assert_same_rows, at, frame, in_order, rows_of, run_sql, write_tables
 
 VIEWS = r"""
@@ -102,6 +119,35 @@ def test_saved_classifier_gives_the_same_scores(spark, sample_dir, out):
     assert_same_rows(rows_of(ReturnRisk.load(spark, out).score(recent), "order_id", "returned", "risk"), scored)
 
 
+@pytest.mark.parametrize("classifier", [shipment_delay_model, repeat_purchase_model, run_failure_model])
+def test_a_reloaded_pipeline_gives_the_same_scores(spark, awkward_dir, out, classifier):
+    feeds, scored = Feeds.from_folder(spark, awkward_dir), classifier(spark, awkward_dir, out)
+    examples = {
+        shipment_delay_model: delay_examples(feeds),
+        repeat_purchase_model: loyalty_examples(feeds.orders, F.lit(QUARTER_START)),
+        run_failure_model: failure_examples(*read_tables(spark, awkward_dir, RUNS, READINGS)),
+    }
+    again = score_risk(load_model(spark, out), examples[classifier].join(scored, scored.columns[0], "left_semi"))
+    assert_same_rows(rows_of(again, *scored.columns[:2], "risk"), rows_of(scored))
+
+
+@pytest.mark.parametrize("classifier", [return_risk_model, shipment_delay_model])
+def test_risks_do_not_depend_on_the_outcomes_of_the_scored_rows(spark, sample_dir, tmp_path, classifier):
+    scored = run_sql(sample_dir, VIEWS + "SELECT id FROM orders WHERE day >= '2025-03-01'")
+    recent = pa.array([key for (key,) in scored])
+    for name in SCHEMAS:
+        rows = pq.read_table(table_path(sample_dir, name))
+        if name == RETURNS:
+            rows = rows.filter(pc.invert(pc.is_in(rows["order_id"], recent)))
+        if name == SHIPMENTS and classifier is shipment_delay_model:
+            late = pc.if_else(pc.is_in(rows["order_id"], recent), "true", rows["late"])
+            rows = rows.drop_columns("late").append_column("late", late)
+        pq.write_table(rows, table_path(tmp_path, name))
+    real, changed = (rows_of(classifier(spark, folder)) for folder in (sample_dir, str(tmp_path)))
+    assert [row[1] for row in real] != [row[1] for row in changed]
+    assert [row[2] for row in real] == pytest.approx([row[2] for row in changed], abs=1e-4)
+
+
 def test_loyalty_features_ignore_the_coming_quarter(spark, sample_dir):
     orders = read_table(spark, sample_dir, ORDERS)
     features = [
@@ -135,6 +181,16 @@ def test_categories_are_always_one_that_was_learned(spark, awkward_dir):
     assert {row[2] for row in predicted} <= {category for _, category in training}
 
 
+def test_thousands_of_categories_are_learned_and_saved_as_tables(spark, tmp_path, out):
+    names = [f"kind{key // 3} part" if key < 300 else f"kind{key // 3}" for key in range(9000)]
+    products = [{"id": key, "name": name, "category": f"Kind {key // 3}"} for key, name in enumerate(names)]
+    predicted = rows_of(product_category_model(spark, write_tables(tmp_path, shop_products=products), out))
+    assert len(predicted) == 1800 and all(known == guess for _, known, guess in predicted)
+    later = frame(spark, "product_id bigint, product_name string, price double", [(1, "Kind77!", 2.0), (2, None, None)])
+    guesses = CategoryModel.load(spark, out).predict(later)
+    assert rows_of(guesses, "product_id", "predicted_category") == [(1, "kind 77"), (2, "kind 1002")]
+
+
 def test_segments_are_tight_and_can_place_later_buyers(spark, sample_dir, out):
     result = customer_segments(spark, sample_dir, out)
     habits = """
@@ -168,6 +224,21 @@ def test_forecast_beats_repeating_the_last_week(spark, large_dir):
     assert error < sum(abs(actual - last_week[category, day.weekday()]) for category, day, actual, _ in forecast)
 
 
+def test_a_category_that_sells_in_bulk_is_forecast_in_bulk(spark, tmp_path):
+    rng = random.Random(0)
+    days = [datetime.date(2025, 6, 30) - datetime.timedelta(back) for back in reversed(range(120))]
+    units = {(key, day): rng.randint(*span) for key, span in [(1, (280, 320)), (2, (400, 600))] for day in days}
+    orders = [{"product_id": 2, "quantity": units[2, day], "order_date": str(day)} for day in days]
+    orders += [{"product_id": 1, "quantity": 1, "order_date": str(day)} for day in days for _ in range(units[1, day])]
+    products = [{"id": key, "category": str(key)} for key in (1, 2)]
+    forecast = rows_of(demand_forecast(spark, write_tables(tmp_path, shop_orders=orders, shop_products=products)))
+    last_week = {(str(key), day.weekday()): units[key, day] for key in (1, 2) for day in days[-35:-28]}
+    for category in "12":
+        own = [(day, actual, predicted) for name, day, actual, predicted in forecast if name == category]
+        error = sum(abs(actual - predicted) for _, actual, predicted in own)
+        assert error < sum(abs(actual - last_week[category, day.weekday()]) for day, actual, _ in own)
+
+
 def test_forecast_ignores_the_days_it_predicts(spark, awkward_dir):
     orders, products = read_tables(spark, awkward_dir, ORDERS, PRODUCTS)
     forecasts = [
