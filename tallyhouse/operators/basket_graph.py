@@ -9,6 +9,9 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import with_position
 from tallyhouse.storage.scratch import materialize_table
 
+# A hub with this many items on one page of the catalogue passes them on as a 4 KiB bitmap, and fewer as plain rows.
+DENSE_PAGE = 256
+
 _ITERATIONS_PER_CHECKPOINT = 4
 
 
@@ -42,29 +45,46 @@ class BasketGraph:
         return scores
 
     def degrees(self) -> DataFrame:
-        """Each ``item`` with its exact number of ``neighbours``. Hubs pass their items on as bitmaps."""
+        """Each ``item`` with its exact number of ``neighbours``."""
         if self._spokes is None:
             return summarise(self._edges, ["item"], neighbours=F.count("*"))
+        # The neighbours of an item that is in one basket need no counting.
+        is_alone = F.col("strength") == F.col("size") - 1
+        spokes = self._spokes.where(~is_alone).select("basket", "item")
+        on_hubs = self._spokes.select("item").distinct()
+        return union_all(
+            summarise(lookup(self._edges, on_hubs, "item", "left_anti"), ["item"], neighbours=F.count("*")),
+            self._spokes.where(is_alone).select("item", F.col("strength").alias("neighbours")),
+            # An item reaches itself through its hubs.
+            summarise(self._reached(spokes), ["item"], neighbours=F.sum("reached") - 1),
+        )
+
+    def _reached(self, spokes: DataFrame) -> DataFrame:
+        """How many different items each ``item`` of the spokes shares a hub or an edge with, in parts."""
+        members = self._spokes.select("basket", F.col("item").alias("neighbour"))
+        edges = lookup(self._edges.select("item", "neighbour"), spokes.select("item").distinct(), "item", "left_semi")
+
+        def links_to(partners: DataFrame) -> DataFrame:
+            return union_all(edges, lookup(spokes, partners, "basket").select("item", "neighbour")).distinct()
+
+        if self._spokes.where(F.col("size") >= DENSE_PAGE).isEmpty():
+            return links_to(members).withColumn("reached", F.lit(1))
         bits = with_position(self._nodes, [-F.col("strength"), "item"]).select(
             F.col("item").alias("neighbour"),
             F.bitmap_bucket_number("pos").alias("page"),
             F.bitmap_bit_position("pos").alias("bit"),
         )
-
-        def bitmaps(links: DataFrame, key: str) -> DataFrame:
-            return summarise(lookup(links, bits, "neighbour"), [key, "page"], bitmap=F.bitmap_construct_agg("bit"))
-
-        on_hubs = self._spokes.select("item").distinct()
-        hubs = bitmaps(self._spokes.withColumnRenamed("item", "neighbour"), "basket")
-        reached = union_all(
-            lookup(self._spokes.select("basket", "item"), hubs, "basket").drop("basket"),
-            bitmaps(lookup(self._edges, on_hubs, "item", "left_semi"), "item"),
-        )
-        pages = summarise(reached, ["item", "page"], reached=F.bitmap_count(F.bitmap_or_agg("bitmap")))
+        bits, page = materialize_table(bits), ["basket", "page"]
+        members = materialize_table(lookup(members, bits, "neighbour"))
+        dense = summarise(members, page, filled=F.count("*")).where(F.col("filled") >= DENSE_PAGE)
+        hubs = summarise(lookup(members, dense, page, "left_semi"), page, bitmap=F.bitmap_construct_agg("bit"))
+        pages = summarise(lookup(spokes, hubs, "basket"), ["item", "page"], bitmap=F.bitmap_or_agg("bitmap"))
+        links = lookup(links_to(lookup(members, dense, page, "left_anti")), bits, "neighbour")
+        byte = F.conv(F.hex(F.substr("bitmap", F.floor(F.col("bit") / 8) + 1, F.lit(1))), 16, 10).cast("int")
+        is_on_page = F.getbit(byte, F.col("bit") % 8).eqNullSafe(1)
         return union_all(
-            # A hub's bitmap holds the item itself.
-            summarise(pages, ["item"], neighbours=F.sum("reached") - 1),
-            summarise(lookup(self._edges, on_hubs, "item", "left_anti"), ["item"], neighbours=F.count("*")),
+            pages.select("item", F.bitmap_count("bitmap").alias("reached")),
+            lookup(links, pages, ["item", "page"], "left").where(~is_on_page).select("item", F.lit(1).alias("reached")),
         )
 
     def _flows(self, scores: DataFrame) -> DataFrame:

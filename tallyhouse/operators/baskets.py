@@ -22,7 +22,7 @@ from tallyhouse.storage.scratch import materialize_table
 SMALL_BASKET = 32
 
 # About how many pairs from large baskets one task counts at a time.
-_PAIRS_PER_BLOCK = 2_000_000
+PAIRS_PER_BLOCK = 2_000_000
 
 
 class Baskets(NamedTuple):
@@ -117,7 +117,7 @@ def _count_in_blocks(members: DataFrame, pairs: DataFrame, min_baskets: int) ->
         return pd.DataFrame({"left": left_items[left], "right": right_items[right], "baskets": totals.to_numpy()})
 
     work = summarise(members, ["basket"], pairs=F.pow(F.count("*"), 2)).agg(F.sum("pairs")).first()[0] or 0
-    blocks = max((work + pairs.count()) / _PAIRS_PER_BLOCK, 8 * shuffle_partitions(members.sparkSession))
+    blocks = max((work + pairs.count()) / PAIRS_PER_BLOCK, 8 * shuffle_partitions(members.sparkSession))
 
     def place(item: str) -> Column:
         group = F.pmod(F.xxhash64(item), F.lit(math.ceil(math.sqrt(blocks))))

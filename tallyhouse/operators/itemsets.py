@@ -1,17 +1,22 @@
 """Sets of items that occur together in the baskets of many owners."""
 
+import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.baskets import SMALL_BASKET, Baskets
+from tallyhouse.operators.baskets import PAIRS_PER_BLOCK, SMALL_BASKET, Baskets
 from tallyhouse.operators.frames import summarise, union_all
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ranking import top_k
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.storage.scratch import materialize_table
 
-# How many items of one basket share a join key when it is paired up.
-_TILE = 256
+_PAIR = ["prefix", "a", "b"]
 
 
 def frequent_itemsets(baskets: Baskets, min_owners: int) -> Iterator[DataFrame]:
@@ -42,43 +47,91 @@ def _frequent(occurrences: DataFrame, min_owners: int) -> DataFrame:
 
 
 def _pairs(endings: DataFrame) -> DataFrame:
-    """Items ``a < b`` that end the same prefix in the same basket. A big basket is spread over many tasks."""
-    tiles = F.ceil(F.col("size") / _TILE)
-    left = endings.withColumn("tile", F.pmod(F.xxhash64("item"), tiles)).withColumnRenamed("item", "a")
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
-    right = endings.select("prefix", "basket", every_tile, F.col("item").alias("b"))
-    # A broadcast would undo the spreading, and the planner does not see how much the tiles multiply the rows.
-    return left.join(right.hint("merge"), ["basket", "tile", "prefix"]).where(F.col("a") < F.col("b")).drop("tile")
+    """Items ``a < b`` that end the same prefix in the same small basket."""
+    lists = summarise(endings, ["prefix", "basket", "owner", "size"], items=F.sort_array(F.collect_list("item")))
+    firsts = lists.select("*", F.posexplode("items").alias("place", "a"))
+    later = F.slice("items", F.col("place") + 2, F.size("items"))
+    return firsts.withColumn("b", F.explode(later)).drop("items", "place")
 
 
 def _pairs_that_can_be_frequent(endings: DataFrame, min_owners: int) -> DataFrame:
-    """Like ``_pairs``, complete for every frequent pair, but without pairing up the largest baskets.
+    """Like ``_pairs``, and complete for every frequent pair, but without pairing up the large baskets.
 
-    Each item sets aside up to ``min_owners - 1`` of its owners, those with the largest baskets. A frequent
-    pair has more owners than that, so it still turns up among the rest. The baskets set aside are then only
-    probed for the pairs that they could lift to the threshold.
+    A frequent pair is either in some small basket, or frequent in the large ones alone, where it is found by counting
+    in blocks. The large baskets are then probed for just those candidates, starting from the rarer item.
     """
-    heavy = summarise(endings.where(F.col("size") > SMALL_BASKET), ["owner"], largest=F.max("size"))
-    heaviest_first = Window.partitionBy("prefix", "item").orderBy(F.desc("largest"), "owner")
-    choices = (
-        lookup(endings.select("prefix", "item", "owner"), heavy, "owner")
-        .distinct()
-        .withColumn("aside", F.row_number().over(heaviest_first))
-        .where(F.col("aside") < min_owners)
+    is_large = F.col("size") > SMALL_BASKET
+    direct, large = _pairs(endings.where(~is_large)), endings.where(is_large)
+    if large.isEmpty():
+        return direct
+    direct = materialize_table(direct)
+    holders = summarise(large, ["prefix", "item"], holders=F.count_distinct("owner"), places=F.count("*"))
+    holders = materialize_table(holders)
+
+    def with_holders(pairs: DataFrame) -> DataFrame:
+        for end in "ab":
+            pairs = lookup(pairs, holders.toDF("prefix", end, f"holders_{end}", f"places_{end}"), ["prefix", end])
+        return pairs
+
+    from_small = with_holders(summarise(direct, _PAIR, owners=F.count_distinct("owner")))
+    within_reach = from_small.where(F.col("owners") + F.least("holders_a", "holders_b") >= min_owners).drop("owners")
+    regulars = lookup(large, holders.where(F.col("holders") >= min_owners), ["prefix", "item"], "left_semi")
+    candidates = union_all(within_reach, with_holders(_frequent_in_blocks(regulars, min_owners))).distinct()
+
+    ends = F.when(F.col("places_a") <= F.col("places_b"), F.array("a", "b")).otherwise(F.array("b", "a"))
+    sought = materialize_table(candidates.select(*_PAIR, ends[0].alias("item"), ends[1].alias("partner")))
+    places = lookup(sought, large, ["prefix", "item"]).withColumn("item", F.col("partner"))
+    found = lookup(places, large.select("prefix", "basket", "item"), ["prefix", "basket", "item"], "left_semi")
+    return union_all(direct, materialize_table(found.drop("item", "partner")))
+
+
+def _frequent_in_blocks(endings: DataFrame, min_owners: int) -> DataFrame:
+    """The pairs that end the same prefix in the baskets of enough owners. No other pair ever becomes a row.
+
+    The items of a prefix are hashed into groups, as many as its pairs call for, and each two groups make a block. A
+    basket sends a block just its two lists of items. Small blocks share a task's batch.
+    """
+
+    def count_owners(lists: pa.Table) -> pa.Table:
+        lists = lists.sort_by("owner").combine_chunks()
+        prefixes, owners = (lists[name].chunk(0).dictionary_encode().indices.to_numpy() for name in ("label", "owner"))
+        left_counts, right_counts = (pc.list_value_length(lists[it]).to_numpy().astype(int) for it in ("left", "right"))
+        items = [pc.list_flatten(lists[side]).to_numpy() for side in ("left", "right")]
+        left_codes, right_codes = (
+            np.unique(np.column_stack([np.repeat(prefixes, counts), values]), axis=0, return_inverse=True)[1]
+            for counts, values in zip([left_counts, right_counts], items)
+        )
+        # Each two lists span a rectangle of cells. Lay them all out in a line, and sort it by pair and then by owner.
+        cells = left_counts * right_counts
+        row = np.repeat(np.arange(len(lists)), cells)
+        down, across = np.divmod(np.arange(len(row)) - (cells.cumsum() - cells)[row], right_counts[row])
+        left = (left_counts.cumsum() - left_counts)[row] + down
+        right = (right_counts.cumsum() - right_counts)[row] + across
+        pairs = left_codes[left] * len(right_codes) + right_codes[right]
+        order = np.argsort(pairs, kind="stable")
+        new_pair = np.diff(pairs[order], prepend=-1) != 0
+        new_owner = new_pair | (np.diff(owners[row[order]], prepend=-1) != 0)
+        chosen = order[new_pair][np.add.reduceat(new_owner, np.flatnonzero(new_pair), dtype=int) >= min_owners]
+        ends = np.sort([items[0][left[chosen]], items[1][right[chosen]]], axis=0)
+        return pa.table({"prefix": lists["prefix"].take(row[chosen]), "a": ends[0], "b": ends[1]})
+
+    spark = endings.sparkSession
+    per_basket = summarise(endings, ["prefix", "basket"], pairs=F.pow(F.count("*"), 2)).where(F.col("pairs") > 1)
+    work = materialize_table(summarise(per_basket, ["prefix"], pairs=F.sum("pairs")))
+    if not (all_pairs := work.agg(F.sum("pairs")).first()[0]):
+        return endings.select("prefix", "item", "item").toDF(*_PAIR).limit(0)
+    group = F.pmod(F.xxhash64("item"), F.ceil(F.sqrt(4 * F.col("pairs") / PAIRS_PER_BLOCK))).alias("group")
+    basket = ["prefix", "basket", "owner"]
+    lists = summarise(lookup(endings, work, "prefix"), [*basket, group], items=F.collect_list("item"))
+    blocks = lookup(lists.toDF(*basket, "row", "left"), lists.toDF(*basket, "column", "right"), basket)
+    blocks = blocks.where(F.col("row") <= F.col("column")).drop("basket").distinct()
+    # More owners of the very same lists cannot change which pairs reach the threshold.
+    blocks = top_k(blocks, min_owners, ["owner"], ["prefix", "left", "right"])
+    batch = F.pmod(F.xxhash64("prefix", "row", "column"), F.lit(math.ceil(all_pairs / PAIRS_PER_BLOCK)))
+    return (
+        blocks.withColumns({"batch": batch, "label": F.col("prefix").cast("string")})
+        .repartition(shuffle_partitions(spark), "batch")
+        .groupBy("batch")
+        .applyInArrow(count_owners, "prefix array<bigint>, a bigint, b bigint")
+        .where(F.col("a") < F.col("b"))
     )
-    marked = materialize_table(lookup(endings, choices.drop("largest"), ["prefix", "item", "owner"], "left"))
-    aside, rest = marked.where(F.col("aside").isNotNull()), marked.where(F.col("aside").isNull()).drop("aside")
-
-    direct = _pairs(rest)
-    candidates = summarise(direct, ["prefix", "a", "b"], owners=F.count_distinct("owner"))
-    owners_aside = summarise(aside, ["prefix", "item"], aside=F.max("aside"))
-    for end in "ab":
-        candidates = lookup(candidates, owners_aside.toDF("prefix", end, f"aside_{end}"), ["prefix", end], "left")
-    within_reach = F.col("owners") + F.greatest("aside_a", "aside_b") >= min_owners
-    candidates = materialize_table(candidates.where(within_reach).select("prefix", "a", "b"))
-
-    def probe(end: str, other: str, partners: DataFrame) -> DataFrame:
-        baskets = candidates.join(aside.drop("aside").withColumnRenamed("item", end), ["prefix", end])
-        return baskets.join(partners.withColumnRenamed("item", other), ["prefix", "basket", other], "left_semi")
-
-    return materialize_table(union_all(direct, probe("a", "b", endings), probe("b", "a", rest)))

@@ -8,6 +8,7 @@ from itertools import combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import basket_graph, itemsets
 from tallyhouse.operators.basket_graph import BasketGraph
 from tallyhouse.operators.baskets import SMALL_BASKET, Baskets
 from tallyhouse.operators.components import connected_components
@@ -117,7 +118,10 @@ def baskets():
     return [*small, *large, (60, [900, 901]), (61, [902])]
 
 
-def test_frequent_sets_with_large_baskets_set_aside(spark, baskets):
+def test_frequent_sets_count_baskets_of_every_size(spark, baskets, monkeypatch):
+    monkeypatch.setattr(itemsets, "PAIRS_PER_BLOCK", 100)
+    only_in_large = [(owner, [500, 501, 502, *range(owner * 40, owner * 40 + 40)]) for owner in (90, 90, 91, 92)]
+    baskets = [*baskets, *only_in_large]
     for size, found in enumerate(frequent_itemsets(gathered(spark, baskets), 3), 2):
         holders = defaultdict(list)
         for owner, items in baskets:
@@ -145,7 +149,10 @@ def test_giant_baskets_are_probed_and_not_paired_up(spark):
     assert rows_of(baskets.frequent_pairs(3)) == [(5, 70, 3)]
 
 
-def test_hubs_give_the_same_network_as_edges(spark, baskets):
+@pytest.mark.parametrize("dense_page", [SMALL_BASKET + 8, basket_graph.DENSE_PAGE])
+def test_hubs_give_the_same_network_as_edges(spark, baskets, monkeypatch, dense_page):
+    monkeypatch.setattr(basket_graph, "DENSE_PAGE", dense_page)
+    baskets = [*baskets, (80, range(10, SMALL_BASKET + 12))]
     weights = defaultdict(Counter)
     for _, items in baskets:
         for item, neighbour in permutations(items, 2):
