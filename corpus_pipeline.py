@@ -17,7 +17,7 @@ from tallyhouse.llm.queries import MIX_MAX_COPIES, MIX_SHARE, MIX_WEIGHTS, expor
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.tables import read_corpus
 from tallyhouse.session import build_session
-from tallyhouse.storage.scratch import output_folder
+from tallyhouse.storage.scratch import output_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,15 +58,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's ``documents`` and return the last one's result.
 
     Each result is written as Parquet to ``<output_dir>/<stage>`` and read back, so a lost executor sets the work
-    back by part of one stage at most. The shards go to ``<output_dir>/shards``.
+    back by part of one stage at most. A stage's scratch tables are then cleared. The shards go to
+    ``<output_dir>/shards``.
     """
     folder = output_folder(spark, output_dir, "corpus")
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if stage is write_tokens:
             stage = partial(stage, shard_dir=f"{folder}/shards")
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
 
