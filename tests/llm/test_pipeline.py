@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from corpus_pipeline import STAGES, run
+from tallyhouse.llm.__main__ import main
 from tallyhouse.llm.token_shards import read_shards
 from tests.llm.support import bag, odd_rows, prose, table, with_clashes
 
@@ -56,3 +57,8 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     for name in ("documents", "benchmark"):
         table(spark, name, []).write.parquet(f"{tmp_path}/{name}.parquet")
     assert run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_command_line_runs_a_single_job(spark, data_dir, tmp_path, out):
+    main(["token_export", data_dir, "--output-dir", str(tmp_path / "shards"), "--save-as", out])
+    assert spark.read.parquet(out).count() == read_shards(spark, str(tmp_path / "shards")).count() == 96
