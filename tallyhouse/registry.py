@@ -48,6 +48,5 @@ def all_jobs() -> dict[str, Job]:
 
 def equivalent_sql(function: Job) -> str | None:
     """DuckDB SQL over the input tables that states a job's result, from the ``sql`` folder beside its code."""
-    package = function.__module__.rpartition(".")[0]
-    source = importlib.resources.files(package) / "sql" / f"{function.__name__}.sql"
+    source = importlib.resources.files(function.__module__) / "sql" / f"{function.__name__}.sql"
     return source.read_text(encoding="utf-8") if source.is_file() else None
