@@ -6,6 +6,9 @@ a window fall, some mask fits between them: the search finds all that comparing
 
 A Bloom filter of the benchmark's seeds keeps nearly all seeds of clean text out of the shuffle. Its size is bounded.
 A benchmark too large for it only lets more seeds through to the join.
+
+A seed in a phrase that many items begin with would pair each document that has the phrase with all of them. The
+windows around such a *crowded* seed are instead looked up whole, under every mask that ignores few enough words.
 """
 
 import operator
@@ -22,10 +25,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import bare, byte_lengths, hashes, list_array, offsets_of, pieces, split_words
 from tallyhouse.llm.text import DOCUMENT_KEY, keyed_rows, keyed_texts, keys_of, valid_text
-from tallyhouse.operators.frames import summarise
+from tallyhouse.operators.frames import summarise, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize_table
 
+# A seed with more different contexts than this in the benchmark is crowded. It affects only the plan.
+CROWDED_CONTEXTS = 64
+
 FILTER_BITS_PER_SEED = 32
 MIN_FILTER_BITS = 1 << 22
 MAX_FILTER_BITS = 1 << 28
@@ -112,13 +118,52 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, search: SeedSearch = Se
     task = partial(_seed_batches, search=search, bloom=docs.sparkSession.sparkContext.broadcast(_bloom_filter(index)))
     candidates = keyed_texts(docs).mapInArrow(task, f"doc_id bigint, text_hash bigint, {_SEED_COLUMNS}")
     return summarise(
-        _verify(lookup(candidates, index, "seed"), search),
+        _match(candidates, index, search),
         [*DOCUMENT_KEY, "first_word", "end_word"],
         item_id=F.min("item_id"),
         substitutions=F.min("substitutions"),
     )
 
 
+def _match(candidates: DataFrame, index: DataFrame, search: SeedSearch) -> DataFrame:
+    """The overlapping windows around the candidates, some of them more than once."""
+    contexts = summarise(index, ["seed"], contexts=F.count("*"), sizes=F.collect_set("size"))
+    crowded = contexts.where(F.col("contexts") > CROWDED_CONTEXTS)
+    if crowded.isEmpty():
+        return _verify(lookup(candidates, index, "seed"), search)
+    candidates = materialize_table(candidates)
+    ours = lookup(candidates, crowded, "seed").withColumn("size", F.explode("sizes"))
+    ours = _windows(ours, "context", search).select(*DOCUMENT_KEY, *_extent(), "words").distinct()
+    theirs = _windows(lookup(index, crowded, "seed", "left_semi"), "expected", search)
+    theirs = summarise(_masked(theirs, search), ["masked"], item_id=F.min("item_id"))
+    return union_all(
+        _verify(lookup(candidates, lookup(index, crowded, "seed", "left_anti"), "seed"), search),
+        lookup(_masked(ours, search), theirs, "masked"),
+    )
+
+
+def _extent() -> list[Column]:
+    first_word = F.col("context_start") + F.col("shift")
+    return [first_word.alias("first_word"), (first_word + F.col("size")).alias("end_word")]
+
+
+def _windows(seeds: DataFrame, context: str, search: SeedSearch) -> DataFrame:
+    """The ``words`` of every window around each seed that lies within its text."""
+    shifted = seeds.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size(context) - search.window)))
+    words = F.slice(context, F.col("shift") + 1, F.col("size").cast("int"))
+    return shifted.withColumn("words", words).where(~F.array_contains("words", _OUTSIDE))
+
+
+def _masked(windows: DataFrame, search: SeedSearch) -> DataFrame:
+    """Each window's hash for every choice of ``substitutions`` words to ignore. Equal hashes are an overlap."""
+    choices = [places for n in range(search.substitutions + 1) for places in combinations(range(search.window), n)]
+    masks = F.lit([sum(1 << place for place in places) for places in choices])
+    ignored = F.explode(F.when(F.size("words") == search.window, masks).otherwise(F.lit([0])))
+    kept = F.transform("words", lambda word, place: word * (1 - F.getbit("ignored", place)))
+    hashed = {"masked": F.xxhash64(kept), "substitutions": F.bit_count("ignored")}
+    return windows.withColumn("ignored", ignored).withColumns(hashed).drop("words", "ignored")
+
+
 def _verify(hits: DataFrame, search: SeedSearch) -> DataFrame:
     """Compare the two contexts of each hit into bit patterns, and keep the windows that differ little enough."""
 
@@ -141,11 +186,10 @@ def _verify(hits: DataFrame, search: SeedSearch) -> DataFrame:
     window = F.expr("shiftleft(shiftleft(1L, size) - 1, shift)")
     substitutions = F.bit_count(window.bitwiseAND(F.col("differing")))
     allowed = F.when(F.col("size") == search.window, search.substitutions).otherwise(0)
-    first_word = F.col("context_start") + F.col("shift")
     return (
         compared.withColumn("shift", F.explode(F.sequence(F.lit(0), "last_shift")))
         .where((window.bitwiseAND(F.col("outside")) == 0) & (substitutions <= allowed))
-        .withColumns({"first_word": first_word, "end_word": first_word + F.col("size"), "substitutions": substitutions})
+        .select(*DOCUMENT_KEY, *_extent(), "item_id", substitutions.alias("substitutions"))
     )
 
 

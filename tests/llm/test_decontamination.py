@@ -61,9 +61,10 @@ def rows():
     return [*enumerate(texts), (None, long), (0, texts[0]), (0, prose("clean")), *odd_rows()]
 
 
-@pytest.mark.parametrize("filter_bits", [64, decontamination.MAX_FILTER_BITS])
-def test_seeds_find_exactly_what_all_windows_would(spark, rows, monkeypatch, filter_bits):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", filter_bits)
+@pytest.mark.parametrize("limits", [{}, {"MAX_FILTER_BITS": 64}, {"CROWDED_CONTEXTS": 0}])
+def test_seeds_find_exactly_what_all_windows_would(spark, rows, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(decontamination, name, value)
     docs, benchmark = table(spark, "documents", rows, 1), table(spark, "benchmark", ITEMS)
     found = find_overlaps(with_clashes(docs), with_clashes(benchmark))
     expected = compare_all_windows(rows, ITEMS)
@@ -71,6 +72,15 @@ def test_seeds_find_exactly_what_all_windows_would(spark, rows, monkeypatch, fil
     assert len(expected) > 150
 
 
+def test_an_opening_that_many_items_share(spark):
+    opening = prose("opening", 9)
+    items = [(number, f"{opening} {prose(number, 4 * (number % 2) + 1)}") for number in range(150)]
+    rows = [(number, f"{opening} {replaced(prose(number, 5), number % 7)}") for number in range(130, 170)]
+    found = find_overlaps(table(spark, "documents", rows), table(spark, "benchmark", items))
+    expected = compare_all_windows(rows, items)
+    assert expected and bag(found, "doc_id", "first_word", "end_word", "item_id", "substitutions") == expected
+
+
 def test_every_row_is_flagged_and_only_contaminated_ones_go(spark, rows):
     docs, benchmark = with_clashes(table(spark, "documents", rows)), table(spark, "benchmark", ITEMS)
     overlaps = {row: compare_all_windows([row], ITEMS).total() for row in rows}
