@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, LongType
 
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.frames import named, summarise
@@ -88,7 +88,9 @@ class Slices:
     ):
         self.by = list(by)
         self.order = [F.col(it) if isinstance(it, str) else it for it in order]
-        self._group = F.xxhash64(F.lit(0), *self.by)
+        # A single numeric key stands for itself, so that a filter on the cut groups can reach the scan.
+        is_numeric = [frame.schema[name].dataType for name in self.by] == [LongType()]
+        self._group = F.col(*self.by) if is_numeric else F.xxhash64(F.lit(0), *self.by)
         parts = {f"part{number}": part for number, part in enumerate([self._group, *self.order])}
         self._place = F.struct(*named(parts))
         places = frame.select(*named(parts))
@@ -106,7 +108,9 @@ class Slices:
     @property
     def is_cut(self) -> Column:
         """Whether a row's group is one of those that are cut."""
-        return self._group.isin(sorted({cut.group for cut in self._cuts}))
+        groups = {cut.group for cut in self._cuts}
+        is_listed = self._group.isin(sorted(groups - {None}))
+        return self._group.isNull() | is_listed if None in groups else self._group.isNotNull() & is_listed
 
     def label(self, frame: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column: rising along a cut group, and 0 for every other."""

@@ -32,26 +32,33 @@ SLICES_PER_BLOCK = 200
 _BLOCK = "_block"
 
 
-def thin(readings: DataFrame, policy: SamplingPolicy = DEFAULT_POLICY) -> DataFrame:
+def thin(readings: DataFrame, policy: SamplingPolicy = DEFAULT_POLICY, all_short: bool = False) -> DataFrame:
     """Keep each run's first reading, then every one that comes an interval or more after the last kept.
 
     Readings are taken in ``(ts, seq)`` order. Those without ``rss_bytes`` are ignored, and copies count
     once. A run's age counts from its first reading, or from that reading's ``run_start`` (microseconds) if
     the frame has such a column, which lets a caller carry on with a run whose earlier readings are gone.
+    A caller who knows that the runs are ``all_short`` spares the search for long ones.
     """
     rule = tasks.Rule(policy.age_limits, policy.intervals, policy.halved_intervals, policy.change_threshold)
     usable = readings.where(F.col("rss_bytes").isNotNull()).withColumn("at", F.unix_micros("ts")).drop("ts")
     if "run_start" not in readings.columns:
         usable = usable.withColumn("run_start", F.lit(None).cast("long"))
-    slices = Slices(usable, ["run_id"], ["at", "seq"], MIN_SLICE_READINGS)
-    points = slices.label(usable.distinct() if slices.crowded else usable)
-    if slices:
-        firsts = _first_kept_per_slice(points.where(slices.is_cut), rule, len(slices))
-        points = _onwards(points, firsts, SLICE, exempt=~slices.is_cut)
+    points = usable.withColumn(SLICE, F.lit(0)) if all_short else _sliced(usable, rule)
     kept = _walk(points, [SLICE], tasks.keep_due, rule)
     return kept.withColumn("ts", F.timestamp_micros("at")).select(*readings.columns)
 
 
+def _sliced(usable: DataFrame, rule: tasks.Rule) -> DataFrame:
+    """The readings with their ``SLICE``, and in a run that is cut, only those from each slice's first kept one."""
+    slices = Slices(usable, ["run_id"], ["at", "seq"], MIN_SLICE_READINGS)
+    points = slices.label(usable.distinct() if slices.crowded else usable)
+    if not slices:
+        return points
+    firsts = _first_kept_per_slice(points.where(slices.is_cut), rule, len(slices))
+    return _onwards(points, firsts, SLICE, exempt=~slices.is_cut)
+
+
 def _first_kept_per_slice(long_runs: DataFrame, rule: tasks.Rule, slices: int) -> DataFrame:
     starts = long_runs.groupBy("run_id").agg(F.min(F.coalesce("run_start", "at")).alias("run_start"))
     own_exit = [F.col("at").alias("exit_at"), F.col("rss_bytes").alias("exit_bytes")]

@@ -46,7 +46,7 @@ class LiveThinning(StreamJob):
         newest = F.greatest("newest", at)
         compared = slices.scan(arrivals, newest_before=max_before(newest))
         in_time = materialize(compared.where(at == F.greatest(at, "newest_before")).drop("newest_before"))
-        kept = materialize(thinning.thin(in_time.drop("newest"), self._policy))
+        kept = materialize(thinning.thin(in_time.drop("newest"), self._policy, all_short=not slices))
         states = summarise(
             union_all(kept, in_time.select("run_id", newest.alias("newest"))),
             ["run_id"],

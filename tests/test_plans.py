@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse.plans.report.integrity import missing_fields
 from tallyhouse.plans.report.sales import top_customers, top_products
+from tallyhouse.plans.telemetry.readings import adaptive_downsample
 from tallyhouse.sources.feeds import scan_json
 from tests.hot_keys import trace_jobs
 
@@ -79,6 +80,10 @@ def test_the_search_for_nulls_reaches_the_scan(spark, sample_dir, capsys):
     assert "PushedFilters: [IsNull(refund)]" in plan_of(missing_fields(spark, sample_dir), capsys)
 
 
+def test_the_ids_of_cut_runs_reach_the_scan(spark, large_dir, capsys):
+    assert re.search(r"PushedFilters.*(EqualTo|In)\(run_id", plan_of(adaptive_downsample(spark, large_dir), capsys))
+
+
 def test_records_parsed_from_json_are_neither_broadcast_nor_shuffled(spark, tmp_path, capsys):
     (tmp_path / "orders.json").write_text('[{"id": "a"}]')
     plan = plan_of(scan_json(spark, "orders", str(tmp_path)), capsys)
