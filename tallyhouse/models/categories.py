@@ -58,7 +58,8 @@ class CategoryModel(NamedTuple):
         unseen = F.log(SMOOTHING / (F.col("tokens") + SMOOTHING * (vocabulary.count() + 1)))
         # Rounding hides the order in which the evidence was added, so that ties are always ties.
         score = F.round(F.log("members") + F.col("evidence") + F.col("length") * unseen, 9)
-        best = first_by(lookup(candidates, self.categories, "category", "left"), "product_id", [-score, "category"])
+        scored = lookup(candidates.dropna(subset="category"), self.categories, "category", "left")
+        best = first_by(scored, "product_id", [score.desc(), "category"])
         predicted = products.join(best.select("product_id", "category"), "product_id", "left")
         return predicted.withColumn("predicted_category", F.coalesce("category", largest)).drop("category")
 
