@@ -1,14 +1,17 @@
 """Texts to token ids, with a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -18,12 +21,17 @@ from tallyhouse.llm.text import DOCUMENT_KEY, keyed_texts
 
 REMEMBERED_WORDS = 1_500_000
 
-_WORDWISE_PIECE_BYTES = 12 << 20
+_WORDWISE_PIECE_BYTES = 16 << 20
 _WHOLE_PIECE_BYTES = 1 << 18
 _TEXTS_PER_CALL = 512
 _PROBE = " It's\t12 o'clock,  Émile .\r\n\n(so) x\x0b\x0c- "
 
 
+# A plain word is made of Latin-1 letters, and may end in one of these marks.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_MARKS = ".,;:!?"
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's definition, the number of its ids, and the id that ends a document.
@@ -63,27 +71,73 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class WordMemory:
-    """Tokenizes each different word once, which is several times faster than tokenizing running text.
+    """Tokenizes each different word once, which is many times faster than tokenizing running text.
 
-    Beyond ``limit`` words it forgets the later half, as the words met first are mostly the common ones.
+    If the tokenizer ignores case and cuts off closing marks, a plain word is remembered without either, and goes
+    straight to the tokenizer's model. Beyond ``limit`` words the later half is forgotten, as the words met first are
+    mostly the common ones.
     """
 
     def __init__(self, tokenizer: Tokenizer, dtype: str, limit: int = REMEMBERED_WORDS):
-        self._encode = partial(_encode, tokenizer, dtype=dtype)
+        self._tokenizer = tokenizer
+        self._dtype = dtype
         self._limit = limit
+        self._spelling = _model_spelling(tokenizer)
         self._words = pa.array([], pa.string())
-        self._ids = self._encode([])
+        self._ids = _encode(tokenizer, [], dtype)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        words, offsets = split_words(texts.cast(pa.string()))
+        coded = words.dictionary_encode()
+        words = coded.dictionary
+        is_plain, stems = self._matches(words, f"^{_LETTER}+[{_MARKS}]?$"), pc.ascii_rtrim(words, _MARKS)
+        marks = pc.if_else(pc.and_(is_plain, pc.not_equal(stems, words)), pc.utf8_slice_codeunits(words, -1), "")
+        halves = self._recall(pa.concat_arrays([pc.if_else(is_plain, pc.utf8_lower(stems), words), marks]))
+        by_word = _joined(self._ids.take(halves.reshape(2, -1).T.ravel()), np.arange(len(words) + 1) * 2)
+        return _joined(by_word.take(coded.indices), offsets)
+
+    def _matches(self, words: pa.Array, pattern: str) -> pa.Array:
+        return pc.and_(pc.match_substring_regex(words, pattern), bool(self._spelling))
+
+    def _recall(self, words: pa.Array) -> np.ndarray:
+        """Where each word is in the memory, once the new ones have been added."""
         if len(self._words) > self._limit:
             self._words, self._ids = self._words[: self._limit // 2], self._ids[: self._limit // 2]
-        words, offsets = split_words(texts.cast(pa.string()))
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode(self._words[known:].to_numpy(zero_copy_only=False))])
-        by_word = self._ids.take(coded.indices[known:])
-        return list_array(by_word.values, by_word.offsets.to_numpy()[offsets])
+        self._words, new = coded.dictionary, coded.dictionary[known:]
+        is_plain = self._matches(new, f"^{_LETTER}+$").to_numpy(zero_copy_only=False)
+        new = new.to_numpy(zero_copy_only=False)
+        ids = pa.concat_arrays([_encode(self._tokenizer, new[~is_plain], self._dtype), self._by_model(new[is_plain])])
+        self._ids = pa.concat_arrays([self._ids, ids.take(np.argsort(np.argsort(is_plain, kind="stable")))])
+        return coded.indices.to_numpy()[known:]
+
+    def _by_model(self, words: Iterable[str]) -> pa.ListArray:
+        tokenize, id_of, ids, offsets = self._tokenizer.model.tokenize, attrgetter("id"), [], [0]
+        for word in words:
+            ids += map(id_of, tokenize(word.translate(self._spelling)))
+            offsets.append(len(ids))
+        return list_array(np.array(ids, self._dtype), np.array(offsets))
+
+
+def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model is given each letter; empty unless trials show that plain words can be treated as described."""
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
+        return {}
+
+    def parts(text: str) -> list[str]:
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
+
+    letters = "".join(re.findall(_LETTER, bytes(range(256)).decode("latin-1")))
+    spelling = {ord(letter): "".join(parts(letter)) for letter in letters}
+    as_described = all(parts(letters + mark) == [letters.lower().translate(spelling), *parts(mark)] for mark in _MARKS)
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return spelling if as_described and not any(re.fullmatch(f"{_LETTER}*[{_MARKS}]?", it) for it in added) else {}
+
+
+def _joined(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
+    """The lists between each two offsets as one."""
+    return list_array(lists.values, lists.offsets.to_numpy()[offsets])
 
 
 def _tokenize_batches(
