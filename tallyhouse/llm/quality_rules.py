@@ -160,21 +160,26 @@ def _may_repeat(tokens: Column) -> Column:
 
 
 def _repeated_words(tokens: Column) -> Column:
-    """Sorting brings equal windows together. Each covers the words up to the next repeated one, or its own eight."""
+    """Sorting brings equal windows together. Each covers the words up to the next repeated one, or its own eight.
+
+    A window is sorted as one string, with its start as a ninth word, which is several times faster than as a struct.
+    """
+
+    def spelled(start: Column) -> Column:
+        return F.concat_ws(" ", *[tokens[start + step] for step in range(WINDOW_WORDS)], start.cast("string"))
 
     def repeated_starts(ranked: Column) -> Column:
         def has_twin(it: Column, rank: Column) -> Column:
-            return (it["window"] == F.get(ranked, rank - 1)["window"]) | (
-                it["window"] == F.get(ranked, rank + 1)["window"]
-            )
+            before, after = F.get(ranked, rank - 1), F.get(ranked, rank + 1)
+            window = F.concat(F.substring_index(it, " ", WINDOW_WORDS), F.lit(" "))
+            return let(window, lambda own: before.startswith(own) | after.startswith(own))
 
-        return F.sort_array(F.filter(ranked, has_twin)["start"])
+        twins = F.filter(ranked, has_twin)
+        return F.sort_array(F.transform(twins, lambda it: F.substring_index(it, " ", -1).cast("int")))
 
     def covered(starts: Column) -> Column:
         lengths = F.transform(starts, lambda start, rank: F.least(F.get(starts, rank + 1) - start, F.lit(WINDOW_WORDS)))
         return F.aggregate(lengths, F.lit(0), lambda total, length: total + length)
 
-    count = F.size(tokens) - WINDOW_WORDS + 1
-    windows = F.arrays_zip(*[F.slice(tokens, shift + 1, count) for shift in range(WINDOW_WORDS)])
-    placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    return let(let(F.sort_array(placed), repeated_starts), covered)
+    windows = F.transform(F.sequence(F.lit(0), F.size(tokens) - WINDOW_WORDS), spelled)
+    return let(let(F.sort_array(windows), repeated_starts), covered)
