@@ -72,7 +72,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: SeedSearch
     """One row per row of ``docs``, repeats included, that says whether it is ``contaminated``.
 
     ``n_overlaps`` counts the rows of ``find_overlaps``. Their smallest ``item_id`` and their extent, from
-    ``first_word`` up to ``end_word``, are null for a clean document.
+    ``first_word`` up to ``end_word``, are null for a clean document. Null and empty texts are clean, long ones are
+    searched whole, other columns are ignored, and an empty table gives an empty result.
     """
     found = summarise(
         find_overlaps(docs, benchmark, search),
@@ -94,7 +95,10 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: SeedSearch
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: SeedSearch = SeedSearch()) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which ``find_overlaps`` finds nothing."""
+    """The rows of ``docs``, unchanged, in which ``find_overlaps`` finds nothing.
+
+    Null and empty texts stay. Repeated rows stay or go together, other columns pass through, and no rows give none.
+    """
     leaked = materialize_table(keys_of(find_overlaps(docs, benchmark, search)).distinct())
     return lookup(keyed_rows(docs), leaked, "key", "left_anti").select("row.*")
 

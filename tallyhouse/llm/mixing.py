@@ -52,16 +52,16 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_copies:
     ``copies`` is the rate rounded up or down so that each source comes within half a document of its target. The
     same rows and ``seed`` give the same result, however they are partitioned.
 
-    A null text has size 0, and so a rate of one. Null is a source like any other. Every row counts as a document,
-    whether its id is null or repeated, so equal rows may get different numbers of copies. Other columns are
-    ignored, and an empty table gives an empty result.
+    A null or empty text has size 0, and so a rate of one, and a long one is counted and taken whole. Null is a source
+    like any other. Every row counts as a document, whether its id is null or repeated, so equal rows may get different
+    numbers of copies. Other columns are ignored, and an empty table gives an empty result.
     """
     plan = _plan(docs, weights, share, max_copies, seed)
     return plan.select("doc_id", "source", "size", "source_size", "target", "rate", "copies")
 
 
 def mix_sources(docs: DataFrame, weights: Weights, share: float = 1.0, max_copies: int = 2, seed: int = 0) -> DataFrame:
-    """The rows of ``docs``, unchanged, each as many times as ``plan_mix`` says."""
+    """The rows of ``docs``, unchanged and with all their columns, each as many times as ``plan_mix`` says."""
     plan = _plan(docs, weights, share, max_copies, seed, F.struct("*").alias("row"))
     return plan.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 

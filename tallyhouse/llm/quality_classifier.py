@@ -67,8 +67,9 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: int, min_pr
     """One row per row of ``docs``, repeats included: doc_id, expected_grade, tail_probability and kept.
 
     ``tail_probability`` is the chance of at least ``min_grade``, and a document is kept if that is at least
-    ``min_probability``. A null or blank text has no features, and is graded by the thresholds alone. A model that saw
-    no rating gives null figures and keeps everything. Other columns are ignored, and an empty table gives no rows.
+    ``min_probability``. A null or blank text has no features, and is graded by the thresholds alone; a long one is
+    read whole. A model that saw no rating gives null figures and keeps everything. Other columns are ignored, and an
+    empty table gives no rows.
     """
     texts = keyed_texts(docs).drop("text_hash")
     if len(model.grades):

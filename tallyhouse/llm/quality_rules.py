@@ -76,7 +76,8 @@ def apply_rules(
 ) -> DataFrame:
     """One row per row of ``docs``, repeats included: its ``doc_id`` and the fields of ``assess``.
 
-    Other columns are ignored, whatever their names, and an empty table gives an empty result.
+    A null or empty text measures zero and is rejected, a long one is measured whole, and a ratio that equals its
+    threshold passes. Other columns are ignored, whatever their names, and an empty table gives an empty result.
     """
     return docs.select("doc_id", assess(F.col("text"), rules, stop_words).alias("it")).select("doc_id", "it.*")
 
@@ -84,7 +85,10 @@ def apply_rules(
 def keep_passing(
     docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text breaks no rule."""
+    """The rows of ``docs``, unchanged, whose text breaks no rule.
+
+    Null and empty texts go. Repeated rows stay or go together, other columns pass through, and no rows give none.
+    """
     return docs.where(assess(F.col("text"), rules, stop_words)["kept"].eqNullSafe(True))
 
 

@@ -29,8 +29,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is the smallest id
     that links lead to. It is null only if all those ids are. Null and blank texts have fingerprint zero and are
-    linked like any other. Rows that reuse an id are placed by their own texts. Other columns are ignored, and an
-    empty table gives an empty result.
+    linked like any other, and long ones are read whole. A tied bit is 0. Rows that reuse an id are placed by their
+    own texts. Other columns are ignored, and an empty table gives an empty result.
     """
     members = materialize_table(_members(docs, shingle_words, max_distance))
     smallest = summarise(members, ["group"], component_id=F.min("doc_id"))
@@ -42,7 +42,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each group that ``near_duplicates`` finds: that of the smallest id, null coming last.
 
-    Hashes of the content decide between rows of one id, so reruns keep the same one.
+    Hashes of the content decide between rows of one id, so reruns keep the same one. Null and blank texts are one
+    group. Other columns pass through, and an empty table stays empty.
     """
     members = _members(docs, shingle_words, max_distance)
     staying = keys_of(first_by(members, "group", [F.asc_nulls_last("doc_id"), "text_hash"]))

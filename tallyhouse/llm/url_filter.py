@@ -125,7 +125,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], classifier: UrlClassi
 
     The longest rule that fits decides, or the first listed of equally long ones. Where none does, ``rule`` is null
     and the page is blocked if the classifier's odds are better than even. A null URL, or one without ``://``, has an
-    empty host and path and gets the prior odds. Other columns are ignored, and an empty table gives an empty result.
+    empty host and path and gets the prior odds. URLs of any length are scored whole. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     urls = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
     fitting = [

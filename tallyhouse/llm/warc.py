@@ -59,8 +59,8 @@ def write_archives(
 
     Of equal payloads of at least ``min_revisit_bytes``, that of the smallest id is a response and the others revisit
     it. Null ids come last, the URL decides between rows of one id, and a repeated row gives the same record again.
-    Null html is empty. A missing URL is written as ``about:blank``, and spaces and control characters in one are
-    percent-encoded. Other columns are ignored, and an empty table gives no archives.
+    Null html is empty, and long html is written whole. A missing URL is written as ``about:blank``, and spaces and
+    control characters in one are percent-encoded. Other columns are ignored, and an empty table gives no archives.
 
     Each record is its own gzip member, unless ``gzip_level`` is None. Extension headers carry the page ids.
     """
