@@ -1,8 +1,7 @@
 """From raw documents to token shards: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return
-rows of ``docs`` unchanged, with any extra columns. Null and empty texts go in the first stage, repeated rows in the
-second, and an empty table passes through all five. The operators' docstrings say what each does with such rows.
+rows of ``docs`` unchanged, with any extra columns.
 """
 
 import argparse
@@ -21,27 +20,47 @@ from tallyhouse.storage.scratch import output_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the rules for prose. Null and empty texts are too short."""
+    """The documents that pass the rules for prose.
+
+    Null and empty texts are too short, long ones are measured whole, and a tie with a threshold passes. Repeated rows
+    stay or go together. Nulls and names of other columns do not matter, and no rows give none.
+    """
     return keep_passing(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of copies, near copies and repeated rows: that of the smallest id."""
+    """One row of each group of copies, near copies and repeated rows: that of the smallest id.
+
+    Null ids come last, and a hash of the row breaks ties. Null and empty texts are one group, and long ones are read
+    whole. Nulls and names of other columns do not matter, and no rows give none.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without a passage of the folder's ``benchmark`` table. Null and empty texts have none."""
+    """The documents without a passage of the folder's ``benchmark`` table.
+
+    Null and empty texts have none, and long ones are searched whole. Repeated rows stay or go together. Nulls and
+    names of other columns do not matter, and no rows give none.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document never, once or twice, under its own id, so that the sources, null included, meet their weights."""
+    """Each document never, once or twice, under its own id, so that the sources meet their weights.
+
+    Null is a source. Null and empty texts count no words, and long ones are taken whole. Repeated rows are separate
+    documents. Nulls and names of other columns do not matter, and no rows give none.
+    """
     return mix_sources(docs, cycling_weights(MIX_WEIGHTS), MIX_SHARE, MIX_MAX_COPIES)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, shard_dir: str | None = None) -> DataFrame:
-    """Write every row, each copy included, to token shards, and return its place, length and checksum in them."""
+    """Write every row, each copy included, to token shards, and return its place, length and checksum in them.
+
+    A null or empty text is just the end id, and a long one is written whole. Null ids come first, and a hash of the
+    text orders equal ones. Other columns are ignored, and no rows give no shards.
+    """
     return export_tokens(docs, shard_dir)
 
 
