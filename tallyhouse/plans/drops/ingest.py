@@ -6,6 +6,7 @@ field becomes null and costs the record nothing else.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tallyhouse.functions.json_values import allow_repeated_fields, exact_numbers, parse_records
 from tallyhouse.operators.frames import first_label, summarise, union_all
@@ -36,7 +37,9 @@ def scan_files(files: DataFrame, kind: str) -> DataFrame:
     """The typed records of every well-formed file of one kind, each with its ``pos`` in the file, from 1."""
     allow_repeated_fields(files.sparkSession)
     layout = RecordLayout(kind)
-    records = _numbered(files.where(F.col("kind") == kind), parse_records(exact_numbers(F.col("body")), layout.fields))
+    has_money = any(isinstance(column.dataType, DecimalType) for column in layout.fields.values())
+    body = exact_numbers(F.col("body")) if has_money else F.col("body")
+    records = _numbered(files.where(F.col("kind") == kind), parse_records(body, layout.fields))
     return records.select("file_id", "pos", "drop_id", *layout.columns(F.col("record")))
 
 

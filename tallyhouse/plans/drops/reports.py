@@ -42,9 +42,12 @@ def newest_files(files: DataFrame) -> DataFrame:
     """Each drop's newest file of each kind. The others are found without the bodies, and are usually few."""
     slot = ["drop_id", "kind"]
     listed = files.select("file_id", *slot)
-    newest = summarise(listed, slot, newest=F.max("file_id"))
-    superseded = lookup(listed, newest, slot).where(F.col("file_id") < F.col("newest")).select("file_id")
-    return files.join(materialize_table(superseded), "file_id", "left_anti")
+    latest = summarise(listed, slot, newest=F.max("file_id"))
+    superseded = lookup(listed, latest, slot).where(F.col("file_id") < F.col("newest")).select("file_id")
+    newest = files.join(materialize_table(superseded), "file_id", "left_anti")
+    # Parsing costs far more than moving, so bodies are shuffled if they would otherwise leave cores idle.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return newest.repartition(cores, "file_id") if listed.rdd.getNumPartitions() < cores else newest
 
 
 def drop_records(files: DataFrame) -> DataFrame:
