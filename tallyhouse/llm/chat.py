@@ -29,7 +29,7 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(turns: DataFrame, loss_role: str = "assistant", part_turns: int = PART_TURNS) -> DataFrame:
-    """The formatted ``text`` of each conversation, and the ``loss_spans`` in it that ``loss_role`` wrote.
+    """Each conversation's ``n_turns``, its formatted ``text``, and the ``loss_spans`` in it that ``loss_role`` wrote.
 
     A span has a ``start``, from 0, and a ``length`` in code points. A conversation of over ``part_turns`` turns goes
     on in further rows, numbered by ``part`` from 0 and each well-formed, so no row or task has to hold all of it.
@@ -43,7 +43,11 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant", part_tu
     laid_out = parts.select("conv_id", "part", _lay_out(_merge_turns(F.col("turns")), loss_role).alias("pieces"))
     texts = F.transform("pieces", lambda piece: F.concat(piece["lead"], piece["text"], piece["tail"]))
     return laid_out.select(
-        "conv_id", "part", F.array_join(texts, "").alias("text"), _loss_spans(F.col("pieces")).alias("loss_spans")
+        "conv_id",
+        "part",
+        F.size("pieces").alias("n_turns"),
+        F.array_join(texts, "").alias("text"),
+        _loss_spans(F.col("pieces")).alias("loss_spans"),
     )
 
 

@@ -120,24 +120,12 @@ def export_chats(turns: DataFrame, output_dir: str | None = None) -> DataFrame:
     path = output_folder(turns.sparkSession, output_dir, "chats")
     formatted = chat.format_conversations(turns)
     formatted.write.parquet(path)
-    text = F.col("text")
-    parsed = (
-        turns.sparkSession.read.schema(formatted.schema)
-        .parquet(path)
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "part")
-        .withColumns({"turns": chat.parse_turns(text), "learned": chat.loss_text(text, F.col("loss_spans"))})
-    )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    parts = parsed.select(
-        "conv_id",
-        F.size("turns").alias("n_turns"),
-        F.array_join(lines, "").cast("binary").alias("transcript"),
-        F.length("learned").alias("loss_chars"),
-        F.col("learned").cast("binary"),
-        F.length(text).alias("formatted_chars"),
-    )
-    return parts.mapInArrow(_digest_batches, from_arrow_schema(_CHAT_DIGESTS))
+    stored = turns.sparkSession.read.schema(formatted.schema).parquet(path)
+    is_whole = (F.col("part") == 0) & (F.col("n_turns") < chat.PART_TURNS)
+    hashed = {"turns_sha256": F.sha2("transcript", 256), "loss_sha256": F.sha2("learned", 256)}
+    whole = _read_back(stored.where(is_whole)).withColumns(hashed).select(*_CHAT_DIGESTS.names)
+    in_parts = _read_back(stored.where(~is_whole).repartition("conv_id").sortWithinPartitions("conv_id", "part"))
+    return whole.union(in_parts.mapInArrow(_digest_batches, from_arrow_schema(_CHAT_DIGESTS)))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,8 +151,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def _read_back(formatted: DataFrame) -> DataFrame:
+    text = F.col("text")
+    learned = chat.loss_text(text, F.col("loss_spans"))
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return formatted.withColumns({"turns": chat.parse_turns(text), "learned": learned}).select(
+        "conv_id",
+        F.size("turns").alias("n_turns"),
+        F.array_join(lines, "").cast("binary").alias("transcript"),
+        F.length("learned").alias("loss_chars"),
+        F.col("learned").cast("binary"),
+        F.length(text).alias("formatted_chars"),
+    )
+
+
 def _digest_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash sorted parts as they pass. Spark's ``sha2`` would need each conversation, however long, as one value."""
+    """Hash the sorted parts of long conversations as they pass. Spark's ``sha2`` would need them as one value."""
     parts = (part for batch in pieces(batches, "transcript") for part in batch.to_pylist())
     digests = (_digest(conv_id, own) for conv_id, own in groupby(parts, lambda part: part["conv_id"]))
     for some in batched(digests, 10_000):
