@@ -88,6 +88,8 @@ def measure(scratch):
     settings = {
         "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "2",
+        # A look-up reads a page of each file that has one of its keys, so both histories get as many files.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.checkpoint.dir": f"{scratch}/checkpoints",
         "spark.eventLog.enabled": "true",
         "spark.eventLog.compress": "false",
