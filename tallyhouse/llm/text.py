@@ -10,6 +10,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # What tells documents apart even where ids are null or reused. Rows that agree in both are repeats of one document.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
+# Both sides of a join are given this very type. A cast added by the join would cost the texts a second shuffle.
+_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -39,10 +42,9 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """Each row's ``DOCUMENT_KEY`` as the struct ``key``, and all its columns, safe from clashes, as ``row``."""
-    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash())
-    return docs.select(key.alias("key"), F.struct("*").alias("row"))
+    return docs.select(F.struct("doc_id", text_hash()).cast(_KEY_TYPE).alias("key"), F.struct("*").alias("row"))
 
 
 def keys_of(findings: DataFrame) -> DataFrame:
     """The ``key`` of each row that has the ``DOCUMENT_KEY`` columns, to join with ``keyed_rows``."""
-    return findings.select(F.struct(*DOCUMENT_KEY).alias("key"))
+    return findings.select(F.struct(*DOCUMENT_KEY).cast(_KEY_TYPE).alias("key"))

@@ -14,7 +14,7 @@ from tallyhouse.llm.queries import near_duplicate_groups
 from tallyhouse.llm.simhash import drop_near_duplicates, fingerprints, near_duplicates
 from tallyhouse.llm.tables import read_corpus
 from tallyhouse.session import setting
-from tests.llm.support import bag, odd_rows, prose, table, with_clashes, words_in
+from tests.llm.support import bag, odd_rows, plan_of, prose, table, with_clashes, words_in
 
 
 def simhash(text, length=3):
@@ -107,6 +107,12 @@ def test_one_row_of_each_group_stays(spark, rows):
     assert kept <= bag(docs) and Counter((row[0], simhash(row[1])) for row in kept.elements()) == Counter(leaders)
 
 
+def test_texts_are_shuffled_once(spark, sample_dir):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = plan_of(drop_near_duplicates(read_corpus(spark, sample_dir, "documents"), max_distance=0))
+    assert re.findall(r"hashpartitioning\((\S*key)#", plan) == ["key", "key"]
+
+
 def test_an_empty_table_has_no_groups(spark):
     docs = table(spark, "documents", [])
     assert near_duplicates(docs).isEmpty() and drop_near_duplicates(docs).isEmpty()
