@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
-from tallyhouse.operators.frames import first_label, labels_where, summarise, union_all
+from tallyhouse.operators.frames import first_label, labels_where, named, summarise, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import current
 from tallyhouse.registry import job
@@ -97,18 +97,15 @@ def screen_orders(feeds: Feeds, bad_keys: Mapping[str, DataFrame] | None = None)
 
 
 def count_violations(feeds: Feeds) -> DataFrame:
-    """One row per check, with the number of records that fail it and the first of them."""
+    """One row per check, with the number of records that fail it and the first of them. The orders are read once."""
     gaps = [
         _null_fields(getattr(feeds, kind), checks, "check_name").withColumn("violations", F.lit(1))
         for kind, checks in REQUIRED_FIELDS.items()
-    ]
-    bad_keys = [
-        keys.select("fault", "order_records", "first_seq").toDF("check_name", "violations", "seq")
-        for keys in find_bad_keys(feeds.orders, feeds.customers, feeds.products).values()
+        if kind != "orders"
     ]
     every_check = feeds.orders.sparkSession.tvf.explode(F.lit(list(CHECKS))).toDF("check_name")
     return summarise(
-        union_all(*gaps, *bad_keys, every_check),
+        union_all(*gaps, _order_violations(feeds), every_check),
         ["check_name"],
         violations=sum_or_zero("violations"),
         first_seq=F.min("seq"),
@@ -146,6 +143,29 @@ def find_orphan_keys(orders: DataFrame, customers: DataFrame, products: DataFram
     return union_all(*[orphans(*found) for found in find_bad_keys(orders, customers, products).items()])
 
 
+def _order_violations(feeds: Feeds) -> DataFrame:
+    """For each bad key and each field that orders lack: its ``check_name``, its ``violations`` and their first ``seq``.
+
+    Master records are grouped along with the orders, so nothing is joined and a hot key is reduced where it is read.
+    """
+    records = union_all(
+        feeds.orders.selectExpr("customer_id", "product_id", "quantity IS NULL AS uncounted", "seq"),
+        feeds.customers.selectExpr("id AS customer_id", "true AS known"),
+        feeds.products.selectExpr("id AS product_id", "price IS NOT NULL AS priced", "seq AS revision"),
+    )
+    lacks = REQUIRED_FIELDS["orders"]
+    faults = {
+        "customer_id": F.when(F.count("known") == 0, UNKNOWN_CUSTOMER),
+        "product_id": product_fault(F.max_by("priced", "revision")),
+    }
+    checks = {key: F.when(F.col(key).isNull(), lacks[key]).otherwise(fault) for key, fault in faults.items()}
+    checks["uncounted"] = F.when(F.col("uncounted"), lacks["quantity"])
+    failed = F.coalesce(*[F.when(F.grouping(key) == 0, check) for key, check in checks.items()])
+    groups = records.groupingSets([[key] for key in checks], *checks)
+    counted = groups.agg(*named({"check_name": failed, "violations": F.count("uncounted"), "seq": F.min("seq")}))
+    return counted.dropna(subset="check_name")
+
+
 def _null_fields(records: DataFrame, labels: Mapping[str, str], label_column: str) -> DataFrame:
     """A record's ``seq`` with the label of each of the given fields that it lacks. The filter reaches the scan."""
     incomplete = records.where(" OR ".join(f"{field} IS NULL" for field in labels))

@@ -15,7 +15,7 @@ from tallyhouse.cli import STREAMS
 from tallyhouse.operators.basket_graph import BasketGraph
 from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.itemsets import frequent_itemsets
-from tallyhouse.plans.report.business import business_report
+from tallyhouse.plans.report.business import business_report, strict_report_gate
 from tallyhouse.plans.upkeep import rankings
 from tallyhouse.plans.upkeep.daily_revenue import DailyRevenue
 from tallyhouse.session import build_session
@@ -110,6 +110,8 @@ def measure(scratch):
             land(f"{scratch}/report", table, 0, rows)
         label("report")
         business_report(spark, f"{scratch}/report")
+        label("gate")
+        strict_report_gate(spark, f"{scratch}/report")
 
     def baskets(lines, size, catalogue):
         item = F.pmod(F.xxhash64("id"), F.lit(catalogue)).alias("item")
@@ -163,6 +165,10 @@ def test_the_report_reads_the_orders_twice(costs):
     assert costs["report"]["read"] < 2.2 * LONG_HISTORY
 
 
+def test_the_strict_checks_read_the_orders_once(costs):
+    assert LONG_HISTORY <= costs["gate"]["read"] < 1.1 * LONG_HISTORY
+
+
 def test_baskets_that_are_only_just_large_shuffle_no_bitmaps(costs):
     assert costs["degrees"]["shuffled_bytes"] < 200 * 33_000
 
