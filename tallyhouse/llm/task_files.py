@@ -69,12 +69,18 @@ def open_file(uri: str) -> pa.NativeFile:
 
 @contextmanager
 def _publishing(uri: str) -> Iterator[pa.NativeFile]:
+    """A stream to a new hidden file, which takes the name ``uri`` once it is complete and is discarded otherwise."""
     system, path = _locate(uri)
     parent, name = posixpath.split(path)
     system.create_dir(parent)
     staged = f"{parent}/.{name}.{uuid.uuid4().hex}"
-    with system.open_output_stream(staged, compression=None, buffer_size=1 << 20) as target:
-        yield target
+    target = system.open_output_stream(staged, compression=None, buffer_size=1 << 20)
+    try:
+        with target:
+            yield target
+    except BaseException:
+        system.delete_file(staged)
+        raise
     system.move(staged, path)
 
 
