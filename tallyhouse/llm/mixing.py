@@ -6,7 +6,8 @@ with one ``tilt`` per source, the variable of the convex dual. Long documents th
 one: as few documents as possible are dropped or repeated.
 
 Newton's method runs on a table of document counts by source and size, so a large source is no large group, and the
-tilts stay in a table, so there may be any number of sources.
+tilts stay in a table, so there may be any number of sources. Rounding sorts only ids and sizes, and leaves two cut-offs
+per source from which each document works out its own copies, so texts stay where they are read.
 """
 
 import math
@@ -49,8 +50,9 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_copies:
 
     The sources share ``share`` times the corpus's words by weight. No target exceeds ``max_copies`` times its source,
     and what a source cannot supply is shared among the rest. A source without weight or without words gets no copies.
-    ``copies`` is the rate rounded up or down so that each source comes within half a document of its target. The
-    same rows and ``seed`` give the same result, however they are partitioned.
+    ``copies`` is the rate rounded up or down so that each source comes within half a document of its target, and a
+    short one at that if it has enough of those. The same rows and ``seed`` give the same result, however they are
+    partitioned.
 
     A null or empty text has size 0, and so a rate of one, and a long one is counted and taken whole. Null is a source
     like any other. Every row counts as a document, whether its id is null or repeated, so equal rows may get different
@@ -75,8 +77,7 @@ def _plan(docs: DataFrame, weights: Weights, share: float, max_copies: int, seed
     histogram = materialize_table(summarise(sized, ["source", "size"], documents=F.count("*"), words=F.sum("size")))
     sources = summarise(histogram, ["source"], source_size=F.sum("words"), documents=F.sum("documents"))
     tilts = _solve_tilts(histogram, _share_out(sources, weights, share, max_copies), max_copies)
-    rated = lookup(sized, tilts, "source", match_nulls=True).withColumn("rate", _rate(max_copies))
-    return _round_rates(rated, seed)
+    return _round_rates(sized, tilts, max_copies, seed)
 
 
 def _share_out(sources: DataFrame, weights: Weights, share: float, max_copies: int) -> DataFrame:
@@ -107,7 +108,7 @@ def _rate(max_copies: int) -> Column:
 
 
 def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> DataFrame:
-    """Each source's ``tilt``, and the ``whole_words`` that its rates give when rounded down.
+    """Each source's ``tilt``, and the words ``missing`` from its target when all its rates are rounded down.
 
     A document has one source, so the dual's Hessian is diagonal and all sources take their Newton steps in one
     aggregation. The cap puts kinks in the gradient; a step that would leave the bounds known so far halves them.
@@ -135,28 +136,45 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> D
             [*fixed, "tilt", "low", "high"],
             gradient=F.sum(F.col("words") * rate) - target,
             curvature=F.sum(F.when(rate < max_copies, rate * F.col("words") * F.col("size"))),
-            whole_words=F.sum(F.col("words") * F.floor(rate)),
+            missing=target - F.sum(F.col("words") * F.floor(rate)),
         )
         state = materialize_table(measured.withColumns({"tilt": moved, "low": low, "high": high, "solved": solved}))
         if state.where(~F.col("solved")).isEmpty():
-            return state.select(*fixed, "tilt", "whole_words")
+            return state.select(*fixed, "tilt", "missing")
     raise ArithmeticError(f"the rates did not settle in {MAX_ITERATIONS} iterations")
 
 
-def _round_rates(rated: DataFrame, seed: int) -> DataFrame:
-    """Add ``copies`` by Pareto order sampling (Rosén, 1997).
+def _round_rates(sized: DataFrame, sources: DataFrame, max_copies: int, seed: int) -> DataFrame:
+    """Add each document's ``rate``, and its ``copies`` by Pareto order sampling (Rosén, 1997).
 
-    Documents queue in a random order that favours large fractions of a copy, and are rounded up for as long as that
-    brings their source nearer to its target. A document's chance is then close to its fraction.
+    Documents queue in a random order that favours large fractions of a copy, and are rounded up for as long as they
+    fit their source's target. The first that does not may be long and leave a wide gap. So the rest queue again,
+    shortest first, and are rounded up for as long as that brings their source nearer.
     """
     fraction = F.col("rate") - F.floor("rate")
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 12) + 0.5) / (1 << 52)
     against, in_favour = draw * (1 - fraction), (1 - draw) * fraction
-    queued = scan(
-        rated.withColumn("priority", against / (against + in_favour)),
-        ["source"],
-        ["priority", "doc_id", "text_hash", "serial"],
-        ahead=sum_before(F.when(fraction > 0, F.col("size"))),
-    )
-    rounded_up = (fraction > 0) & (F.col("whole_words") + F.col("ahead") + F.col("size") / 2 <= F.col("target"))
-    return queued.withColumn("copies", F.floor("rate") + rounded_up.cast("int"))
+
+    def rated(sources: DataFrame) -> DataFrame:
+        rows = lookup(sized, sources, "source", match_nulls=True).withColumn("rate", _rate(max_copies))
+        return rows.withColumn("priority", against / (against + in_favour))
+
+    drawn = ["priority", "doc_id", "text_hash", "serial"]
+    rounded_up = F.lit(False)
+    for cutoff, order, must_fit in [("last_drawn", drawn, 1.0), ("last_short", ["size", *drawn], 0.5)]:
+        waiting = rated(sources).where((fraction > 0) & ~rounded_up)
+        sources = materialize_table(_admit(waiting, sources, order, must_fit, cutoff))
+        rounded_up |= (fraction > 0) & F.coalesce(F.struct(*order) <= F.col(cutoff), F.lit(False))
+    return rated(sources).withColumn("copies", F.floor("rate") + rounded_up.cast("int"))
+
+
+def _admit(waiting: DataFrame, sources: DataFrame, order: Sequence[str], must_fit: float, cutoff: str) -> DataFrame:
+    """Take waiting documents in ``order`` while the share ``must_fit`` of each is within their source's missing words.
+
+    Returns the sources with what is then ``missing``, and the place of the last document taken, if any, as ``cutoff``.
+    """
+    queued = scan(waiting, ["source"], order, ahead=sum_before(F.col("size")))
+    taken = queued.where(F.col("ahead") + must_fit * F.col("size") <= F.col("missing"))
+    totals = summarise(taken, ["source"], words=F.sum("size"), **{cutoff: F.max(F.struct(*order))})
+    served = lookup(sources, totals, "source", "left", match_nulls=True)
+    return served.withColumn("missing", F.col("missing") - F.coalesce("words", F.lit(0))).drop("words")

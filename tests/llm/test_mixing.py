@@ -81,6 +81,20 @@ def test_a_document_is_rounded_up_about_as_often_as_its_rate_says(spark):
         assert it[2] == pytest.approx(it[1], abs=0.03)
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_short_documents_fill_the_gap_that_a_long_one_leaves(spark, seed):
+    """Taking the long document once or twice would alone miss the target by over 1,500 words."""
+    rows = [(0, "w " * 5000, None, None), *[(number, "w " * 10, None, None) for number in range(1, 501)]]
+    plan = plan_mix(table(spark, "documents", rows), WEIGHTS, 1.3, seed=seed).collect()
+    assert sum(it.copies * it.size for it in plan) == 13_000
+    assert all(it.copies in (math.floor(it.rate), math.ceil(it.rate)) for it in plan)
+
+
+def test_texts_are_neither_shuffled_nor_sorted(spark, rows):
+    mixed = mix_sources(table(spark, "documents", rows), WEIGHTS, 1.5)
+    assert not re.search("partitioning|Sort|Window", plan_of(mixed))
+
+
 def test_sources_without_weight_are_left_out_and_supply_limits_the_rest(spark):
     docs = table(spark, "documents", [(1, "a b", None, "x"), (2, "c " * 9, None, "y"), (3, "d", None, None)])
     plan = plan_mix(docs, named_weights({"x": 1}), share=5, max_copies=3)
