@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.text import text_hash, words
-from tallyhouse.operators.frames import summarise
+from tallyhouse.operators.frames import summarise, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import scan, sum_before, with_position
+from tallyhouse.operators.ranking import first_by
 from tallyhouse.storage.scratch import materialize_table
 
 # A source's weight, from its name and its position, counted from 1 in code point order with null last.
@@ -147,9 +148,9 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> D
 def _round_rates(sized: DataFrame, sources: DataFrame, max_copies: int, seed: int) -> DataFrame:
     """Add each document's ``rate``, and its ``copies`` by Pareto order sampling (Rosén, 1997).
 
-    Documents queue in a random order that favours large fractions of a copy, and are rounded up for as long as they
-    fit their source's target. The first that does not may be long and leave a wide gap. So the rest queue again,
-    shortest first, and are rounded up for as long as that brings their source nearer.
+    Documents queue in a random order that favours large fractions of a copy, and are rounded up for as long as that
+    brings their source nearer to its target. A long one at the end can leave a wide gap, so a second ending is tried:
+    stop before the first that does not fit, and go on with the shortest. Each source keeps the nearer ending.
     """
     fraction = F.col("rate") - F.floor("rate")
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 12) + 0.5) / (1 << 52)
@@ -159,13 +160,19 @@ def _round_rates(sized: DataFrame, sources: DataFrame, max_copies: int, seed: in
         rows = lookup(sized, sources, "source", match_nulls=True).withColumn("rate", _rate(max_copies))
         return rows.withColumn("priority", against / (against + in_favour))
 
+    def is_taken(order: Sequence[str], cutoff: str) -> Column:
+        return F.coalesce(F.struct(*order) <= F.col(cutoff), F.lit(False))
+
     drawn = ["priority", "doc_id", "text_hash", "serial"]
-    rounded_up = F.lit(False)
-    for cutoff, order, must_fit in [("last_drawn", drawn, 1.0), ("last_short", ["size", *drawn], 0.5)]:
-        waiting = rated(sources).where((fraction > 0) & ~rounded_up)
-        sources = materialize_table(_admit(waiting, sources, order, must_fit, cutoff))
-        rounded_up |= (fraction > 0) & F.coalesce(F.struct(*order) <= F.col(cutoff), F.lit(False))
-    return rated(sources).withColumn("copies", F.floor("rate") + rounded_up.cast("int"))
+    shortest = ["size", *drawn]
+    waiting = rated(sources).where(fraction > 0)
+    nearest = _admit(waiting, sources, drawn, 0.5, "last_drawn")
+    fitting = materialize_table(_admit(waiting, sources, drawn, 1.0, "last_drawn"))
+    rest = rated(fitting).where((fraction > 0) & ~is_taken(drawn, "last_drawn"))
+    endings = union_all(nearest, _admit(rest, fitting, shortest, 0.5, "last_short"))
+    best = materialize_table(first_by(endings, "source", [F.abs("missing"), "last_short", "last_drawn"]))
+    rounded_up = (fraction > 0) & (is_taken(drawn, "last_drawn") | is_taken(shortest, "last_short"))
+    return rated(best).withColumn("copies", F.floor("rate") + rounded_up.cast("int"))
 
 
 def _admit(waiting: DataFrame, sources: DataFrame, order: Sequence[str], must_fit: float, cutoff: str) -> DataFrame:
