@@ -121,7 +121,7 @@ def read_feed(spark: SparkSession, kind: str, path: str, schema: str | None = No
     suffixes = {suffix for name in names for suffix in name.lower().split(".")[1:]}
     in_lines = bool(suffixes & {"jsonl", "ndjson"})
     if in_lines or "json" in suffixes:
-        return materialize_table(scan_json(spark, kind, path, schema, multiline=not in_lines))
+        return materialize_table(scan_json(spark, kind, path, schema, multiline=not in_lines), compression="zstd")
     return spark.read.schema(schema or SCHEMAS[FEED_TABLES[kind]]).parquet(path)
 
 

@@ -60,4 +60,6 @@ def _numbered(spark: SparkSession, names: list[str]) -> DataFrame:
 
 def _in_sequence(texts: DataFrame, names: list[str]) -> DataFrame:
     seq = F.shiftleft("number", 62 - len(names).bit_length()) + F.col("place") + 1
-    return lookup(texts, _numbered(texts.sparkSession, names), "file", "left").select(seq.alias("seq"), "file", "text")
+    # The listing is in memory already. Without the hint, a long one would have every text shuffled to meet it.
+    numbers = F.broadcast(_numbered(texts.sparkSession, names))
+    return lookup(texts, numbers, "file", "left").select(seq.alias("seq"), "file", "text")

@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.plans.report.integrity import missing_fields
 from tallyhouse.plans.report.sales import top_customers, top_products
 from tallyhouse.plans.telemetry.readings import adaptive_downsample
+from tallyhouse.session import setting
 from tallyhouse.sources.feeds import scan_json
 from tests.hot_keys import trace_jobs
 
@@ -88,3 +89,9 @@ def test_records_parsed_from_json_are_neither_broadcast_nor_shuffled(spark, tmp_
     (tmp_path / "orders.json").write_text('[{"id": "a"}]')
     plan = plan_of(scan_json(spark, "orders", str(tmp_path)), capsys)
     assert "BuildRight" in plan and "BuildLeft" not in plan and "hashpartitioning" not in plan
+
+
+def test_a_listing_too_long_for_an_automatic_broadcast_shuffles_no_records(spark, tmp_path, capsys):
+    (tmp_path / "orders.json").write_text('[{"id": "a"}]')
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", 1):
+        assert "hashpartitioning" not in plan_of(scan_json(spark, "orders", str(tmp_path)), capsys)
