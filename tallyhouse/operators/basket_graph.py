@@ -1,17 +1,21 @@
 """The network of items that share baskets, weighted by how many they share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.frames import summarise, union_all
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, partitioned, pinned
 from tallyhouse.operators.ordered import with_position
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.storage.scratch import materialize_table
 
 # A hub with this many items on one page of the catalogue passes them on as a 4 KiB bitmap, and fewer as plain rows.
 DENSE_PAGE = 256
 
+# The edges of a best seller are dealt into parts of at most about this many, so that no task gets them all.
+EDGES_PER_PART = 100_000
+
 _ITERATIONS_PER_CHECKPOINT = 4
 
 
@@ -27,22 +31,30 @@ class BasketGraph:
         self._nodes = materialize_table(nodes)
         both_ways = [F.struct(F.col(a).alias("item"), F.col(b).alias("neighbour")) for a, b in ("ab", "ba")]
         links = baskets.small_pairs().select("baskets", F.inline(F.array(*both_ways)))
-        edges = lookup(links, self._nodes, "item", "left")
+        edges = lookup(links, partitioned(self._nodes), "item", "left")
         share = (F.col("baskets") / F.col("strength")).alias("share")
-        self._edges = materialize_table(edges.select("item", "neighbour", share))
+        part = F.pmod(F.xxhash64("neighbour"), _parts()).alias("part")
+        self._edges = materialize_table(edges.select("item", part, "neighbour", share))
         self._spokes = None
         if baskets.large is not None:
-            self._spokes = materialize_table(lookup(baskets.large.where(shared), self._nodes, "item"))
+            self._spokes = materialize_table(lookup(baskets.large.where(shared), partitioned(self._nodes), "item"))
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
-        """Each ``item`` with its weighted PageRank ``score``, from an even start."""
+        """Each ``item`` with its weighted PageRank ``score``, from an even start.
+
+        The edges are shuffled once. Each iteration sends the scores to them, and broadcasts nothing.
+        """
         even = 1 / max(self._nodes.count(), 1)
-        scores = self._nodes.select("item", F.lit(even).alias("score"))
-        for iteration in range(1, iterations + 1):
-            scores = summarise(self._flows(scores), ["item"], score=(1 - damping) * even + damping * F.sum("flow"))
-            if self._spokes is not None or iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-                scores = materialize_table(scores)
-        return scores
+        scores = self._nodes.withColumn("score", F.lit(even))
+        score = (1 - damping) * even + damping * F.sum("flow")
+        partitions = min(shuffle_partitions(scores.sparkSession), max(2, self._edges.count() // EDGES_PER_PART))
+        with pinned(self._edges, ["item", "part"], partitions) as edges:
+            for remaining in reversed(range(iterations)):
+                received = union_all(self._flows(edges, scores), self._nodes)
+                scores = summarise(received, ["item"], strength=F.max("strength"), score=score)
+                if self._spokes is not None or remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+                    scores = materialize_table(scores)
+        return scores.drop("strength")
 
     def degrees(self) -> DataFrame:
         """Each ``item`` with its exact number of ``neighbours``."""
@@ -87,13 +99,20 @@ class BasketGraph:
             lookup(links, pages, ["item", "page"], "left").where(~is_on_page).select("item", F.lit(1).alias("reached")),
         )
 
-    def _flows(self, scores: DataFrame) -> DataFrame:
+    def _flows(self, edges: DataFrame, scores: DataFrame) -> DataFrame:
         """What each ``item`` receives from its neighbours, in parts named ``flow``."""
-        along_edges = lookup(self._edges, scores, "item").select(
+        copies = scores.select("item", "score", F.explode(F.sequence(F.lit(0), _parts() - 1)).alias("part"))
+        along_edges = edges.join(partitioned(copies), ["item", "part"]).select(
             F.col("neighbour").alias("item"), (F.col("score") * F.col("share")).alias("flow")
         )
         if self._spokes is None:
             return along_edges
-        given = lookup(self._spokes, scores, "item").withColumn("given", F.col("score") / F.col("strength"))
-        pooled = lookup(given, summarise(given, ["basket"], pool=F.sum("given")), "basket")
+        given = lookup(self._spokes, partitioned(scores.drop("strength")), "item")
+        given = given.withColumn("given", F.col("score") / F.col("strength"))
+        pooled = lookup(given, partitioned(summarise(given, ["basket"], pool=F.sum("given"))), "basket")
         return union_all(along_edges, pooled.select("item", (F.col("pool") - F.col("given")).alias("flow")))
+
+
+def _parts() -> Column:
+    """How many parts an item's edges come in. It has no more edges than ``strength``."""
+    return F.ceil(F.col("strength") / EDGES_PER_PART)

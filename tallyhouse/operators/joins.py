@@ -1,7 +1,9 @@
 """Many-to-one joins that tolerate hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +30,26 @@ def lookup(
     matches = [ours.eqNullSafe(other) if match_nulls else ours == other for ours, other in pairs]
     renamed = dimension.withColumnsRenamed(dict(zip(keys, theirs)))
     return facts.join(renamed, [*matches, F.hash(*keys) == F.hash(*theirs)], how).drop(*theirs)
+
+
+def partitioned(dimension: DataFrame) -> DataFrame:
+    """Mark a frame with one row per key to be joined partition by partition, so that neither side is broadcast.
+
+    A broadcast first collects its side in one place, and a loop would pay for that in every iteration.
+    """
+    return dimension.hint("shuffle_hash")
+
+
+@contextmanager
+def pinned(facts: DataFrame, on: Sequence[str], partitions: int) -> Iterator[DataFrame]:
+    """The facts, shuffled once and kept for a ``with`` block, in which plain joins ``on`` move only the other side.
+
+    Adaptive execution cannot split these partitions, so no key may be hot.
+    """
+    kept = facts.repartition(partitions, *on).persist(StorageLevel.DISK_ONLY)
+    try:
+        # The planner learns the partitioning only once the rows are there.
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()

@@ -8,7 +8,7 @@ from tallyhouse.operators.basket_graph import BasketGraph
 from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.frames import summarise, union_all
 from tallyhouse.operators.itemsets import frequent_itemsets
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, partitioned
 from tallyhouse.plans.report.sales import dated
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import ORDERS, read_table
@@ -56,7 +56,8 @@ def product_bundles(orders: DataFrame, min_customers: int = 5, min_size: int = 3
 def centrality(orders: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The number of neighbours and the weighted PageRank of every product that shares a basket."""
     graph = BasketGraph(daily_baskets(orders))
-    return graph.degrees().join(graph.page_rank(iterations, damping), "item").withColumnRenamed("item", "product_id")
+    scores = partitioned(graph.page_rank(iterations, damping))
+    return graph.degrees().join(scores, "item").withColumnRenamed("item", "product_id")
 
 
 @job("product_a bigint, product_b bigint, baskets bigint, confidence_ab double, confidence_ba double, lift double")
