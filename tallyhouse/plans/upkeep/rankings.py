@@ -5,6 +5,8 @@ purchases of the customers that it introduces, and the difference that its price
 are looked up by customer and by product, so no batch goes through the history of orders.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,17 +41,17 @@ def refresh_rankings(store: Store, customers: DataFrame, products: DataFrame, or
     """Merge the next batch of each feed, in ``seq`` order, and rank everything received so far."""
     pair = ["customer_id", "product_id"]
     complete = orders.dropna(subset=[*pair, "quantity"])
-    bought = materialize_table(summarise(complete, pair, seq=F.min("seq"), quantity=F.sum(wide("quantity"))))
-    names, prices = union_all(store.read(NAMES), customers), union_all(store.read(PRICES), products)
+    purchases = summarise(complete, pair, seq=F.min("seq"), quantity=F.sum(wide("quantity")))
+    arrivals = {NAMES: current(customers), PRICES: current(products), BY_CUSTOMER: purchases}
+    customers, products, bought = concurrently(store.spark, lambda table: store.stage(table, arrivals[table]), arrivals)
+    # Read without their key, the tables give all stored records. The joins pick each id's last one anyway.
+    names, prices = (store.read(replace(table, key=()), with_staged=True) for table in (NAMES, PRICES))
     totals = [_spend(store, sales(bought, prices), products), _units(store, name_customers(bought, names), customers)]
     spend, units = concurrently(store.spark, materialize_table, totals)
 
-    lists = {"customers": _top_spenders(store, spend, bought, names, prices), "products": best_products(units, prices)}
+    lists = {"customers": _top_spenders(store, spend, names, prices), "products": best_products(units, prices)}
     entries = [SECTIONS[name].entries(top).withColumn("section", F.lit(name)) for name, top in lists.items()]
     return {
-        NAMES: current(customers),
-        PRICES: current(products),
-        BY_CUSTOMER: bought,
         BY_PRODUCT: bought,
         SPEND: spend.where("changed"),
         UNITS: units.where("changed"),
@@ -73,7 +75,7 @@ def _spend(store: Store, sold: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _units(store: Store, from_known_customers: DataFrame, customers: DataFrame) -> DataFrame:
-    newcomers = current(customers).join(store.read(NAMES), "id", "left_anti").select(F.col("id").alias("customer_id"))
+    newcomers = customers.join(store.read(NAMES), "id", "left_anti").select(F.col("id").alias("customer_id"))
     additions = union_all(from_known_customers, store.read(BY_CUSTOMER, materialize_table(newcomers)))
     return _add(store, UNITS, additions, quantity=F.sum("quantity"), seq=F.min("seq"))
 
@@ -84,14 +86,19 @@ def _add(store: Store, table: Table, additions: DataFrame, **sums: Column) -> Da
     return summarise(rows, table.key, **sums, changed=F.count("is_new") > 0)
 
 
-def _top_spenders(store: Store, spend: DataFrame, bought: DataFrame, names: DataFrame, prices: DataFrame) -> DataFrame:
+def _top_spenders(store: Store, spend: DataFrame, names: DataFrame, prices: DataFrame) -> DataFrame:
     """The top spenders. Purchases are looked up only for those among them who tie, to see who ordered first."""
     ranked = name_customers(spend.where(F.col("priced") > 0), names).withColumnRenamed("amount", "total_spent")
-    lowest_place = ranked.orderBy(F.desc("total_spent")).limit(TOP_K).agg(F.min("total_spent"))
-    leaders = materialize_table(ranked.where(F.col("total_spent") >= lowest_place.scalar()))
-    ties = summarise(leaders, ["total_spent"], customers=F.count("*")).where(F.col("customers") > 1)
-    tied = lookup(leaders, ties, "total_spent", "left_semi").select("customer_id")
-    purchases = union_all(store.read(BY_CUSTOMER, tied), lookup(bought, tied, "customer_id", "left_semi"))
+    total = F.col("total_spent")
+    leaders = materialize_table(ranked.where(total.isNotNull()).orderBy(total.desc()).limit(TOP_K + 1))
+    totals = [leader.total_spent for leader in leaders.collect()]
+    ties = {amount for amount in totals if totals.count(amount) > 1}
+    if not ties:
+        return top_k(leaders, TOP_K, [total.desc()])
+    if len(totals) > TOP_K and min(totals) in ties:
+        # The runner-up ties for the last place, and so may any number of others.
+        leaders = materialize_table(ranked.where(total >= min(totals)))
+    purchases = store.read(BY_CUSTOMER, leaders.where(total.isin(ties)).select("customer_id"), with_staged=True)
     firsts = summarise(sales(purchases, prices), ["customer_id"], first_seq=F.min("seq"))
     return top_k(leaders.join(firsts, "customer_id", "left"), TOP_K, highest_first("total_spent"))
 

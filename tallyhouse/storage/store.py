@@ -78,6 +78,7 @@ class Store:
         self._merge_every = merge_every
         self._files = Files(spark)
         self._commits = self._files.names(f"{path}/batches")
+        self._staged: str | None = None
 
     @property
     def batches(self) -> list[str]:
@@ -87,7 +88,7 @@ class Store:
     def apply(self, batch: str, changes: Callable[[], Changes]) -> bool:
         """Commit what ``changes`` returns, unless a batch of this name is in already. Says whether it did.
 
-        Tables that it leaves out stay as they are, and what it materializes is cleared afterwards.
+        Tables that it neither returns nor stages stay as they are, and what it materializes is cleared afterwards.
         """
         if not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"a batch name may hold letters, digits, '_', '.' and '-' only: {batch!r}")
@@ -98,7 +99,11 @@ class Store:
             span *= self._merge_every
         commit = f"{number:08d}-{span}-{batch}"
         with scratch_scope(self.spark), self._files.staging(self._path) as staged:
-            changed = changes()
+            self._staged = staged
+            try:
+                changed = changes()
+            finally:
+                self._staged = None
 
             def write(table: Table) -> None:
                 if table in changed:
@@ -114,12 +119,24 @@ class Store:
         self._commits.append(commit)
         return True
 
-    def read(self, table: Table, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+    def stage(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Write a table's new rows at once, from within ``apply``, and return them as written.
+
+        Later steps can build on them without a scratch copy. They are committed with the batch, or not at all.
+        """
+        folder = self._staging_folder()
+        _write(table, _stamped(table, rows, len(self._commits) + 1), folder)
+        return conform(self._load(table, [folder]), table.columns)
+
+    def read(
+        self, table: Table, matching: DataFrame | None = None, where: Column | None = None, with_staged: bool = False
+    ) -> DataFrame:
         """A table's current rows, or only those that agree with a row of ``matching`` in its key columns.
 
         ``where`` goes into the scan. If it is true of any row that was written for a key, it must be of all later ones.
+        ``with_staged`` reads a table that this batch has staged as if the batch were committed.
         """
-        folders = self._folders()
+        folders = [self._staging_folder(), *self._folders()] if with_staged else self._folders()
         rows = self._load(table, folders)
         if where is not None:
             rows = rows.where(where)
@@ -144,6 +161,11 @@ class Store:
         both = self.read(table, rows.select(*table.key)).unionByName(conform(rows, table.columns))
         return both.groupBy(*table.key).agg(*[value.alias(name) for name, value in aggregates.items()])
 
+    def _staging_folder(self) -> str:
+        if self._staged is None:
+            raise RuntimeError("rows are staged only while a batch is being applied")
+        return self._staged
+
     def _folders(self, after: int = 0) -> list[str]:
         """The fewest folders that hold the commits with a number above ``after``."""
         folders, number = [], len(self._commits)

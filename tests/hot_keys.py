@@ -4,7 +4,7 @@ Broadcasts are off and Spark's size thresholds are scaled down, so small tables
 """
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import NamedTuple
@@ -48,10 +48,14 @@ SETTINGS = {
 
 
 class Trace(NamedTuple):
-    """What a job did: its physical ``plans``, and per stage the number of shuffled rows that each task read."""
+    """What a job did: its physical ``plans``, and per stage the number of shuffled rows that each task read.
+
+    ``totals`` has the rows that it ``read`` from files and its ``shuffled_bytes``.
+    """
 
     plans: list[str]
     stages: list[list[int]]
+    totals: Counter
 
 
 def plain_window(spark, data_dir):
@@ -98,7 +102,7 @@ def _heated(column):
 
 
 def _read_traces(log, names):
-    traces, plans, loads = {name: Trace([], []) for name in names}, {}, defaultdict(list)
+    traces, plans, loads, totals = {name: Trace([], [], Counter()) for name in names}, {}, defaultdict(list), {}
     with log.open() as lines:
         for event in map(json.loads, lines):
             if event["Event"].endswith("SQLExecutionStart"):
@@ -106,8 +110,13 @@ def _read_traces(log, names):
             elif event["Event"] == "SparkListenerStageSubmitted":
                 trace = traces[event["Properties"]["job"]]
                 trace.stages.append(loads[event["Stage Info"]["Stage ID"]])
+                totals[event["Stage Info"]["Stage ID"]] = trace.totals
                 if plan := plans.pop(event["Properties"].get("spark.sql.execution.id"), None):
                     trace.plans.append(plan)
             elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
                 loads[event["Stage ID"]].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+                totals[event["Stage ID"]].update(
+                    read=event["Task Metrics"]["Input Metrics"]["Records Read"],
+                    shuffled_bytes=event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"],
+                )
     return traces

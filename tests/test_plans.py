@@ -25,6 +25,7 @@ JOBS = [
     "carrier_return_rates",
     "customer_rfm_scores",
     "monthly_top_lists",
+    "incremental_report_refresh",
     "products_bought_together",
     "run_monitor_log",
     "memory_growth",
@@ -61,6 +62,14 @@ def test_no_plan_has_a_cross_join_or_row_by_row_python(traces, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(traces[name].plans))
 
 
+def scans(trace):
+    return "".join(trace.plans).count("FileScan")
+
+
+def test_a_refresh_of_the_top_lists_scans_few_tables_in_each_of_its_four_batches(traces):
+    assert 0 < scans(traces["incremental_report_refresh"]) <= 4 * 33
+
+
 def plan_of(result, capsys):
     result.explain("formatted")
     return capsys.readouterr().out

@@ -65,6 +65,25 @@ def test_a_version_is_current_only_once_it_is_complete(spark, out):
     assert sorted(path.name for path in Path(out).iterdir()) == ["v000001", "v000002"]
 
 
+def test_staged_rows_can_be_read_at_once_but_count_only_with_their_batch(spark, out):
+    store = Store(spark, out, [KEYED, APPENDED], merge_every=2)
+    before, after = [("a", 1), ("b", 1)], [(None, 3), ("a", 2), ("b", 1)]
+    store.apply("first", {KEYED: frame(spark, KEYED.columns, before)}.copy)
+
+    def changes(seq):
+        staged = store.stage(KEYED, frame(spark, KEYED.columns, [("a", 2), (None, 3)]))
+        assert rows_of(store.read(KEYED)) == before and rows_of(store.read(KEYED, with_staged=True)) == after
+        return {APPENDED: staged.select(seq.alias("seq"))}
+
+    with pytest.raises(Exception, match="task lost"):
+        store.apply("second", lambda: changes(F.raise_error("task lost")))
+    assert rows_of(Store(spark, out, [KEYED, APPENDED]).read(KEYED)) == before
+    with pytest.raises(RuntimeError, match="while a batch is being applied"):
+        changes(F.col("value"))
+    store.apply("second", lambda: changes(F.col("value")))
+    assert rows_of(store.read(KEYED)) == after and rows_of(store.read(APPENDED)) == [(2,), (3,)]
+
+
 def test_a_batch_commits_to_all_tables_or_none_and_only_once(spark, out):
     store = Store(spark, out, [KEYED, APPENDED])
     good = {KEYED: frame(spark, KEYED.columns, [("a", 1)]), APPENDED: frame(spark, APPENDED.columns, [(1,)])}

@@ -191,6 +191,19 @@ def test_an_order_waits_for_its_customer_and_is_restated_by_a_new_price(spark, t
     assert rows_of(leaders, "batch", "pos", "item", "amount") == expected
 
 
+def test_a_tie_beyond_the_last_place_goes_to_the_first_counted_orders(spark, tmp_path):
+    uncounted = [("a", 2, 1), ("b", 1, None), ("c", None, 1), (None, 1, 9), ("stranger", 1, 9)]
+    tables = write_tables(
+        tmp_path,
+        shop_customers=[*[{"id": key, "name": "Old"} for key in [*"abcdefghi", None]], {"id": "h"}],
+        shop_products=[*products(1, 7), {"id": 2}, {"price": 3}],
+        shop_orders=orders(*uncounted, *[(key, 1, 1) for key in "ihgfedcbaa"]),
+    )
+    last = incremental_report_refresh(spark, tables, batches=2).where("batch = 2")
+    customers = [(1, "a", "Old", 2), (2, "i", "Old", 1), (3, "h", None, 1), (4, "g", "Old", 1), (5, "f", "Old", 1)]
+    assert rows_of(last, "pos", "item", "name", "amount") == [(1, "1", None, 10), *customers]
+
+
 def test_an_amended_order_keeps_its_place_in_the_queue_for_stock(spark, tmp_path, out, awkward_dir):
     tables = write_tables(
         tmp_path,
