@@ -17,12 +17,16 @@ from tallyhouse.operators.frames import union_all
 SHARED_SUFFIX = 4
 
 
-def with_remembered(stream: DataFrame, key: str, rank: Column, columns: Sequence[str]) -> DataFrame:
+def with_remembered(
+    stream: DataFrame, key: str, rank: Column, columns: Sequence[str], report_unknown: bool = False
+) -> DataFrame:
     """The stream, and in each micro-batch, for each text ``key`` in it, the highest-ranked row of earlier batches.
 
     Those rows have just the key and the ``columns``, and ``remembered`` tells them from the batch's own. A row with a
     null rank recalls one but is never remembered. Only the state of the batch's keys is read, and a task sends on
     only its best row of each key, so a hot key is no burden.
+
+    With ``report_unknown``, a key that has no ranked row yet, not even in this batch, recalls one of its unranked rows.
     """
 
     def best_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,15 +36,18 @@ def with_remembered(stream: DataFrame, key: str, rank: Column, columns: Sequence
 
     def exchange(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         earlier = json.loads(state.get[0]) if state.exists else {}
-        best, asked = dict(earlier), set()
+        best, asked = dict(earlier), {}
         for chunk in chunks:
             for name, offered, place, row in zip(*(chunk[it].tolist() for it in ("key", "offered", "rank", "row"))):
-                asked.add(name)
+                asked[name] = None if offered else row
                 if offered and (name not in best or place > best[name][0]):
                     best[name] = [place, row]
         if best != earlier:
             state.update((json.dumps(best),))
-        if recalled := [earlier[name][1] for name in asked & earlier.keys()]:
+        recalled = [earlier[name][1] for name in asked.keys() & earlier.keys()]
+        if report_unknown:
+            recalled += [asked[name] for name in asked.keys() - best.keys()]
+        if recalled:
             yield pd.DataFrame({"row": recalled})
 
     offers = stream.where(F.col(key).isNotNull()).select(

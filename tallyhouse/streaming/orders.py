@@ -57,19 +57,23 @@ class OrderShipmentMatch(StreamJob):
     def plan(self, orders: DataFrame, shipments: DataFrame) -> DataFrame:
         orders = orders.where(F.col("id").isNotNull()).withColumnsRenamed({"seq": "order_seq", "id": "order_id"})
         both = union_all(orders, shipments.withColumnRenamed("seq", "shipment_seq"))
-        return with_remembered(both, "order_id", F.bitwise_not("order_seq"), ["order_seq", "customer_id"])
+        earliest = F.bitwise_not("order_seq")
+        return with_remembered(both, "order_id", earliest, ["order_seq", "customer_id"], report_unknown=True)
 
     def changes(self, batch: DataFrame) -> Changes:
-        records = self.detached(batch)
-        orders = records.where(F.col("order_seq").isNotNull()).drop("shipment_seq", "carrier")
-        orders = materialize_table(first_by(orders, "order_id", [F.desc("remembered"), "order_seq"]))
-        placed = orders.where(~F.col("remembered"))
+        records, remembered, has_order = self.detached(batch), F.col("remembered"), F.col("order_seq").isNotNull()
+        orders = records.where(has_order).drop("shipment_seq", "carrier")
+        firsts = first_by(orders, "order_id", [remembered.desc(), "order_seq"])
+        placed = self.store.stage(self.PLACED, firsts.where(~remembered))
         shipments = records.where(F.col("shipment_seq").isNotNull()).select("order_id", "shipment_seq", "carrier")
         released = materialize_table(self.store.read(self.WAITING, placed.select("order_id")))
+        # The state store has already said which ids lack an order, so the orders need not be searched for them.
+        unknown = records.where(remembered & ~has_order).select("order_id", F.lit(True).alias("waits"))
+        waiting = lookup(shipments, materialize_table(unknown), "order_id", "left").where("waits OR order_id IS NULL")
+        known = union_all(placed, orders.where(remembered))
         return {
-            self.PLACED: placed,
-            self.WAITING: with_deletions(lookup(shipments, orders, "order_id", "left_anti"), released),
-            self.MATCHES: lookup(union_all(shipments, released), orders, "order_id"),
+            self.WAITING: with_deletions(waiting, released),
+            self.MATCHES: lookup(union_all(shipments, released), known, "order_id"),
         }
 
     def result(self) -> DataFrame:

@@ -101,6 +101,7 @@ def measure(scratch):
     label = partial(spark.sparkContext.setLocalProperty, "trial")
 
     def small_batch(name, history):
+        label(f"{name} first {history}")
         load(spark, name, f"{scratch}/{name}-{history}", 0, history)
         label(f"{name} {history}")
         load(spark, name, f"{scratch}/{name}-{history}", history, history + 20)
@@ -161,6 +162,13 @@ def test_a_small_batch_reads_about_as_much_over_ten_times_the_history(costs, nam
     assert 0 < costs[f"{name} {LONG_HISTORY}"]["read"] <= 1.5 * costs[f"{name} {SHORT_HISTORY}"]["read"]
 
 
+def test_matching_goes_through_the_orders_of_a_batch_only_twice(costs):
+    """Each stream is read twice to recall the state. After that come the shipments twice and their unknown ids."""
+    streams, orders, shipments = 4, 2, 3
+    read = costs[f"stream_order_shipment_match first {LONG_HISTORY}"]["read"]
+    assert 0 < read < (streams + orders + shipments + 0.2) * LONG_HISTORY
+
+
 def test_the_report_reads_the_orders_twice(costs):
     assert costs["report"]["read"] < 2.2 * LONG_HISTORY
 

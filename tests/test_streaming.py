@@ -94,6 +94,20 @@ def test_a_shipment_waits_for_its_order(spark, deliver, out):
     assert job.store.read(job.WAITING).isEmpty()
 
 
+def test_shipments_with_null_empty_and_repeated_order_ids_are_each_listed_once(spark, deliver, out):
+    def records(column, first_seq, *keys):
+        return [{"seq": seq, column: key} for seq, key in enumerate(keys, first_seq)]
+
+    job, odd = OrderShipmentMatch(spark, out), 'é"\n📦'
+    deliver(job, records("id", 1, None, "a", "a"), records("order_id", 1, None, "", "", "a", odd))
+    result = deliver(job, records("id", 4, "", "", "a"), records("order_id", 6, None, "", "a", odd))
+    matches = [(2, 4), (2, 8), (4, 2), (4, 3), (4, 7)]
+    assert rows_of(job.store.read(job.MATCHES), "order_seq", "shipment_seq") == matches
+    assert rows_of(job.store.read(job.PLACED), "order_id", "order_seq") == [("", 4), ("a", 2)]
+    left_over = rows_of(result.where("match_state != 'matched'"), "shipment_seq", "order_id")
+    assert left_over == [(1, None), (5, odd), (6, None), (9, odd)]
+
+
 def test_a_drop_is_ready_once_although_its_completion_time_is_corrected(spark, deliver, out):
     job = DropCompletion(spark, out)
     three = [(number, 1, kind, at(number), None) for number, kind in enumerate(["orders", "products", "returns"])]
