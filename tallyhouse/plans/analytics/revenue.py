monthly_top_lists: shuffle ids and amounts, and name only the leaders

Symptom: The job shuffled about eight times the size of its input.
Evidence: At 10 times sf0.1 it wrote and read 257 MB of shuffle; names travelled with every order and total, and 55 MB went to joining all totals to 200 leaders.
Fix: Totals are grouped by month and id alone, and the leaders, at most ten rows per calendar month, are broadcast to find their names and previous positions.
Effect: at 1 GB of input CPU 456 -> 379 s, shuffle 2.27 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.22 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 575 -> 508 MB; at 6 GB of input CPU 1846 -> 1345 s, shuffle 17.19 -> 9.62 GB, spill 0.18 -> 0.18 GB, read 1.23 -> 1.34 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 408 -> 386 s, shuffle 2.05 -> 0.92 GB, spill 0.04 -> 0.00 GB, read 0.20 -> 0.22 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 973 -> 738 MB.

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_start, strict_date
-from tallyhouse.operators.frames import conform, summarise
+from tallyhouse.operators.frames import conform, summarise, union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import top_k
+from tallyhouse.operators.ranking import keep_last, top_k
 from tallyhouse.plans.report.sales import TOP_K, dated, highest_first, name_customers, sales
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import CUSTOMERS, ORDERS, PRODUCTS, read_tables
@@ -26,30 +26,45 @@ TOP_LIST_COLUMNS = (
 def rank_by_month(orders: DataFrame, products: DataFrame, customers: DataFrame, k: int = TOP_K) -> DataFrame:
     """Each month's top customers and products, with their position among everyone in the month before.
 
-    That position is the number of totals at least as good, so no month is ever sorted in full.
+    That position is the number of totals at least as good, so no month is ever sorted in full. Only the leaders are
+    named and broadcast: at most ``2 * k`` rows per calendar month, however large the feeds are.
     """
-
-    def side(section: str, key: str, name: str):
-        return F.struct(
-            F.lit(section).alias("section"), F.col(key).cast("string").alias("item"), F.col(name).alias("name")
-        )
-
-    sides = F.array(side("customers", "customer_id", "customer_name"), side("products", "product_id", "product_name"))
-    sold = name_customers(sales(dated(orders), products), customers)
-    lines = sold.select(month_start(F.col("order_day")).alias("month"), "amount", "seq", F.inline(sides))
     ranking = ["month", "section"]
-    totals = materialize(summarise(lines, [*ranking, "item", "name"], amount=F.sum("amount"), first_seq=F.min("seq")))
+    totals = materialize(_monthly_totals(orders, products, customers))
     leaders = materialize(top_k(totals, k, highest_first("amount"), ranking))
 
     standing = F.struct(*highest_first("amount")).alias("standing")
     month_before = totals.select(F.add_months("month", 1).alias("month"), "section", "item", standing)
-    own = lookup(month_before, leaders, [*ranking, "item"], "left_semi").withColumnRenamed("standing", "own_standing")
+    own = lookup(month_before, F.broadcast(leaders), [*ranking, "item"], "left_semi")
+    own = F.broadcast(own.withColumnRenamed("standing", "own_standing"))
     as_good = lookup(month_before.drop("item"), own, ranking).where(F.col("standing") <= F.col("own_standing"))
     previous = summarise(as_good, [*ranking, "item"], previous_pos=F.count("*"))
-    lists = leaders.join(previous, [*ranking, "item"], "left")
+    names = F.broadcast(_names(leaders, customers=customers, products=products))
+    lists = leaders.join(names, ["section", "item"]).join(F.broadcast(previous), [*ranking, "item"], "left")
     return lists.withColumn("order_month", month_label(F.col("month"))).drop("month", "first_seq")
 
 
+def _monthly_totals(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """The amount and the first counted order of every customer and product in every month, without their names."""
+    monthly = dated(orders).withColumn("month", month_start(F.col("order_day")))
+    sold = name_customers(sales(monthly, products), customers)
+    ids = ["customer_id", "product_id"]
+    groups = sold.groupingSets([["month", key] for key in ids], "month", *ids)
+    return groups.agg(
+        F.when(F.grouping("customer_id") == 0, "customers").otherwise("products").alias("section"),
+        F.coalesce(*[F.col(key).cast("string") for key in ids]).alias("item"),
+        F.sum("amount").alias("amount"),
+        F.min("seq").alias("first_seq"),
+    ).drop(*ids)
+
+
+def _names(leaders: DataFrame, **feeds: DataFrame) -> DataFrame:
+    """The current name of each leader, from its section's feed. Records of other ids are dropped before the shuffle."""
+    key, item = ["section", "item"], F.col("id").cast("string").alias("item")
+    records = [feed.select(F.lit(section).alias("section"), item, "name", "seq") for section, feed in feeds.items()]
+    return keep_last(lookup(union_all(*records), F.broadcast(leaders), key, "left_semi"), key).drop("seq")
+
+
 def revenue_subtotals(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Sales by category and month, by each alone and in total. An unusable date goes under a null month."""
     order_month = month_label(strict_date(F.col("order_date"))).alias("order_month")

@@ -70,6 +70,11 @@ def test_a_refresh_of_the_top_lists_scans_few_tables_in_each_of_its_four_batches
     assert 0 < scans(traces["incremental_report_refresh"]) <= 4 * 33
 
 
+def test_the_monthly_lists_shuffle_few_bytes_for_each_row_read(traces):
+    totals = traces["monthly_top_lists"].totals
+    assert 0 < totals["shuffled_bytes"] < 55 * totals["read"]
+
+
 def plan_of(result, capsys):
     result.explain("formatted")
     return capsys.readouterr().out

@@ -9,6 +9,7 @@ from tallyhouse.plans.analytics.carriers import carrier_return_rates
 from tallyhouse.plans.analytics.customers import customer_rfm_scores
 from tallyhouse.plans.analytics.orders import open_order_backlog
 from tallyhouse.plans.analytics.products import revenue_concentration
+from tallyhouse.plans.analytics.revenue import monthly_top_lists
 from tallyhouse.plans.audits.consistency import refund_audit
 from tallyhouse.plans.drops.drift import feed_schema_drift
 from tallyhouse.plans.drops.reports import drop_verdicts
@@ -204,6 +205,24 @@ def test_a_tie_beyond_the_last_place_goes_to_the_first_counted_orders(spark, tmp
     assert rows_of(last, "pos", "item", "name", "amount") == [(1, "1", None, 10), *customers]
 
 
+def test_monthly_leaders_get_the_last_name_of_their_own_feed_even_a_null_one(spark, tmp_path):
+    may, june = "2025-05-31", "2025-06-01"
+    uncounted = [(None, 1, 9, june), ("x", 1, 9, june), ("b", None, 9, june), ("b", 1, None, june), ("b", 1, 9, None)]
+    tables = write_tables(
+        tmp_path,
+        shop_customers=[{"id": "1", "name": "Old"}, {"id": "b", "name": "Bo"}, {"id": "1"}, {"name": "Nobody"}],
+        shop_products=[{"id": 1, "name": name, "price": 2} for name in ("Old", "Lamp")],
+        shop_orders=orders(*uncounted, ("b", 1, 1, may), ("1", 1, 1, may), ("1", 1, 1, june), ("1", 1, 1, june)),
+    )
+    assert rows_of(monthly_top_lists(spark, tables)) == [
+        ("2025-05", "customers", 1, "b", "Bo", 2, None),
+        ("2025-05", "customers", 2, "1", None, 2, None),
+        ("2025-05", "products", 1, "1", "Lamp", 4, None),
+        ("2025-06", "customers", 1, "1", None, 4, 2),
+        ("2025-06", "products", 1, "1", "Lamp", 4, 1),
+    ]
+
+
 def test_an_amended_order_keeps_its_place_in_the_queue_for_stock(spark, tmp_path, out, awkward_dir):
     tables = write_tables(
         tmp_path,
